@@ -23,3 +23,8 @@ def evaluated_once(value: Column) -> Column:
     would parse the same text several times. It cannot do so with a generator's output.
     """
     return F.explode_outer(F.array(value))
+
+
+def stable_sum(value: str) -> str:
+    """A sum of doubles, as SQL text, that does not depend on the order in which rows arrive."""
+    return f"double(sum(CAST({value} AS decimal(38, 14))))"

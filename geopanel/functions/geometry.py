@@ -46,6 +46,11 @@ def squared_distance_to_segment(point: Point, line: Segment) -> str:
                     ELSE try_divide({turn(line, point)} * {turn(line, point)}, {length}) END"""
 
 
+def lies_past_end(point: Point, line: Segment) -> str:
+    """Whether a point's foot on the line through a segment falls strictly beyond its end."""
+    return f"({_dot(line.start, line.end, point)} > {squared_distance(*line)})"
+
+
 def squared_distance_to_box(point: Point) -> str:
     """The squared distance from a point to the box ``min_x``, ``min_y``, ``max_x``, ``max_y``."""
     dx = f"greatest(min_x - {point.x}, 0D, {point.x} - max_x)"
@@ -78,8 +83,18 @@ def squared_distance_between_segments(one: Segment, other: Segment) -> str:
 
 def ring_edges(ring: str) -> str:
     """The edges of a closed ring of positions, as structs with the fields of `EDGE`."""
-    return f"""transform(slice({ring}, 2, size({ring})), (corner, i) -> named_struct(
-        'x1', {ring}[i].x, 'y1', {ring}[i].y, 'x2', corner.x, 'y2', corner.y))"""
+    values = (f"{ring}[i].x", f"{ring}[i].y", "corner.x", "corner.y")
+    fields = (f"{not_null(value)} AS {name}" for value, name in zip(values, EDGE.start + EDGE.end))
+    return f"transform(slice({ring}, 2, size({ring})), (corner, i) -> struct({', '.join(fields)}))"
+
+
+def not_null(coordinate: str) -> str:
+    """A coordinate that is known to be present, in a form from which Spark knows it too.
+
+    Null checks would make up most of the code for these formulas, and the JVM compiles long
+    methods late or never.
+    """
+    return f"coalesce({coordinate}, 0D)"
 
 
 def _dot(origin: Point, a: Point, b: Point) -> str:

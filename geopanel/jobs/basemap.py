@@ -49,14 +49,17 @@ class Basemap:
         ).read("rows")
 
     def intersections(self) -> DataFrame:
-        """The real intersections, exported as GeoJSON FeatureCollection files and read back."""
+        """The real intersections, each with its array of ``streets``."""
+        names = self.node_names()
+        real = streets.intersections(names, self._tables.read("street_nodes"))
+        return streets.name_lists(names, real)
+
+    def export_intersections(self) -> DataFrame:
+        """Save the `intersections` as GeoJSON FeatureCollection files, and read those back."""
 
         def build() -> DataFrame:
-            names = self.node_names()
-            real = streets.intersections(names, self._tables.read("street_nodes"))
-            points = geojson.as_features(
-                streets.name_lists(names, real), geojson.POINT_GEOMETRY, ["nodeid", "streets"]
-            )
+            properties = ["nodeid", "streets"]
+            points = geojson.as_features(self.intersections(), geojson.POINT_GEOMETRY, properties)
             return geojson.as_collections(points)
 
         export = self._saved("intersections", build, "json_files")
@@ -67,8 +70,8 @@ class Basemap:
         columns = ["street_a", "street_b", "nodeid"]
 
         def build() -> DataFrame:
-            pairs = streets.pair_lookup(materialize(streets.index_from_lists(self.intersections())))
-            return geojson.as_features(pairs, geojson.POINT_GEOMETRY, columns)
+            index = materialize(streets.index_from_lists(self.export_intersections()))
+            return geojson.as_features(streets.pair_lookup(index), geojson.POINT_GEOMETRY, columns)
 
         export = self._saved("intersection_pairs", build, "json_lines")
         lines = geojson.read_feature_lines(self._tables.spark, export.folders("rows"))

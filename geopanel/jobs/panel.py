@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from geopanel.jobs import extract
 from geopanel.jobs.basemap import Basemap
@@ -66,7 +66,7 @@ def run_panel_job(
         faults.refuse_unreadable(quarantine)
 
     counts = panel.nearby_counts(index, {"permits": days, "cases_311": points})
-    results = result_store(tables, workspace)
+    results = result_store(spark, workspace)
     results.commit(
         replace={
             PANEL_TABLE: panel.dense_panel(blocks.blocks_in_districts(tax_map), counts, study),
@@ -77,9 +77,9 @@ def run_panel_job(
     return results
 
 
-def result_store(tables: RawTables, workspace: str) -> Store:
+def result_store(spark: SparkSession, workspace: str) -> Store:
     """The store in which `run_panel_job` leaves its results."""
-    return Store(tables.spark, f"{workspace}/results")
+    return Store(spark, f"{workspace}/results")
 
 
 def _shooting_days(staged: Store, index: DataFrame, study: Study) -> tuple[DataFrame, DataFrame]:

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from geopanel.functions.columns import double, named
+from geopanel.functions.columns import double, named, stable_sum
 from geopanel.operators.keyed import attach
+from geopanel.session import fan_out
 
 REPLICATES = 1500
 BAG_SIZE = 2000
 
+# A bag's replicates are drawn in this many shares, which may go to different tasks.
+_SHARES = 16
+
 
 def ratio_interval(
     units: DataFrame,
@@ -38,16 +42,18 @@ def ratio_interval(
     # Replicate 0 takes every unit once, so that the estimate shares the resamples' arithmetic.
     pick = "if(replicate = 0, draw, int(pmod(xxhash64(seed, draw), size(members))))"
     sums = (
-        bags.selectExpr("*", f"explode(sequence(0, {int(replicates)})) AS replicate")
+        bags.selectExpr("*", f"explode(sequence(0, {_SHARES - 1})) AS share")
+        .transform(fan_out)
+        .where(f"share <= {int(replicates)}")
+        .selectExpr("*", f"explode(sequence(share, {int(replicates)}, {_SHARES})) AS replicate")
         .selectExpr("*", f"xxhash64({key}, bag, replicate) AS seed")
         .selectExpr("*", "explode(sequence(0, size(members) - 1)) AS draw")
         .selectExpr(key, "bag", "replicate", f"members[{pick}] AS unit")
         .groupBy(key, "bag", "replicate")
         .agg(*named(units="count(*)", n="sum(unit.n)", d="sum(unit.d)"))
     )
-    n, d = (f"double(sum(CAST({name} AS decimal(38, 14))))" for name in "nd")
     ratios = sums.groupBy(key, "replicate").agg(
-        *named(units="sum(units)", ratio=f"try_divide({n}, {d})")
+        *named(units="sum(units)", ratio=f"try_divide({stable_sum('n')}, {stable_sum('d')})")
     )
     tail, resampled = (1 - confidence) / 2, "if(replicate > 0, ratio, NULL)"
     return ratios.groupBy(key).agg(

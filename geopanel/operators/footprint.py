@@ -7,29 +7,42 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from geopanel.functions.columns import double, named
+from geopanel.operators import grid
+from geopanel.session import fan_out
 
 # At this resolution a lone disc, the hardest case, is measured to within 1%.
 PIXELS_PER_RADIUS = 24
 
+_LINES = 256
+
 
 def disc_union_area(centres: DataFrame, keys: Sequence[str], radius: float) -> DataFrame:
     """The ``area`` within ``radius`` of any ``x`` and ``y`` of each group, overlaps counted once.
 
-    A disc becomes one 64-pixel mask per raster line and word that it touches. Masks combine by
-    ``bit_or``, which is done before the shuffle, so discs are never paired with each other.
+    Discs are sent to the few raster tiles that they touch. There each becomes one 64-pixel mask
+    per line, and masks combine by ``bit_or``, so discs are never paired and pixels never shuffled.
     """
     pixel, r = radius / PIXELS_PER_RADIUS, PIXELS_PER_RADIUS
+    tile = [*keys, "word", "band"]
+    placed = (
+        centres.selectExpr(*keys, f"x / {double(pixel)} AS u", f"y / {double(pixel)} AS v")
+        .selectExpr("*", f"{grid.cells_between(f'u - {r}', f'u + {r}', '64')} AS word")
+        .selectExpr("*", f"{grid.cells_between(f'v - {r}', f'v + {r}', str(_LINES))} AS band")
+        .selectExpr(*tile, "u - word * 64D AS u", f"v - band * {double(_LINES)} AS v")
+    )
+    top, bottom = f"least(floor(v + {r}), {_LINES - 1})", f"greatest(ceil(v - {r}), 0)"
     half_chord = f"sqrt(greatest({r * r} - (line - v) * (line - v), 0D))"
-    from_first = "shiftleft(-1L, int(greatest(first - word * 64, 0)))"
-    to_last = "shiftrightunsigned(-1L, int(greatest(word * 64 + 63 - last, 0)))"
+    chord = named(
+        first=f"greatest(ceil(u - {half_chord}), 0)", last=f"least(floor(u + {half_chord}), 63)"
+    )
+    mask = "shiftleft(-1L, int(first)) & shiftrightunsigned(-1L, int(63 - last))"
     return (
-        centres.selectExpr(*keys, f"x / {double(pixel)} AS u", f"y / {double(pixel)} AS v")
-        .selectExpr("*", f"explode(sequence(ceil(v - {r}), floor(v + {r}))) AS line")
-        .selectExpr("*", f"ceil(u - {half_chord}) AS first", f"floor(u + {half_chord}) AS last")
+        fan_out(placed.where(f"{bottom} <= {top}"), *tile)
+        .selectExpr("*", f"explode(sequence({bottom}, {top})) AS line")
+        .select("*", *chord)
         .where("first <= last")
-        .selectExpr("*", "explode(sequence(shiftright(first, 6), shiftright(last, 6))) AS word")
-        .groupBy(*keys, "line", "word")
-        .agg(*named(mask=f"bit_or({from_first} & {to_last})"))
+        .groupBy(*tile, "line")
+        .agg(*named(mask=f"bit_or({mask})"))
         .groupBy(*keys)
         .agg(*named(area=f"sum(bit_count(mask)) * {double(pixel**2)}"))
     )

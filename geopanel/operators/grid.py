@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from geopanel.functions.columns import double
 
-CELL = ["_level", "_column", "_row"]
+CELL = ["_column", "_row", "_level"]
 
 _LEVEL_STEP = 8
 _MAX_CELLS_ACROSS = 32

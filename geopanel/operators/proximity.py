@@ -78,8 +78,9 @@ def segment_candidates(
         "_north": f"greatest(y1, y2) + {reach}",
     }
     own_level = grid.level_for("greatest(_east - _west, _north - _south)", cell_size)
+    ends = {name: F.expr(geometry.not_null(name)) for name in EDGE.start + EDGE.end}
     sides = [
-        side.select("*", *named(**box)).selectExpr("*", f"{own_level} AS _own")
+        side.withColumns(ends).select("*", *named(**box)).selectExpr("*", f"{own_level} AS _own")
         for side in (segments, others)
     ]
     levels = grid.levels_in_use(*sides[: 1 if others is segments else 2], column="_own")

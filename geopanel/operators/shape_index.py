@@ -62,23 +62,26 @@ class ShapeIndex:
                 f"{grid.cell_of('y', self._size)} AS _row",
             )
         )
+        limit = double(self.radius**2)
+        distance = geometry.squared_distance_to_segment(HERE, EDGE)
+        crosses = geometry.ray_crosses(HERE, EDGE)
+        # An edge that is nearest at its end can be left out: the next edge starts there.
+        is_close = f"NOT {geometry.lies_past_end(HERE, EDGE)} AND {distance} <= {limit}"
         edges = (
             probes.join(self._tiles.hint("merge"), grid.CELL)
             .where("x >= _west AND x <= _east AND y >= _south AND y <= _north")
+            .withColumns({name: F.expr(geometry.not_null(name)) for name in HERE})
             .selectExpr(*pair, "_tag", "inline(_edges)")
-            .where(
-                f"y >= least(y1, y2) - {self._reach} AND y <= greatest(y1, y2) + {self._reach}"
-                f" AND x <= greatest(x1, x2) + {self._reach}"
-            )
+            .where(f"abs(y - y1) + abs(y - y2) <= abs(y2 - y1) + 2 * {self._reach}")
+            .where(f"{is_close} OR {crosses}")
         )
         # Every crossing toggles its polygon's 64-bit tag. Bits are left exactly when some polygon
         # was crossed an odd number of times, so one aggregate tests all polygons of a shape.
-        inside = f"bit_xor(if({geometry.ray_crosses(HERE, EDGE)}, _tag, 0L)) != 0"
-        to_outline = f"min({geometry.squared_distance_to_segment(HERE, EDGE)})"
+        inside = f"bit_xor(if({crosses}, _tag, 0L)) != 0"
         return (
             edges.groupBy(*pair)
-            .agg(*named(squared_distance=f"if({inside}, 0D, {to_outline})"))
-            .where(f"squared_distance <= {double(self.radius**2)}")
+            .agg(*named(squared_distance=f"if({inside}, 0D, min({distance}))"))
+            .where(f"squared_distance <= {limit}")
         )
 
     def _cut(self, shapes: DataFrame, cell_size: float) -> DataFrame:

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from geopanel.session import fan_out
+
 MAX_EDITS = 2
 LONGEST_SHORT_TEXT = 48
 
@@ -22,7 +24,7 @@ def similar_texts(
     Both inputs have a single text column and are read twice. An edit inserts, deletes or replaces
     one code point.
     """
-    texts, candidates = texts.toDF("text").distinct(), candidates.toDF("text").distinct()
+    texts, candidates = (fan_out(side.toDF("text").distinct()) for side in (texts, candidates))
     probes = _deletions(texts.where(f"length(text) <= {longest_short + MAX_EDITS}")).union(
         _pieces(texts.where(f"length(text) > {longest_short - MAX_EDITS}"), MAX_EDITS)
     )

@@ -2,7 +2,7 @@
 WITH votes AS (
     SELECT sides.shape, boro_cd AS assigned_cd, count(DISTINCT (x, y))::int AS held
     FROM shape_sides AS sides
-    JOIN shape_distances AS near ON x = x1 AND y = y1 AND distance = 0
+    JOIN shape_distances AS near ON x = x1 AND y = y1 AND distance < 1e-9
     JOIN outline_features AS district ON district.shape = near.shape AND boro_cd IS NOT NULL
     GROUP BY sides.shape, boro_cd
     QUALIFY row_number() OVER (PARTITION BY sides.shape ORDER BY held DESC, boro_cd) = 1)

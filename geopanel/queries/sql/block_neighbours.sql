@@ -8,7 +8,7 @@ gaps(a, b, gap) AS (
     UNION ALL
     SELECT [s.boro, s.block], [f.boro, f.block], 0
     FROM sides AS s
-    JOIN shape_distances AS near ON x = x1 AND y = y1 AND distance = 0
+    JOIN shape_distances AS near ON x = x1 AND y = y1 AND distance < 1e-9
     JOIN map_features AS f ON f.shape = near.shape AND f.boro IS NOT NULL AND f.block IS NOT NULL)
 SELECT a[1]::int AS boro, a[2] AS block, b[1]::int AS neighbour_boro, b[2] AS neighbour_block,
        min(gap) AS gap_ft

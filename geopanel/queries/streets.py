@@ -28,12 +28,14 @@ def node_street_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def street_intersections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the basemap job: find the real intersections and export them as GeoJSON."""
-    return intersection_geojson_export(spark, data_dir).drop("feature", "file_name")
+    basemap = Basemap(RawTables(spark, data_dir), new_workspace(spark))
+    basemap.export_intersections()
+    return streets.with_joined_names(basemap.intersections())
 
 
 def intersection_geojson_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the intersections as FeatureCollection files, and list each written feature."""
-    written = Basemap(RawTables(spark, data_dir), new_workspace(spark)).intersections()
+    written = Basemap(RawTables(spark, data_dir), new_workspace(spark)).export_intersections()
     return streets.with_joined_names(
         written.select("nodeid", "streets", "x", "y", "feature", "file_name")
     )

@@ -59,10 +59,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out to all cores, by any keys, ahead of a step that makes many rows from each.
+
+    Adaptive execution sizes tasks by their input, and would give such a step too few.
+    """
+    spark = rows.sparkSession
+    tasks = spark.sparkContext.defaultParallelism
+    if not spark.sparkContext.master.startswith("local"):
+        tasks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, *keys)
+
+
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows that come from only a few files out to all cores, ahead of costly work."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 0 < len(rows.inputFiles()) < cores else rows
+    """`fan_out` rows that are costly to parse, if they come from fewer files than there are cores."""
+    few_files = 0 < len(rows.inputFiles()) < rows.sparkSession.sparkContext.defaultParallelism
+    return fan_out(rows) if few_files else rows
 
 
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -14,6 +14,7 @@ A store has one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Mapping
 from functools import partial
@@ -41,6 +42,8 @@ FORMATS = {
 
 Tables = Mapping[str, DataFrame]
 
+_LOG = logging.getLogger(__name__)
+
 
 class Store:
     """A folder of named tables, and of notes that are committed together with them."""
@@ -63,13 +66,17 @@ class Store:
     def folders(self, table: str) -> list[str]:
         """The folders that hold the table's current files."""
         entry = self._current()["tables"].get(table, {"folders": []})
-        return [f"{self.path}/{table}/{folder}" for folder in entry["folders"]]
+        return [f"{self.path}/{folder}" for folder in entry["folders"]]
 
     def unused_folders(self, table: str) -> list[str]:
         """The table's folders that were superseded, or were left behind by a stopped job."""
         present = {f"{self.path}/{table}/{name}" for name in self._files.names(table)}
         return sorted(present - set(self.folders(table)))
 
+    def new_folder(self, name: str) -> str:
+        """An unused folder for the next commit, relative to the store."""
+        return f"{name}/{self._number + 1:06d}-{uuid.uuid4().hex[:8]}"
+
     def read(self, table: str) -> DataFrame:
         """The committed rows of a table, with the schema that they were written with."""
         if not self.has(table):
@@ -92,7 +99,6 @@ class Store:
         replace, append = replace or {}, append or {}
         before = self._current()
         number = self._number + 1
-        folder = f"{number:06d}-{uuid.uuid4().hex[:8]}"
 
         tables, writes = dict(before["tables"]), []
         for table, rows in {**replace, **append}.items():
@@ -100,9 +106,9 @@ class Store:
             if table in append and table in tables:
                 _check_appendable(table, tables[table], entry)
                 entry = tables[table]
+            folder = self.new_folder(table)
             tables[table] = {**entry, "folders": [*entry["folders"], folder]}
-            target = f"{self.path}/{table}/{folder}"
-            writes.append(partial(rows.write.save, target, **FORMATS[file_format]))
+            writes.append(partial(rows.write.save, f"{self.path}/{folder}", **FORMATS[file_format]))
         together(self.spark, *writes)
 
         listing = {"tables": tables, "notes": {**before["notes"], **(notes or {})}}
@@ -143,7 +149,10 @@ def stage(
     store = Store(spark, path)
     wanted = json.dumps(settings or {}, sort_keys=True, default=str)
     if refresh or store.note("settings") != wanted:
+        _LOG.info("building %s", path)
         store.commit(replace=build(), notes={"settings": wanted}, file_format=file_format)
+    else:
+        _LOG.info("reusing %s", path)
     return store
 
 

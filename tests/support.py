@@ -2,17 +2,82 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType
 
 from geopanel.queries import definitions
 from geopanel.sources.tables import SCHEMAS
 
+SESSION_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    # A zone with daylight saving, so that any dependence on the session's zone shows.
+    "spark.sql.session.timeZone": "America/New_York",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Xmn1g -XX:ReservedCodeCacheSize=512m"
+    ),
+}
+# Adaptive execution's size limits, scaled down to the size of a test.
+EAGER_SKEW_HANDLING = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+}
+# A job that fails in several stages at once reaches Python as a plain JVM error.
+JOB_FAILURE = (PySparkException, Py4JJavaError)
+
+
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A small table, handed over as Arrow so that reading it needs no Python workers."""
+    declared = DataType.fromDDL(schema)
+    records = [dict(zip(declared.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan with which the rows were computed."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
+
+
+def edit_distance(one: str, other: str) -> int:
+    row = list(range(len(other) + 1))
+    for i, a in enumerate(one, 1):
+        above, row = row, [i]
+        for j, b in enumerate(other):
+            row.append(min(row[j] + 1, above[j + 1] + 1, above[j] + (a != b)))
+    return row[-1]
+
 
 def data_dir(name: str) -> str:
     """The folder of one set of sample tables."""
