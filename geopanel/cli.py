@@ -42,6 +42,8 @@ def _parser() -> argparse.ArgumentParser:
     panel.add_argument("--refresh", action="store_true", help="extract the feeds again")
     panel.add_argument("--refresh-basemap", action="store_true", help="rebuild the street lookup")
     panel.add_argument("--strict", action="store_true", help="fail on unreadable input")
+    panel.add_argument("--tax-map", help="GeoJSON to use instead of the tax_blocks table")
+    panel.add_argument("--intersections", help="GeoJSON to use instead of the street tables")
     panel.add_argument(
         "--service",
         nargs=3,
@@ -87,6 +89,8 @@ def _panel(options: argparse.Namespace) -> None:
         RawTables(spark, options.data_dir),
         options.workspace,
         study,
+        tax_map_geojson=options.tax_map,
+        intersections_geojson=options.intersections,
         refresh=options.refresh,
         refresh_basemap=options.refresh_basemap,
         strict=options.strict,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,12 @@ def double(value: float) -> str:
     return f"{float(value)!r}D"
 
 
+def array_literal(values: Iterable[int | float]) -> str:
+    """Some numbers as a SQL array of integers or of doubles."""
+    items = (double(value) if isinstance(value, float) else str(int(value)) for value in values)
+    return f"array({', '.join(items)})"
+
+
 def evaluated_once(value: Column) -> Column:
     """The same value, produced by a one-row generator.
 
@@ -27,4 +35,4 @@ def evaluated_once(value: Column) -> Column:
 
 def stable_sum(value: str) -> str:
     """A sum of doubles, as SQL text, that does not depend on the order in which rows arrive."""
-    return f"double(sum(CAST({value} AS decimal(38, 14))))"
+    return f"double(sum(CAST({value} AS decimal(38, 18))))"

@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from geopanel.functions.parsing import whole_number
 from geopanel.plans import districts, streets
 from geopanel.session import materialize, spread
 from geopanel.sources import geojson
@@ -22,6 +24,29 @@ def read_intersections(spark: SparkSession, paths: str | list[str]) -> DataFrame
     return geojson.parse_point_features(geojson.collection_features(files), INTERSECTION_PROPERTIES)
 
 
+def read_tax_map(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """GeoJSON collections with ``BORO``, ``BLOCK`` and ``boro_cd``, as the table ``tax_blocks``.
+
+    ``ord`` follows the files by name and the features within each. A collection is read by one
+    task, so split a large map into several files.
+    """
+    files = geojson.check_collections(geojson.read_whole_files(spark, paths), strict=True)
+    names = sorted(path.rsplit("/", 1)[-1] for path in files.inputFiles())
+    if len(set(names)) < len(names):
+        raise ValueError("the files of a tax map must have different names")
+    features = geojson.parse_features(
+        geojson.collection_features(files), "BORO string, BLOCK string, boro_cd string"
+    )
+    file_no = F.array_position(F.lit(names).cast("array<string>"), F.col("file_name")) - 1
+    return features.select(
+        (F.shiftleft(file_no, 32) + F.col("feature_no")).alias("ord"),
+        whole_number("BORO").try_cast("int").alias("boro"),
+        whole_number("BLOCK").alias("block"),
+        whole_number("boro_cd").alias("boro_cd"),
+        "geometry",
+    )
+
+
 class Basemap:
     """The saved products of the static maps in a workspace.
 
@@ -77,16 +102,22 @@ class Basemap:
         lines = geojson.read_feature_lines(self._tables.spark, export.folders("rows"))
         return geojson.parse_point_features(lines, LOOKUP_PROPERTIES).select(*columns, "x", "y")
 
-    def street_index(self) -> DataFrame:
-        """The intersection lookup in the compact form that geocoding uses."""
+    def street_index(self, export: str | None = None) -> DataFrame:
+        """The intersection lookup in the compact form that geocoding uses.
 
-        def build() -> DataFrame:
+        It is built from the street tables, or from a GeoJSON ``export`` of the intersections.
+        """
+
+        def build() -> dict[str, DataFrame]:
+            if export:
+                points = read_intersections(self._tables.spark, export)
+                return {"rows": streets.index_from_lists(points)}
             read = self._tables.read
             name_map = streets.name_map(read("street_altnames"))
             names = streets.names_at_nodes(read("node_stnames"), name_map)
-            return streets.street_index(names, read("street_nodes"))
+            return {"rows": streets.street_index(names, read("street_nodes"))}
 
-        return self._saved("intersection_lookup", build).read("rows")
+        return self._stage("intersection_lookup", build, origin=export).read("rows")
 
     def district_outlines(self) -> DataFrame:
         """The features of the accepted outline files. The other files go to a ``quarantine``."""
@@ -111,14 +142,18 @@ class Basemap:
         return self._stage(name, lambda: {"rows": build()}, layout)
 
     def _stage(
-        self, name: str, build: Callable[[], dict[str, DataFrame]], layout: str = "parquet"
+        self,
+        name: str,
+        build: Callable[[], dict[str, DataFrame]],
+        layout: str = "parquet",
+        origin: str | None = None,
     ) -> Store:
         if name not in self._stores:
             self._stores[name] = stage(
                 self._tables.spark,
                 f"{self._workspace}/{name}",
                 build,
-                settings={"origin": self._tables.folder},
+                settings={"origin": origin or self._tables.folder},
                 refresh=self._refresh,
                 file_format=layout,
             )

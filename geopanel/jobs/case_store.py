@@ -117,5 +117,5 @@ class CountedCaseStore(CaseStore):
 
     def _count(self, signed_cases: DataFrame) -> DataFrame:
         points = cases.points(cases.in_study(signed_cases, self._study))
-        totals = panel.weighted_counts(self._features, points, cases="sign").where("cases != 0")
-        return totals.join(self._blocks, BLOCK, "left_semi")
+        totals = panel.weighted_counts(self._features, points, {"cases": points["sign"]})
+        return totals.where("cases != 0").join(self._blocks, BLOCK, "left_semi")

@@ -39,7 +39,7 @@ def save_dataset(
 
 
 def export_block_map(panel: DataFrame, tax_map: DataFrame, store: Store) -> DataFrame:
-    """Write each shape with its block's totals, one GeoJSON feature per line, and read them back."""
+    """Write each shape with its block's totals as one line of GeoJSON, and read them back."""
     totals = panel.groupBy(*BLOCK, "boro_cd").agg(
         *named(
             filming_days="count_if(permits > 0)",

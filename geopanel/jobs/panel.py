@@ -7,7 +7,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 
 from geopanel.jobs import extract
-from geopanel.jobs.basemap import Basemap
+from geopanel.jobs.basemap import Basemap, read_tax_map
 from geopanel.plans import blocks, cases, faults, geocoding, panel, permits
 from geopanel.session import materialize, together
 from geopanel.sources.store import Store
@@ -24,6 +24,8 @@ def run_panel_job(
     *,
     case_feed: extract.Feed | None = None,
     permit_feed: extract.Feed | None = None,
+    tax_map_geojson: str | None = None,
+    intersections_geojson: str | None = None,
     refresh: bool = False,
     refresh_basemap: bool = False,
     strict: bool = False,
@@ -35,12 +37,15 @@ def run_panel_job(
     job is restarted by calling this again. The result is replaced in one step at the end.
 
     Args:
-        tables: The maps, and both feeds unless others are given.
+        tables: The source of every input for which no other is given.
+        case_feed, permit_feed: Other feeds, such as those of a remote service.
+        tax_map_geojson, intersections_geojson: Paths of GeoJSON files to use as the maps.
         refresh: Extract the feeds again even if their stages are complete.
         refresh_basemap: Build the intersection lookup again.
         strict: Fail, without touching the result, if any time, number or segment is unreadable.
     """
-    spark, tax_map = tables.spark, tables.read("tax_blocks")
+    spark = tables.spark
+    tax_map = read_tax_map(spark, tax_map_geojson) if tax_map_geojson else tables.read("tax_blocks")
     case_feed = case_feed or extract.table_feed(tables, "service_requests")
     permit_feed = permit_feed or extract.table_feed(tables, "film_permits")
 
@@ -54,7 +59,7 @@ def run_panel_job(
         staged, street_index = together(
             spark,
             lambda: extract.stage_permits(spark, permit_feed, workspace, study, refresh),
-            Basemap(tables, workspace, refresh_basemap).street_index,
+            lambda: Basemap(tables, workspace, refresh_basemap).street_index(intersections_geojson),
         )
         return _shooting_days(staged, street_index, study)
 
@@ -65,7 +70,7 @@ def run_panel_job(
     if strict:
         faults.refuse_unreadable(quarantine)
 
-    counts = panel.nearby_counts(index, {"permits": days, "cases_311": points})
+    counts = panel.activity_counts(index, days, points)
     results = result_store(spark, workspace)
     results.commit(
         replace={

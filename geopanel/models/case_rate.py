@@ -15,7 +15,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 
 from geopanel.functions.clock import day_literal
-from geopanel.functions.columns import double, named, stable_sum
+from geopanel.functions.columns import array_literal, double, named, stable_sum
 from geopanel.models import quality
 from geopanel.plans.blocks import BLOCK
 from geopanel.session import materialize
@@ -126,7 +126,8 @@ def _city_pattern(cells: DataFrame) -> tuple[list[float], list[float]]:
     most one total per weekday and band, which is a few hundred rows.
     """
     sums = {"days": "days", "cases": "cases", "usual": "days * quiet_rate"}
-    damped = {name: stable_sum(f"{value} / power(1 + quiet_rate, 2)") for name, value in sums.items()}
+    noise = "power(1 + quiet_rate, 2)"
+    damped = {name: stable_sum(f"{value} / {noise}") for name, value in sums.items()}
     totals = sorted(cells.groupBy("band", "weekday").agg(*named(**damped)).collect())
 
     rhythm = [1.0] * 7
@@ -145,7 +146,8 @@ def _weekday_rates(cells: DataFrame, rhythm: list[float], extras: list[float]) -
     weight = f"if(band = 0, 1, {double(_FILMING_DAY_WEIGHT)})"
     own, evidence = "by_day[day]", double(_RHYTHM_CASES)
     tilt = f"(greatest({own}.cases, 0) + {evidence}) / (level * {own}.days + {evidence})"
-    rates = f"transform({_array(rhythm)}, (factor, day) -> level * factor * coalesce({tilt}, 1))"
+    rate = f"level * factor * coalesce({tilt}, 1)"
+    rates = f"transform({array_literal(rhythm)}, (factor, day) -> {rate})"
     return (
         cells.groupBy(*BLOCK, "weekday")
         .agg(
@@ -169,10 +171,6 @@ def _shrunk(cases: str, days: str) -> str:
     return f"(greatest({cases}, 0) + {double(_PRIOR_CASES)}) / ({days} + {double(_PRIOR_DAYS)})"
 
 
-def _array(values: list[float]) -> str:
-    return f"array({', '.join(map(double, values))})"
-
-
 def _pick(values: list[float], index: str) -> str:
     """The value at an index; the last one stands in for all that lie beyond."""
-    return f"{_array(values)}[least({index}, {len(values) - 1})]"
+    return f"{array_literal(values)}[least({index}, {len(values) - 1})]"

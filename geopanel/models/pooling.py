@@ -26,6 +26,7 @@ def pooled_sensitivity(panel: DataFrame) -> DataFrame:
     are null only if no block in the city has both filming and quiet days.
     """
     quiet = "if(permits = 0, cases_311, NULL)"
+    poisson = f"try_divide(sum({quiet}) + 0.5D, count({quiet}))"
     blocks = materialize(
         panel.groupBy(*BLOCK, "boro_cd").agg(
             *named(
@@ -33,7 +34,7 @@ def pooled_sensitivity(panel: DataFrame) -> DataFrame:
                 quiet_days="count_if(permits = 0)",
                 estimate=f"avg(if(permits > 0, cases_311, NULL)) - avg({quiet})",
                 # Counts vary at least as much as Poisson ones, and more where they come in bursts.
-                noise=f"greatest(var_pop({quiet}), try_divide(sum({quiet}) + 0.5D, count({quiet})))",
+                noise=f"greatest(var_pop({quiet}), {poisson})",
             )
         )
     )

@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geopanel.functions.columns import named, stable_sum
+from geopanel.functions.columns import array_literal, named, stable_sum
 from geopanel.operators.keyed import attach
 from geopanel.operators.shape_index import ShapeIndex
 from geopanel.plans.blocks import BLOCK
@@ -64,7 +64,7 @@ def _cluster(mixes: DataFrame, kinds: int, starts: int) -> DataFrame:
     shares, slots = mixes.selectExpr("count(*)", "sort_array(collect_set(slot))").first()
     if not shares:
         return mixes.selectExpr(*BLOCK, "0 AS profile")
-    dense = f"transform(array({', '.join(map(str, slots))}), slot -> coalesce(by_slot[slot], 0D))"
+    dense = f"transform({array_literal(slots)}, slot -> coalesce(by_slot[slot], 0D))"
     # The seeding samples rows by their position, so they get a layout that only the data decides.
     vectors = materialize(
         mixes.repartition(-(-shares // _SHARES_PER_TASK), *BLOCK)

@@ -97,10 +97,12 @@ def load(store: Store) -> PipelineModel:
 
 
 def score_held_out(features: DataFrame, store: Store, split: date) -> DataFrame:
-    """Fit and save a model on the shoots that were over before a day, and score those from it on."""
+    """Fit and save a model on the shoots that ended before a day, and score those from it on."""
     features, day = materialize(features), day_literal(split)
     model = fit(features.where(f"to_date(greatest(start_time, end_time)) < {day}"))
     scored = predict(model, features.where(f"to_date(start_time) >= {day}"))
-    _, area = together(store.spark, lambda: save(model, store), lambda: quality.area_under_roc(scored))
+    _, area = together(
+        store.spark, lambda: save(model, store), lambda: quality.area_under_roc(scored)
+    )
     quality.report(store, {"area_under_roc": area})
     return scored.select("row_id", "label", "probability")

@@ -81,12 +81,10 @@ def _donor_series(series: DataFrame) -> DataFrame:
 
     A pool has no entry for a day on which all its blocks are filmed.
     """
-    quiet = "filter(days, day -> day.permits = 0).cases_311"
     # Levels are multiples of 1/4096, so sums of deviations are exact in any order.
-    level = f"rint(4096 * try_divide(aggregate({quiet}, 0L, (a, b) -> a + b), size({quiet}))) / 4096"
+    level = "rint(4096 * baseline) / 4096 AS level"
     pools = (
-        series.selectExpr("*", f"explode(array({level})) AS level")
-        .selectExpr("*", "posexplode(days) AS (place, day)")
+        series.selectExpr("*", level, "posexplode(days) AS (place, day)")
         .where("day.permits = 0")
         .groupBy(*_DISTRICT, *named(pool=f"pmod(hash(block), {POOLS})"), "place")
         .agg(*named(total="sum(day.cases_311 - level)", blocks="count(*)"))

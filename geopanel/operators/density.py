@@ -35,7 +35,8 @@ def density_clusters(locations: DataFrame, radius: float, min_weight: int) -> Da
         raise ValueError(f"the radius must be positive, not {radius}")
     side = double(radius * _SIDE_PER_RADIUS)
     cells = named(_i=f"rint(x / {side}) + 0D", _j=f"rint(y / {side}) + 0D")
-    marked = materialize(_mark_cores(materialize(locations.select("*", *cells)), radius, min_weight))
+    placed = materialize(locations.select("*", *cells))
+    marked = materialize(_mark_cores(placed, radius, min_weight))
     cores = marked.where("_core").selectExpr("*", f"{_cell_name('_i', '_j')} AS _cell")
 
     members = materialize(

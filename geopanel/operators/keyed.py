@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geopanel.session import fan_out
+
 
 def attach(
     rows: DataFrame, details: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -33,12 +35,13 @@ def latest(rows: DataFrame, key: str, *order: str) -> DataFrame:
 def repeat(rows: DataFrame, times: str, chunk: int = 4096) -> DataFrame:
     """Each row as often as an expression says, with its ``copy`` number from 1.
 
-    Copies are made in chunks, so no array grows with their number.
+    Copies are made in chunks, which are dealt out to all tasks, however many one row has.
     """
     return (
         rows.selectExpr("*", f"bigint({times}) AS _times")
         .where("_times > 0")
         .selectExpr("*", f"explode(sequence(1L, _times, {chunk}L)) AS _first")
+        .transform(fan_out)
         .selectExpr("*", f"explode(sequence(_first, least(_first + {chunk - 1}, _times))) AS copy")
         .drop("_times", "_first")
     )

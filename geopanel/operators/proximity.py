@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geopanel.functions import geometry
-from geopanel.functions.columns import double, named
+from geopanel.functions.columns import array_literal, double, named
 from geopanel.functions.geometry import EDGE, HERE, Point, Segment
 from geopanel.operators import grid
 from geopanel.operators.shape_index import ShapeIndex
@@ -22,7 +22,7 @@ SEGMENT_CELL_SIZE = 400.0
 
 
 def as_sites(points: DataFrame, *columns: str) -> DataFrame:
-    """The distinct positions of points, as ``site_x`` and ``site_y``, with some of their columns."""
+    """The distinct positions of points as ``site_x`` and ``site_y``, with some other columns."""
     return points.selectExpr(*columns, "x AS site_x", "y AS site_y").distinct()
 
 
@@ -85,7 +85,7 @@ def segment_candidates(
     ]
     levels = grid.levels_in_use(*sides[: 1 if others is segments else 2], column="_own")
     left, right = (
-        side.selectExpr("*", f"explode(array({', '.join(map(str, levels))})) AS _level")
+        side.selectExpr("*", f"explode({array_literal(levels)}) AS _level")
         .where("_level >= _own")
         .selectExpr("*", f"{grid.cells_between('_west', '_east', size)} AS _column")
         .selectExpr("*", f"{grid.cells_between('_south', '_north', size)} AS _row")

@@ -65,5 +65,6 @@ def with_preceding(
 def with_position(rows: DataFrame, order: str, name: str) -> DataFrame:
     """Number a whole table from 0 along a numeric column. Equal rows take consecutive numbers."""
     merged = materialize(rows.groupBy(*rows.columns).agg(*named(_copies="count(*)")))
-    counted = with_preceding(with_range_buckets(merged, order), [], [order], _ahead=("sum", "_copies"))
+    bucketed = with_range_buckets(merged, order)
+    counted = with_preceding(bucketed, [], [order], _ahead=("sum", "_copies"))
     return repeat(counted, "_copies").selectExpr(f"_ahead + copy - 1 AS {name}", *rows.columns)

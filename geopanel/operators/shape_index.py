@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geopanel.functions import geometry
-from geopanel.functions.columns import double, named
+from geopanel.functions.columns import array_literal, double, named
 from geopanel.functions.geometry import EDGE, HERE
 from geopanel.operators import grid
 from geopanel.session import materialize
@@ -55,7 +55,7 @@ class ShapeIndex:
         probes = (
             points.groupBy(*points.columns)
             .agg(*named(points="count(*)"))
-            .selectExpr("*", f"explode(array({', '.join(map(str, self._levels))})) AS _level")
+            .selectExpr("*", f"explode({array_literal(self._levels)}) AS _level")
             .selectExpr(
                 "*",
                 f"{grid.cell_of('x', self._size)} AS _column",

@@ -116,6 +116,5 @@ class City:
     def panel(self) -> DataFrame:
         """Filming locations (``permits``) and complaints (``cases_311``) per block and day."""
         self.prepare("shooting_days", "feature_index", "case_points")
-        events = {"permits": self.shooting_days, "cases_311": self.case_points}
-        counts = panel.nearby_counts(self.feature_index, events)
+        counts = panel.activity_counts(self.feature_index, self.shooting_days, self.case_points)
         return panel.dense_panel(self.panel_blocks, counts, self.study)

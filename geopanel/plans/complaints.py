@@ -55,9 +55,10 @@ def preview_counts(
     The spatial join then grows with the city's area instead of with the number of complaints.
     """
     step = double(0.99 * math.sqrt(2) * tolerance)
-    snapped = case_points.select(*named(x=f"rint(x / {step}) * {step}", y=f"rint(y / {step}) * {step}"))
+    snapped = case_points.selectExpr(*(f"rint({v} / {step}) * {step} AS {v}" for v in ("x", "y")))
     counts = features.near(snapped).groupBy(*BLOCK).agg(*named(cases="sum(points * features)"))
-    return blocks.join(counts, BLOCK, "left").selectExpr(*BLOCK, "coalesce(cases, 0) AS approx_cases")
+    counted = blocks.join(counts, BLOCK, "left")
+    return counted.selectExpr(*BLOCK, "coalesce(cases, 0) AS approx_cases")
 
 
 def distinct_locations(case_points: DataFrame) -> DataFrame:
@@ -66,11 +67,12 @@ def distinct_locations(case_points: DataFrame) -> DataFrame:
     One sketch is built per agency and month, and the totals merge those sketches.
     """
     sketch = f"hll_sketch_agg(xxhash64(x + 0D, y + 0D), {SKETCH_BITS})"
+    merged = "hll_sketch_estimate(hll_union_agg(sketch))"
     return (
         case_points.groupBy("agency", *named(month="trunc(date, 'month')"))
         .agg(*named(cases="count(*)", sketch=sketch))
         .cube("agency", "month")
-        .agg(*named(cases="sum(cases)", approx_locations="hll_sketch_estimate(hll_union_agg(sketch))"))
+        .agg(*named(cases="sum(cases)", approx_locations=merged))
     )
 
 

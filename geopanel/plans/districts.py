@@ -25,14 +25,13 @@ def outlines(checked_files: DataFrame) -> DataFrame:
 
 def district_index(features: DataFrame) -> ShapeIndex:
     """An index of the `outlines` that finds each ``boro_cd`` that a point is inside or on."""
-    coded = _identified(features).where("boro_cd IS NOT NULL")
-    return ShapeIndex(coded, ["boro_cd"], radius=0, cell_size=_CELL_SIZE)
+    return ShapeIndex(_distinct(features, "boro_cd"), ["boro_cd"], radius=0, cell_size=_CELL_SIZE)
 
 
 def borough_index(features: DataFrame, radius: float) -> ShapeIndex:
     """An index of the `outlines` by ``borough``, whatever its ASCII case and outer spaces."""
-    labelled = _identified(features).withColumn("borough", ascii_label("borough"))
-    return ShapeIndex(labelled.where("borough IS NOT NULL"), ["borough"], radius)
+    labelled = features.withColumn("borough", ascii_label("borough"))
+    return ShapeIndex(_distinct(labelled, "borough"), ["borough"], radius)
 
 
 def assign_districts(tax_map: DataFrame, districts: ShapeIndex) -> DataFrame:
@@ -77,5 +76,8 @@ def cases_by_district(case_points: DataFrame, districts: ShapeIndex) -> DataFram
     )
 
 
-def _identified(features: DataFrame) -> DataFrame:
-    return features.selectExpr("*", "struct(file_id, feature_no) AS shape_id")
+def _distinct(features: DataFrame, key: str) -> DataFrame:
+    """Each outline of each key once, so that repeated features add no work."""
+    usable = features.where(f"{key} IS NOT NULL AND polygons IS NOT NULL")
+    first = named(shape_id="min(struct(file_id, feature_no))")
+    return spread(usable.groupBy(key, "polygons").agg(*first))

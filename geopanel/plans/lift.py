@@ -13,7 +13,6 @@ from geopanel.operators.bootstrap import ratio_interval
 from geopanel.operators.keyed import attach
 from geopanel.operators.shape_index import ShapeIndex
 from geopanel.plans.blocks import BLOCK
-from geopanel.plans.panel import nearby_counts
 from geopanel.session import materialize
 from geopanel.study import Study
 
@@ -25,7 +24,7 @@ EXTRA_PER_DAY = """try_divide(filming_cases * quiet_days - quiet_cases * filming
 
 
 def block_lift(panel: DataFrame) -> DataFrame:
-    """Per block: its quiet-day ``baseline``, the cases ``expected`` when filmed, and the ``lift``."""
+    """Each block's quiet ``baseline``, the cases ``expected`` when filmed, and the ``lift``."""
     totals = named(
         filming_days="count_if(permits > 0)",
         quiet_days="count_if(permits = 0)",
@@ -104,6 +103,14 @@ def dose_response(panel: DataFrame, top_dose: int = 5) -> DataFrame:
     return lift_by(panel.selectExpr("*", f"int(least(permits, {int(top_dose)})) AS dose"), "dose")
 
 
+def repeat_response(panel: DataFrame, last_spell: int = 5) -> DataFrame:
+    """The lift during a block's first, second and later spells of filming; 0 is its quiet days."""
+    by_day = "OVER (PARTITION BY boro, block ORDER BY date)"
+    number = f"int(least(count_if(starts) {by_day}, {int(last_spell)}))"
+    started = panel.selectExpr("*", f"permits > 0 AND lag(permits, 1, 0) {by_day} = 0 AS starts")
+    return lift_by(started.selectExpr("*", f"if(permits > 0, {number}, 0) AS spell_no"), "spell_no")
+
+
 def filmed_vs_unfilmed(panel: DataFrame) -> DataFrame:
     """Mean complaints of filmed and unfilmed blocks, for each district and day with filming."""
     means = named(
@@ -125,9 +132,9 @@ def type_lift(
 ) -> DataFrame:
     """The lift of each agency's complaint types over all comparable blocks."""
     filmed = (
-        nearby_counts(features, {"permits": days})
+        features.near(days.select("x", "y", "date"))
         .groupBy(*BLOCK)
-        .agg(*named(filming_dates="collect_list(date)", filming_days="count(*)"))
+        .agg(*named(filming_dates="collect_set(date)", filming_days="size(collect_set(date))"))
         .selectExpr("*", f"{study.days} - filming_days AS quiet_days")
         .where(COMPARABLE)
         .join(blocks, BLOCK, "left_semi")

@@ -23,7 +23,8 @@ _TOUCHING = 0.01
 
 def geometry_audit(tax_map: DataFrame) -> DataFrame:
     """Each feature's ``status``, its size if it is sound, and how its block key is used."""
-    shapes = materialize(parse_shapes(spread(tax_map).selectExpr("*", "geometry IS NULL AS missing")))
+    flagged = spread(tax_map).selectExpr("*", "geometry IS NULL AS missing")
+    shapes = materialize(parse_shapes(flagged))
     usage = (
         tax_map.where(HAS_KEY)
         .groupBy(*BLOCK)

@@ -5,17 +5,20 @@ Counts stay sparse until the last step. Days are generated per block, never by a
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+import math
+from collections.abc import Mapping, Sequence
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from geopanel.functions.clock import day_literal
-from geopanel.functions.columns import double, named
+from geopanel.functions.columns import array_literal, double, named
 from geopanel.operators.keyed import attach
 from geopanel.operators.shape_index import ShapeIndex
 from geopanel.plans.blocks import BLOCK
 from geopanel.plans.permits import shooting_days
+from geopanel.session import fan_out
 from geopanel.study import Study
 
 BLOCK_DAY = [*BLOCK, "date"]
@@ -24,59 +27,80 @@ BLOCK_DAY = [*BLOCK, "date"]
 def calendar(blocks: DataFrame, study: Study) -> DataFrame:
     """Every row of ``blocks`` on every ``date`` of the window."""
     days = f"explode(sequence({day_literal(study.start)}, {day_literal(study.end)})) AS date"
-    return blocks.selectExpr(*BLOCK, days, *(name for name in blocks.columns if name not in BLOCK))
+    return fan_out(blocks).selectExpr(*BLOCK, days, *_other_columns(blocks))
 
 
-def weighted_counts(index: ShapeIndex, points: DataFrame, /, **weights: str) -> DataFrame:
-    """Sum each weight expression over the points near each block, per ``date`` that has any."""
-    pairs = "points * features" if "features" in index.keys else "points"
-    inner = {f"_weight_{number}": weight for number, weight in enumerate(weights.values())}
-    sums = {name: f"sum({column} * {pairs})" for name, column in zip(weights, inner)}
-    near = index.near(points.select("x", "y", "date", *named(**inner)))
-    return near.groupBy(*BLOCK_DAY).agg(*named(**sums))
+def weighted_counts(
+    features: ShapeIndex, points: DataFrame, weights: Mapping[str, Column]
+) -> DataFrame:
+    """Sum each named weight over the pairs of a point and a feature near it, per block and day.
 
+    ``features`` is a `geopanel.plans.blocks.feature_index`. Block-days without a pair have no row.
+    """
+    weighted = points.select("x", "y", "date", *weights.values()).toDF(
+        "x", "y", "date", *(f"_weight_{number}" for number in range(len(weights)))
+    )
+    sums = {name: f"sum(_weight_{n} * points * features)" for n, name in enumerate(weights)}
+    return features.near(weighted).groupBy(*BLOCK_DAY).agg(*named(**sums))
 
-def nearby_counts(index: ShapeIndex, point_sets: Mapping[str, DataFrame]) -> DataFrame:
-    """Count each named set of dated points near each block, with one spatial join for all sets.
 
-    There is one column per set, and one row per block and ``date`` where any set has a point.
-    """
-    members = {name: f"int(_set = {number})" for number, name in enumerate(point_sets)}
-    return weighted_counts(index, _tagged(point_sets.values()), **members)
+def activity_counts(features: ShapeIndex, days: DataFrame, case_points: DataFrame) -> DataFrame:
+    """The filming locations (``permits``) and complaints (``cases_311``) of each busy block-day."""
+    weights = {"permits": F.expr("int(is_permit)"), "cases_311": F.expr("int(NOT is_permit)")}
+    return weighted_counts(features, _events(days, case_points), weights)
 
 
 def add_nearby_counts(
-    scaffold: DataFrame, index: ShapeIndex, point_sets: Mapping[str, DataFrame]
+    scaffold: DataFrame, features: ShapeIndex, points: DataFrame, sets: str | Mapping[str, Column]
 ) -> DataFrame:
-    """Add one count column per named set of points to block-days; null where nothing is near.
+    """Add counts of nearby points to block-days, as columns that are null where nothing is near.
 
-    Rows and earlier columns are unchanged, so calls can be chained in any order.
+    ``sets`` is the name of one column that counts all the points, or maps several names to the
+    condition that picks each one's points; they share one spatial join. Rows and earlier columns
+    are unchanged, so calls for different points can be chained in any order.
     """
-    if taken := sorted(set(point_sets) & set(scaffold.columns)):
+    sets = {sets: F.lit(True)} if isinstance(sets, str) else sets
+    if taken := sorted(set(sets) & set(scaffold.columns)):
         raise ValueError(f"the scaffold already has the columns {taken}")
-    counts = named(**{name: f"nullif(`{name}`, 0)" for name in point_sets})
-    joined = scaffold.join(nearby_counts(index, point_sets), BLOCK_DAY, "left")
-    return joined.select(*scaffold.columns, *counts)
+    weights = {name: F.when(member, 1) for name, member in sets.items()}
+    joined = scaffold.join(weighted_counts(features, points, weights), BLOCK_DAY, "left")
+    return joined.select(*scaffold.columns, *sets)
 
 
 def dense_panel(blocks: DataFrame, counts: DataFrame, study: Study) -> DataFrame:
     """The `calendar` of the blocks with the sparse ``counts`` filled in, and 0 on other days.
 
-    A block's counts travel as one map with an entry per busy day. The rows of zeros are thus never
-    shuffled, and the panel comes out partitioned by block, as most analyses need it.
+    Each block gets a marker on the eve of the window, and every row then generates the days up to
+    the block's next row. The zeros are thus never shuffled, and the panel comes out partitioned by
+    block, as most analyses need it.
     """
-    measures = [name for name in counts.columns if name not in BLOCK_DAY]
-    by_day = f"map_from_entries(collect_list(struct(date, struct({', '.join(measures)}))))"
-    busy = counts.groupBy(*BLOCK).agg(*named(_by_day=by_day))
-    filled = named(**{name: f"coalesce(_by_day[date].{name}, 0)" for name in measures})
-    days = calendar(blocks.join(busy.hint("merge"), BLOCK, "left"), study)
-    return days.select("*", *filled).drop("_by_day")
+    start, after = day_literal(study.start), day_literal(study.day_after)
+    eve = day_literal(study.start - timedelta(days=1))
+    in_order = "OVER (PARTITION BY boro, block ORDER BY date)"
+    measures = {name: f"if(_step = 0, {name}, 0)" for name in _other_columns(counts)}
+    attributes = [f"_block.{name}" for name in _other_columns(blocks)]
+    rows = counts.where(f"date >= {start} AND date < {after}").unionByName(
+        blocks.selectExpr(*BLOCK, f"{eve} AS date", "struct(*) AS _marker"),
+        allowMissingColumns=True,
+    )
+    spans = named(
+        _block=f"first(_marker) {in_order}",
+        _days=f"datediff(lead(date, 1, {after}) {in_order}, date)",
+    )
+    return (
+        fan_out(rows, *BLOCK)
+        .select("*", *spans)
+        .where("_block IS NOT NULL")
+        .selectExpr("*", "explode(sequence(0, _days - 1)) AS _step")
+        .select(*BLOCK, *named(date="date_add(date, _step)"), *attributes, *named(**measures))
+        .where(f"date >= {start}")
+    )
 
 
 def distinct_counts(
     ground: ShapeIndex, sites: DataFrame, case_points: DataFrame, study: Study
 ) -> DataFrame:
-    """Sparse counts in which a permit or a case counts once per block and day.
+    """Like `activity_counts`, but a permit or a case counts once per block and day.
 
     ``sites`` has one row per ``row_id`` and located segment, and is read twice. ``case_points``
     must hold each case once.
@@ -91,27 +115,27 @@ def distinct_counts(
 
 def totals_by_radius(
     blocks: DataFrame,
-    index: ShapeIndex,
+    features: ShapeIndex,
     days: DataFrame,
     case_points: DataFrame,
     radii: Sequence[int],
     study: Study,
 ) -> DataFrame:
     """Each district's panel totals at several radii, from one join at the index's radius."""
-    if max(radii) > index.radius:
-        raise ValueError(f"the index reaches {index.radius} feet, not {max(radii)}")
+    if max(radii) > features.radius:
+        raise ValueError(f"the index reaches {features.radius} feet, not {max(radii)}")
     daily, per_radius = {}, []
     for radius in radii:
-        within = f"squared_distance <= {double(radius**2)}"
+        pairs = f"if(squared_distance <= {double(radius**2)}, points * features, 0)"
         permits, cases = f"permits_{radius}", f"cases_{radius}"
-        for number, name in enumerate((permits, cases)):
-            daily[name] = f"sum(if(_set = {number} AND {within}, points * features, 0))"
+        daily[permits] = f"sum(if(is_permit, {pairs}, 0))"
+        daily[cases] = f"sum(if(is_permit, 0, {pairs}))"
         per_radius.append(f"""struct(
             {radius} AS radius_ft, sum({permits}) AS permits, sum({cases}) AS cases_311,
             count_if({permits} > 0) AS filming_days,
             sum(if({permits} > 0, {cases}, 0)) AS filming_cases)""")
     totals = (
-        index.near(_tagged([days, case_points]))
+        features.near(_events(days, case_points))
         .groupBy(*BLOCK_DAY)
         .agg(*named(**daily))
         .groupBy(*BLOCK)
@@ -121,17 +145,45 @@ def totals_by_radius(
     keys = [*BLOCK, "radius_ft"]
     sums = {name: f"coalesce(sum({name}), 0)" for name in totals.columns if name not in keys}
     return (
-        blocks.selectExpr("*", f"explode(array({', '.join(map(str, radii))})) AS radius_ft")
+        blocks.selectExpr("*", f"explode({array_literal(radii)}) AS radius_ft")
         .join(totals, keys, "left")
         .groupBy("radius_ft", "boro_cd")
         .agg(*named(block_days=f"count(*) * {study.days}", **sums))
     )
 
 
-def _tagged(point_sets: Iterable[DataFrame]) -> DataFrame:
-    """All the dated points in one table, with the number of their set in ``_set``."""
-    tagged = (
-        points.selectExpr("x", "y", "date", f"{number} AS _set")
-        for number, points in enumerate(point_sets)
+def borderline_pairs(
+    blocks: DataFrame,
+    features: ShapeIndex,
+    days: DataFrame,
+    case_points: DataFrame,
+    sides: int = 64,
+) -> DataFrame:
+    """Per district, the counted pairs and those that a polygon drawn as the buffer might miss.
+
+    Desktop map tools draw a buffer as a polygon inside the circle. Their counts can be lower than
+    the panel's, but by no more than the ``borderline`` pairs, which lie in the gap between the two.
+    """
+    certain = double((features.radius * math.cos(math.pi / sides)) ** 2)
+    pairs = named(
+        pairs="sum(points * features)",
+        borderline=f"sum(if(squared_distance > {certain}, points * features, 0))",
+    )
+    return (
+        features.near(_events(days, case_points).drop("date"))
+        .groupBy(*BLOCK, *named(measure="if(is_permit, 'permits', 'cases_311')"))
+        .agg(*pairs)
+        .join(blocks, BLOCK)
+        .groupBy("boro_cd", "measure")
+        .agg(*named(pairs="sum(pairs)", borderline="sum(borderline)"))
     )
-    return reduce(DataFrame.union, tagged)
+
+
+def _events(days: DataFrame, case_points: DataFrame) -> DataFrame:
+    """Filming locations and complaints in one table, so that one spatial join places both."""
+    permits = days.selectExpr("x", "y", "date", "true AS is_permit")
+    return permits.union(case_points.selectExpr("x", "y", "date", "false"))
+
+
+def _other_columns(rows: DataFrame) -> list[str]:
+    return [name for name in rows.columns if name not in BLOCK_DAY]

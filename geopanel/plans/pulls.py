@@ -110,8 +110,8 @@ def unusable_fetches(fetches: DataFrame, pages: DataFrame) -> DataFrame:
     outcomes = pages.select(*PULL, "complete").distinct()
     checked = check_fetches(fetches).select(*PULL, "fetch_id", "page_offset", "reason")
     reason = F.expr("coalesce(reason, if(complete, NULL, 'incomplete_pull'))")
-    judged = attach(checked, outcomes, PULL).withColumn("reason", reason)
-    return judged.where("reason IS NOT NULL").drop("complete")
+    explained = attach(checked, outcomes, PULL).withColumn("reason", reason)
+    return explained.where("reason IS NOT NULL").drop("complete")
 
 
 def schema_drift(fetches: DataFrame) -> DataFrame:
@@ -139,7 +139,8 @@ def schema_drift(fetches: DataFrame) -> DataFrame:
     )
     totals = profile.where("field IS NULL").selectExpr("resource", "records AS total")
     declared = " OR ".join(
-        f"resource = '{resource}' AND field IN {names}" for resource, names in DECLARED_FIELDS.items()
+        f"resource = '{resource}' AND field IN {names}"
+        for resource, names in DECLARED_FIELDS.items()
     )
     return attach(profile.where("field IS NOT NULL"), totals, ["resource"]).selectExpr(
         "resource",

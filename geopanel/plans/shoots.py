@@ -20,7 +20,6 @@ from geopanel.functions.clock import (
 from geopanel.functions.columns import double, named
 from geopanel.functions.geometry import EDGE, squared_distance
 from geopanel.operators.footprint import disc_union_area
-from geopanel.operators.keyed import attach
 from geopanel.operators.proximity import (
     EDGE_GAP,
     SITE,
@@ -73,11 +72,12 @@ def cases_in_periods(periods: DataFrame, case_points: DataFrame, radius: float)
     )
     so_far = "OVER (PARTITION BY x, y, date ORDER BY time DESC, sign ROWS UNBOUNDED PRECEDING)"
     running = named(later=f"coalesce(sum(count) {so_far}, 0)", next=f"min(created_time) {so_far}")
+    totals = named(cases="sum(sign * later)", first_case_time="min(if(next <= until, next, NULL))")
     return (
         timeline.select(*keys, "until", "sign", *running)
         .where("sign != 0")
         .groupBy(*keys)
-        .agg(*named(cases="sum(sign * later)", first_case_time="min(if(next <= until, next, NULL))"))
+        .agg(*totals)
     )
 
 
@@ -201,11 +201,14 @@ def distance_decay(
         f"floor(sqrt({TO_SITE}) / {band_ft}) AS band", "back", "count"
     )
     every_band = days.sparkSession.range(0, bands, 1, 1).selectExpr("id", "0", "0L")
+    totals = named(
+        same_day="sum(if(back = 0, count, 0))", week_before="sum(if(back > 0, count, 0))"
+    )
     return (
         pairs.where(f"band < {bands}")
         .union(every_band)
         .groupBy(*named(band_from_ft=f"int(band * {band_ft})"))
-        .agg(*named(same_day="sum(if(back = 0, count, 0))", week_before="sum(if(back > 0, count, 0))"))
+        .agg(*totals)
         .selectExpr("*", "try_divide(same_day, week_before) AS ratio")
     )
 

@@ -102,13 +102,15 @@ def name_suggestions(segments: DataFrame, index: DataFrame) -> DataFrame:
         .selectExpr("explode(array(main_street, from_street, to_street)) AS name")
         .where("name != ''")
         .groupBy("name")
-        .agg(*named(mentions="count(*)"))
+        .agg(*named(mentions="count(*)", text="upper(name)"))
     )
-    unknown = materialize(used.join(known, "name", "left_anti").selectExpr("*", "upper(name) AS text"))
+    unknown = materialize(used.join(known, "name", "left_anti"))
     candidates = known.groupBy(*named(candidate="upper(name)")).agg(*named(suggestion="min(name)"))
     similar = similar_texts(unknown.select("text"), candidates.select("candidate"))
-    best = attach(similar, candidates, ["candidate"]).groupBy("text").agg(
-        *named(best="min(struct(edits, suggestion))")
+    best = (
+        attach(similar, candidates, ["candidate"])
+        .groupBy("text")
+        .agg(*named(best="min(struct(edits, suggestion))"))
     )
     return attach(unknown, best, ["text"], "left").select(
         "name", "mentions", "best.suggestion", "best.edits"

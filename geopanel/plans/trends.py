@@ -6,9 +6,11 @@ window bounds them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from geopanel.functions.columns import named
+from geopanel.functions.columns import array_literal, named
 from geopanel.plans.blocks import BLOCK
 from geopanel.plans.lift import AREA_LEVEL
 
@@ -16,9 +18,10 @@ _BY_DAY = "OVER (PARTITION BY boro, block ORDER BY date)"
 
 
 def block_series(panel: DataFrame) -> DataFrame:
-    """One row per block with ``days``: its ``date``, ``permits`` and ``cases_311`` in order."""
+    """One row per block, with its panel rows in order as ``days`` and its quiet ``baseline``."""
     days = "sort_array(collect_list(struct(date, permits, cases_311)))"
-    return panel.groupBy(*BLOCK, "boro_cd").agg(*named(days=days))
+    baseline = "avg(if(permits = 0, cases_311, NULL))"
+    return panel.groupBy(*BLOCK, "boro_cd").agg(*named(days=days, baseline=baseline))
 
 
 def week_totals(panel: DataFrame) -> DataFrame:
@@ -93,11 +96,12 @@ def event_study(panel: DataFrame, span: int = 7) -> DataFrame:
     An onset is a filming day after ``span`` quiet days, whose whole span lies inside the window.
     """
     quiet_before = f"forall(slice(days, place - {span} + 1, {span}), d -> d.permits = 0)"
+    around = f"slice(days, place - {span} + 1, {2 * span + 1})"
     inside = f"place >= {span} AND place + {span} < size(days)"
     return (
         _days_in_context(panel)
         .where(f"if(day.permits > 0 AND {inside}, {quiet_before}, false)")
-        .selectExpr("boro", f"posexplode(slice(days, place - {span} + 1, {2 * span + 1})) AS (i, d)")
+        .selectExpr("boro", f"posexplode({around}) AS (i, d)")
         .groupBy("boro", *named(day_offset=f"i - {span}"))
         .agg(
             *named(
@@ -110,6 +114,24 @@ def event_study(panel: DataFrame, span: int = 7) -> DataFrame:
     )
 
 
+def placebo_lift(panel: DataFrame, shifts: Sequence[int] = (-14, -7, 0, 7, 14)) -> DataFrame:
+    """The lift on quiet days that lie some days from a filming day; shift 0 is the real lift.
+
+    If the other shifts are not near 1, busy periods attract shoots, and the real lift overstates
+    what filming causes.
+    """
+    return (
+        _days_in_context(panel)
+        .where("baseline IS NOT NULL AND day.permits > 0")
+        .selectExpr("*", f"explode({array_literal(shifts)}) AS shift_days")
+        .selectExpr("*", "get(days, place + shift_days) AS moved")
+        .where("shift_days = 0 OR moved.permits = 0")
+        .groupBy("boro", "shift_days")
+        .agg(*named(block_days="count(*)", cases="sum(moved.cases_311)", expected="sum(baseline)"))
+        .selectExpr("*", "try_divide(cases, expected) AS lift")
+    )
+
+
 def anomalies(
     panel: DataFrame, history: int = 28, deviations: int = 3, min_cases: int = 3
 ) -> DataFrame:

@@ -28,7 +28,7 @@ def case_revisions(stored: DataFrame, pulled: DataFrame) -> DataFrame:
     affected = stored.join(keys, "unique_key", "left_semi").selectExpr(
         "unique_key", f"{fields} AS old", "struct(fetch_id, record_no) AS _stored_as"
     )
-    action = "CASE WHEN old IS NULL THEN 'inserted' WHEN old = new THEN 'unchanged' ELSE 'updated' END"
+    action = "if(old IS NULL, 'inserted', if(old = new, 'unchanged', 'updated'))"
     return (
         newest.join(affected, "unique_key", "left")
         .where("old IS NULL OR struct(fetch_id, record_no) >= _stored_as")

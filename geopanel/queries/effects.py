@@ -38,6 +38,16 @@ def filming_dose_response(spark: SparkSession, data_dir: str) -> DataFrame:
     return lift.dose_response(City(spark, data_dir).panel)
 
 
+def repeat_shoot_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whether a block complains more, or less, each time that filming comes back to it."""
+    return lift.repeat_response(City(spark, data_dir).panel)
+
+
+def placebo_filming_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the lift against days one and two weeks off, on which it should vanish."""
+    return trends.placebo_lift(City(spark, data_dir).panel)
+
+
 def complaint_type_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find which kinds of complaint rise when filming is active."""
     city = City(spark, data_dir).prepare("shooting_days", "feature_index", "case_points")

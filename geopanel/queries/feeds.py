@@ -33,7 +33,8 @@ def extract_permits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def case_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the study's complaints a day and a location, and quarantine those without one."""
-    typed = cases.typed(cases.in_study(RawTables(spark, data_dir).read("service_requests"), Study()))
+    feed = RawTables(spark, data_dir).read("service_requests")
+    typed = cases.typed(cases.in_study(feed, Study()))
     new_store(spark).commit(replace={"quarantine": faults.bad_locations(typed)})
     return typed.where(cases.HAS_LOCATION).select(
         "row_id", "unique_key", "agency", "complaint_type", "created_time", "date", "x", "y"

@@ -47,12 +47,9 @@ def block_case_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def chained_nearby_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add one complaint count per agency to the scaffold; null where nothing is near."""
     city = City(spark, data_dir).prepare("feature_index", "case_points")
-    points = city.case_points
-    by_agency = {
-        f"cases_{agency.lower()}": points.where(points["agency"] == agency)
-        for agency in city.study.agencies
-    }
-    return panel.add_nearby_counts(block_calendar(spark, data_dir), city.feature_index, by_agency)
+    scaffold, points = block_calendar(spark, data_dir), city.case_points
+    by_agency = {f"cases_{name.lower()}": points["agency"] == name for name in city.study.agencies}
+    return panel.add_nearby_counts(scaffold, city.feature_index, points, by_agency)
 
 
 def corrected_activity_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +65,9 @@ def corrected_activity_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     def current_points() -> DataFrame:
         return materialize(cases.current_points(city.tables.read("service_requests"), city.study))
 
-    ground, sites, points = together(spark, lambda: city.ground_index, current_sites, current_points)
+    ground, sites, points = together(
+        spark, lambda: city.ground_index, current_sites, current_points
+    )
     counts = panel.distinct_counts(ground, sites, points, city.study)
     return panel.dense_panel(city.panel_blocks, counts, city.study)
 
@@ -80,6 +79,13 @@ def radius_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.totals_by_radius(city.panel_blocks, city.feature_index, *events, RADII, city.study)
 
 
+def borderline_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bound how far each district's counts can differ from those of a desktop map tool."""
+    city = City(spark, data_dir).prepare("shooting_days", "feature_index")
+    events = (city.shooting_days, city.case_points)
+    return panel.borderline_pairs(city.panel_blocks, city.feature_index, *events)
+
+
 def panel_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update saved complaint counts from later pulls, and list the block-days that changed."""
     city, store = City(spark, data_dir), new_store(spark)

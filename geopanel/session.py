@@ -72,7 +72,7 @@ def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """`fan_out` rows that are costly to parse, if they come from fewer files than there are cores."""
+    """`fan_out` rows that are costly to parse, if they come from fewer files than cores."""
     few_files = 0 < len(rows.inputFiles()) < rows.sparkSession.sparkContext.defaultParallelism
     return fan_out(rows) if few_files else rows
 

@@ -73,6 +73,7 @@ def page_slice(feed: DataFrame, order: str, paging: Paging) -> DataFrame:
     """The rows that the same paging would get from a table, with ``feed_offset`` and their page."""
     first, end = paging.page_offset, paging.end
     if end is not None and end <= _LARGEST_TOP_K:
+        # Each task keeps only its first rows, and no more than the cap are numbered together.
         position = f"row_number() OVER (ORDER BY {order}) - 1L AS feed_offset"
         numbered = feed.orderBy(order).limit(end).selectExpr(position, "*")
     else:

@@ -71,5 +71,5 @@ class RawTables:
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # A file stream refuses the plain path of a single file, but takes a pattern that matches it.
+        # A file stream refuses the path of a single file, but takes a pattern that matches it.
         return reader.parquet(f"{self.folder}/{{{name}}}.parquet")

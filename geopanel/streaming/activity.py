@@ -67,8 +67,7 @@ class ActivityCounts(_BothFeeds):
 
     def changes(self, batch: DataFrame) -> Mapping[str, DataFrame]:
         points, days = self._split(batch)
-        added = panel.nearby_counts(self._features, {"permits": days, "cases_311": points})
-        in_panel = added.join(self._blocks, BLOCK)
+        in_panel = panel.activity_counts(self._features, days, points).join(self._blocks, BLOCK)
         return {"counts": in_panel.select(*BLOCK_DAY, "boro_cd", "permits", "cases_311")}
 
 

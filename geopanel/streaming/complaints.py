@@ -113,7 +113,7 @@ class ComplaintBursts(StreamJob):
 
 
 class BlockSurges(StreamJob):
-    """Keeps ``alerts`` for the sliding windows in which many complaints came from around a block."""
+    """Keeps ``alerts`` for the sliding windows with many complaints from around one block."""
 
     folds = {
         "counts": lambda counts: counts.groupBy(*_WINDOW, "date").agg(*named(cases="sum(cases)")),

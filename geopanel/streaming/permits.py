@@ -17,7 +17,7 @@ from geopanel.study import Study
 
 
 class PermitPages(StreamJob):
-    """Stages the study's permits from saved pages as ``records``; bad fetches go to ``quarantine``."""
+    """Stages the study's permits from saved pages as ``records``, with a ``quarantine``."""
 
     def __init__(self, store: Store, study: Study) -> None:
         super().__init__(store)

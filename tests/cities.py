@@ -105,14 +105,14 @@ def tiny_city() -> dict:
         5: ["A ST", "4 AVE", "CITY BNDY"],
         6: ["A ST"],
     }
-    places = {1: (0, 150), 2: (300, 150), 3: (700, 150), 4: (9000, 9000), 5: (800, 150), 6: (900, 150)}
+    places = [(0, 150), (300, 150), (700, 150), (9000, 9000), (800, 150), (900, 150)]
     spelled = {"ST": "STREET", "AVE": "AVENUE", "BNDY": "BOUNDARY"}
     shorts = sorted({tuple(name.split()) for names in streets.values() for name in names})
     one, two, three = (f"A STREET between {n} AVENUE and {n + 1} AVENUE" for n in (1, 2, 3))
     first, second, third = (f"2023-08-0{day}T10:00:00" for day in (1, 2, 3))
     return {
         "street_altnames": [(None, n, kind, None, f"{n} {spelled[kind]}") for n, kind in shorts],
-        "street_nodes": [(node, {"x": x, "y": y}) for node, (x, y) in places.items()],
+        "street_nodes": [(node, {"x": x, "y": y}) for node, (x, y) in zip(streets, places)],
         "node_stnames": [(f"{node:07d}", name) for node in streets for name in streets[node]],
         "tax_blocks": [
             (0, 1, 1, None, polygon(box(0, 0, 100, 100))),
@@ -222,7 +222,10 @@ def _awkward_maps() -> dict:
     def lot(i, j):
         return polygon(box(400 * i + 50, 300 * j + 50, 400 * i + 350, 300 * j + 250))
 
-    features = [(1 + (i > 0), n, 10 + (i > 0) + 2 * (j > 0), lot(i, j)) for n, (i, j) in enumerate(_GRID)]
+    features = [
+        (1 + (i > 0), n, 10 + (i > 0) + 2 * (j > 0), lot(i, j)) for n, (i, j) in enumerate(_GRID)
+    ]
+    with_heights = [[900, 1400, 7], [1300, 1400, 8], [1300, 1400], [900, 1700], [900, 1400]]
     square = box(0, 0, 10, 10)
     features += [
         (1, 14, 99, lot(0, 0)),
@@ -235,7 +238,7 @@ def _awkward_maps() -> dict:
         (3, 4, 30, polygon(box(2550, 350, 2650, 450))),
         (4, 1, 40, polygon([[0, 1400], [800, 2000], [800, 1400], [0, 2000], [0, 1400]])),
         (4, 2, 40, multipolygon([box(-900, 1300, -100, 2100)], [box(-900, 1300, -100, 2100)])),
-        (4, 3, 41, polygon([[900, 1400, 7], [1300, 1400, 8], [1300, 1400], [900, 1700], [900, 1400]])),
+        (4, 3, 41, polygon(with_heights)),
         (5, 1, 50, polygon([[-4e8, -900], [4e8, -900], [0, -4e8], [-4e8, -900]])),
         (5, 2, 50, None),
         (5, 3, 50, polygon(square[:-1])),
@@ -268,11 +271,12 @@ def _awkward_maps() -> dict:
 
 
 def _some_time(chance: random.Random, days: int = 100) -> datetime:
-    return datetime(2023, 7, 28) + timedelta(days=chance.randrange(days), hours=chance.randrange(24))
+    day = datetime(2023, 7, 28) + timedelta(days=chance.randrange(days))
+    return day.replace(hour=chance.randrange(24))
 
 
 def _awkward_cases(chance: random.Random) -> list:
-    rows = []
+    rows, kinds = [], ["Noise", "Litter"] * 4 + ["ENCAMPMENT", "Encampment", None]
     for n in range(2400):
         busy = n % 3 == 0
         created = _some_time(chance, 30 if busy and n % 2 else 100)
@@ -283,11 +287,12 @@ def _awkward_cases(chance: random.Random) -> list:
             "unique_key": chance.choice([f"c{n}"] * 8 + [f"c{n // 2}", "busy", None]),
             "closed_date": chance.choice([closed.isoformat(" "), closed.isoformat(), None, "open"]),
             "agency": chance.choice(["NYPD", "DOT", "DSNY"] * 4 + [" nypd", "é", None]),
-            "complaint_type": chance.choice(["Noise", "Litter"] * 4 + ["ENCAMPMENT", "Encampment", None]),
+            "complaint_type": chance.choice(kinds),
         }
         rows.append(case(7 * n - 500, created.isoformat(), *place, **fields))
     day = "2023-09-01T10:00:00"
-    numbers = ["", "NaN", "Infinity", "1,000", "1e999", "5d", "\t5", " +2.5e2 ", ".5", "5.", "-0", "1e15"]
+    numbers = ["", "NaN", "Infinity", "1,000", "1e999", "5d", "\t5"]
+    numbers += [" +2.5e2 ", ".5", "5.", "-0", "1e15"]
     rows += [case(10**12 + n, day, x, 0) for n, x in enumerate([None, 0, *numbers])]
     rows += [case(2**62 + n, created, 0, 0) for n, created in enumerate(_BAD_TIMES)]
     rows += [case(-(2**62), "2023-03-12T02:30:00", 0, 0, closed_date="2023-11-05T01:30:00")]

@@ -25,9 +25,8 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "America/New_York",
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "6g",
-    "spark.driver.extraJavaOptions": (
-        "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Xmn1g -XX:ReservedCodeCacheSize=512m"
-    ),
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms3g -Xmn768m -XX:MetaspaceSize=512m",
+    "spark.buffer.pageSize": "2m",
 }
 # Adaptive execution's size limits, scaled down to the size of a test.
 EAGER_SKEW_HANDLING = {

@@ -29,7 +29,8 @@ def test_previewed_counts_lie_between_two_radii(sample):
     found, bounds = sample(
         complaints.approx_block_case_counts,
         """SELECT boro, block, count(*) FILTER (distance <= 175), count(*) FILTER (distance <= 225)
-           FROM map_features LEFT JOIN (FROM case_points JOIN shape_distances USING (x, y)) USING (shape)
+           FROM map_features
+           LEFT JOIN (FROM case_points JOIN shape_distances USING (x, y)) USING (shape)
            WHERE boro IS NOT NULL AND block IS NOT NULL GROUP BY ALL""",
         "case_points",
         "shape_distances",
@@ -62,7 +63,8 @@ def test_frequent_locations(sample):
 def test_closure_quantiles(sample):
     found, exact = sample(
         complaints.approx_closure_quantiles,
-        """SELECT complaint_type, near, list((epoch_us(closed_time) - epoch_us(created_time)) / 3.6e9)
+        """SELECT complaint_type, near,
+                  list((epoch_us(closed_time) - epoch_us(created_time)) / 3.6e9)
            FROM (SELECT *, EXISTS (FROM shooting_day_locations AS s WHERE s.date = c.date
                                    AND (s.x - c.x) ** 2 + (s.y - c.y) ** 2 <= 40000) AS near
                  FROM feed_cases AS c WHERE lost IS NULL AND closed_time >= created_time)
@@ -116,7 +118,8 @@ def test_name_suggestions(sample):
     expected = []
     for name, mentions in Counter(name for name in used if name and name not in known).items():
         alike = (other for other in known if abs(len(other.upper()) - len(name.upper())) <= 2)
-        edits, best = min(((edit_distance(name.upper(), o.upper()), o) for o in alike), default=(3, ""))
+        scored = ((edit_distance(name.upper(), other.upper()), other) for other in alike)
+        edits, best = min(scored, default=(3, ""))
         expected.append((name, mentions, *((best, edits) if edits <= 2 else (None, None))))
     assert_same_rows(found, expected)
 

@@ -19,7 +19,8 @@ NODES = "nodeid bigint, streets array<string>, x double, y double"
 
 @pytest.mark.parametrize("count", [0, 25])
 def test_points_survive_collection_files(spark, store, count):
-    nodes = [(n, ['"É"\n', None, "A", "A"], *((0.1 * n, 1e-7) if n else (None, None))) for n in range(count)]
+    names = ['"É"\n', None, "A", "A"]
+    nodes = [(n, names, *((0.1 * n, 1e-7) if n else (None, None))) for n in range(count)]
     rows = frame(spark, nodes, NODES).repartition(2)
     features = geojson.as_features(rows, geojson.POINT_GEOMETRY, ["nodeid", "streets"])
     store.commit(replace={"map": geojson.as_collections(features, 4)}, file_format="json_files")
@@ -38,7 +39,8 @@ def test_shapes_survive_feature_lines(spark, store):
     store.commit(replace={"map": features}, file_format="json_lines")
 
     lines = geojson.read_feature_lines(spark, store.folders("map"))
-    written = {f["properties"]["id"]: f["geometry"] for f in (json.loads(*row) for row in tuples(lines))}
+    parsed = [json.loads(text) for (text,) in tuples(lines)]
+    written = {feature["properties"]["id"]: feature["geometry"] for feature in parsed}
     assert written == {1: {"type": "MultiPolygon", "coordinates": [[ring, ring[::-1]]]}, 2: None}
     again = geojson.parse_shapes(geojson.parse_features(lines, "id int").drop("feature"))
     assert tuples(again) == tuples(shapes)

@@ -73,7 +73,7 @@ def test_updated_counts_equal_a_rebuild(city, records, store):
     assert tuples(store.read("applied_pulls")) == [(1, 2), (1, 5)]
 
     points = cases.points(cases.in_study(counted.current(), city.study))
-    rebuilt = panel.nearby_counts(city.feature_index, {"cases": points})
+    rebuilt = panel.activity_counts(city.feature_index, points.limit(0), points).drop("permits")
     assert tuples(counted.counts()) == tuples(rebuilt.join(city.panel_blocks, BLOCK, "left_semi"))
 
 

@@ -23,7 +23,9 @@ from tests.support import (
 
 
 def test_a_hot_key_is_split_when_details_are_attached(spark):
-    rows = spark.range(0, 90_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS v")
+    rows = spark.range(0, 90_000, 1, 8).selectExpr(
+        "if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS v"
+    )
     with settings(spark, EAGER_SKEW_HANDLING):
         joined = attach(rows, rows.groupBy("key").count(), ["key"], "left")
         assert "skew=true" in final_plan(joined.groupBy("key").max("v", "count"))
@@ -63,10 +65,12 @@ def test_positions_number_copies_consecutively(spark):
 def test_components_of_a_long_chain_a_star_and_loose_nodes(spark):
     sizes = [1500, 700, 2, 1, 1]
     starts = [0, *accumulate(sizes)]
-    edges = [(node, node + 1) for node in range(1499)] + [(node, 1500) for node in range(1500, 2200)]
+    edges = [(node, node + 1) for node in range(1499)]
+    edges += [(node, 1500) for node in range(1500, 2200)]
     edges += [(2200, 2201), (2201, 2200), (2202, 2202)]
+    links = frame(spark, edges, "a bigint, b bigint")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        found = with_components(spark.range(starts[-1]), "id", frame(spark, edges, "a long, b long"))
+        found = with_components(spark.range(starts[-1]), "id", links)
     groups = {}
     for node, component in tuples(found):
         groups.setdefault(component, []).append(node)
@@ -82,9 +86,8 @@ def test_similar_texts(spark, longest_short):
     long_text = "".join(chance.choices("abcdef", k=300))
     texts.add(f"x{long_text[:200]}{long_text[201:]}")
     candidates.add(long_text)
-    found = similar_texts(
-        frame(spark, zip(texts), "t string"), frame(spark, zip(candidates), "c string"), longest_short
-    )
+    sides = (frame(spark, zip(side), "name string") for side in (texts, candidates))
+    found = similar_texts(*sides, longest_short)
     distances = ((a, b, edit_distance(a, b)) for a, b in product(texts, candidates))
     assert_same_rows(found, [pair for pair in distances if pair[2] <= 2])
 

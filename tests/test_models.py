@@ -1,4 +1,4 @@
-"""Models: held-out quality on the sample city, and recovery of effects planted in a random panel."""
+"""Held-out quality on the sample city, and recovery of effects planted in a random panel."""
 
 from datetime import date
 
@@ -7,8 +7,16 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from geopanel.models import case_rate, pooling, profiles, quality, shoot_classifier, synthetic_control
+from geopanel.models import (
+    case_rate,
+    pooling,
+    profiles,
+    quality,
+    shoot_classifier,
+    synthetic_control,
+)
 from geopanel.plans import shoots, trends
+from geopanel.plans.blocks import BLOCK
 from geopanel.plans.city import City
 from geopanel.session import materialize
 from geopanel.sources.store import new_store
@@ -29,7 +37,7 @@ def panel(city):
 
 @pytest.fixture(scope="module")
 def planted(spark):
-    """A panel, and each block's true effect, in which each district's days rise and fall together."""
+    """A panel whose districts have good and bad days, and each block's true effect."""
     chance = np.random.default_rng(1)
     district = np.arange(BLOCKS) // 40
     effect = 1 + 0.5 * district + chance.normal(0, 0.3, BLOCKS)
@@ -74,7 +82,8 @@ def test_district_forecast_beats_last_week_and_ignores_held_out_cases(spark, pan
     assert figures["rows"] == 14 * panel.select("boro_cd").distinct().count()
     assert figures["absolute_error"] <= 0.9 * figures["baseline_absolute_error"]
 
-    blind = case_rate.forecast_districts(with_other_cases_after(panel, until), new_store(spark), until)
+    altered = with_other_cases_after(panel, until)
+    blind = case_rate.forecast_districts(altered, new_store(spark), until)
     assert tuples(forecast.drop("actual")) == tuples(blind.drop("actual"))
 
 
@@ -104,11 +113,13 @@ def test_shoot_features_ignore_complaints_from_the_start_on(spark, folder_of):
         rows = shoot_classifier.shoot_features(city.described_sites, points, city.study)
         return tuples(rows.where(f"start_time <= {moment}").drop("label"))
 
-    assert features(city.case_points) == features(city.case_points.where(f"created_time < {moment}"))
+    earlier = city.case_points.where(f"created_time < {moment}")
+    assert features(city.case_points) == features(earlier)
 
 
 def test_area_under_roc_counts_ties_half(spark):
-    rows = frame(spark, [(True, 0.9), (True, 0.5), (False, 0.5), (False, 0.1)], "label boolean, probability double")
+    scores = [(True, 0.9), (True, 0.5), (False, 0.5), (False, 0.1)]
+    rows = frame(spark, scores, "label boolean, probability double")
     assert quality.area_under_roc(rows) == 3.5 / 4
     assert quality.area_under_roc(rows.where("label")) is None
 
@@ -118,7 +129,7 @@ def test_profiles_are_tight_stable_and_saved(spark, city, store):
     found = tuples(profiles.profile_blocks(mixes, store))
     assert found == tuples(profiles.profile_blocks(mixes.repartition(3), new_store(spark)))
 
-    table = mixes.toPandas().pivot(index=["boro", "block"], columns="complaint_type", values="share")
+    table = mixes.toPandas().pivot(index=BLOCK, columns="complaint_type", values="share")
     shares, profile = table.fillna(0).to_numpy(), np.array([row[3] for row in found])
     means = np.array([shares[profile == kind].mean(axis=0) for kind in range(4)])
     distances = np.linalg.norm(shares[:, None] - means, axis=2)

@@ -9,7 +9,6 @@ from pyspark.errors import PySparkException
 
 from geopanel import Study
 from geopanel.jobs import extract
-from geopanel.sources import paged_feed
 from geopanel.sources.page_requests import Endpoint, FeedError
 from geopanel.sources.paged_feed import Paging, page_slice, pull
 from tests import cities
@@ -17,7 +16,7 @@ from tests.support import frame, tuples
 
 
 def endpoint(transport, **options):
-    return Endpoint("https://feeds.invalid/resource/", "rows", transport=transport, pause=0, **options)
+    return Endpoint("https://feeds.invalid/data/", "rows", transport=transport, pause=0, **options)
 
 
 def serving(records):
@@ -43,14 +42,15 @@ def test_every_record_arrives_once(spark, count):
     [(Paging(3, 3, 2), range(3, 6)), (Paging(3, 2, 2), range(2, 8)), (Paging(3, 7, 2), [])],
 )
 def test_the_page_cap_counts_from_the_start_of_the_feed(spark, paging, expected):
-    assert [n for n, _ in tuples(pull(spark, endpoint(numbered(20)), "n int", paging))] == [*expected]
+    pulled = pull(spark, endpoint(numbered(20)), "n int", paging)
+    assert [row[0] for row in tuples(pulled)] == [*expected]
     assert [row[0] for row in tuples(page_slice(spark.range(20), "id", paging))] == [*expected]
 
 
 @pytest.mark.parametrize("max_pages", [None, 10**9])
 def test_long_slices_are_numbered_in_parallel(spark, max_pages):
     feed = frame(spark, zip([30, 10, 20, 20, 40]), "id bigint")
-    sliced = paged_feed.page_slice(feed, "id", Paging(2, 1, max_pages))
+    sliced = page_slice(feed, "id", Paging(2, 1, max_pages))
     assert tuples(sliced) == [(1, 1, 20), (2, 1, 20), (3, 3, 30), (4, 3, 40)]
 
 
@@ -106,8 +106,10 @@ def test_what_a_request_carries():
         assert "hush" not in repr(echo)
         return json.loads(echo.fetch(20, 10)[1])
 
-    url, params, headers = sent(columns=["a", "b"], where="a > 1", headers={"X-App": "hush"}, key="me")
-    assert url == "https://feeds.invalid/resource/rows.json"
+    url, params, headers = sent(
+        columns=["a", "b"], where="a > 1", headers={"X-App": "hush"}, key="me"
+    )
+    assert url == "https://feeds.invalid/data/rows.json"
     paging = {"$order": ":id", "$offset": "20", "$limit": "10"}
     assert params == {**paging, "$select": "a, b", "$where": "a > 1"}
     assert headers == {"X-App": "hush"}
@@ -127,4 +129,5 @@ def test_a_remote_feed_is_filtered_by_the_service_and_staged(spark, tmp_path):
     study = Study("2023-08-01", "2023-08-01", agencies=["O'Hare", "NYPD"])
     feed = extract.remote_cases(spark, endpoint(expects_a_filter), study)
     staged = extract.stage_cases(spark, feed, str(tmp_path), study).read("rows")
-    assert tuples(staged.select("row_id", "unique_key")) == [(0, "c1"), (4, "c5"), (7, "c8"), (10, "c11")]
+    expected = [(0, "c1"), (4, "c5"), (7, "c8"), (10, "c11")]
+    assert tuples(staged.select("row_id", "unique_key")) == expected

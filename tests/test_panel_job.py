@@ -2,6 +2,7 @@
 
 import csv
 import dataclasses
+import json
 from datetime import date
 from pathlib import Path
 
@@ -10,6 +11,7 @@ from pyspark.errors import PySparkException
 
 from geopanel import Study, cli
 from geopanel.jobs import extract
+from geopanel.jobs.basemap import Basemap
 from geopanel.jobs.panel import PANEL_TABLE, result_store, run_panel_job
 from geopanel.plans import blocks, panel
 from geopanel.plans.city import City
@@ -17,6 +19,7 @@ from geopanel.plans.faults import UnreadableInput
 from geopanel.queries import definitions, panels
 from geopanel.sources.store import Store
 from geopanel.sources.tables import RawTables
+from tests import cities
 from tests.support import EAGER_SKEW_HANDLING, assert_same_rows, final_plan, settings, tuples
 
 THREE_DAYS = Study("2023-8-1", "2023-8-3")
@@ -81,6 +84,33 @@ def test_a_restart_keeps_finished_work(spark, tiny, tmp_path):
     assert stage_folders(spark, tmp_path)["permits"] == stopped["permits"]
 
 
+def test_the_maps_may_come_as_geojson_files(spark, tiny, tmp_path):
+    city = cities.tiny_city()
+    features = [
+        {
+            "type": "Feature",
+            "properties": {"BORO": str(boro), "BLOCK": block, "boro_cd": code and float(code)},
+            "geometry": json.loads(geometry),
+        }
+        for _, boro, block, code, geometry in [*city["tax_blocks"], (7, 1, 2, 999, "null")]
+    ]
+    (tax_map := tmp_path / "tax map").mkdir()
+    for name, part in {"part a": features[:7], "part b": features[7:]}.items():
+        (tax_map / name).write_text(json.dumps({"type": "FeatureCollection", "features": part}))
+    Basemap(tiny, str(tmp_path / "maps")).export_intersections()
+    (exported,) = Store(spark, tmp_path / "maps" / "intersections").folders("rows")
+
+    feeds = {name: city[name] for name in ("service_requests", "film_permits")}
+    results = run_panel_job(
+        RawTables(spark, cities.write_city(tmp_path / "feeds", **feeds)),
+        str(tmp_path / "work"),
+        THREE_DAYS,
+        tax_map_geojson=str(tax_map),
+        intersections_geojson=exported,
+    )
+    assert tuples(results.read(PANEL_TABLE)) == BY_HAND
+
+
 def test_a_moved_window_equals_its_definition(spark, folder_of, sql_on):
     usual = definitions.statement("activity_panel")
     moved = usual.replace("2023-08-01", "2023-09-01").replace("2023-10-31", "2023-11-15")
@@ -93,11 +123,11 @@ def test_count_columns_chain_in_any_order(spark, tiny):
     sets = {"cases_311": city.case_points, "permits": city.shooting_days}
     chained = panel.calendar(city.panel_blocks, THREE_DAYS)
     for name, points in sets.items():
-        chained = panel.add_nearby_counts(chained, city.feature_index, {name: points})
+        chained = panel.add_nearby_counts(chained, city.feature_index, points, name)
     filled = chained.fillna(0).select(*panel.BLOCK_DAY, "boro_cd", "permits", "cases_311")
     assert tuples(filled) == BY_HAND
     with pytest.raises(ValueError, match="already has"):
-        panel.add_nearby_counts(chained, city.feature_index, sets)
+        panel.add_nearby_counts(chained, city.feature_index, city.case_points, "permits")
 
 
 def test_the_plan_is_equi_joins_over_pruned_scans(spark, tiny):
@@ -123,7 +153,8 @@ def test_command_line(spark, tiny, tmp_path, capsys):
     cli.main(["panel", tiny.folder, work, "--start", "2023-8-1", "--end", "2023-8-3"])
     cli.main(["export", work, out])
     folder = Path(capsys.readouterr().out.splitlines()[-1])
-    lines = [row for path in folder.glob("*.csv") for row in csv.DictReader(path.read_text().splitlines())]
+    texts = [path.read_text() for path in folder.glob("*.csv")]
+    lines = [row for text in texts for row in csv.DictReader(text.splitlines())]
     assert sorted(tuple(row.values()) for row in lines) == [tuple(map(str, row)) for row in BY_HAND]
 
     cli.main(["list"])

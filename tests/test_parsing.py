@@ -40,7 +40,7 @@ def test_decimal_number(spark):
 def test_whole_number(spark):
     expected = dict.fromkeys(["0000120", " 120.0 ", "1.2e2", "+12000E-2", "120." + "0" * 60], 120)
     expected |= {"-0.0": 0, "0e999999999": 0, "9007199254740993.0": 9007199254740993}
-    expected |= dict.fromkeys(["122.5", "0.5", "120." + "0" * 60 + "1", "1e-999999999", "1e19", "x"])
+    expected |= dict.fromkeys(["122.5", "0.5", f"120.{1:060d}", "1e-999999999", "1e19", "x"])
     assert read_all(spark, parsing.whole_number, expected) == expected
 
 
@@ -52,7 +52,8 @@ def test_ascii_label(spark):
 def test_strict_json(spark):
     expected = {" [1, 2] ": [1, 2], "[]": []}
     expected |= dict.fromkeys(["1", "[1] x", "[1][2]", "[1,", '[1, "a"]', "[]}", "", None])
-    assert read_all(spark, lambda name: parsing.strict_json(name, "array<int>"), expected) == expected
+    found = read_all(spark, lambda name: parsing.strict_json(name, "array<int>"), expected)
+    assert found == expected
 
 
 def test_seconds_ignore_daylight_saving_and_go_down(spark):
@@ -73,7 +74,8 @@ def held(spark, text):
 def test_segments(spark):
     text = "Grand  St between A\tand B , A between Grand St and B,A BETWEEN B AND C,betweenand,"
     parsed = permits.segments(held(spark, text))
-    assert tuples(parsed.select("segment_no", "parsed", "main_street", "from_street", "to_street")) == [
+    streets = ["main_street", "from_street", "to_street"]
+    assert tuples(parsed.select("segment_no", "parsed", *streets)) == [
         (1, True, "Grand St", "A", "B"),
         (2, False, None, None, None),
         (3, False, None, None, None),

@@ -1,4 +1,4 @@
-"""Every ready-made query runs on every set of tables, and equals its SQL definition if it has one."""
+"""Every query runs on every set of tables, and equals its SQL definition if it has one."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -21,12 +21,13 @@ def results(request, spark, folder_of):
     def run(name, folder):
         return QUERIES[name](spark, folder).toArrow()
 
-    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["tables"])
+        for item in request.session.items
+        if "results" in item.fixturenames
+    ]
     with ThreadPoolExecutor(5) as pool:
-        yield {
-            (case["name"], case["tables"]): pool.submit(run, case["name"], folder_of(case["tables"]))
-            for case in selected
-        }
+        yield {(name, on): pool.submit(run, name, folder_of(on)) for name, on in selected}
         pool.shutdown(cancel_futures=True)
 
 

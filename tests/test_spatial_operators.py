@@ -23,7 +23,7 @@ CONTINENT = [[[(-(10**7), -20), (10**7, -20), (0, -(10**7)), (-(10**7), -20)]]]
 
 def random_points(seed, count, extent):
     chance = random.Random(seed)
-    return [(chance.randint(-extent, extent), chance.randint(-extent, extent)) for _ in range(count)]
+    return [tuple(chance.randint(-extent, extent) for _ in "xy") for _ in range(count)]
 
 
 def square(west, south, side):
