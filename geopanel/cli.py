@@ -12,7 +12,7 @@ from geopanel.jobs.panel import PANEL_TABLE, result_store, run_panel_job
 from geopanel.queries.catalog import QUERIES
 from geopanel.session import build_session
 from geopanel.sources.page_requests import Endpoint
-from geopanel.sources.store import Store
+from geopanel.sources.store import MissingTable, Store
 from geopanel.sources.tables import RawTables
 from geopanel.study import Study
 
@@ -22,7 +22,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("geopanel").setLevel(logging.INFO)
-    options.run(options)
+    try:
+        options.run(options)
+    except (ValueError, MissingTable) as error:
+        raise SystemExit(f"geopanel: {error}") from error
 
 
 def _parser() -> argparse.ArgumentParser:

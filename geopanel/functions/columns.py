@@ -34,5 +34,9 @@ def evaluated_once(value: Column) -> Column:
 
 
 def stable_sum(value: str) -> str:
-    """A sum of doubles, as SQL text, that does not depend on the order in which rows arrive."""
-    return f"double(sum(CAST({value} AS decimal(38, 18))))"
+    """A sum of doubles, as SQL text, that does not depend on the order in which rows arrive.
+
+    It is taken in fixed point. Values too large for that get the ordinary sum.
+    """
+    exact = f"double(try_sum(try_cast({value} AS decimal(38, 18))))"
+    return f"if(sum(abs({value})) < 1e19, {exact}, sum({value}))"

@@ -88,7 +88,7 @@ class Basemap:
             return geojson.as_collections(points)
 
         export = self._saved("intersections", build, "json_files")
-        return read_intersections(self._tables.spark, export.folders("rows"))
+        return read_intersections(self._tables.spark, export.patterns("rows"))
 
     def pair_lookup(self) -> DataFrame:
         """Every ordered pair of names with its point, saved as GeoJSON features for other tools."""
@@ -99,7 +99,7 @@ class Basemap:
             return geojson.as_features(streets.pair_lookup(index), geojson.POINT_GEOMETRY, columns)
 
         export = self._saved("intersection_pairs", build, "json_lines")
-        lines = geojson.read_feature_lines(self._tables.spark, export.folders("rows"))
+        lines = geojson.read_feature_lines(self._tables.spark, export.patterns("rows"))
         return geojson.parse_point_features(lines, LOOKUP_PROPERTIES).select(*columns, "x", "y")
 
     def street_index(self, export: str | None = None) -> DataFrame:

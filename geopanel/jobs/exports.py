@@ -53,6 +53,6 @@ def export_block_map(panel: DataFrame, tax_map: DataFrame, store: Store) -> Data
     )
     store.commit(replace={"block_map": features}, file_format="json_lines")
 
-    lines = geojson.read_feature_lines(store.spark, store.folders("block_map"))
+    lines = geojson.read_feature_lines(store.spark, store.patterns("block_map"))
     schema = ", ".join(f"{name} {kind}" for name, kind in MAP_PROPERTIES.items())
     return geojson.parse_shapes(geojson.parse_features(lines, schema).drop("feature"))

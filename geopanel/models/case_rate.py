@@ -23,8 +23,8 @@ from geopanel.sources.store import Store
 
 # A block's rate starts from this much evidence: half a complaint in one day.
 _PRIOR_CASES, _PRIOR_DAYS = 0.5, 1.0
-# A block's own weekday pattern gets half the say once that weekday has this many complaints.
-_RHYTHM_CASES = 300.0
+# A block's own weekday pattern gets half the say at this many independent complaints on that day.
+_RHYTHM_CASES = 150.0
 # A filming day is noisier than a quiet one, so it says less about the quiet rate.
 _FILMING_DAY_WEIGHT = 0.3
 # Doses 1, 2, 3-4, 5-8 and so on each share one estimate; quiet days are band 0.
@@ -49,7 +49,13 @@ class CaseRateModel:
             panel.where(f"date <= {day_literal(until)}")
             .selectExpr("*", f"ceil(4096 * power(0.5, {halvings})) / 4096 AS weight")
             .groupBy(*BLOCK, *named(weekday="weekday(date)", band=_BAND))
-            .agg(*named(days="sum(weight)", cases="sum(weight * cases_311)"))
+            .agg(
+                *named(
+                    days="sum(weight)",
+                    cases="sum(weight * cases_311)",
+                    squares="sum(weight * cases_311 * cases_311)",
+                )
+            )
             .selectExpr("*", f"{_shrunk(*quiet)} AS quiet_rate")
         )
         rhythm, extras = _city_pattern(cells)
@@ -144,7 +150,9 @@ def _city_pattern(cells: DataFrame) -> tuple[list[float], list[float]]:
 
 def _weekday_rates(cells: DataFrame, rhythm: list[float], extras: list[float]) -> DataFrame:
     weight = f"if(band = 0, 1, {double(_FILMING_DAY_WEIGHT)})"
-    own, evidence = "by_day[day]", double(_RHYTHM_CASES)
+    # Complaints that come in bursts, or count for many copies of a feature, are weaker evidence.
+    clumping = f"greatest(try_divide({stable_sum('scatter')}, {stable_sum('counted')}), 1)"
+    own, evidence = "by_day[day]", f"{double(_RHYTHM_CASES)} * clumping"
     tilt = f"(greatest({own}.cases, 0) + {evidence}) / (level * {own}.days + {evidence})"
     rate = f"level * factor * coalesce({tilt}, 1)"
     rates = f"transform({array_literal(rhythm)}, (factor, day) -> {rate})"
@@ -154,12 +162,15 @@ def _weekday_rates(cells: DataFrame, rhythm: list[float], extras: list[float]) -
             *named(
                 cases=stable_sum(f"{weight} * (cases - days * {_pick(extras, 'band')})"),
                 days=stable_sum(f"{weight} * days * {_pick(rhythm, 'weekday')}"),
+                scatter="sum(if(band = 0, squares - cases * cases / days, 0))",
+                counted="sum(if(band = 0, cases, 0))",
             )
         )
         .groupBy(*BLOCK)
         .agg(
             *named(
                 level=_shrunk(stable_sum("cases"), stable_sum("days")),
+                clumping=clumping,
                 by_day="map_from_entries(collect_list(struct(weekday, struct(cases, days))))",
             )
         )

@@ -72,11 +72,11 @@ class ShapeIndex:
             .where("x >= _west AND x <= _east AND y >= _south AND y <= _north")
             .withColumns({name: F.expr(geometry.not_null(name)) for name in HERE})
             .selectExpr(*pair, "_tag", "inline(_edges)")
-            .where(f"abs(y - y1) + abs(y - y2) <= abs(y2 - y1) + 2 * {self._reach}")
+            .where(f"least(y1, y2) <= y + {self._reach} AND greatest(y1, y2) >= y - {self._reach}")
             .where(f"{is_close} OR {crosses}")
         )
-        # Every crossing toggles its polygon's 64-bit tag. Bits are left exactly when some polygon
-        # was crossed an odd number of times, so one aggregate tests all polygons of a shape.
+        # Every crossing toggles its polygon's 64-bit tag. Bits are left when some polygon was
+        # crossed an odd number of times, so one aggregate tests all polygons of a shape.
         inside = f"bit_xor(if({crosses}, _tag, 0L)) != 0"
         return (
             edges.groupBy(*pair)

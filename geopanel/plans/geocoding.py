@@ -30,15 +30,14 @@ def wanted_pairs(segments: DataFrame, *context: str) -> DataFrame:
     return segments.selectExpr(*context, "main_street", ends).distinct()
 
 
-def meeting_nodes(pairs: DataFrame, index: DataFrame, spelling: str = "street") -> DataFrame:
+def meeting_nodes(pairs: DataFrame, index: DataFrame) -> DataFrame:
     """Every ``nodeid``, with ``x`` and ``y``, where the two streets of a pair meet.
 
-    ``spelling`` is the index column that names are compared with. Each pair walks the nodes of
-    its rarer street and checks the other street there, so a name that is on a large share of all
-    nodes costs no more than the street that crosses it. A street meets itself only where it is
-    listed twice.
+    Each pair walks the nodes of its rarer street and checks the other street there, so a name that
+    is on a large share of all nodes costs no more than the street that crosses it. A street meets
+    itself only where it is listed twice.
     """
-    lengths = index.groupBy(*named(_name=spelling)).count()
+    lengths = index.groupBy("street").count()
     for street in PAIR:
         pairs = attach(pairs, lengths.toDF(street, f"_{street}_nodes"), [street])
     main_is_rarer = "_main_street_nodes <= _cross_street_nodes"
@@ -47,12 +46,12 @@ def meeting_nodes(pairs: DataFrame, index: DataFrame, spelling: str = "street")
         f"if({main_is_rarer}, main_street, cross_street) AS _rare",
         f"if({main_is_rarer}, cross_street, main_street) AS _common",
     )
-    rare = index.selectExpr(f"{spelling} AS _rare", "nodeid", "street AS _walked")
-    common = index.selectExpr(f"{spelling} AS _common", "nodeid", "street", "copies", "x", "y")
+    rare = index.selectExpr("street AS _rare", "nodeid")
+    common = index.selectExpr("street AS _common", "nodeid", "copies", "x", "y")
     return (
         ordered.join(rare, "_rare")
         .join(common, ["nodeid", "_common"])
-        .where("street != _walked OR copies > 1")
+        .where("_rare != _common OR copies > 1")
         .select(*PAIR, "nodeid", "x", "y")
     )
 
@@ -76,9 +75,9 @@ def place_ends(segments: DataFrame, chosen: DataFrame, context: Sequence[str] =
     return segments.selectExpr("*", *MIDPOINT)
 
 
-def midpoints(segments: DataFrame, index: DataFrame, spelling: str = "street") -> DataFrame:
+def midpoints(segments: DataFrame, index: DataFrame) -> DataFrame:
     """Geocode segments by exact names. Where two streets meet twice, the lowest node wins."""
-    return place_ends(segments, first_nodes(meeting_nodes(wanted_pairs(segments), index, spelling)))
+    return place_ends(segments, first_nodes(meeting_nodes(wanted_pairs(segments), index)))
 
 
 def locate_permits(feed_rows: DataFrame, index: DataFrame, min_segments: int) -> DataFrame:
@@ -98,18 +97,20 @@ def tolerant_midpoints(segments: DataFrame, index: DataFrame, names: DataFrame)
 
     pieces = {"main_street": "_halves[0]", "from_street": "_ends[0]", "to_street": "_ends[1]"}
     streets = {name: f"if(readable, nullif(trim({at}), ''), NULL)" for name, at in pieces.items()}
-    reread = (
+    reread = materialize(
         segments.withColumn("_halves", cut("upper(segment)", "BETWEEN"))
         .withColumn("_ends", cut("get(_halves, 1)", "AND"))
         .selectExpr("*", "size(_halves) = 2 AND size(_ends) = 2 AS readable")
         .select("row_id", "segment_no", "readable", *named(**streets))
     )
-    folded = index.selectExpr("*", "upper(street) AS _full")
-    short = names.selectExpr("upper(full_stname) AS _full", "upper(shortstreet) AS spelling")
-    spelled = folded.selectExpr("*", "_full AS spelling").unionByName(
-        attach(folded, short.distinct(), ["_full"])
-    )
-    return midpoints(materialize(reread), materialize(spelled.drop("_full")), "spelling")
+    written = ["main_piece", "cross_piece"]
+    readings, meanings = wanted_pairs(reread).toDF(*written), _meanings(index, names)
+    for piece, street in zip(written, PAIR):
+        readings = attach(readings, meanings.toDF(piece, street), [piece])
+    readings = materialize(readings)
+    firsts = first_nodes(meeting_nodes(readings.select(*PAIR).distinct(), index))
+    candidates = attach(readings, firsts, PAIR).select(*written, "nodeid", "x", "y")
+    return place_ends(reread, first_nodes(candidates.toDF(*firsts.columns)))
 
 
 def local_midpoints(segments: DataFrame, index: DataFrame, boroughs: ShapeIndex) -> DataFrame:
@@ -143,3 +144,10 @@ def local_midpoints(segments: DataFrame, index: DataFrame, boroughs: ShapeIndex)
             "from_node != any_from_node OR to_node != any_to_node AS moved",
         )
     )
+
+
+def _meanings(index: DataFrame, names: DataFrame) -> DataFrame:
+    """Each upper-case full or short name with the streets of the index that it stands for."""
+    known = index.selectExpr("upper(street) AS full", "street").distinct()
+    short = names.selectExpr("upper(full_stname) AS full", "upper(shortstreet) AS short")
+    return known.union(attach(short, known, ["full"]).select("short", "street")).distinct()

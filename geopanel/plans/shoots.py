@@ -20,6 +20,7 @@ from geopanel.functions.clock import (
 from geopanel.functions.columns import double, named
 from geopanel.functions.geometry import EDGE, squared_distance
 from geopanel.operators.footprint import disc_union_area
+from geopanel.operators.keyed import attach
 from geopanel.operators.proximity import (
     EDGE_GAP,
     SITE,
@@ -47,30 +48,31 @@ def cases_in_periods(periods: DataFrame, case_points: DataFrame, radius: float)
     ``periods``, which is read twice, has a row per site with ``x``, ``y``, ``since`` and ``until``;
     its other columns name the period. The result adds ``cases`` and ``first_case_time`` to those
     names. Periods with no case nearby on any of their days are left out.
+
+    Cases that are near the very same sites form a ``zone``; there are only as many sites as there
+    are street segments within the radius. Each zone and day gets one timeline of running counts,
+    from which a period reads the count at its two ends.
     """
     keys = [name for name in periods.columns if name not in ("x", "y", "since", "until")]
     days = f"explode({days_between('to_date(since)', 'to_date(until)')}) AS date"
     daily = periods.where("since <= until").selectExpr("*", days)
-    place = ["x", "y", "date"]
-    nearby = points_within(
-        case_points.select("row_id", *place, "created_time"),
-        as_sites(daily, "date"),
-        radius,
-        on=["date"],
-        how="left_semi",
-    )
-    instants = materialize(nearby.distinct().groupBy(*place, "created_time").count())
-
-    period = [*keys, "since", "until"]
-    watched = points_within(
-        instants.select(*place).distinct(), as_sites(daily, *period, "date"), radius, on=["date"]
+    case, place = ["row_id", "date", "created_time"], ["zone", "date"]
+    site_days = as_sites(daily, "date")
+    instants = materialize(
+        points_within(case_points.select(*case, "x", "y"), site_days, radius, on=["date"])
+        .groupBy(*case)
+        .agg(*named(zone="sort_array(collect_set(struct(site_x AS x, site_y AS y)))"))
+        .groupBy(*place, "created_time")
+        .count()
     )
-    bounds = watched.select(*period, *place).distinct()
+    zone_sites = instants.select(*place).distinct().selectExpr("*", "inline(zone)")
+    watched = attach(daily, zone_sites, ["x", "y", "date"])
+    bounds = watched.select(*keys, "since", "until", *place).distinct()
     # Time runs backwards. At one instant an end is met before the cases and a start after them.
     timeline = bounds.selectExpr("*", "stack(2, until, -1, since, 1) AS (time, sign)").unionByName(
         instants.selectExpr("*", "created_time AS time", "0 AS sign"), allowMissingColumns=True
     )
-    so_far = "OVER (PARTITION BY x, y, date ORDER BY time DESC, sign ROWS UNBOUNDED PRECEDING)"
+    so_far = "OVER (PARTITION BY date, zone ORDER BY time DESC, sign ROWS UNBOUNDED PRECEDING)"
     running = named(later=f"coalesce(sum(count) {so_far}, 0)", next=f"min(created_time) {so_far}")
     totals = named(cases="sum(sign * later)", first_case_time="min(if(next <= until, next, NULL))")
     return (

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """A path in the form that Spark's readers take as it is, instead of as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
+
+
 class Files:
     """The files below one folder, through Hadoop's file system client."""
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from geopanel.session import new_workspace, together
-from geopanel.sources.files import Files
+from geopanel.sources.files import Files, literal_path
 
 FORMATS = {
     "parquet": {"format": "parquet"},
@@ -45,6 +45,10 @@ Tables = Mapping[str, DataFrame]
 _LOG = logging.getLogger(__name__)
 
 
+class MissingTable(LookupError):
+    """A table was read before any job had committed it."""
+
+
 class Store:
     """A folder of named tables, and of notes that are committed together with them."""
 
@@ -68,6 +72,10 @@ class Store:
         entry = self._current()["tables"].get(table, {"folders": []})
         return [f"{self.path}/{folder}" for folder in entry["folders"]]
 
+    def patterns(self, table: str) -> list[str]:
+        """The `folders`, escaped for Spark's readers."""
+        return [literal_path(folder) for folder in self.folders(table)]
+
     def unused_folders(self, table: str) -> list[str]:
         """The table's folders that were superseded, or were left behind by a stopped job."""
         present = {f"{self.path}/{table}/{name}" for name in self._files.names(table)}
@@ -80,10 +88,10 @@ class Store:
     def read(self, table: str) -> DataFrame:
         """The committed rows of a table, with the schema that they were written with."""
         if not self.has(table):
-            raise LookupError(f"no table {table!r} has been committed in {self.path}")
+            raise MissingTable(f"no table {table!r} has been committed in {self.path}")
         entry = self._listing["tables"][table]
         schema = StructType.fromJson(entry["schema"])
-        return self.spark.read.load(self.folders(table), schema=schema, **FORMATS[entry["format"]])
+        return self.spark.read.load(self.patterns(table), schema=schema, **FORMATS[entry["format"]])
 
     def commit(
         self,

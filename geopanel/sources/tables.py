@@ -6,6 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from geopanel.sources.files import literal_path
+
 # The text fields that the two open-data feeds publish, in the feeds' order.
 CASE_FIELDS = (
     "unique_key",
@@ -64,7 +66,8 @@ class RawTables:
 
     def read(self, name: str) -> DataFrame:
         """A whole table."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        reader = self.spark.read.schema(SCHEMAS[name])
+        return reader.parquet(f"{literal_path(self.folder)}/{name}.parquet")
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that it has now and gains later."""
@@ -72,4 +75,4 @@ class RawTables:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream refuses the path of a single file, but takes a pattern that matches it.
-        return reader.parquet(f"{self.folder}/{{{name}}}.parquet")
+        return reader.parquet(f"{literal_path(self.folder)}/{{{name}}}.parquet")

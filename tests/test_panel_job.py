@@ -161,3 +161,5 @@ def test_command_line(spark, tiny, tmp_path, capsys):
     cli.main(["query", "street_name_map", tiny.folder])
     printed = capsys.readouterr().out
     assert "activity_panel" in printed and "CITY BOUNDARY" in printed
+    with pytest.raises(SystemExit, match="no table 'points_by_block'"):
+        cli.main(["export", str(tmp_path / "nowhere"), out])

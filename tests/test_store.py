@@ -35,6 +35,12 @@ def test_a_failed_commit_changes_no_table(spark, store):
         store.read("b")
 
 
+def test_a_path_may_look_like_a_pattern(spark, tmp_path):
+    store = Store(spark, tmp_path / "out [v1] {a,b}*")
+    store.commit(replace={"a": spark.range(1)})
+    assert tuples(store.read("a")) == [(0,)]
+
+
 def test_the_newest_of_many_commits_is_found(spark, store):
     for number in range(21):
         store.commit(notes={"n": number})
