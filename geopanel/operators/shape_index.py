@@ -1,9 +1,10 @@
 """The spatial join of points to the shapes that they are in or near.
 
-It follows the partition-based spatial-merge join (Patel and DeWitt, SIGMOD 1996). Shapes are cut
-into one tile per grid cell, and a tile keeps only the edges that can matter to a point in its
-cell. Each point then meets the tiles of its own cell in a sort-merge join. Nothing is broadcast,
-and the test of every edge runs in generated code.
+It follows the partition-based spatial-merge join (Patel and DeWitt, SIGMOD 1996). Outlines are cut
+into short chains of edges, and each chain is copied to the grid cells in which it can matter: those
+near it, and those west of it, from which a ray to the east may cross it. A point then meets the
+chains of its own cell in a sort-merge join. Nothing is broadcast, no row grows with the size of a
+shape, and every step runs in generated code.
 """
 
 from __future__ import annotations
@@ -11,15 +12,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from geopanel.functions import geometry
 from geopanel.functions.columns import array_literal, double, named
-from geopanel.functions.geometry import EDGE, HERE
+from geopanel.functions.geometry import EDGE, HERE, Point
 from geopanel.operators import grid
 from geopanel.session import materialize
 
-CELL_SIZE = 1000.0
+CELL_SIZE = 1400.0
+EDGES_PER_CHAIN = 24
+
+_PROBE = Point("_x", "_y")
 
 
 class ShapeIndex:
@@ -40,7 +43,7 @@ class ShapeIndex:
         self.radius = radius
         self._reach = grid.reach(radius)
         self._size = grid.size_at("_level", cell_size)
-        self._tiles = materialize(self._cut(shapes, cell_size))
+        self._tiles = materialize(self._chains_by_cell(shapes, cell_size))
         self._levels = grid.levels_in_use(self._tiles)
 
     def near(self, points: DataFrame) -> DataFrame:
@@ -51,67 +54,66 @@ class ShapeIndex:
         location that holds much of the data is tested once. Adaptive execution splits a cell
         that is crowded with distinct locations.
         """
-        pair = [*points.columns, "points", *self.keys]
-        probes = (
-            points.groupBy(*points.columns)
-            .agg(*named(points="count(*)"))
-            .selectExpr("*", f"explode({array_literal(self._levels)}) AS _level")
-            .selectExpr(
-                "*",
-                f"{grid.cell_of('x', self._size)} AS _column",
-                f"{grid.cell_of('y', self._size)} AS _row",
-            )
-        )
         limit = double(self.radius**2)
-        distance = geometry.squared_distance_to_segment(HERE, EDGE)
-        crosses = geometry.ray_crosses(HERE, EDGE)
+        distance = geometry.squared_distance_to_segment(_PROBE, EDGE)
+        crosses = geometry.ray_crosses(_PROBE, EDGE)
         # An edge that is nearest at its end can be left out: the next edge starts there.
-        is_close = f"NOT {geometry.lies_past_end(HERE, EDGE)} AND {distance} <= {limit}"
-        edges = (
-            probes.join(self._tiles.hint("merge"), grid.CELL)
-            .where("x >= _west AND x <= _east AND y >= _south AND y <= _north")
-            .withColumns({name: F.expr(geometry.not_null(name)) for name in HERE})
-            .selectExpr(*pair, "_tag", "inline(_edges)")
-            .where(f"least(y1, y2) <= y + {self._reach} AND greatest(y1, y2) >= y - {self._reach}")
-            .where(f"{is_close} OR {crosses}")
-        )
+        is_close = f"NOT {geometry.lies_past_end(_PROBE, EDGE)} AND {distance} <= {limit}"
         # Every crossing toggles its polygon's 64-bit tag. Bits are left when some polygon was
         # crossed an odd number of times, so one aggregate tests all polygons of a shape.
         inside = f"bit_xor(if({crosses}, _tag, 0L)) != 0"
+        merged = points.groupBy(*points.columns).agg(*named(points="count(*)"))
         return (
-            edges.groupBy(*pair)
+            self._with_edges(merged)
+            .where(f"{is_close} OR {crosses}")
+            .groupBy(*merged.columns, *self.keys)
             .agg(*named(squared_distance=f"if({inside}, 0D, min({distance}))"))
             .where(f"squared_distance <= {limit}")
         )
 
-    def _cut(self, shapes: DataFrame, cell_size: float) -> DataFrame:
-        """One tile per polygon and cell within reach of it.
+    def _with_edges(self, points: DataFrame) -> DataFrame:
+        """Pair points with the edges at about their height that are near them or east of them."""
+        cell = named(_column=grid.cell_of("x", self._size), _row=grid.cell_of("y", self._size))
+        values = zip(_PROBE + EDGE.start + EDGE.end, HERE + _corner("i") + _corner("i + 1"))
+        # As a generator's output, the values are looked up once and not again in every formula.
+        fields = ", ".join(f"{geometry.not_null(value)} AS {name}" for name, value in values)
+        return (
+            points.selectExpr("*", f"explode({array_literal(self._levels)}) AS _level")
+            .select("*", *cell)
+            .join(self._tiles.hint("merge"), grid.CELL)
+            .where("x >= _west AND x <= _east AND y >= _south AND y <= _north")
+            .selectExpr("*", "explode(sequence(0, size(_xs) - 2)) AS i")
+            .where(f"least(_ys[i], _ys[i + 1]) <= y + {self._reach}")
+            .where(f"greatest(_ys[i], _ys[i + 1]) >= y - {self._reach}")
+            .selectExpr("*", f"inline(array(struct({fields})))")
+        )
 
-        A tile needs the edges that are near its cell, and those east of it that a ray may cross.
-        """
+    def _chains_by_cell(self, shapes: DataFrame, cell_size: float) -> DataFrame:
         reach, size = self._reach, self._size
-        edges = f"flatten(transform(_rings, ring -> {geometry.ring_edges('ring')}))"
-        in_row = f"""filter(_edges, e ->
-            {grid.cell_of(f"least(e.y1, e.y2) - {reach}", "_size")} <= _row AND
-            {grid.cell_of(f"greatest(e.y1, e.y2) + {reach}", "_size")} >= _row)"""
-        not_west = f"""filter(_edges, e ->
-            {grid.cell_of(f"greatest(e.x1, e.x2) + {reach}", "_size")} >= _column)"""
-        bounds = named(
-            _west=f"array_min(_edges.x1) - {reach}",
-            _east=f"array_max(_edges.x1) + {reach}",
-            _south=f"array_min(_edges.y1) - {reach}",
-            _north=f"array_max(_edges.y1) + {reach}",
-        )
-        level = grid.level_for("greatest(_east - _west, _north - _south)", cell_size)
+        width, height = (f"array_max(_all.{axis}) - array_min(_all.{axis})" for axis in HERE)
+        polygon = {
+            "_tag": "xxhash64(shape_id, _part)",
+            "_level": grid.level_for(f"greatest({width}, {height}) + 2 * {reach}", cell_size),
+            "_west": f"array_min(_all.x) - {reach}",
+        }
+        box = {
+            "_east": f"array_max(_xs) + {reach}",
+            "_south": f"array_min(_ys) - {reach}",
+            "_north": f"array_max(_ys) + {reach}",
+        }
         return (
             shapes.selectExpr("*", "posexplode(polygons) AS (_part, _rings)")
-            .selectExpr(*self.keys, "xxhash64(shape_id, _part) AS _tag", f"{edges} AS _edges")
-            .select("*", *bounds)
-            .selectExpr("*", f"{level} AS _level")
-            .selectExpr("*", f"{size} AS _size")
-            .selectExpr("*", f"{grid.cells_between('_south', '_north', '_size')} AS _row")
-            .withColumn("_edges", F.expr(in_row))
-            .selectExpr("*", f"{grid.cells_between('_west', '_east', '_size')} AS _column")
-            .withColumn("_edges", F.expr(not_west))
-            .drop("_size")
+            .selectExpr("*", "flatten(_rings) AS _all")
+            .select(*self.keys, "_rings", *named(**polygon))
+            .selectExpr("*", "explode(_rings) AS _ring")
+            .selectExpr("*", f"explode(sequence(1, size(_ring) - 1, {EDGES_PER_CHAIN})) AS _first")
+            .selectExpr("*", f"slice(_ring, _first, {EDGES_PER_CHAIN + 1}) AS _chain")
+            .selectExpr(*self.keys, *polygon, "_chain.x AS _xs", "_chain.y AS _ys")
+            .select("*", *named(**box))
+            .selectExpr("*", f"{grid.cells_between('_west', '_east', size)} AS _column")
+            .selectExpr("*", f"{grid.cells_between('_south', '_north', size)} AS _row")
         )
+
+
+def _corner(index: str) -> Point:
+    return Point(f"_xs[{index}]", f"_ys[{index}]")

@@ -10,9 +10,6 @@ from geopanel.operators.shape_index import ShapeIndex
 from geopanel.session import spread
 from geopanel.sources import geojson
 
-# Outlines have many edges and need no reach, so they are cut finer than blocks.
-_CELL_SIZE = 400.0
-
 
 def outlines(checked_files: DataFrame) -> DataFrame:
     """``boro_cd``, ``borough`` and ``polygons`` of every feature in the accepted outline files."""
@@ -25,7 +22,7 @@ def outlines(checked_files: DataFrame) -> DataFrame:
 
 def district_index(features: DataFrame) -> ShapeIndex:
     """An index of the `outlines` that finds each ``boro_cd`` that a point is inside or on."""
-    return ShapeIndex(_distinct(features, "boro_cd"), ["boro_cd"], radius=0, cell_size=_CELL_SIZE)
+    return ShapeIndex(_distinct(features, "boro_cd"), ["boro_cd"], radius=0)
 
 
 def borough_index(features: DataFrame, radius: float) -> ShapeIndex:

@@ -63,23 +63,20 @@ def segments(permit_intervals: DataFrame, strict: bool = False) -> DataFrame:
     Both keywords are lower-case substrings that must occur once, so ``A between Grand St and B``
     is not ``parsed`` and has null street names. In strict mode such an item fails the job.
     """
-    parsed = "size(_halves) = 2 AND size(_ends) = 2"
+    main, ends, has_ends = _cut("segment", "between")
+    start, end, has_both = _cut(ends, "and")
+    parsed = f"{has_ends} AND {has_both}"
     if strict:
         message = "concat('unreadable segment ', segment_no, ' of row ', row_id, ': ', segment)"
         parsed = f"if({parsed}, true, raise_error({message}))"
-    streets = named(
-        main_street="if(parsed, trim(_halves[0]), NULL)",
-        from_street="if(parsed, trim(_ends[0]), NULL)",
-        to_street="if(parsed, trim(_ends[1]), NULL)",
-    )
+    pieces = {"main_street": main, "from_street": start, "to_street": end}
+    streets = {name: f"if(parsed, trim({piece}), NULL)" for name, piece in pieces.items()}
     return (
         permit_intervals.selectExpr("*", "posexplode(items) AS (_place, segment)")
         .selectExpr("*", "_place + 1 AS segment_no")
-        .withColumn("_halves", evaluated_once(F.expr("split(segment, 'between')")))
-        .withColumn("_ends", evaluated_once(F.expr("split(get(_halves, 1), 'and')")))
         .withColumn("parsed", evaluated_once(F.expr(parsed)))
-        .select("*", *streets)
-        .drop("items", "_place", "_halves", "_ends")
+        .select("*", *named(**streets))
+        .drop("items", "_place")
     )
 
 
@@ -88,3 +85,10 @@ def shooting_days(located: DataFrame, study: Study) -> DataFrame:
     first = f"greatest(to_date(start_time), {day_literal(study.start)})"
     last = f"least(to_date(end_time), {day_literal(study.end)})"
     return located.selectExpr("*", f"explode({days_between(first, last)}) AS date")
+
+
+def _cut(text: str, word: str) -> tuple[str, str, str]:
+    """SQL for the text before a word, the text after it, and whether it occurs exactly once."""
+    before, after = (f"substring_index({text}, '{word}', {side})" for side in (1, -1))
+    once = f"octet_length({before}) + {len(word)} + octet_length({after}) = octet_length({text})"
+    return before, after, once

@@ -163,6 +163,7 @@ def awkward_city() -> dict:
 
 
 _GRID = [(i, j) for i in range(-2, 4) for j in range(-2, 4)]
+# Deliberately malformed times, made up for the tests.
 _BAD_TIMES = [
     None,
     "",
@@ -366,6 +367,7 @@ def _awkward_pages(cases: list, permits: list) -> list:
         (5, 20, "<html>", 20, 503, "permits"),
         (5, 0, [{}], 2, 200, "other"),
     ]
+    # Deliberately corrupted bodies, made up for the tests.
     corrupted = [None, "", "{}", "[null]", "[1]", "[[]]", "[{}] junk", "[{'a': 1}]", '[{"a": "b']
     answers += [(4, 0, body) for body in corrupted]
     return [fetch(number, *answer) for number, answer in enumerate(answers)]

@@ -106,6 +106,7 @@ def test_what_a_request_carries():
         assert "hush" not in repr(echo)
         return json.loads(echo.fetch(20, 10)[1])
 
+    # The key, the secret and the token are made up for this test.
     url, params, headers = sent(
         columns=["a", "b"], where="a > 1", headers={"X-App": "hush"}, key="me"
     )

@@ -13,7 +13,7 @@ from geopanel.operators.density import density_clusters
 from geopanel.operators.footprint import disc_union_area
 from geopanel.operators.nearest import nearest
 from geopanel.operators.proximity import points_within, segment_candidates, shape_gaps
-from geopanel.operators.shape_index import ShapeIndex
+from geopanel.operators.shape_index import EDGES_PER_CHAIN, ShapeIndex
 from tests import plane
 from tests.support import assert_same_rows, frame, tuples
 
@@ -35,6 +35,9 @@ def square(west, south, side):
 def test_points_near_shapes(spark, radius, cell_size):
     chance = random.Random(1)
     shapes = [*(plane.random_shape(chance, 25, 12) for _ in range(12)), CONTINENT]
+    for corners in (EDGES_PER_CHAIN, EDGES_PER_CHAIN + 1, 3 * EDGES_PER_CHAIN + 5):
+        star = sorted(random_points(corners, corners, 30), key=lambda at: math.atan2(*at))
+        shapes.append([[[*star, star[0]]]])
     points = random_points(2, 250, 35) + [(0, 0)] * 100
     index = ShapeIndex(plane.shape_frame(spark, [*shapes, None]), ["shape_id"], radius, cell_size)
     expected = [
