@@ -18,6 +18,7 @@ SITE = Point("site_x", "site_y")
 TO_SITE = geometry.squared_distance(HERE, SITE)
 OTHER_EDGE = Segment(Point("other_x1", "other_y1"), Point("other_x2", "other_y2"))
 EDGE_GAP = geometry.squared_distance_between_segments(EDGE, OTHER_EDGE)
+SHAPE_PAIR = ["shape_id", "other_shape_id"]
 SEGMENT_CELL_SIZE = 400.0
 
 
@@ -109,38 +110,34 @@ def segment_candidates(
     )
 
 
-def shape_gaps(shapes: DataFrame, keys: Sequence[str], max_gap: float) -> DataFrame:
-    """The ``gap`` of every ordered pair of different shapes that are at most ``max_gap`` apart.
+def shape_gaps(shapes: DataFrame, max_gap: float) -> DataFrame:
+    """``shape_id``, a higher ``other_shape_id`` and ``gap`` for shapes at most ``max_gap`` apart.
 
-    ``shapes`` is as for `ShapeIndex` and is read several times. The second shape's keys get the
-    prefix ``other_``. Shapes whose outlines stay apart can still share ground, but only if a whole
-    ring of one lies inside the other, which one corner per ring is enough to find.
+    ``shapes`` is as for `ShapeIndex` and is read several times. Shapes whose outlines stay apart
+    can still share ground, but only if a whole ring of one lies inside the other, which one corner
+    per ring is enough to find.
     """
-    other_keys = [f"other_{key}" for key in keys]
-    edges = shape_edges(shapes, *dict.fromkeys([*keys, "shape_id"])).drop("ring_no")
+    edges = shape_edges(shapes, "shape_id").drop("ring_no")
     close, index = together(
         shapes.sparkSession,
         lambda: segment_candidates(edges, edges, max_gap),
-        lambda: ShapeIndex(shapes, keys, radius=0),
+        lambda: ShapeIndex(shapes, ["shape_id"], radius=0),
     )
     by_outline = close.where("shape_id < other_shape_id").selectExpr(
-        *keys, *other_keys, f"{EDGE_GAP} AS squared_distance"
+        *SHAPE_PAIR, f"{EDGE_GAP} AS squared_distance"
+    )
+    corners = shapes.selectExpr(
+        "shape_id AS other_shape_id", "inline(transform(flatten(polygons), ring -> ring[0]))"
+    )
+    contained = (
+        index.near(corners)
+        .where("shape_id != other_shape_id")
+        .selectExpr("least(shape_id, other_shape_id)", "greatest(shape_id, other_shape_id)", "0D")
     )
-    corners = shapes.selectExpr(*keys, "inline(transform(flatten(polygons), ring -> ring[0]))")
-    contained = index.near(corners.toDF(*other_keys, "x", "y")).select(*by_outline.columns)
-
-    def side(names: Sequence[str]) -> str:
-        return f"struct({', '.join(f'{name} AS {key}' for name, key in zip(names, keys))})"
-
-    one, other = side(keys), side(other_keys)
     return (
         by_outline.union(contained)
-        .groupBy(*keys, *other_keys)
+        .groupBy(*SHAPE_PAIR)
         .agg(*named(squared_distance="min(squared_distance)"))
-        .where(f"squared_distance <= {double(max_gap**2)} AND {one} != {other}")
-        .selectExpr(f"stack(2, {one}, {other}, {other}, {one}) AS (_a, _b)", "squared_distance")
-        .select("_a.*", "_b.*", "squared_distance")
-        .toDF(*by_outline.columns)
-        .groupBy(*keys, *other_keys)
-        .agg(*named(gap="sqrt(min(squared_distance))"))
+        .where(f"squared_distance <= {double(max_gap**2)}")
+        .selectExpr(*SHAPE_PAIR, "sqrt(squared_distance) AS gap")
     )

@@ -9,15 +9,12 @@ from pyspark.sql import DataFrame
 
 from geopanel.functions.columns import named
 from geopanel.operators.keyed import attach
-from geopanel.operators.proximity import shape_gaps
 from geopanel.operators.shape_index import ShapeIndex
 from geopanel.session import materialize, spread, together
 from geopanel.sources.geojson import parse_shapes
 
 BLOCK = ["boro", "block"]
-NEIGHBOUR = ["neighbour_boro", "neighbour_block"]
 HAS_KEY = "boro IS NOT NULL AND block IS NOT NULL"
-STREET_WIDTH = 100.0
 
 
 def blocks(tax_map: DataFrame) -> DataFrame:
@@ -54,12 +51,6 @@ def ground_index(tax_map: DataFrame, radius: float) -> ShapeIndex:
     return ShapeIndex(distinct_shapes(tax_map), BLOCK, radius)
 
 
-def neighbours(tax_map: DataFrame, max_gap: float = STREET_WIDTH) -> DataFrame:
-    """The ordered pairs of blocks whose grounds are at most ``max_gap`` apart, with ``gap_ft``."""
-    gaps = shape_gaps(materialize(distinct_shapes(tax_map)), BLOCK, max_gap)
-    return gaps.toDF(*BLOCK, *NEIGHBOUR, "gap_ft")
-
-
 def feature_matches(tax_map: DataFrame, case_points: DataFrame, radius: float) -> DataFrame:
     """A left join of every tax map feature to the ``row_id`` and ``date`` of the cases near it.
 

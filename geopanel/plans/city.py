@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from geopanel.operators.shape_index import ShapeIndex
-from geopanel.plans import blocks, cases, districts, geocoding, panel, permits, streets
+from geopanel.plans import adjacency, blocks, cases, districts, geocoding, panel, permits, streets
 from geopanel.session import materialize, spread, together
 from geopanel.sources import geojson
 from geopanel.sources.tables import RawTables
@@ -110,7 +110,7 @@ class City:
     @cached_property
     def neighbours(self) -> DataFrame:
         """The ordered pairs of blocks that touch or face each other across a street."""
-        return materialize(blocks.neighbours(self.tax_map))
+        return materialize(adjacency.neighbours(self.tax_map))
 
     @cached_property
     def panel(self) -> DataFrame:

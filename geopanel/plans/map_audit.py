@@ -1,25 +1,18 @@
-"""Checks of the tax map: faulty geometry, repeated keys and features on the same ground."""
+"""Checks of the tax map: faulty geometry, sizes, repeated keys and conflicting districts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from geopanel.functions import geometry
-from geopanel.functions.columns import double, named
+from geopanel.functions.columns import named
 from geopanel.functions.geometry import EDGE, Point
-from geopanel.operators import overlap
 from geopanel.operators.keyed import attach
-from geopanel.operators.proximity import OTHER_EDGE, segment_candidates, shape_edges, shape_gaps
+from geopanel.operators.proximity import OTHER_EDGE, segment_candidates, shape_edges
 from geopanel.plans.blocks import BLOCK, HAS_KEY
-from geopanel.session import fan_out, materialize, spread
+from geopanel.session import materialize, spread
 from geopanel.sources.geojson import parse_shapes
 
-MIN_OVERLAP = 1.0
-COPIES_PER_BAND = 100
-
-# Outlines this close may coincide but for floating-point error, so their overlap is measured.
-_TOUCHING = 0.01
-
 
 def geometry_audit(tax_map: DataFrame) -> DataFrame:
     """Each feature's ``status``, its size if it is sound, and how its block key is used."""
@@ -47,49 +40,6 @@ def geometry_audit(tax_map: DataFrame) -> DataFrame:
     )
 
 
-def overlaps(
-    tax_map: DataFrame, min_area: float = MIN_OVERLAP, copies_per_band: int = COPIES_PER_BAND
-) -> DataFrame:
-    """The pairs of features that share at least ``min_area``, with the area that they share.
-
-    Geometry is compared once per distinct text, however many features carry a copy of it. The
-    result has to pair those copies with each other; they are cut into bands, and each pair of
-    bands is listed separately, so that no task gets more than a bounded share of it.
-    """
-    features = tax_map.where("geometry IS NOT NULL").selectExpr(
-        "*", "unhex(md5(geometry)) AS shape_id"
-    )
-    texts = features.groupBy("shape_id", "geometry").agg(
-        *named(copies="count(*)", bands=f"ceil(count(*) / {int(copies_per_band)})")
-    )
-    shapes = materialize(parse_shapes(spread(texts)).where("polygons IS NOT NULL"))
-
-    ids = ["shape_id", "other_shape_id"]
-    touching = shape_gaps(shapes, ["shape_id"], _TOUCHING).where("shape_id < other_shape_id")
-    pairs = touching.select(*ids).union(shapes.where("copies > 1").select("shape_id", "shape_id"))
-    outlines = shapes.select("shape_id", "bands", overlap.outline())
-    for name, side in zip(ids, "ab"):
-        pairs = attach(pairs, outlines.toDF(name, f"bands_{side}", side), [name])
-    pairs = (
-        pairs.withColumn("overlap_sqft", overlap.shared_area("a", "b"))
-        .where(f"overlap_sqft >= {double(min_area)}")
-        .selectExpr(*ids, "overlap_sqft", "bands_b", "explode(sequence(0, bands_a - 1)) AS band_a")
-        .selectExpr("*", "explode(sequence(0, bands_b - 1)) AS band_b")
-        .transform(fan_out)
-    )
-    owners = attach(features, shapes.select("shape_id", "bands"), ["shape_id"]).selectExpr(
-        "shape_id", "pmod(xxhash64(ord), bands)", "struct(ord, boro, block)"
-    )
-    for name, side in zip(ids, "ab"):
-        pairs = pairs.join(owners.toDF(name, f"band_{side}", side), [name, f"band_{side}"])
-    return pairs.where("shape_id != other_shape_id OR a.ord < b.ord").selectExpr(
-        "least(a.ord, b.ord) AS ord_a",
-        "greatest(a.ord, b.ord) AS ord_b",
-        "coalesce(a.boro = b.boro AND a.block = b.block, false) AS same_block",
-        "overlap_sqft",
-    )
-
-
 def _sizes(shapes: DataFrame) -> DataFrame:
     """``area`` by the shoelace formula, from each ring's own first corner, and ``perimeter``."""
     fan = geometry.turn(EDGE, Point("origin.x", "origin.y"))

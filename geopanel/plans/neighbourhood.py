@@ -1,6 +1,6 @@
 """The panel on the graph of neighbouring blocks: hot spots, zones and spillover.
 
-``neighbours`` is the result of `geopanel.plans.blocks.neighbours` and may be read several times.
+``neighbours`` comes from `geopanel.plans.adjacency.neighbours` and may be read several times.
 """
 
 from __future__ import annotations
@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from geopanel.functions.columns import double, named
 from geopanel.operators.components import with_components
 from geopanel.operators.keyed import attach
-from geopanel.plans.blocks import BLOCK, NEIGHBOUR
+from geopanel.plans.adjacency import NEIGHBOUR
+from geopanel.plans.blocks import BLOCK
 from geopanel.plans.lift import COMPARABLE, EXTRA_PER_DAY, lift_by
 from geopanel.session import materialize
 

@@ -35,15 +35,22 @@ def orphans(stnames: DataFrame, nodes: DataFrame, names: DataFrame) -> DataFrame
     return everything.groupBy("issue", "value").agg(*named(row_count="count(*)"))
 
 
-def ambiguous_pairs(index: DataFrame) -> DataFrame:
-    """The street pairs that meet at several nodes, and how far those lie from the chosen one."""
-    pair = ["street_a", "street_b"]
-    recurring = index.groupBy("street").count().where("count > 1")
-    meetings = materialize(
-        streets.street_pairs(materialize(attach(index, recurring, ["street"], "left_semi")))
-        .where("street_a < street_b")
-        .drop("copies")
+def ambiguous_pairs(index: DataFrame, usual_names: int = 32) -> DataFrame:
+    """The street pairs that meet at several nodes, and how far those lie from the chosen one.
+
+    A node with more than the usual number of names proposes only the names that it shares with
+    another such node. Its other pairs matter only if an ordinary node proposes them too.
+    """
+    wide = index.groupBy("nodeid").count().where(f"count > {int(usual_names)}").select("nodeid")
+    at_wide = attach(index, wide, ["nodeid"], "left_semi")
+    shared = at_wide.groupBy("street").count().where("count > 1")
+    proposing = attach(index, wide, ["nodeid"], "left_anti").unionByName(
+        attach(at_wide, shared, ["street"], "left_semi")
     )
+    pair = ["street_a", "street_b"]
+    proposed = streets.street_pairs(materialize(proposing)).where("street_a < street_b")
+    wanted = proposed.select(*pair).distinct().toDF(*PAIR)
+    meetings = materialize(geocoding.meeting_nodes(wanted, index).toDF(*pair, "nodeid", "x", "y"))
     chosen = meetings.groupBy(*pair).agg(
         *named(
             node_count="count(*)",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from geopanel.jobs.basemap import Basemap
-from geopanel.plans import blocks, map_audit
+from geopanel.plans import adjacency, map_audit
 from geopanel.plans.city import City
 from geopanel.session import new_workspace, spread
 from geopanel.sources import geojson
@@ -31,12 +31,12 @@ def block_geometry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def block_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find features that cover the same ground, and so count the same complaints twice."""
-    return map_audit.overlaps(City(spark, data_dir).tax_map)
+    return adjacency.overlaps(City(spark, data_dir).tax_map)
 
 
 def block_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the graph of blocks that touch or face each other across a street."""
-    return blocks.neighbours(City(spark, data_dir).tax_map)
+    return adjacency.neighbours(City(spark, data_dir).tax_map)
 
 
 def assign_block_districts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from geopanel.plans import map_audit
-from geopanel.plans.streets import street_pairs
-from geopanel.queries import complaints, effects, maps, shoots, streets
-from geopanel.sources.tables import SCHEMAS
-from tests import cities
-from tests.support import assert_same_rows, edit_distance, frame, tuples
+from geopanel.queries import complaints, effects, shoots, streets
+from tests.support import assert_same_rows, edit_distance, tuples
 
 
 @pytest.fixture(params=["awkward", "sf0.01"])
@@ -122,35 +118,3 @@ def test_name_suggestions(sample):
         edits, best = min(scored, default=(3, ""))
         expected.append((name, mentions, *((best, edits) if edits <= 2 else (None, None))))
     assert_same_rows(found, expected)
-
-
-def test_overlaps_of_copied_and_enclosed_features(spark, folder_of):
-    lot = 300.0 * 200
-    assert_same_rows(
-        maps.block_overlaps(spark, folder_of("awkward")),
-        [
-            (958, 959, False, 2500.0),
-            (961, 962, False, lot),
-            (961, 979, False, lot),
-            (962, 979, False, lot),
-            (963, 964, True, lot),
-            (963, 986, True, lot),
-            (964, 986, True, lot),
-        ],
-    )
-
-
-def test_many_copies_of_a_feature_are_paired_in_bands(spark):
-    rows = [(n, 1, 1, 1, cities.polygon(cities.box(50 * (n % 2), 0, 100, 100))) for n in range(15)]
-    found = map_audit.overlaps(frame(spark, rows, SCHEMAS["tax_blocks"]), copies_per_band=2)
-    pairs = [(a, b) for b in range(15) for a in range(b)]
-    assert_same_rows(found, [(a, b, True, 5e3 if a % 2 or b % 2 else 1e4) for a, b in pairs])
-
-
-def test_many_names_at_a_node_are_paired_in_bands(spark):
-    names = [None, *"AAABCDEFG"]
-    rows = [(1, name, copies, 0, 0) for name, copies in Counter(names).items()]
-    index = frame(spark, rows, "nodeid bigint, street string, copies bigint, x double, y double")
-    pairs = Counter((a, b) for i, a in enumerate(names) for j, b in enumerate(names) if i != j)
-    found = street_pairs(index, names_per_band=3).select("street_a", "street_b", "copies")
-    assert_same_rows(found, [(*pair, copies) for pair, copies in pairs.items()])

@@ -3,7 +3,7 @@
 import math
 import random
 from collections import Counter
-from itertools import permutations
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -102,11 +102,11 @@ def test_shape_gaps(spark):
     shapes += [CONTINENT, frame_with_hole, [[square(115, 115, 5)]], [[square(160, 160, 5)]]]
     expected = [
         (a, b, math.sqrt(squared))
-        for a, b in permutations(range(len(shapes)), 2)
+        for a, b in combinations(range(len(shapes)), 2)
         if (squared := plane.squared_gap(shapes[a], shapes[b])) <= 100
     ]
     assert (15, 16, 0.0) in expected
-    assert_same_rows(shape_gaps(plane.shape_frame(spark, shapes), ["shape_id"], 10), expected)
+    assert_same_rows(shape_gaps(plane.shape_frame(spark, shapes), 10), expected)
 
 
 def shared_areas(spark, pairs):
