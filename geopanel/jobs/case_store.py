@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from geopanel.functions.columns import named
-from geopanel.operators.keyed import attach, latest
+from geopanel.operators.keyed import attach, key_set, latest
 from geopanel.operators.shape_index import ShapeIndex
 from geopanel.plans import cases, panel, versions
 from geopanel.plans.blocks import BLOCK
@@ -16,6 +16,8 @@ from geopanel.sources.tables import CASE_FIELDS
 from geopanel.study import Study
 
 _PULL = ["pull_id", "page_size"]
+# The note that says for which study the saved counts are current, if for any.
+_COUNTED = "counted_for"
 _STORED = [*CASE_FIELDS, "fetch_id", "record_no"]
 
 
@@ -43,12 +45,13 @@ class CaseStore:
         if not self.store.has("revised"):
             return base
         revised = self.store.read("revised")
-        return base.join(revised, "unique_key", "left_anti").unionByName(revised)
+        unrevised = base.join(key_set(revised, "unique_key"), "unique_key", "left_anti")
+        return unrevised.unionByName(revised)
 
     def merge(self, records: DataFrame) -> None:
         """Replace or insert the cases of pulled records. Those without a key are quarantined."""
         revisions = versions.case_revisions(self.current(), records)
-        self.store.commit(replace=self._revised_tables(records, revisions))
+        self.store.commit(replace=self._revised_tables(records, revisions), notes={_COUNTED: None})
 
     def compact(self) -> None:
         """Fold the revised rows into the base. Worth doing once they are a fair share of it."""
@@ -98,9 +101,10 @@ class CountedCaseStore(CaseStore):
             "stack(2, new, 1, old, -1) AS (version, sign)"
         )
         differences = materialize(self._count(signed.select("version.*", "sign")))
-        earlier = saved.join(differences, BLOCK_DAY, "left_semi").selectExpr("*", "cases AS before")
+        earlier = saved.join(key_set(differences, *BLOCK_DAY), BLOCK_DAY, "left_semi")
         changes = (
-            earlier.union(differences.selectExpr("*", "0L"))
+            earlier.selectExpr("*", "cases AS before")
+            .union(differences.selectExpr("*", "0L"))
             .groupBy(*BLOCK_DAY)
             .agg(*named(cases_before="sum(before)", cases_after="sum(cases)"))
         )
@@ -110,9 +114,9 @@ class CountedCaseStore(CaseStore):
         )
 
     def _saved_counts(self) -> DataFrame:
-        if not self.store.has("counts"):
-            everything = self.current().selectExpr("*", "1 AS sign")
-            self.store.commit(replace={"counts": self._count(everything)})
+        if self.store.note(_COUNTED) != repr(self._study):
+            counts = self._count(self.current().selectExpr("*", "1 AS sign"))
+            self.store.commit(replace={"counts": counts}, notes={_COUNTED: repr(self._study)})
         return self.store.read("counts")
 
     def _count(self, signed_cases: DataFrame) -> DataFrame:

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from geopanel.operators.keyed import attach
+from geopanel.operators.keyed import attach, key_set
 from geopanel.plans import versions
-from geopanel.session import materialize
 from geopanel.sources.store import Store
 
 
@@ -18,10 +17,9 @@ def merge_permit_batch(store: Store, batch: DataFrame) -> DataFrame:
     """
     sightings = versions.permit_sightings(batch)
     if store.has("history"):
-        seen = store.read("sightings")
-        sightings = materialize(sightings.join(seen, "row_id", "left_anti").select(*seen.columns))
-        touched = sightings.select("eventid").distinct()
-        earlier = attach(seen, touched, ["eventid"], "left_semi")
+        touched = key_set(batch, "eventid")
+        earlier = attach(store.read("sightings"), touched, ["eventid"], "left_semi")
+        sightings = sightings.join(earlier, "row_id", "left_anti").select(*earlier.columns)
         untouched = attach(store.read("history"), touched, ["eventid"], "left_anti")
         history = untouched.unionByName(versions.permit_versions(earlier.unionByName(sightings)))
     else:

@@ -44,7 +44,7 @@ class CaseRateModel:
         """Learn from the panel's days up to ``until``; older days count for less."""
         # Weights are multiples of 1/4096, so their sums are exact in any order.
         halvings = f"datediff({day_literal(until)}, date) / {double(half_life_days)}"
-        quiet = (f"sum(if(band = 0, {total}, 0)) {_PER_BLOCK}" for total in ("cases", "days"))
+        cases, days = (f"sum(if(band = 0, {total}, 0)) {_PER_BLOCK}" for total in ("cases", "days"))
         cells = materialize(
             panel.where(f"date <= {day_literal(until)}")
             .selectExpr("*", f"ceil(4096 * power(0.5, {halvings})) / 4096 AS weight")
@@ -56,7 +56,7 @@ class CaseRateModel:
                     squares="sum(weight * cases_311 * cases_311)",
                 )
             )
-            .selectExpr("*", f"{_shrunk(*quiet)} AS quiet_rate")
+            .selectExpr("*", f"{_shrunk(cases, days)} AS quiet_rate", f"{days} AS quiet_days")
         )
         rhythm, extras = _city_pattern(cells)
         return cls(_weekday_rates(cells, rhythm, extras), extras)
@@ -128,12 +128,13 @@ def forecast_districts(panel: DataFrame, store: Store, until: date) -> DataFrame
 def _city_pattern(cells: DataFrame) -> tuple[list[float], list[float]]:
     """The city's seven weekday factors, and the extra complaints per day of each dose band.
 
-    Noisy blocks are weighted down, so that one persistent caller does not set either. There is at
-    most one total per weekday and band, which is a few hundred rows.
+    Noisy blocks are weighted down, so that one persistent caller does not set either, and so are
+    blocks with too few quiet days to compare with. There is at most one total per weekday and
+    band, which is a few hundred rows.
     """
     sums = {"days": "days", "cases": "cases", "usual": "days * quiet_rate"}
-    noise = "power(1 + quiet_rate, 2)"
-    damped = {name: stable_sum(f"{value} / {noise}") for name, value in sums.items()}
+    trust = "quiet_days / (quiet_days + 7) / power(1 + quiet_rate, 2)"
+    damped = {name: stable_sum(f"{value} * {trust}") for name, value in sums.items()}
     totals = sorted(cells.groupBy("band", "weekday").agg(*named(**damped)).collect())
 
     rhythm = [1.0] * 7

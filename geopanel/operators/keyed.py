@@ -7,7 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geopanel.session import fan_out
+from geopanel.session import fan_out, materialize
+
+MAX_BROADCAST_BYTES = 32 * 2**20
+
+_BYTES_PER_FIELD = 24
 
 
 def attach(
@@ -24,6 +28,18 @@ def attach(
     return joined.drop("_key")
 
 
+def key_set(rows: DataFrame, *keys: str, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """The distinct keys of a batch, for a semi or anti join against a much larger stored table.
+
+    They are measured, and broadcast only if small; the stored table is then merely scanned. Left to
+    adaptive execution, it would be shuffled before the batch turned out to be small.
+    """
+    distinct = materialize(rows.select(*keys).distinct())
+    row_bytes = f"octet_length(concat_ws('', {', '.join(keys)})) + {_BYTES_PER_FIELD * len(keys)}"
+    size = distinct.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+    return F.broadcast(distinct) if size <= max_bytes else distinct
+
+
 def latest(rows: DataFrame, key: str, *order: str) -> DataFrame:
     """The row with the highest ``order`` for each non-null key, reduced before the shuffle."""
     others = [name for name in rows.columns if name != key]

@@ -24,10 +24,10 @@ def eligible(segments: DataFrame, min_segments: int) -> DataFrame:
     return segments.where(f"parsed AND segment_count >= {int(min_segments)}")
 
 
-def wanted_pairs(segments: DataFrame, *context: str) -> DataFrame:
+def wanted_pairs(segments: DataFrame) -> DataFrame:
     """The distinct pairs of ``main_street`` and ``cross_street`` at the ends of segments."""
     ends = "explode(array(from_street, to_street)) AS cross_street"
-    return segments.selectExpr(*context, "main_street", ends).distinct()
+    return segments.selectExpr("main_street", ends).distinct()
 
 
 def meeting_nodes(pairs: DataFrame, index: DataFrame) -> DataFrame:
@@ -56,9 +56,9 @@ def meeting_nodes(pairs: DataFrame, index: DataFrame) -> DataFrame:
     )
 
 
-def first_nodes(candidates: DataFrame, *context: str, preference: str = "nodeid") -> DataFrame:
-    """The one candidate node per pair that comes first by ``preference``."""
-    chosen = {name: f"min_by({name}, {preference})" for name in ("nodeid", "x", "y")}
+def first_nodes(candidates: DataFrame, *context: str) -> DataFrame:
+    """The lowest candidate node of each pair, separately for each value of ``context``."""
+    chosen = {name: f"min_by({name}, nodeid)" for name in ("nodeid", "x", "y")}
     return candidates.groupBy(*context, *PAIR).agg(*named(**chosen))
 
 

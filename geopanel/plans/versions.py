@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from geopanel.operators.keyed import latest
+from geopanel.operators.keyed import key_set, latest
 from geopanel.operators.running import with_preceding, with_range_buckets
 from geopanel.session import materialize
 from geopanel.sources.tables import CASE_FIELDS
@@ -24,7 +24,7 @@ def case_revisions(stored: DataFrame, pulled: DataFrame) -> DataFrame:
         "unique_key", f"{fields} AS new", "fetch_id", "record_no"
     )
     # Narrowing the store to the pulled keys first keeps its wide rows out of the outer join.
-    keys = pulled.select("unique_key").distinct()
+    keys = key_set(pulled, "unique_key")
     affected = stored.join(keys, "unique_key", "left_semi").selectExpr(
         "unique_key", f"{fields} AS old", "struct(fetch_id, record_no) AS _stored_as"
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from geopanel.functions.clock import slot_start
 from geopanel.functions.columns import named
 from geopanel.functions.parsing import wall_clock
-from geopanel.operators.keyed import attach, latest
+from geopanel.operators.keyed import attach, key_set, latest
 from geopanel.operators.shape_index import ShapeIndex
 from geopanel.plans import cases
 from geopanel.plans.blocks import BLOCK
@@ -93,7 +93,7 @@ class ComplaintBursts(StreamJob):
         )
         slots = affected = materialize(self.folds["slots"](fresh.select(*_SOURCE, *singles)))
         if self.store.has("slots"):
-            touched = slots.select(*_SOURCE).distinct()
+            touched = key_set(slots, *_SOURCE)
             earlier = attach(self.store.read("slots"), touched, _SOURCE, "left_semi")
             affected = self.folds["slots"](slots.unionByName(earlier))
         seen = fresh.select("row_id", "date")
@@ -152,7 +152,8 @@ class BlockSurges(StreamJob):
         )
         added = totals = materialize(self.folds["counts"](windows))
         if self.store.has("counts"):
-            earlier = self.stored_around("counts", added).join(added, _WINDOW, "left_semi")
+            touched = key_set(added, *_WINDOW)
+            earlier = self.stored_around("counts", added).join(touched, _WINDOW, "left_semi")
             totals = self.folds["counts"](added.unionByName(earlier))
         alerts = totals.where(f"cases >= {self._min_cases}").drop("date")
         return {"seen": fresh.select("row_id", "date"), "counts": added, "alerts": alerts}

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from geopanel.operators.keyed import key_set
 from geopanel.session import materialize
 from geopanel.sources.store import Store
 
@@ -76,12 +77,10 @@ class StreamJob(ABC):
         return self._fold(table, self.store.read(table))
 
     def stored_around(self, table: str, rows: DataFrame) -> DataFrame:
-        """The unfolded rows of a table on the dates of some rows, or none before the first batch.
+        """The unfolded rows of a table on the dates of some rows.
 
         The window bounds the list of dates, and file statistics let the scan skip other days.
         """
-        if not self.store.has(table):
-            return rows.limit(0)
         dates = rows.agg(F.collect_set("date")).first()[0]
         return self.store.read(table).where(F.col("date").isin(dates))
 
@@ -89,7 +88,9 @@ class StreamJob(ABC):
         """The dated rows whose ``row_id`` is not yet in a table, once each."""
         if self.store.has(table):
             rows = materialize(rows.distinct())
-            fresh = rows.join(self.stored_around(table, rows), "row_id", "left_anti")
+            offered = key_set(rows, "row_id")
+            seen = self.stored_around(table, rows).join(offered, "row_id", "left_semi")
+            fresh = rows.join(seen, "row_id", "left_anti")
         else:
             fresh = rows.distinct()
         return materialize(fresh.select(*rows.columns).sortWithinPartitions("date"))

@@ -77,6 +77,16 @@ def test_updated_counts_equal_a_rebuild(city, records, store):
     assert tuples(counted.counts()) == tuples(rebuilt.join(city.panel_blocks, BLOCK, "left_semi"))
 
 
+def test_counts_are_rebuilt_after_a_merge_that_bypassed_them(city, records, store, sql_on):
+    counted = CountedCaseStore(store, city.feature_index, city.panel_blocks, city.study)
+    counted.load(city.tables.read("service_requests"))
+    before = sum(row[-1] for row in tuples(counted.counts()))
+    CaseStore(store).merge(records)
+    changes = tuples(sql_on("awkward").rows("panel_incremental_update"))
+    growth = sum(new - old for *_, old, new in changes)
+    assert sum(row[-1] for row in tuples(counted.counts())) == before + growth != before
+
+
 def test_permit_history_from_overlapping_batches_out_of_order(city, store, sql_on):
     feed = city.tables.read("film_permits")
     for batch in ("row_id % 2 = 0", "row_id > 200", "row_id < 300"):

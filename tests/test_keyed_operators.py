@@ -8,7 +8,7 @@ import pytest
 
 from geopanel.operators.bootstrap import ratio_interval
 from geopanel.operators.components import with_components
-from geopanel.operators.keyed import attach, latest, repeat
+from geopanel.operators.keyed import attach, key_set, latest, repeat
 from geopanel.operators.running import with_position, with_preceding, with_range_buckets
 from geopanel.operators.spelling import similar_texts
 from tests.support import (
@@ -31,6 +31,14 @@ def test_a_hot_key_is_split_when_details_are_attached(spark):
         assert "skew=true" in final_plan(joined.groupBy("key").max("v", "count"))
 
 
+@pytest.mark.parametrize("max_bytes, join", [(1000, "BroadcastHashJoin"), (10, "SortMergeJoin")])
+def test_keys_are_broadcast_only_when_measured_small(spark, max_bytes, join):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        keys = key_set(frame(spark, zip([3, 3, 7, None]), "id bigint"), "id", max_bytes=max_bytes)
+        found = attach(spark.range(100), keys, ["id"], "left_semi")
+        assert join in final_plan(found) and tuples(found) == [(3,), (7,)]
+
+
 def test_latest_keeps_whole_rows_and_skips_null_keys(spark):
     rows = [("a", 1, "old"), ("a", 3, None), ("a", 3, None), ("b", 2, "only"), (None, 9, "lost")]
     newest = latest(frame(spark, rows, "key string, version int, value string"), "key", "version")

@@ -75,6 +75,16 @@ def test_case_rates_beat_the_block_mean_and_ignore_held_out_cases(spark, panel,
     assert scored.drop("cases_311").exceptAll(blind.drop("cases_311")).isEmpty()
 
 
+def test_a_noisy_block_that_is_always_filmed_does_not_set_the_filming_effect(planted):
+    panel, truth = planted
+    studio = {"permits": "if(block = 0, 1, permits)", "cases_311": "if(block = 0, 900, cases_311)"}
+    altered = panel.withColumns({name: F.expr(value) for name, value in studio.items()})
+    model = case_rate.CaseRateModel.fit(altered, date(2023, 10, 31))
+    assert model.extras[1] == pytest.approx(truth.mean(), rel=0.3)
+    (own,) = model.predict(altered.where("block = 0")).selectExpr("avg(predicted)").first()
+    assert own == pytest.approx(900, rel=0.05)
+
+
 def test_district_forecast_beats_last_week_and_ignores_held_out_cases(spark, panel, store):
     until = date(2023, 10, 17)
     forecast = case_rate.forecast_districts(panel, store, until)
