@@ -85,13 +85,14 @@ class Store:
         """An unused folder for the next commit, relative to the store."""
         return f"{name}/{self._number + 1:06d}-{uuid.uuid4().hex[:8]}"
 
-    def read(self, table: str) -> DataFrame:
-        """The committed rows of a table, with the schema that they were written with."""
+    def read(self, table: str, last: int | None = None) -> DataFrame:
+        """The committed rows of a table, or only those of its ``last`` few folders."""
         if not self.has(table):
             raise MissingTable(f"no table {table!r} has been committed in {self.path}")
         entry = self._listing["tables"][table]
         schema = StructType.fromJson(entry["schema"])
-        return self.spark.read.load(self.patterns(table), schema=schema, **FORMATS[entry["format"]])
+        folders = self.patterns(table)[-last:] if last else self.patterns(table)
+        return self.spark.read.load(folders, schema=schema, **FORMATS[entry["format"]])
 
     def commit(
         self,
@@ -100,8 +101,12 @@ class Store:
         append: Tables | None = None,
         notes: Mapping[str, Any] | None = None,
         file_format: str = "parquet",
+        absorbing: int = 0,
     ) -> None:
-        """Write the given tables side by side, then publish all of them and the notes at once."""
+        """Write the given tables side by side, then publish all of them and the notes at once.
+
+        Appended rows take the place of their table's last ``absorbing`` folders.
+        """
         if file_format not in FORMATS:
             raise ValueError(f"cannot write {file_format!r}; choose from {sorted(FORMATS)}")
         replace, append = replace or {}, append or {}
@@ -113,7 +118,7 @@ class Store:
             entry = {"format": file_format, "schema": rows.schema.jsonValue(), "folders": []}
             if table in append and table in tables:
                 _check_appendable(table, tables[table], entry)
-                entry = tables[table]
+                entry["folders"] = tables[table]["folders"][: -absorbing or None]
             folder = self.new_folder(table)
             tables[table] = {**entry, "folders": [*entry["folders"], folder]}
             writes.append(partial(rows.write.save, f"{self.path}/{folder}", **FORMATS[file_format]))

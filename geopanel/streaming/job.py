@@ -2,7 +2,7 @@
 
 Rows arrive weeks late and none may be dropped, so no watermark could ever release operator state.
 The state therefore lives in tables. A batch appends only what it changes; a table's fold reduces
-those changes to its current rows, on every read and now and then for good.
+those changes to its current rows, on every read and for good whenever folders are merged.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ class StreamJob(ABC):
     """
 
     folds: ClassVar[Mapping[str, Callable[[DataFrame], DataFrame]]] = {}
-    compact_after = 64
+    merge_width = 16
 
     def __init__(self, store: Store) -> None:
         self.store = store
@@ -64,13 +64,13 @@ class StreamJob(ABC):
         """Commit the `changes` of a batch, unless that was done before."""
         if batch_id <= self.store.note("batch_id", -1):
             return
-        append, replace = {}, {}
-        for table, rows in self.changes(batch).items():
-            if len(self.store.folders(table)) < self.compact_after:
-                append[table] = rows
-            else:
-                replace[table] = self._fold(table, self.store.read(table).unionByName(rows))
-        self.store.commit(append=append, replace=replace, notes={"batch_id": batch_id})
+        changes, recent = self.changes(batch), self._folders_to_merge(batch_id + 1)
+        if recent:
+            changes = {
+                table: self._fold(table, self.store.read(table, last=recent).unionByName(rows))
+                for table, rows in changes.items()
+            }
+        self.store.commit(append=changes, absorbing=recent, notes={"batch_id": batch_id})
 
     def read(self, table: str) -> DataFrame:
         """A table as of the last committed batch."""
@@ -95,5 +95,16 @@ class StreamJob(ABC):
             fresh = rows.distinct()
         return materialize(fresh.select(*rows.columns).sortWithinPartitions("date"))
 
+    def _folders_to_merge(self, batches: int) -> int:
+        """How many of each table's newest folders this batch absorbs.
+
+        Like the digits of a counter, ``merge_width`` folders of one size become one of the next.
+        Both the number of folders and the rewrites of a row grow only with the log of the batches.
+        """
+        folders = 0
+        while batches % self.merge_width == 0:
+            folders, batches = folders + self.merge_width - 1, batches // self.merge_width
+        return folders
+
     def _fold(self, table: str, rows: DataFrame) -> DataFrame:
         return self.folds[table](rows).select(*rows.columns) if table in self.folds else rows

@@ -10,7 +10,7 @@ from geopanel.sources.tables import RawTables
 from geopanel.streaming.activity import ActivityCounts, ShootComplaints
 from geopanel.streaming.complaints import BlockSurges, ComplaintBursts, OpenCases
 from geopanel.streaming.permits import PermitCalendar, PermitPages
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, frame
 
 CASES, PERMITS, BOTH = ["service_requests"], ["film_permits"], ["service_requests", "film_permits"]
 
@@ -24,8 +24,8 @@ def city(spark, folder_of):
 def feed(spark, city, tmp_path):
     """Deliver tables to a job in three parts, with a new job object for each start.
 
-    The second part's batch is committed to the store but then fails, so Spark offers it again.
-    The third part makes the job compact its tables.
+    The second part's batch absorbs the first. It is committed to the store but then fails, so
+    Spark offers it again.
     """
 
     def run(make_job, names):
@@ -36,7 +36,7 @@ def feed(spark, city, tmp_path):
                 (folder := tmp_path / f"{name}.parquet").mkdir(exist_ok=True)
                 pq.write_table(rows[part::3], folder / f"{part}.parquet")
             job = make_job(Store(spark, tmp_path / "store"))
-            job.compact_after = 2
+            job.merge_width = 2
             streams = [arrivals.stream(name, files_per_batch=1) for name in names]
             if part == 1:
                 fail_after_commit(job)
@@ -60,6 +60,17 @@ def fail_after_commit(job):
     job.apply = apply
 
 
+def test_folders_merge_like_the_digits_of_a_counter(spark, store):
+    job, folders = OpenCases(store), []
+    job.merge_width = 3
+    for batch_id in range(10):
+        rows = [("same", batch_id), (f"new {batch_id}", batch_id)]
+        job.apply(frame(spark, rows, "unique_key string, row_id bigint"), batch_id)
+        folders.append(len(store.folders("cases")))
+    assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert_same_rows(job.read("cases"), [("same", 9), *((f"new {n}", n) for n in range(10))])
+
+
 def test_permit_pages(feed, city, sql_on):
     job = feed(lambda store: PermitPages(store, city.study), ["feed_pages"])
     assert_same_rows(job.read("records"), sql_on("awkward").rows("stream_permit_pages"))
