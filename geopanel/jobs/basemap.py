@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geopanel.functions.parsing import whole_number
+from geopanel.operators.keyed import repeat
 from geopanel.plans import districts, streets
 from geopanel.session import materialize, spread
 from geopanel.sources import geojson
@@ -15,7 +16,7 @@ from geopanel.sources.store import Store, stage
 from geopanel.sources.tables import RawTables
 
 INTERSECTION_PROPERTIES = "nodeid bigint, streets array<string>"
-LOOKUP_PROPERTIES = "street_a string, street_b string, nodeid bigint"
+LOOKUP_PROPERTIES = "street_a string, street_b string, nodeid bigint, copies bigint"
 
 
 def read_intersections(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -91,16 +92,21 @@ class Basemap:
         return read_intersections(self._tables.spark, export.patterns("rows"))
 
     def pair_lookup(self) -> DataFrame:
-        """Every ordered pair of names with its point, saved as GeoJSON features for other tools."""
+        """Every ordered pair of names with its point: a node with n names gives n * (n - 1) rows.
+
+        The lookup is saved as GeoJSON, with one feature for all ``copies`` of an equal row.
+        """
         columns = ["street_a", "street_b", "nodeid"]
 
         def build() -> DataFrame:
             index = materialize(streets.index_from_lists(self.export_intersections()))
-            return geojson.as_features(streets.pair_lookup(index), geojson.POINT_GEOMETRY, columns)
+            pairs = streets.street_pairs(index)
+            return geojson.as_features(pairs, geojson.POINT_GEOMETRY, [*columns, "copies"])
 
         export = self._saved("intersection_pairs", build, "json_lines")
         lines = geojson.read_feature_lines(self._tables.spark, export.patterns("rows"))
-        return geojson.parse_point_features(lines, LOOKUP_PROPERTIES).select(*columns, "x", "y")
+        saved = geojson.parse_point_features(lines, LOOKUP_PROPERTIES)
+        return repeat(saved, "copies").select(*columns, "x", "y")
 
     def street_index(self, export: str | None = None) -> DataFrame:
         """The intersection lookup in the compact form that geocoding uses.

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from geopanel.operators.keyed import attach
 from geopanel.plans import cases, faults, permits, pulls
+from geopanel.session import materialize
 from geopanel.sources.page_requests import Endpoint
 from geopanel.sources.paged_feed import Paging, pull
 from geopanel.sources.store import Store, stage
@@ -106,14 +107,15 @@ def ingest_pages(store: Store, fetches: DataFrame, resource: str) -> DataFrame:
     that cannot be used at present, so a pull leaves it when its missing pages have been fetched.
     """
     fetches = fetches.where(fetches["resource"] == resource)
-    pages = pulls.follow_pulls(fetches)
+    outcomes = materialize(pulls.fetch_outcomes(fetches))
+    pages = pulls.follow_pulls(outcomes)
     fresh, pull_key = pages, ["pull_id", "page_size"]
     if store.has("records"):
         staged = store.read("records").select(*pull_key).distinct()
         fresh = attach(pages, staged, pull_key, "left_anti")
     records = pulls.records(pulls.finished_fetches(fetches, fresh), pulls.DECLARED_FIELDS[resource])
     store.commit(
-        append={"records": records}, replace={"quarantine": pulls.unusable_fetches(fetches, pages)}
+        append={"records": records}, replace={"quarantine": pulls.unusable_fetches(outcomes, pages)}
     )
     return store.read("records")
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from geopanel.jobs import extract
 from geopanel.jobs.basemap import Basemap, read_tax_map
 from geopanel.plans import blocks, cases, faults, geocoding, panel, permits
-from geopanel.session import materialize, together
+from geopanel.session import materialize, spread, together
 from geopanel.sources.store import Store
 from geopanel.sources.tables import RawTables
 from geopanel.study import Study
@@ -90,7 +90,7 @@ def result_store(spark: SparkSession, workspace: str) -> Store:
 def _shooting_days(staged: Store, index: DataFrame, study: Study) -> tuple[DataFrame, DataFrame]:
     """The dated filming locations of the staged permits, and all faults of the permit feed."""
     rows = staged.read("rows")
-    segments = permits.segments(permits.intervals(rows))
+    segments = permits.segments(permits.intervals(spread(rows)))
     geocoded = geocoding.midpoints(geocoding.eligible(segments, study.min_segments), index)
     kept = ["row_id", "segment_no", "segment", "start_time", "end_time", "from_node", "to_node"]
     midpoints = materialize(geocoded.select(*kept, "x", "y"))

@@ -4,7 +4,7 @@ In every pass each task merges the edges that it holds, and each node takes the
 first in a random order. The edges between different leaders form the next, smaller graph. The
 random order removes a fixed share of the nodes per pass on any graph (Boegeholz, Brand and Todor,
 "In-database connected component analysis", ICDE 2020), and merging whole ranges of edges at once
-makes two or three passes enough in practice. No task ever holds a whole component.
+removes most of them. No task needs to hold a whole component.
 """
 
 import sys

@@ -84,7 +84,8 @@ def segment_candidates(
         side.withColumns(ends).select("*", *named(**box)).selectExpr("*", f"{own_level} AS _own")
         for side in (segments, others)
     ]
-    levels = grid.levels_in_use(*sides[: 1 if others is segments else 2], column="_own")
+    different = sides[:1] if others is segments else sides
+    levels = grid.levels_in_use(*different, column="_own")
     left, right = (
         side.selectExpr("*", f"explode({array_literal(levels)}) AS _level")
         .where("_level >= _own")

@@ -36,7 +36,7 @@ class City:
     def segments(self) -> DataFrame:
         """Every item listed on the study's permits."""
         in_study = permits.in_study(self.tables.read("film_permits"), self.study)
-        return permits.segments(permits.intervals(in_study))
+        return permits.segments(permits.intervals(spread(in_study)))
 
     @cached_property
     def name_map(self) -> DataFrame:

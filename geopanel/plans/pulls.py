@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from geopanel.functions.columns import evaluated_once, named
 from geopanel.functions.parsing import strict_json
 from geopanel.operators.keyed import attach
-from geopanel.session import materialize
+from geopanel.session import materialize, spread
 from geopanel.sources.tables import CASE_FIELDS, PERMIT_FIELDS, text_schema
 
 PULL = ["pull_id", "resource", "page_size"]
@@ -45,8 +45,15 @@ def records(fetches: DataFrame, fields: tuple[str, ...]) -> DataFrame:
     )
 
 
-def follow_pulls(fetches: DataFrame) -> DataFrame:
-    """One row per pull and requested offset, with where the pull stops.
+def fetch_outcomes(fetches: DataFrame) -> DataFrame:
+    """Each fetch without its body: its number of ``records``, or the ``reason`` why it is bad."""
+    return check_fetches(spread(fetches)).selectExpr(
+        *PULL, "fetch_id", "page_offset", "reason", "array_size(records) AS records"
+    )
+
+
+def follow_pulls(outcomes: DataFrame) -> DataFrame:
+    """Reduce `fetch_outcomes` to one row per pull and offset, with where the pull stops.
 
     A pull is followed from offset 0 to its first short page, which makes it ``complete``, or to
     its first offset without a good fetch. That is ``stop_offset``. Pages up to it are ``followed``
@@ -58,12 +65,11 @@ def follow_pulls(fetches: DataFrame) -> DataFrame:
     good_id = "if(reason IS NULL, fetch_id, NULL)"
     on_path = "page_size > 0 AND page_offset >= 0 AND try_mod(page_offset, page_size) = 0"
     pages = materialize(
-        check_fetches(fetches)
-        .groupBy(*PULL, "page_offset")
+        outcomes.groupBy(*PULL, "page_offset")
         .agg(
             *named(
                 fetch_id=f"max({good_id})",
-                records=f"max_by(array_size(records), {good_id})",
+                records=f"max_by(records, {good_id})",
                 fetches="count(*)",
                 bad_fetches="count(reason)",
             )
@@ -105,12 +111,11 @@ def finished_fetches(fetches: DataFrame, pages: DataFrame) -> DataFrame:
     return fetches.join(pages.where("complete AND followed"), "fetch_id", "left_semi")
 
 
-def unusable_fetches(fetches: DataFrame, pages: DataFrame) -> DataFrame:
+def unusable_fetches(outcomes: DataFrame, pages: DataFrame) -> DataFrame:
     """The bad fetches, and the good ones of pulls that did not finish, each with a ``reason``."""
-    outcomes = pages.select(*PULL, "complete").distinct()
-    checked = check_fetches(fetches).select(*PULL, "fetch_id", "page_offset", "reason")
+    endings = pages.select(*PULL, "complete").distinct()
     reason = F.expr("coalesce(reason, if(complete, NULL, 'incomplete_pull'))")
-    explained = attach(checked, outcomes, PULL).withColumn("reason", reason)
+    explained = attach(outcomes, endings, PULL).withColumn("reason", reason)
     return explained.where("reason IS NOT NULL").drop("complete")
 
 
@@ -123,7 +128,7 @@ def schema_drift(fetches: DataFrame) -> DataFrame:
     # Every record also counts under a null field, which gives each resource's total in one pass.
     fields = "explode(array_append(array_distinct(map_keys(record)), string(NULL))) AS field"
     profile = materialize(
-        check_fetches(fetches, "map<string, string>")
+        check_fetches(spread(fetches), "map<string, string>")
         .selectExpr("resource", "pull_id", "page_offset", "explode_outer(records) AS record")
         .selectExpr("*", fields)
         .groupBy("resource", "field", "pull_id")

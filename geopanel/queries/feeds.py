@@ -83,7 +83,8 @@ def stage_with_caller_transform(spark: SparkSession, data_dir: str) -> DataFrame
 
 def pull_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which paged pulls reached the end of their feed, and where the others must go on."""
-    return pulls.audit(pulls.follow_pulls(RawTables(spark, data_dir).read("feed_pages")))
+    outcomes = pulls.fetch_outcomes(RawTables(spark, data_dir).read("feed_pages"))
+    return pulls.audit(pulls.follow_pulls(outcomes))
 
 
 def page_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,5 +6,6 @@ WITH pairs AS (
     JOIN (SELECT DISTINCT * FROM case_points) AS c ON c.date = wanted)
 SELECT band::int AS band_from_ft, count(*) FILTER (back = 0) AS same_day,
        count(*) FILTER (back = 7) AS week_before, same_day / nullif(week_before, 0) AS ratio
-FROM range(0, 1000, 100) AS bands(band) LEFT JOIN pairs ON distance >= band AND distance < band + 100
+FROM range(0, 1000, 100) AS bands(band)
+LEFT JOIN pairs ON distance >= band AND distance < band + 100
 GROUP BY band

@@ -22,7 +22,7 @@ pairs AS (
     WHERE boro IS NOT NULL AND block IS NOT NULL)
 SELECT x1, y1, x2, y2, boro, block,
        min(if(crossing, 0, sqrt((px - t * ux) ** 2 + (py - t * uy) ** 2))) AS gap
-FROM (SELECT *, least(greatest(coalesce((px * ux + py * uy) / nullif(ux * ux + uy * uy, 0), 0), 0), 1)
-                 AS t
+FROM (SELECT *, least(greatest(coalesce(
+                 (px * ux + py * uy) / nullif(ux * ux + uy * uy, 0), 0), 0), 1) AS t
       FROM pairs)
 GROUP BY ALL

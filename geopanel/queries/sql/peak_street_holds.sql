@@ -1,7 +1,7 @@
 -- uses: located_segments
 WITH held AS (
-    SELECT DISTINCT least(from_node, to_node) AS node_low, greatest(from_node, to_node) AS node_high,
-           row_id, start_time, end_time
+    SELECT DISTINCT least(from_node, to_node) AS node_low,
+           greatest(from_node, to_node) AS node_high, row_id, start_time, end_time
     FROM located_segments WHERE start_time < end_time),
 spans AS (
     SELECT *, epoch_us(lead(moment) OVER (PARTITION BY node_low, node_high ORDER BY moment))

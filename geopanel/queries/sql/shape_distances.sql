@@ -10,7 +10,8 @@ feet AS (
            least(greatest(coalesce(
                ((x - x1) * dx + (y - y1) * dy) / nullif(dx * dx + dy * dy, 0), 0), 0), 1) AS t
     FROM places
-    JOIN shape_sizes ON x BETWEEN min_x - 801 AND max_x + 801 AND y BETWEEN min_y - 801 AND max_y + 801
+    JOIN shape_sizes
+      ON x BETWEEN min_x - 801 AND max_x + 801 AND y BETWEEN min_y - 801 AND max_y + 801
     JOIN shape_sides AS sides USING (shape)),
 parts AS (
     SELECT x, y, shape,

@@ -13,7 +13,8 @@ parts AS (
     FROM nested
     WHERE list_min(list_transform(polygons, lambda p: coalesce(len(p), 0))) > 0)
 SELECT *
-FROM (SELECT shape, part, generate_subscripts(rings, 1) AS ring_no, unnest(rings) AS ring FROM parts)
+FROM (SELECT shape, part, generate_subscripts(rings, 1) AS ring_no, unnest(rings) AS ring
+      FROM parts)
 QUALIFY bool_and(coalesce(
     len(ring) >= 4 AND ring[1][1:2] = ring[-1][1:2]
     AND len(list_filter(ring, lambda p: isfinite(p[1]) AND isfinite(p[2]))) = len(ring), false))

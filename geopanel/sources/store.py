@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import logging
+import re
 import uuid
 from collections.abc import Callable, Mapping
 from functools import partial
@@ -83,6 +84,8 @@ class Store:
 
     def new_folder(self, name: str) -> str:
         """An unused folder for the next commit, relative to the store."""
+        if not re.fullmatch(r"[^\W_][\w-]*", name):
+            raise ValueError(f"{name!r} is not a plain name for a table")
         return f"{name}/{self._number + 1:06d}-{uuid.uuid4().hex[:8]}"
 
     def read(self, table: str, last: int | None = None) -> DataFrame:

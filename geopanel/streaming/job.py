@@ -62,8 +62,11 @@ class StreamJob(ABC):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Commit the `changes` of a batch, unless that was done before."""
-        if batch_id <= self.store.note("batch_id", -1):
+        last = self.store.note("batch_id", -1)
+        if batch_id == last:
             return
+        if batch_id != last + 1:
+            raise RuntimeError(f"got batch {batch_id}, but {self.store.path} is at batch {last}")
         changes, recent = self.changes(batch), self._folders_to_merge(batch_id + 1)
         if recent:
             changes = {

@@ -20,7 +20,8 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", SESSION_SETTINGS)
+    # As on a cluster, a failed task gets another attempt.
+    session = build_session("local[*,2]", SESSION_SETTINGS)
     session.sparkContext.setLogLevel("FATAL")
     return session
 

@@ -24,6 +24,7 @@ SESSION_SETTINGS = {
     # A zone with daylight saving, so that any dependence on the session's zone shows.
     "spark.sql.session.timeZone": "America/New_York",
     "spark.ui.showConsoleProgress": "false",
+    # A steady heap and small pages suit thousands of tiny tasks.
     "spark.driver.memory": "6g",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms3g -Xmn768m -XX:MetaspaceSize=512m",
     "spark.buffer.pageSize": "2m",

@@ -1,15 +1,20 @@
 """The paged feed reader, against made-up services and credentials. No network is used."""
 
 import base64
+import io
 import json
+import os
+import urllib.error
+import urllib.response
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from geopanel import Study
 from geopanel.jobs import extract
-from geopanel.sources.page_requests import Endpoint, FeedError
+from geopanel.sources.page_requests import Endpoint, FeedError, http_get
 from geopanel.sources.paged_feed import Paging, page_slice, pull
 from tests import cities
 from tests.support import frame, tuples
@@ -76,6 +81,18 @@ def test_retried_pages_add_nothing_twice(spark, tmp_path):
     assert tuples(rows.select("n")) == list(zip(range(10)))
 
 
+def test_a_task_that_dies_halfway_repeats_no_record(spark):
+    steady = numbered(40)
+
+    def dies_on_first_attempt(url, params, headers):
+        if params["$offset"] == "24" and TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+        return steady(url, params, headers)
+
+    rows = pull(spark, endpoint(dies_on_first_attempt), "n int", Paging(page_size=4), lanes=2)
+    assert tuples(rows.select("n")) == list(zip(range(40)))
+
+
 def test_a_lasting_error_fails_the_pull(spark):
     steady = numbered(10)
 
@@ -120,6 +137,20 @@ def test_what_a_request_carries():
         sent(params={"$offset": "0"})
 
 
+def test_the_http_transport(monkeypatch):
+    def open_url(request, timeout):
+        if request.full_url != "https://feeds.invalid/rows.json?%24where=a+%3E+%27%C3%A9%27":
+            raise urllib.error.HTTPError(request.full_url, 404, "missing", None, None)
+        assert not request.headers, "headers would follow a redirect"
+        body = io.BytesIO(f'["{request.get_header("Authorization")} é"]'.encode())
+        return urllib.response.addinfourl(body, {}, request.full_url, 200)
+
+    monkeypatch.setattr("urllib.request.urlopen", open_url)
+    url, headers = "https://feeds.invalid/rows.json", {"Authorization": "made-up"}
+    assert http_get(url, {"$where": "a > 'é'"}, headers) == (200, '["made-up é"]')
+    assert http_get(url, {}, headers) == (404, "")
+
+
 def test_a_remote_feed_is_filtered_by_the_service_and_staged(spark, tmp_path):
     steady = serving(cities.tiny_city()["service_requests"])
 

@@ -1,6 +1,7 @@
 """Every query runs on every set of tables, and equals its SQL definition if it has one."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -42,3 +43,8 @@ def test_query(results, sql_on, tables, name):
 def test_a_statement_stands_alone(sql_on):
     sql = sql_on("awkward")
     assert_same_rows(sql.query(definitions.statement("filming_zones")), sql.rows("filming_zones"))
+
+
+def test_the_readme_lists_every_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"`{name}`" not in readme] == []

@@ -90,6 +90,8 @@ def test_csv_keeps_awkward_text_and_each_row_once(spark, store):
 def test_other_destinations(spark, store):
     with pytest.raises(ValueError, match="xml"):
         save_dataset(spark.range(1), store, "xml")
+    with pytest.raises(ValueError, match="plain name"):
+        save_dataset(spark.range(1), store, "csv", "../elsewhere")
     assert not Path(store.path).exists()
     assert tuples(save_dataset(spark.range(1), store, "table", "named")) == [(0,)]
     assert store.has("named")

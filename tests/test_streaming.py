@@ -69,6 +69,8 @@ def test_folders_merge_like_the_digits_of_a_counter(spark, store):
         folders.append(len(store.folders("cases")))
     assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
     assert_same_rows(job.read("cases"), [("same", 9), *((f"new {n}", n) for n in range(10))])
+    with pytest.raises(RuntimeError, match="is at batch 9"):
+        job.apply(job.read("cases"), 0)
 
 
 def test_permit_pages(feed, city, sql_on):
