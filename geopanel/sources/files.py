@@ -39,16 +39,20 @@ class Files:
         finally:
             stream.close()
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file or folder a name that is not taken yet."""
+        if self.exists(new_name) or not self._system.rename(self._path(name), self._path(new_name)):
+            raise FileExistsError(f"another writer has published {self._folder}/{new_name}")
+
     def publish(self, name: str, text: str) -> None:
         """Make a new file appear whole or not at all, and fail if the name is taken."""
-        draft = self._path(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._system.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._system.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(name) or not self._system.rename(draft, self._path(name)):
-            raise FileExistsError(f"another writer has published {self._folder}/{name}")
+        self.rename(draft, name)
 
     def _path(self, name: str):
         return self._path_class(f"{self._folder}/{name}")
