@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geopanel.session import fan_out, materialize
+from geopanel.session import fan_out, materialize, task_count
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 
@@ -28,6 +28,28 @@ def attach(
     return joined.drop("_key")
 
 
+def salt(rows: DataFrame, spread_by: Column | str) -> Column:
+    """A number that splits the rows of one key into as many parts as a shuffle has tasks."""
+    return F.pmod(F.hash(spread_by), F.lit(task_count(rows.sparkSession)))
+
+
+def salted_join(
+    rows: DataFrame,
+    details: DataFrame,
+    keys: Sequence[str],
+    spread_by: Column | str,
+    how: str = "inner",
+) -> DataFrame:
+    """Like `attach`, but a hot key is split whatever the adaptive settings are.
+
+    The rows of a key are split by ``spread_by``, and its details are copied only to the parts that
+    occur. The rows are read twice.
+    """
+    salted = rows.withColumn("_salt", salt(rows, spread_by))
+    copies = salted.select(*keys, "_salt").distinct().join(details, list(keys))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def key_set(rows: DataFrame, *keys: str, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """The distinct keys of a batch, for a semi or anti join against a much larger stored table.
 

@@ -10,11 +10,12 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from geopanel.functions.columns import named
 from geopanel.operators.keyed import repeat
-from geopanel.session import materialize
+from geopanel.session import materialize, task_count
 
 BUCKETS_PER_CORE = 4
 
@@ -34,6 +35,12 @@ def with_range_buckets(rows: DataFrame, column: str, buckets: int | None = None)
     return splitter.transform(rows).withMetadata("bucket", {})
 
 
+def in_ranges(rows: DataFrame, *order: Column | str, buckets: int | None = None) -> DataFrame:
+    """The rows, computed once, in even ranges of any order, which ``bucket`` numbers."""
+    ranges = rows.repartitionByRange(buckets or task_count(rows.sparkSession), *order)
+    return materialize(ranges.withColumn("bucket", F.spark_partition_id()))
+
+
 def with_preceding(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: tuple[str, str]
 ) -> DataFrame:

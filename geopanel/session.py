@@ -59,15 +59,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks a shuffle should have: the configured number, but one per core at least."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
 def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out to all cores, by any keys, ahead of a step that makes many rows from each.
 
     Adaptive execution sizes tasks by their input, and would give such a step too few.
     """
-    spark = rows.sparkSession
-    tasks = spark.sparkContext.defaultParallelism
-    if not spark.sparkContext.master.startswith("local"):
-        tasks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    context = rows.sparkSession.sparkContext
+    is_local = context.master.startswith("local")
+    tasks = context.defaultParallelism if is_local else task_count(rows.sparkSession)
     return rows.repartition(tasks, *keys)
 
 
