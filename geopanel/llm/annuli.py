@@ -72,7 +72,8 @@ class Annuli:
         at_pivot = (queries.astype(float) @ self.pivots.T)[:, self.pivot]
         distance = np.sqrt(np.maximum(length**2 + pivot_length**2 - 2 * at_pivot, 0))
         gap = np.maximum(np.maximum(distance - self.outer, self.inner - distance), 0)
-        ceiling = np.minimum((length**2 + self.norm**2 - gap**2) / 2, at_pivot + length * self.outer)
+        by_gap = (length**2 + self.norm**2 - gap**2) / 2
+        ceiling = np.minimum(by_gap, at_pivot + length * self.outer)
         return at_pivot, ceiling + _SLACK * (1 + length**2 + pivot_length**2 + self.norm**2)
 
 

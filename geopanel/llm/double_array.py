@@ -56,10 +56,12 @@ class DoubleArray:
             array[list(entries)] = list(entries.values())
         return cls(*arrays)
 
-    def matches(self, data: np.ndarray, room: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def matches(
+        self, data: np.ndarray, room: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The starts and values of all keys that occur in some bytes, shortest keys first.
 
-        A key that starts at position i may be at most ``room[i]`` bytes long, and that is 1 or more.
+        A key that starts at position i may be at most ``room[i]`` bytes long, which is not 0.
         """
         starts, states, length = np.arange(len(data)), np.zeros(len(data), np.int32), 0
         while len(starts):

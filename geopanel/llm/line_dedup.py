@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geopanel.llm.expressions import WHITE_SPACE, ascii_lower, bind, document_key, or_empty
-from geopanel.llm.partitioning import salt
+from geopanel.operators.keyed import salt
 from geopanel.session import materialize, spread
 
 
@@ -60,7 +60,7 @@ def _hashed(lines: DataFrame, min_length: int) -> DataFrame:
     return keyed.select(
         F.xxhash64("key").alias("high"),
         F.xxhash64(F.lit(1), "key").alias("low"),
-        salt(lines.sparkSession, "document.id").alias("salt"),
+        salt(lines, "document.id").alias("salt"),
         "document",
         "position",
     )

@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from geopanel.functions.columns import named
 from geopanel.llm.expressions import WORD, document_key, or_empty
-from geopanel.llm.partitioning import fits_broadcast, hash_share, in_ranges, salted_join
-from geopanel.operators.running import with_preceding
+from geopanel.llm.partitioning import fits_broadcast, hash_share
+from geopanel.operators.keyed import salted_join
+from geopanel.operators.running import in_ranges, with_preceding
 from geopanel.session import materialize, spread
 
 
@@ -189,7 +190,7 @@ def _pareto_rank(mix: Mix) -> Column:
 def _per_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
     if fits_broadcast(sources):
         return rows.join(F.broadcast(sources), "source")
-    return salted_join(rows, sources, "source", "draw")
+    return salted_join(rows, sources, ["source"], "draw")
 
 
 def _with_copies(rows: DataFrame, plan: DataFrame, mix: Mix) -> DataFrame:

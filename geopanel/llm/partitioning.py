@@ -1,36 +1,11 @@
-"""Joins, orders and samples that stay bounded when one key holds much of a corpus."""
+"""Reproducible samples, and measurements of what may be sent to every executor."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geopanel.operators.keyed import MAX_BROADCAST_BYTES
-from geopanel.session import materialize
-
-
-def task_count(spark: SparkSession) -> int:
-    """How many tasks a shuffle should have: the configured number, but one per core at least."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
-
-
-def salt(spark: SparkSession, *spread_by: Column | str) -> Column:
-    """A number that splits the rows of one key into as many parts as a shuffle has tasks."""
-    return F.pmod(F.hash(*spread_by), F.lit(task_count(spark)))
-
-
-def salted_join(
-    rows: DataFrame, details: DataFrame, key: str, spread_by: Column | str, how: str = "inner"
-) -> DataFrame:
-    """Join one row of details per non-null key onto rows, however many of them share a key.
-
-    The rows of a key are split by ``spread_by``, and its details are copied only to the parts that
-    occur. The rows are read twice.
-    """
-    salted = rows.withColumn("_salt", salt(rows.sparkSession, spread_by))
-    copies = salted.select(key, "_salt").distinct().join(details, key)
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -39,12 +14,6 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (size or 0) <= MAX_BROADCAST_BYTES
 
 
-def in_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """The rows, computed once, with a ``bucket`` that rises along an order and splits them evenly."""
-    ranges = rows.repartitionByRange(task_count(rows.sparkSession), *order)
-    return materialize(ranges.withColumn("bucket", F.spark_partition_id()))
-
-
 def hash_share(value: Column | str) -> Column:
     """A reproducible number strictly between 0 and 1, uniform over different values."""
     return (F.shiftrightunsigned(F.xxhash64(value), 12) + 0.5) / float(2**52)

@@ -57,7 +57,11 @@ def encode(
 
 
 def decode(
-    rows: DataFrame, model: PieceModel, *, keep: Sequence[str] = ("doc_id",), ids_column: str = "ids"
+    rows: DataFrame,
+    model: PieceModel,
+    *,
+    keep: Sequence[str] = ("doc_id",),
+    ids_column: str = "ids",
 ) -> DataFrame:
     """For every row, the columns to ``keep`` and the ``text`` that its ids stand for.
 
@@ -155,7 +159,8 @@ class _Codec:
         place = places_in_runs(sizes)
         first_nodes = _offsets(sizes + 1)[:-1]
 
-        (single_starts, singles), *longer = model.trie.matches(data, np.repeat(sizes, sizes) - place)
+        room = np.repeat(sizes, sizes) - place
+        (single_starts, singles), *longer = model.trie.matches(data, room)
         one_byte = model.byte_ids[data]
         one_byte[single_starts] = singles
         starts, pieces = map(np.concatenate, zip((np.arange(len(data)), one_byte), *longer))

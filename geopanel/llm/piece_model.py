@@ -40,7 +40,7 @@ class PieceModel:
         surfaces: The bytes that each id decodes to.
         byte_ids: The id that stands for each of the 256 bytes.
         unknown_id: The id that ids outside the vocabulary are decoded as.
-        dummy_prefix: Whether a space is put before a text, so that its first word is like any other.
+        dummy_prefix: Whether a space is put before a text, to make its first word like any other.
     """
 
     trie: DoubleArray

@@ -27,8 +27,8 @@ from geopanel.functions.columns import named
 from geopanel.llm import annuli
 from geopanel.llm.annuli import NO_SCORE, Annuli
 from geopanel.llm.batches import places_in_runs
-from geopanel.llm.partitioning import bounded_sample, task_count
-from geopanel.session import materialize
+from geopanel.llm.partitioning import bounded_sample
+from geopanel.session import materialize, task_count
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 

@@ -67,10 +67,11 @@ def scan_secrets(
     """
     if min_length < 2:
         raise ValueError("tokens need at least 2 characters to be tested")
+    texts = docs.select(F.col(id_column).alias("id"), or_empty(text_column).alias("text"))
     text = F.col("text")
     known = [_rule_spans(text, rule, number) for number, rule in enumerate(rules)]
     scanned = materialize(
-        spread(docs.select(F.col(id_column).alias("id"), or_empty(text_column).alias("text"))).select(
+        spread(texts).select(
             "id",
             _tested_tokens(text, min_length).alias("tokens"),
             *(spans.alias(f"rule_{number}") for number, spans in enumerate(known)),

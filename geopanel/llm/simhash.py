@@ -19,10 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geopanel.llm.expressions import document_key, or_empty
-from geopanel.llm.partitioning import bounded_sample, salted_join, task_count
+from geopanel.llm.partitioning import bounded_sample
 from geopanel.llm.vantage_tree import HALVES, VantageTree
 from geopanel.operators.components import with_components
-from geopanel.session import materialize, spread
+from geopanel.operators.keyed import salted_join
+from geopanel.session import materialize, spread, task_count
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -128,8 +129,8 @@ def _grouped(docs: DataFrame, settings: SimHash) -> DataFrame:
 
     members = materialize(with_components(distinct, "fingerprint", links))
     firsts = members.groupBy("component").agg(F.min("senior")["document"].alias("first"))
-    groups = salted_join(members.drop("senior"), firsts, "component", "fingerprint")
-    return salted_join(printed, groups.drop("component"), "fingerprint", "document")
+    groups = salted_join(members.drop("senior"), firsts, ["component"], "fingerprint")
+    return salted_join(printed, groups.drop("component"), ["fingerprint"], "document")
 
 
 def _search(

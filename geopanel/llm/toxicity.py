@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from geopanel.functions.columns import named
 from geopanel.llm.expressions import bind, or_empty
-from geopanel.llm.partitioning import bounded_sample, hash_share, task_count, thinned
+from geopanel.llm.partitioning import bounded_sample, hash_share, thinned
 from geopanel.llm.word_features import known_features, word_features
-from geopanel.session import materialize, spread
+from geopanel.session import materialize, spread, task_count
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -198,7 +198,9 @@ def _enriched_features(
     def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, hashes in word_features(batch["text"]):
-                seen = pa.table({"feature": hashes, "toxic": batch["toxic"].take(rows), "row": rows})
+                seen = pa.table(
+                    {"feature": hashes, "toxic": batch["toxic"].take(rows), "row": rows}
+                )
                 once = seen.group_by(seen.column_names, use_threads=False).aggregate([])
                 grouped = once.group_by(["feature", "toxic"], use_threads=False)
                 yield from grouped.aggregate([("row", "count")]).to_batches()

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from geopanel.functions.columns import named
 from geopanel.llm.expressions import ascii_lower, or_empty
-from geopanel.llm.partitioning import salted_join
+from geopanel.operators.keyed import salted_join
 from geopanel.session import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -93,7 +93,7 @@ def judge_urls(
 
     rule = _longest_rule(rules)
     earned = F.when(F.col("lower_bound") > max_bad_rate, BLOCK).otherwise(ALLOW)
-    return salted_join(located, reputation, "host", F.struct("id", "path")).select(
+    return salted_join(located, reputation, ["host"], F.struct("id", "path")).select(
         F.col("id").alias(id_column),
         "host",
         "path",
@@ -124,7 +124,8 @@ def host_reputation(
     )
     for parent, level in (("corpus", "suffix"), ("suffix", "domain"), ("domain", "host")):
         groups = hosts.groupBy(parent, level).agg(*evidence)
-        rated = _shrink(salted_join(groups, rated.select(parent, "alpha", "beta"), parent, level))
+        parents = rated.select(parent, "alpha", "beta")
+        rated = _shrink(salted_join(groups, parents, [parent], level))
     return rated.select(
         "host",
         *named(labelled="bigint(labelled)", bad="bigint(bad)", bad_rate="alpha / (alpha + beta)"),

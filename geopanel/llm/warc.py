@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from geopanel.functions.columns import named
 from geopanel.llm.expressions import bind
-from geopanel.llm.partitioning import salted_join
+from geopanel.operators.keyed import salted_join
 from geopanel.session import materialize
 from geopanel.sources.files import Files, literal_path
 
@@ -75,7 +75,7 @@ def write_archives(
         .where("captures > 1")
     )
     revisits = (
-        salted_join(eligible.select("digest", "record_id"), originals, "digest", "record_id")
+        salted_join(eligible.select("digest", "record_id"), originals, ["digest"], "record_id")
         .where("record_id != original.record_id")
         .select("record_id", "original")
         .dropDuplicates(["record_id"])
@@ -146,7 +146,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     )
     is_revisit = F.col("record_type").eqNullSafe(REVISIT)
     revisits = records.where(is_revisit).drop("refers_to", *inherited)
-    resolved = salted_join(revisits, responses, "payload_digest", "record_id", "left")
+    resolved = salted_join(revisits, responses, ["payload_digest"], "record_id", "left")
     others = records.where(~is_revisit).drop("refers_to")
     return others.unionByName(resolved, allowMissingColumns=True)
 
