@@ -50,7 +50,7 @@ def drop_repeated_lines(
         .withField("n_lines", F.size(lines).cast("long"))
         .withField("n_dropped", F.coalesce(F.array_size(dropped), F.lit(0)).cast("long"))
     )
-    return rows.join(losses, "document", "left").select(F.inline(F.array(result)))
+    return rows.join(losses, "document", "left").select(result.alias("row")).select("row.*")
 
 
 def _hashed(lines: DataFrame, min_length: int) -> DataFrame:

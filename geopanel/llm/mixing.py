@@ -74,7 +74,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFr
     """
     plan = _plan(_sizes(docs, mix), weights, mix)
     rows = docs.select(F.struct("*").alias("row"), *_measures(mix))
-    return _with_copies(rows, plan, mix).select(F.inline(F.array_repeat("row", F.col("copies"))))
+    repeated = _with_copies(rows, plan, mix).selectExpr("row", "explode(array_repeat(0, copies))")
+    return repeated.select("row.*")
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float], mix: Mix = Mix()) -> DataFrame:
