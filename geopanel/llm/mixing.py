@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 
 from geopanel.functions.columns import named
 from geopanel.llm.expressions import WORD, document_key, or_empty
-from geopanel.llm.partitioning import fits_broadcast, hash_share
-from geopanel.operators.keyed import salted_join
+from geopanel.llm.partitioning import hash_share, with_details
 from geopanel.operators.running import in_ranges, with_preceding
 from geopanel.session import materialize, spread
 
@@ -122,7 +121,7 @@ def _plan(sized: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
     sources = materialize(sources.join(levels, "source", "left"))
 
     ranked = (
-        _per_source(sized, sources)
+        with_details(sized, sources, "source", "draw")
         .where("size > 0 AND rest > 0")
         .groupBy("source", "rest", _pareto_rank(mix).alias("rank"))
         .agg(*named(words="sum(size)"))
@@ -188,12 +187,7 @@ def _pareto_rank(mix: Mix) -> Column:
     return F.try_divide(F.col("draw") * against, (1 - F.col("draw")) * chance)
 
 
-def _per_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
-    if fits_broadcast(sources):
-        return rows.join(F.broadcast(sources), "source")
-    return salted_join(rows, sources, ["source"], "draw")
-
-
 def _with_copies(rows: DataFrame, plan: DataFrame, mix: Mix) -> DataFrame:
     drawn = F.when(_pareto_rank(mix) <= F.col("cutoff"), 1).otherwise(0)
-    return _per_source(rows, plan).withColumn("copies", F.col("whole") + drawn)
+    planned = with_details(rows, plan, "source", "draw")
+    return planned.withColumn("copies", F.col("whole") + drawn)

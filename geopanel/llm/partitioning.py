@@ -1,11 +1,11 @@
-"""Reproducible samples, and measurements of what may be sent to every executor."""
+"""Reproducible samples, and joins to tables that are usually small."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geopanel.operators.keyed import MAX_BROADCAST_BYTES
+from geopanel.operators.keyed import MAX_BROADCAST_BYTES, salted_join
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -14,6 +14,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (size or 0) <= MAX_BROADCAST_BYTES
 
 
+def with_details(
+    rows: DataFrame, details: DataFrame, key: str, spread_by: Column | str
+) -> DataFrame:
+    """Join computed per-key details onto rows: by broadcast if they fit, and else salted."""
+    if fits_broadcast(details):
+        return rows.join(F.broadcast(details), key)
+    return salted_join(rows, details, [key], spread_by)
+
+
 def hash_share(value: Column | str) -> Column:
     """A reproducible number strictly between 0 and 1, uniform over different values."""
     return (F.shiftrightunsigned(F.xxhash64(value), 12) + 0.5) / float(2**52)

@@ -3,8 +3,9 @@
 A host's share of bad pages is unknown, and most hosts have few labelled pages or none. Its beta
 prior comes from the other hosts of its registered domain, the domain's from the other domains of
 its suffix, and the suffix's from the rest of the corpus. How closely relatives resemble each other
-is estimated at every level by the method of moments. A host is blocked only when even the lower
-bound of its posterior is too high, so one bad page convicts nobody.
+is estimated at every level by the method of moments, and that also limits what one large host can
+say about its domain. A host is blocked only when even the lower bound of its posterior is too high,
+so one bad page convicts nobody.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from geopanel.functions.columns import named
 from geopanel.llm.expressions import ascii_lower, or_empty
+from geopanel.llm.partitioning import with_details
 from geopanel.operators.keyed import salted_join
 from geopanel.session import materialize
 
@@ -29,6 +31,7 @@ PUBLIC_SUFFIXES = (
     "com.cn", "com.mx", "com.tr", "gov.uk", "org.uk",
 )
 
+_LEVELS = ("host", "domain", "suffix", "corpus")
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 # The least and the most correlation that two pages of one group are taken to have.
 _CORRELATION_RANGE = (0.001, 0.5)
@@ -113,19 +116,26 @@ def host_reputation(
     null outcome is no evidence, but its host is rated by its relatives. Without any labels, every
     host has a rate of one half and a bound near 0.
     """
-    hosts = materialize(
+    groups = materialize(
         outcomes.groupBy(host_of("url").alias("host"))
         .agg(*named(labelled="double(count(bad))", bad="double(count_if(bad))"))
         .select("*", *_ancestors(F.col("host"), suffixes), F.lit("").alias("corpus"))
     )
-    evidence = named(labelled="sum(labelled)", bad="sum(bad)")
-    rated = hosts.groupBy("corpus").agg(*evidence).selectExpr(
-        "corpus", "1 + bad AS alpha", "1 + labelled - bad AS beta"
-    )
-    for parent, level in (("corpus", "suffix"), ("suffix", "domain"), ("domain", "host")):
-        groups = hosts.groupBy(parent, level).agg(*evidence)
+    # Evidence goes up. The pages of one group are correlated, and so are worth fewer to its parent.
+    below = []
+    for height, level in enumerate(_LEVELS[:-1], 1):
+        correlation = _correlation(groups, _LEVELS[height])
+        worth = 1 / (1 + (F.greatest("labelled", F.lit(1.0)) - 1) * correlation)
+        groups = groups.withColumn("worth", worth)
+        below.append((groups, level, _LEVELS[height], correlation))
+        evidence = named(labelled="sum(worth * labelled)", bad="sum(worth * bad)")
+        groups = materialize(groups.groupBy(*_LEVELS[height:]).agg(*evidence))
+
+    # Priors come down, from a uniform one for the corpus.
+    rated = groups.selectExpr("corpus", "1 + bad AS alpha", "1 + labelled - bad AS beta")
+    for children, level, parent, correlation in reversed(below):
         parents = rated.select(parent, "alpha", "beta")
-        rated = _shrink(salted_join(groups, parents, [parent], level))
+        rated = _shrink(with_details(children, parents, parent, level), correlation)
     return rated.select(
         "host",
         *named(labelled="bigint(labelled)", bad="bigint(bad)", bad_rate="alpha / (alpha + beta)"),
@@ -164,33 +174,35 @@ def _ancestors(host: Column, suffixes: Collection[str]) -> list[Column]:
     return [F.struct(domain, suffix).alias("domain"), suffix]
 
 
-def _shrink(groups: DataFrame) -> DataFrame:
+def _shrink(groups: DataFrame, correlation: float) -> DataFrame:
     """Replace the ``alpha`` and ``beta`` of each group's parent by the group's own posterior."""
     # The parent's posterior without the group's own pages, which would otherwise count twice.
-    groups = materialize(
-        groups.withColumn("weight", F.expr("greatest(alpha + beta - labelled, 1e-6)")).withColumn(
-            "mean", F.expr("least(greatest((alpha - bad) / weight, 1e-6), 1 - 1e-6)")
-        )
-    )
-    # A group's rate strays from that mean as far as the mean is uncertain and relatives differ.
-    straying = (1 + _correlation(groups) * F.col("weight")) / (1 + F.col("weight"))
-    strength = 1 / straying - 1
+    alpha = F.expr("greatest(alpha - worth * bad, 1e-9)")
+    beta = F.expr("greatest(beta - worth * (labelled - bad), 1e-9)")
+    # The group's prior has the same mean, but is wider by as much as relatives differ.
+    kept = (1 - correlation) / (1 + correlation * (alpha + beta))
     return groups.withColumns(
         {
-            "alpha": strength * F.col("mean") + F.col("bad"),
-            "beta": strength * (1 - F.col("mean")) + F.col("labelled") - F.col("bad"),
+            "alpha": kept * alpha + F.col("bad"),
+            "beta": kept * beta + F.col("labelled") - F.col("bad"),
         }
     )
 
 
-def _correlation(groups: DataFrame) -> float:
-    """The beta-binomial's correlation within groups, from those with two or more labels."""
-    squared_gap = (
-        "bad * (bad - 1) / (labelled * (labelled - 1)) - 2 * mean * bad / labelled + mean * mean"
+def _correlation(groups: DataFrame, parent: str) -> float:
+    """The beta-binomial's correlation, from how much more siblings differ than by chance."""
+    families = groups.where("labelled > 0").groupBy(parent).agg(
+        *named(
+            freedom="count(*) - 1",
+            mean="avg(bad / labelled)",
+            scatter="var_samp(bad / labelled)",
+            chance="avg(1 / labelled)",
+        )
     )
-    uncertainty = "mean * (1 - mean) / (1 + weight)"
-    ratio = f"try_divide(sum({squared_gap} - {uncertainty}), sum(weight * {uncertainty}))"
-    estimate = groups.where("labelled >= 2").selectExpr(ratio).first()[0]
+    page_variance = "(mean * (1 - mean) + scatter / (freedom + 1))"
+    ratio = f"""try_divide(sum(freedom * (scatter - {page_variance} * chance)),
+                           sum(freedom * {page_variance} * (1 - chance)))"""
+    estimate = families.selectExpr(ratio).first()[0]
     least, most = _CORRELATION_RANGE
     return most if estimate is None else min(max(round(estimate, 6), least), most)
 
