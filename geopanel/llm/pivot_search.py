@@ -123,7 +123,7 @@ class PivotIndex:
         """
         if k < 1:
             raise ValueError("k must be at least 1")
-        asked = materialize(_usable(queries, id_column, vector_column).toDF("query_id", "vector"))
+        asked = _usable(queries, id_column, vector_column).toDF("query_id", "vector")
         pivots = self.directory.pivots
 
         def search_shard(entries: pa.Table, probes: pa.Table) -> pa.Table:
@@ -140,23 +140,24 @@ class PivotIndex:
             lanes = entries.groupBy("shard", "lane").cogroup(probes.groupBy("shard", "lane"))
             return lanes.applyInArrow(search_shard, "query_id long, vec_id long, score long")
 
-        unbounded = asked.withColumn("to_beat", F.lit(NO_SCORE))
-        nearby = materialize(visit(self._probes(unbounded, home=True)))
+        homes = materialize(self._probes(asked.withColumn("to_beat", F.lit(NO_SCORE))))
+        nearby = materialize(visit(homes))
         bars = nearby.groupBy("query_id").agg(
             F.when(F.count("*") == k, F.min("score")).alias("to_beat")
         )
-        bounded = asked.join(bars, "query_id", "left").withColumn(
+        bounded = homes.join(bars, "query_id", "left").withColumn(
             "to_beat", F.coalesce("to_beat", F.lit(NO_SCORE))
         )
         best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         return (
-            nearby.union(visit(self._probes(bounded, home=False)))
+            nearby.union(visit(self._probes(bounded)))
             .select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
             .where(F.col("rank") <= k)
         )
 
-    def _probes(self, queries: DataFrame, home: bool) -> DataFrame:
-        """Pair queries with their home shard, or with the others that may reach ``to_beat``."""
+    def _probes(self, queries: DataFrame) -> DataFrame:
+        """Send queries to a home ``shard``; if they have one, to all others that may beat it."""
+        has_home = "shard" in queries.columns
         directory = self.directory
         shards, starts = np.unique(self.shard_of, return_index=True)
         step = _BOUNDS_AT_ONCE // max(len(self.shard_of), 1) + 1
@@ -166,13 +167,14 @@ class PivotIndex:
             for block in blocks:
                 questions = _matrix(block["vector"], directory.pivots.shape[1])
                 promise, ceiling = directory.prospects(questions)
-                best = np.maximum.reduceat(promise, starts, axis=1).argmax(axis=1)
-                wanted = best[:, None] == np.arange(len(shards))
-                if not home:
+                if has_home:
                     reachable = np.maximum.reduceat(ceiling, starts, axis=1)
-                    wanted = ~wanted & (reachable >= block["to_beat"].to_numpy()[:, None])
-                query, shard = np.nonzero(wanted)
-                yield block.take(query).append_column("shard", pa.array(shards[shard]))
+                    to_beat, home = (block[c].to_numpy()[:, None] for c in ("to_beat", "shard"))
+                    query, shard = np.nonzero((reachable >= to_beat) & (shards != home))
+                    block = block.drop_columns("shard").take(query)
+                else:
+                    shard = np.maximum.reduceat(promise, starts, axis=1).argmax(axis=1)
+                yield block.append_column("shard", pa.array(shards[shard]))
 
         return queries.where(F.lit(len(shards) > 0)).mapInArrow(route, _PROBES)
 
