@@ -20,7 +20,11 @@ from geopanel.session import materialize, spread
 
 @dataclass(frozen=True)
 class Rule:
-    """A known shape: leftmost, non-overlapping matches, kept if ``group`` is long enough."""
+    """A known shape, of which leftmost, non-overlapping matches are found.
+
+    The secret is the ``group`` with which a match ends, if it has at least ``min_length``
+    characters.
+    """
 
     kind: str
     pattern: str
@@ -52,8 +56,9 @@ def scan_secrets(
 ) -> DataFrame:
     """Every row's id and ``spans``: an array of ``(kind, start, end)``.
 
-    Offsets count code points from 0 and ends are exclusive. A rule's span is its whole match.
-    Spans are ordered by start and then as the rules are, with `RANDOM` last, and they may overlap.
+    Offsets count code points from 0 and ends are exclusive. A span is the secret alone, without the
+    name that it is assigned to. Spans are ordered by start and then as the rules are, with `RANDOM`
+    last, and they may overlap.
 
     The tokens tested are the runs of at least ``min_length`` characters of an encoding, and the
     equally long runs of letters and digits inside them. The corpus's distinct tokens are grouped
@@ -82,7 +87,9 @@ def scan_secrets(
     def is_random(token: Column) -> Column:
         return token.p_value > F.coalesce(limits[token.stratum], F.lit(0.0))
 
-    random = F.transform(F.filter("tokens", is_random), lambda token: _span(token, len(rules)))
+    random = F.transform(
+        F.filter("tokens", is_random), lambda token: _span(token.start, token.end, len(rules))
+    )
     kinds = F.lit([*(rule.kind for rule in rules), RANDOM])
     spans = F.transform(
         F.sort_array(F.concat(*scanned.columns[2:], random)),
@@ -122,20 +129,18 @@ def _matches(text: Column, pattern: str, offset: Column | int = 0) -> Column:
     return bind(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
 
 
-def _span(place: Column, kind: int) -> Column:
-    return F.struct(place.start.alias("start"), F.lit(kind).alias("kind"), place.end.alias("end"))
-
-
-def _extent(match: Column) -> list[Column]:
-    return [match.start.alias("start"), (match.start + F.length(match.value)).alias("end")]
+def _span(start: Column, end: Column, kind: int) -> Column:
+    return F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"))
 
 
 def _rule_spans(text: Column, rule: Rule, kind: int) -> Column:
-    def long_enough(match: Column) -> Column:
-        return F.length(F.regexp_extract(match.value, rule.pattern, rule.group)) >= rule.min_length
+    def secret(match: Column) -> Column:
+        end = match.start + F.length(match.value)
+        start = end - F.length(F.regexp_extract(match.value, rule.pattern, rule.group))
+        return _span(start, end, kind)
 
-    kept = F.filter(_matches(text, rule.pattern), long_enough)
-    return F.transform(kept, lambda match: _span(F.struct(*_extent(match)), kind))
+    spans = F.transform(_matches(text, rule.pattern), secret)
+    return F.filter(spans, lambda span: span.end - span.start >= rule.min_length)
 
 
 def _tested_tokens(text: Column, min_length: int) -> Column:
@@ -149,7 +154,8 @@ def _tested_tokens(text: Column, min_length: int) -> Column:
         doublings = F.length(F.bin(F.floor(F.length(token.value) / min_length))) - 1
         tests = randomness.battery(token.value, token.encoding)
         return F.struct(
-            *_extent(token),
+            token.start.alias("start"),
+            (token.start + F.length(token.value)).alias("end"),
             F.xxhash64(token.value).alias("digest"),
             doublings.alias("doublings"),
             F.concat_ws(":", token.encoding, doublings).alias("stratum"),

@@ -17,7 +17,7 @@ SHAPES = [("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex",
 
 def plain_spans(text):
     found = [
-        (match.start(), place, kind, match.end())
+        (match.start(group), place, kind, match.end(group))
         for place, (kind, pattern, group, least) in enumerate(SHAPES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
