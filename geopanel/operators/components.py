@@ -4,12 +4,13 @@ In every pass each task merges the edges that it holds, and each node takes the
 first in a random order. The edges between different leaders form the next, smaller graph. The
 random order removes a fixed share of the nodes per pass on any graph (Boegeholz, Brand and Todor,
 "In-database connected component analysis", ICDE 2020), and merging whole ranges of edges at once
-removes most of them. No task needs to hold a whole component.
+removes most of them. Once the remaining edges are no more than a task merges at once, that merge is
+the last pass.
 """
 
 import sys
 from collections.abc import Iterator
-from itertools import islice
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -23,32 +24,38 @@ from geopanel.session import materialize
 # Ship this module's code with its tasks, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_BATCHES_PER_MERGE = 100
+EDGES_PER_MERGE = 500_000
 
 
-def with_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
+def with_components(
+    rows: DataFrame, node: str, edges: DataFrame, edges_per_merge: int = EDGES_PER_MERGE
+) -> DataFrame:
     """Add ``component``, which is equal for rows whose ``node`` values are connected.
 
     ``edges`` has two columns of non-null nodes, in either direction. The label is some member of
     the component; aggregate over it to get a stable name.
     """
-    labels = _labels(edges.toDF("a", "b")).toDF(node, "_leader")
+    labels = _labels(edges.toDF("a", "b"), edges_per_merge).toDF(node, "_leader")
     labelled = attach(rows, labels, [node], "left")
     return labelled.selectExpr(*rows.columns, f"coalesce(_leader, {node}) AS component")
 
 
-def _labels(edges: DataFrame, depth: int = 0) -> DataFrame:
+def _labels(edges: DataFrame, edges_per_merge: int, depth: int = 0) -> DataFrame:
     """``node`` and ``leader`` for every node that has an edge to another."""
     edges = materialize(edges.where("a != b"))
     nothing = edges.limit(0).toDF("node", "leader")
-    if edges.isEmpty():
+    count = edges.count()
+    if not count:
         return nothing
 
     ranks = named(rank_a=f"xxhash64(a, {depth})", rank_b=f"xxhash64(b, {depth})")
+    merge = partial(_merge_locally, edges_per_merge)
+    if count <= edges_per_merge:
+        return materialize(edges.coalesce(1).select("*", *ranks).mapInPandas(merge, nothing.schema))
     leaders = materialize(
         edges.repartitionByRange("a", "b")
         .select("a", "b", *ranks)
-        .mapInPandas(_merge_locally, nothing.schema)
+        .mapInPandas(merge, nothing.schema)
         .groupBy("node")
         .agg(*named(leader=f"min_by(leader, xxhash64(leader, {depth}))"))
     )
@@ -57,15 +64,15 @@ def _labels(edges: DataFrame, depth: int = 0) -> DataFrame:
     contracted = edges.where("leader_a != leader_b").selectExpr(
         "least(leader_a, leader_b) AS a", "greatest(leader_a, leader_b) AS b"
     )
-    above = _labels(contracted.distinct(), depth + 1).toDF("leader", "top")
+    above = _labels(contracted.distinct(), edges_per_merge, depth + 1).toDF("leader", "top")
     return attach(leaders, above, ["leader"], "left").selectExpr(
         "node", "coalesce(top, leader) AS leader"
     )
 
 
-def _merge_locally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _merge_locally(at_once: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """For a bounded number of edges at a time, the lowest-ranked node connected to each node."""
-    while held := list(islice(batches, _BATCHES_PER_MERGE)):
+    while held := list(_next_rows(batches, at_once)):
         edges = pd.concat(held)
         ends = np.concatenate([edges["a"], edges["b"]])
         by_rank = np.argsort(np.concatenate([edges["rank_a"], edges["rank_b"]]), kind="stable")
@@ -80,3 +87,9 @@ def _merge_locally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 leader = leader[leader]
             a, b = leader[a], leader[b]
         yield pd.DataFrame({"node": nodes, "leader": nodes[leader]})
+
+
+def _next_rows(batches: Iterator[pd.DataFrame], wanted: int) -> Iterator[pd.DataFrame]:
+    while wanted > 0 and (batch := next(batches, None)) is not None:
+        wanted -= len(batch)
+        yield batch

@@ -78,7 +78,7 @@ def test_components_of_a_long_chain_a_star_and_loose_nodes(spark):
     edges += [(2200, 2201), (2201, 2200), (2202, 2202)]
     links = frame(spark, edges, "a bigint, b bigint")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        found = with_components(spark.range(starts[-1]), "id", links)
+        found = with_components(spark.range(starts[-1]), "id", links, edges_per_merge=20)
     groups = {}
     for node, component in tuples(found):
         groups.setdefault(component, []).append(node)
@@ -100,7 +100,7 @@ def test_similar_texts(spark, longest_short):
     assert_same_rows(found, [pair for pair in distances if pair[2] <= 2])
 
 
-@pytest.mark.parametrize("bag_size", [60, 2000])
+@pytest.mark.parametrize("bag_size", [1, 60, 2000])
 def test_bootstrap_interval(spark, bag_size):
     chance = np.random.default_rng(3)
     groups = {
