@@ -7,6 +7,7 @@ Spark's own casts are too forgiving for feed data: they accept bare years, zone
 from __future__ import annotations
 
 import string
+import uuid
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
+# A member name that no text can know, and so cannot use to imitate the end of an envelope.
+_SEAL = f"seal_{uuid.uuid4().hex}"
 
 
 def wall_clock(name: str) -> Column:
@@ -71,12 +74,24 @@ def strict_json(name: str, data_type: str) -> Column:
     """JSON text as a value of the given type, or null unless the whole text has that type.
 
     On its own, ``from_json`` ignores trailing text, takes a lone object for an array and keeps
-    partial results. Parsing the text as a member of an envelope exposes all three.
+    partial results. Parsing the text as the only member of a sealed envelope exposes all three.
     """
+    return _opened(name, data_type)["value"]
+
+
+def is_json(name: str) -> Column:
+    """Whether a text is exactly one JSON value."""
+    return _opened(name, "string").isNotNull()
+
+
+def _opened(name: str, data_type: str) -> Column:
+    """The members of the envelope around a text, or null if the text damaged it."""
     envelope = F.from_json(
-        F.concat(F.lit('{"value":'), name, F.lit(',"closed":true}')),
-        f"value {data_type}, closed boolean, corrupt string",
+        F.concat(F.lit(f'{{"{_SEAL}":{{"value":'), name, F.lit(f',"{_SEAL}":null}}}}')),
+        f"{_SEAL} map<string, {data_type}>, corrupt string",
         _STRICT_JSON,
     )
-    unwrap = F.expr("parsed -> if(parsed.closed AND parsed.corrupt IS NULL, parsed.value, NULL)")
+    members = f"parsed.{_SEAL}"
+    intact = f"parsed.corrupt IS NULL AND map_keys({members}) = array('value', '{_SEAL}')"
+    unwrap = F.expr(f"parsed -> if({intact}, {members}, NULL)")
     return F.get(F.call_function("transform", F.array(envelope), unwrap), 0)
