@@ -1,4 +1,4 @@
-"""Publish results for other tools. A new export supersedes the earlier one in a single step."""
+"""Publish results for other tools. A new export takes the place of the earlier one."""
 
 from __future__ import annotations
 
@@ -29,12 +29,12 @@ def save_dataset(
 ) -> DataFrame:
     """Save rows as ``"csv"`` files with headers or as a Parquet ``"table"``, and read them back.
 
-    `Store.folders` tells where the files are.
+    The files lie directly in the store's subfolder of the table's name.
     """
     if destination not in DESTINATIONS:
         raise ValueError(f"cannot save as {destination!r}; choose from {sorted(DESTINATIONS)}")
     table_name = table_name or DEFAULT_TABLE
-    store.commit(replace={table_name: rows}, file_format=DESTINATIONS[destination])
+    store.publish({table_name: rows}, file_format=DESTINATIONS[destination])
     return store.read(table_name)
 
 
@@ -51,7 +51,7 @@ def export_block_map(panel: DataFrame, tax_map: DataFrame, store: Store) -> Data
     features = geojson.as_features(
         attach(shapes, totals, BLOCK), geojson.SHAPE_GEOMETRY, list(MAP_PROPERTIES)
     )
-    store.commit(replace={"block_map": features}, file_format="json_lines")
+    store.publish({"block_map": features}, file_format="json_lines")
 
     lines = geojson.read_feature_lines(store.spark, store.patterns("block_map"))
     schema = ", ".join(f"{name} {kind}" for name, kind in MAP_PROPERTIES.items())

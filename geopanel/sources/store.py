@@ -6,9 +6,11 @@ make up each table, and readers follow the highest-numbered list::
     STORE/_commits/000002.json
     STORE/TABLE/000002-5f3a9c1e/part-*.parquet
 
-A job that stops before the list is written has changed nothing. No folder is overwritten or
-removed, so earlier readers keep working; `Store.unused_folders` names what may be cleaned up.
-A store has one writer at a time.
+Other tools know nothing of that list. A table that is `Store.publish`-ed for them lies directly in
+``STORE/TABLE``, and its earlier versions are kept in ``STORE/_versions/TABLE``.
+
+A job that stops while Spark is writing has changed nothing. No file is ever overwritten or deleted;
+`Store.unused_folders` names what may be cleaned up. A store has one writer at a time.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from functools import partial
 from typing import Any
 
@@ -44,6 +46,8 @@ FORMATS = {
 Tables = Mapping[str, DataFrame]
 
 _LOG = logging.getLogger(__name__)
+_VERSIONS = "_versions"
+_PUBLISHED_MARK = "_PUBLISHED"
 
 
 class MissingTable(LookupError):
@@ -79,8 +83,19 @@ class Store:
 
     def unused_folders(self, table: str) -> list[str]:
         """The table's folders that were superseded, or were left behind by a stopped job."""
-        present = {f"{self.path}/{table}/{name}" for name in self._files.names(table)}
-        return sorted(present - set(self.folders(table)))
+        current = set(self.folders(table))
+
+        def unused(folder: str) -> list[str]:
+            path = f"{self.path}/{folder}"
+            if path in current:
+                return []
+            if folder not in roots and not any(used.startswith(f"{path}/") for used in current):
+                return [path]
+            inside = (name for name in self._files.names(folder) if not name.startswith("_"))
+            return [found for name in inside for found in unused(f"{folder}/{name}")]
+
+        roots = (table, f"{_VERSIONS}/{table}")
+        return sorted(found for root in roots for found in unused(root))
 
     def new_folder(self, name: str) -> str:
         """An unused folder for the next commit, relative to the store."""
@@ -88,14 +103,19 @@ class Store:
             raise ValueError(f"{name!r} is not a plain name for a table")
         return f"{name}/{self._number + 1:06d}-{uuid.uuid4().hex[:8]}"
 
-    def read(self, table: str, last: int | None = None) -> DataFrame:
-        """The committed rows of a table, or only those of its ``last`` few folders."""
+    def read(
+        self, table: str, last: int | None = None, parts: Collection[str] | None = None
+    ) -> DataFrame:
+        """A table's committed rows, or only those of its ``last`` folders or of some ``parts``."""
         if not self.has(table):
             raise MissingTable(f"no table {table!r} has been committed in {self.path}")
         entry = self._listing["tables"][table]
         schema = StructType.fromJson(entry["schema"])
         folders = self.patterns(table)[-last:] if last else self.patterns(table)
-        return self.spark.read.load(folders, schema=schema, **FORMATS[entry["format"]])
+        if parts is not None:
+            folders = [folder for folder in folders if _part(folder) in parts]
+        rows = self.spark.read.load(folders, schema=schema, **FORMATS[entry["format"]])
+        return rows.drop(entry["split_by"]) if entry.get("split_by") else rows
 
     def commit(
         self,
@@ -105,30 +125,83 @@ class Store:
         notes: Mapping[str, Any] | None = None,
         file_format: str = "parquet",
         absorbing: int = 0,
+        split_by: Mapping[str, str] | None = None,
+    ) -> None:
+        """Write the given tables side by side, then list all of them and the notes at once.
+
+        Appended rows take the place of their table's last ``absorbing`` folders. A table that is
+        ``split_by`` a column has, instead of that column, one part for each of its values, and an
+        appended part takes the place of its namesake.
+        """
+        append = append or {}
+        entries = self._write({**(replace or {}), **append}, file_format, split_by or {})
+        for table, entry in entries.items():
+            stored = self._listing["tables"].get(table) if table in append else None
+            if stored:
+                _check_appendable(table, stored, entry)
+            earlier, (folder,) = stored["folders"] if stored else [], entry["folders"]
+            if entry["split_by"]:
+                parts = [f"{folder}/{name}" for name in self._files.names(folder) if "=" in name]
+                entry["folders"] = list({_part(path): path for path in earlier + parts}.values())
+            else:
+                entry["folders"] = [*earlier[: -absorbing or None], folder]
+        self._list(entries, notes)
+
+    def publish(
+        self,
+        tables: Tables,
+        *,
+        notes: Mapping[str, Any] | None = None,
+        file_format: str = "parquet",
+        split_by: Mapping[str, str] | None = None,
     ) -> None:
-        """Write the given tables side by side, then publish all of them and the notes at once.
+        """Replace tables at their fixed places, where any reader finds only the latest rows.
 
-        Appended rows take the place of their table's last ``absorbing`` folders.
+        All are written first. Each then changes places with its predecessor by two renames, between
+        which it is missing. A folder that this library did not fill is refused, not moved.
         """
+        for table in tables:
+            is_ours = self.has(table) or self._files.exists(f"{table}/{_PUBLISHED_MARK}")
+            if not is_ours and self._files.exists(table):
+                raise FileExistsError(f"{self.path}/{table} was not written by this library")
+        entries = self._write(tables, file_format, split_by or {}, f"{_VERSIONS}/")
+        for table, entry in entries.items():
+            (draft,), entry["folders"] = entry["folders"], [table]
+            self._files.publish(f"{draft}/{_PUBLISHED_MARK}", "")
+            if self._files.exists(table):
+                self._files.rename(table, f"{draft}-predecessor")
+            self._files.rename(draft, table)
+        self._list(entries, notes)
+
+    def _write(
+        self, tables: Tables, file_format: str, split_by: Mapping[str, str], below: str = ""
+    ) -> dict[str, dict[str, Any]]:
+        """Write each table to a new folder, and describe it as a listing does."""
         if file_format not in FORMATS:
             raise ValueError(f"cannot write {file_format!r}; choose from {sorted(FORMATS)}")
-        replace, append = replace or {}, append or {}
-        before = self._current()
-        number = self._number + 1
-
-        tables, writes = dict(before["tables"]), []
-        for table, rows in {**replace, **append}.items():
-            entry = {"format": file_format, "schema": rows.schema.jsonValue(), "folders": []}
-            if table in append and table in tables:
-                _check_appendable(table, tables[table], entry)
-                entry["folders"] = tables[table]["folders"][: -absorbing or None]
-            folder = self.new_folder(table)
-            tables[table] = {**entry, "folders": [*entry["folders"], folder]}
-            writes.append(partial(rows.write.save, f"{self.path}/{folder}", **FORMATS[file_format]))
+        self._current()
+        entries, writes = {}, []
+        for table, rows in tables.items():
+            folder, column = below + self.new_folder(table), split_by.get(table)
+            schema = StructType([field for field in rows.schema if field.name != column])
+            entries[table] = {
+                "format": file_format,
+                "schema": schema.jsonValue(),
+                "split_by": column,
+                "folders": [folder],
+            }
+            options = {"partitionBy": column, **FORMATS[file_format]}
+            writes.append(partial(rows.write.save, f"{self.path}/{folder}", **options))
         together(self.spark, *writes)
+        return entries
 
-        listing = {"tables": tables, "notes": {**before["notes"], **(notes or {})}}
-        self._files.publish(_listing_name(number), json.dumps(listing, indent=1, default=str))
+    def _list(self, entries: Mapping[str, Any], notes: Mapping[str, Any] | None) -> None:
+        listing = {
+            "tables": {**self._listing["tables"], **entries},
+            "notes": {**self._listing["notes"], **(notes or {})},
+        }
+        text = json.dumps(listing, indent=1, default=str)
+        self._files.publish(_listing_name(self._number + 1), text)
 
     def _current(self) -> dict[str, Any]:
         """The newest listing, found in doubling steps so that a long history stays cheap."""
@@ -161,14 +234,18 @@ def stage(
     """A store with the tables of ``build``, which is called only when they must be made.
 
     They are reused if a run with the same settings finished them and no refresh is asked for.
+    Formats other than Parquet are meant for other tools, and so are published.
     """
     store = Store(spark, path)
-    wanted = json.dumps(settings or {}, sort_keys=True, default=str)
-    if refresh or store.note("settings") != wanted:
-        _LOG.info("building %s", path)
-        store.commit(replace=build(), notes={"settings": wanted}, file_format=file_format)
-    else:
+    notes = {"settings": json.dumps(settings or {}, sort_keys=True, default=str)}
+    if not refresh and store.note("settings") == notes["settings"]:
         _LOG.info("reusing %s", path)
+        return store
+    _LOG.info("building %s", path)
+    if file_format == "parquet":
+        store.commit(replace=build(), notes=notes)
+    else:
+        store.publish(build(), notes=notes, file_format=file_format)
     return store
 
 
@@ -176,6 +253,10 @@ def _listing_name(number: int) -> str:
     return f"_commits/{number:06d}.json"
 
 
+def _part(folder: str) -> str:
+    return folder.rpartition("=")[2]
+
+
 def _check_appendable(table: str, stored: Mapping[str, Any], new: Mapping[str, Any]) -> None:
     def layout(entry: Mapping[str, Any]) -> str:
         return f"{entry['format']} {StructType.fromJson(entry['schema']).simpleString()}"

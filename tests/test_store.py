@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import duckdb
 import pytest
 from pyspark.errors import PySparkException
 
@@ -87,6 +88,33 @@ def test_csv_keeps_awkward_text_and_each_row_once(spark, store):
     assert {path.read_text().splitlines()[0] for path in Path(folder).glob("*.csv")} == {"id,text"}
 
 
+def test_other_tools_see_only_the_latest_export_and_nothing_is_deleted(spark, store):
+    for first in (0, 5):
+        save_dataset(spark.range(first, first + 10), store, "csv")
+    (earlier,) = store.unused_folders("default")
+    for folder, first in ((f"{store.path}/default", 5), (earlier, 0)):
+        assert tuples(duckdb.sql(f"FROM '{folder}/**/*.csv'").fetchall()) == tuples(
+            zip(range(first, first + 10))
+        )
+
+
+def test_a_foreign_folder_is_not_replaced(spark, store):
+    (theirs := Path(store.path, "default")).mkdir(parents=True)
+    (theirs / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError, match="not written by this library"):
+        save_dataset(spark.range(1), store, "csv")
+    assert [path.name for path in theirs.iterdir()] == ["notes.txt"]
+
+
+def test_an_appended_part_replaces_only_its_namesake(spark, store):
+    for rows in ([], [(1, "a"), (2, "b")], [(3, "b"), (4, "c")]):
+        store.commit(append={"t": frame(spark, rows, "n int, p string")}, split_by={"t": "p"})
+        assert store.read("t").columns == ["n"]
+    assert tuples(store.read("t")) == [(1,), (3,), (4,)]
+    assert tuples(store.read("t", parts={"a", "z"})) == [(1,)]
+    assert [Path(folder).name for folder in store.unused_folders("t")][1:] == ["p=b"]
+
+
 def test_other_destinations(spark, store):
     with pytest.raises(ValueError, match="xml"):
         save_dataset(spark.range(1), store, "xml")
