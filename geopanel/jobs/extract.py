@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, replace
 from typing import Any
@@ -13,7 +15,7 @@ from geopanel.operators.keyed import attach
 from geopanel.plans import cases, faults, permits, pulls
 from geopanel.session import materialize
 from geopanel.sources.page_requests import Endpoint
-from geopanel.sources.paged_feed import Paging, pull
+from geopanel.sources.paged_feed import LANES, Paging, pull
 from geopanel.sources.store import Store, stage
 from geopanel.sources.tables import CASE_FIELDS, PERMIT_FIELDS, RawTables, text_schema
 from geopanel.study import Study
@@ -37,20 +39,22 @@ def table_feed(tables: RawTables, name: str) -> Feed:
     return Feed(f"{tables.folder}/{name}", lambda: tables.read(name))
 
 
-def remote_cases(spark: SparkSession, endpoint: Endpoint, study: Study) -> Feed:
+def remote_cases(spark: SparkSession, endpoint: Endpoint, study: Study, lanes: int = LANES) -> Feed:
     """The complaint feed of a service, which is asked for the study's rows only."""
     tests = [f"created_date >= '{study.start}'", f"created_date < '{study.day_after}'"]
     if study.agencies:
         tests.append(f"agency IN ({_quoted(study.agencies)})")
     if study.excluded_types:
         tests.append(f"complaint_type NOT IN ({_quoted(study.excluded_types)})")
-    return _remote(spark, endpoint, CASE_FIELDS, tests, CASE_PAGE_SIZE)
+    return _remote(spark, endpoint, CASE_FIELDS, tests, CASE_PAGE_SIZE, lanes)
 
 
-def remote_permits(spark: SparkSession, endpoint: Endpoint, study: Study) -> Feed:
+def remote_permits(
+    spark: SparkSession, endpoint: Endpoint, study: Study, lanes: int = LANES
+) -> Feed:
     """The permit feed of a service, which is asked for the study's rows only."""
     tests = [f"startdatetime >= '{study.start}'", f"enddatetime < '{study.day_after}'"]
-    return _remote(spark, endpoint, PERMIT_FIELDS, tests, PERMIT_PAGE_SIZE)
+    return _remote(spark, endpoint, PERMIT_FIELDS, tests, PERMIT_PAGE_SIZE, lanes)
 
 
 def stage_cases(
@@ -125,16 +129,23 @@ def _settings(feed: Feed, study: Study, **filters: Any) -> Mapping[str, Any]:
 
 
 def _remote(
-    spark: SparkSession, endpoint: Endpoint, fields: tuple[str, ...], tests: list[str], size: int
+    spark: SparkSession,
+    endpoint: Endpoint,
+    fields: tuple[str, ...],
+    tests: list[str],
+    size: int,
+    lanes: int,
 ) -> Feed:
     own_filter = [f"({endpoint.where})"] if endpoint.where else []
     narrowed = replace(endpoint, columns=fields, where=" AND ".join([*own_filter, *tests]))
 
     def read() -> DataFrame:
-        records = pull(spark, narrowed, text_schema(fields), Paging(page_size=size))
+        records = pull(spark, narrowed, text_schema(fields), Paging(page_size=size), lanes)
         return records.withColumnRenamed("feed_offset", "row_id")
 
-    return Feed(f"{narrowed.url} where {narrowed.where}", read)
+    # Parameters may filter the feed, but may also hold a token, which must not be saved.
+    digest = hashlib.sha256(json.dumps(sorted(narrowed.params.items())).encode()).hexdigest()
+    return Feed(f"{narrowed.url} where {narrowed.where} with parameters {digest}", read)
 
 
 def _quoted(values: tuple[str, ...]) -> str:

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from geopanel.functions.parsing import strict_json
 from geopanel.operators.running import with_position
-from geopanel.session import materialize
+from geopanel.session import fan_out, materialize
 from geopanel.sources.page_requests import Endpoint
 
+LANES = 8
+
 _PAGE_SCHEMA = "start bigint, records bigint, body string"
 _FIRST_PAGES_PER_TASK, _MOST_PAGES_PER_TASK = 32, 4096
 _LARGEST_TOP_K = 100_000
@@ -45,7 +47,11 @@ class Paging:
 
 
 def pull(
-    spark: SparkSession, endpoint: Endpoint, schema: str, paging: Paging = Paging(), lanes: int = 8
+    spark: SparkSession,
+    endpoint: Endpoint,
+    schema: str,
+    paging: Paging = Paging(),
+    lanes: int = LANES,
 ) -> DataFrame:
     """The feed's records up to its first short page, with their ``feed_offset``.
 
@@ -62,10 +68,10 @@ def pull(
         wave = materialize(_fetch_pages(spark, endpoint, starts, lanes))
         pages = wave if pages is None else pages.union(wave)
         last = wave.where(f"records < {size}").agg(F.min("start")).first()[0]
-        if last is not None:
-            return _records(pages.where(f"start <= {last}"), schema)
-        if starts.stop == end:
-            return _records(pages, schema)
+        if last is not None or starts.stop == end:
+            wanted = pages if last is None else pages.where(f"start <= {last}")
+            few_lanes = lanes < spark.sparkContext.defaultParallelism
+            return _records(fan_out(wanted) if few_lanes else wanted, schema)
         start, per_task = stop, min(2 * per_task, _MOST_PAGES_PER_TASK)
 
 

@@ -163,3 +163,19 @@ def test_a_remote_feed_is_filtered_by_the_service_and_staged(spark, tmp_path):
     staged = extract.stage_cases(spark, feed, str(tmp_path), study).read("rows")
     expected = [(0, "c1"), (4, "c5"), (7, "c8"), (10, "c11")]
     assert tuples(staged.select("row_id", "unique_key")) == expected
+
+
+def test_a_stage_made_with_other_parameters_is_not_reused(spark, tmp_path):
+    rows = cities.tiny_city()["service_requests"][:3]
+    some, everything = serving(rows[:1]), serving(rows)
+
+    def service(url, params, headers):
+        return (some if "borough" in params else everything)(url, params, headers)
+
+    def staged(**params):
+        feed = extract.remote_cases(spark, endpoint(service, params=params), Study(), lanes=1)
+        return extract.stage_cases(spark, feed, str(tmp_path), Study())
+
+    assert staged(borough="North", token="made-up").read("rows").count() == 1
+    store = staged(token="made-up")
+    assert store.read("rows").count() == 3 and "made-up" not in store.note("settings")
