@@ -10,8 +10,8 @@ from geopanel.functions.columns import double, named
 from geopanel.operators import grid
 from geopanel.session import fan_out
 
-# At this resolution a lone disc, the hardest case, is measured to within 1%.
-PIXELS_PER_RADIUS = 24
+# The hardest case is a row of discs along a raster line, which may lose one line in 96: about 1%.
+PIXELS_PER_RADIUS = 48
 
 _LINES = 256
 

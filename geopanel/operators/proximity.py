@@ -12,7 +12,7 @@ from geopanel.functions.columns import array_literal, double, named
 from geopanel.functions.geometry import EDGE, HERE, Point, Segment
 from geopanel.operators import grid
 from geopanel.operators.shape_index import ShapeIndex
-from geopanel.session import together
+from geopanel.session import materialize, together
 
 SITE = Point("site_x", "site_y")
 TO_SITE = geometry.squared_distance(HERE, SITE)
@@ -68,8 +68,24 @@ def segment_candidates(
     Both sides have ``x1``, ``y1``, ``x2`` and ``y2`` and are read twice. The second side's columns
     other than ``on`` get the prefix ``other_``; `EDGE_GAP` is then the exact squared distance.
 
-    A pair meets on the grid level of its longer segment, and counts only in the cell that holds
-    the south-west corner of the boxes' overlap, so no duplicates have to be removed.
+    A pair counts only in the cell that holds the south-west corner of the boxes' overlap, so no
+    duplicates have to be removed.
+    """
+    met = segments_sharing_cells(segments, others, gap, on, cell_size)
+    helpers = [name for name in met.columns if name.removeprefix("other_").startswith("_")]
+    return met.where("""_west <= other__east AND other__west <= _east
+        AND _south <= other__north AND other__south <= _north
+        AND (_westmost OR other__westmost) AND (_southmost OR other__southmost)""").drop(*helpers)
+
+
+def segments_sharing_cells(
+    segments: DataFrame, others: DataFrame, gap: float, on: Sequence[str], cell_size: float
+) -> DataFrame:
+    """Every pair that `segment_candidates` has to look at: the plain equi-join on grid cells.
+
+    A pair meets on the level of its longer segment, where the shorter one is a guest. Guests are
+    paired only with segments that belong on a level, never with each other, so one very long edge
+    costs a single comparison for each segment in its cells.
     """
     reach, size = grid.reach(gap / 2), grid.size_at("_level", cell_size)
     box = {
@@ -98,17 +114,36 @@ def segment_candidates(
         )
         for side in sides
     )
-    keys = [*on, *grid.CELL]
+    # The left side's guests come to a second meeting, to which the right side sends no guests.
+    left = left.selectExpr("*", "int(_level > _own) AS _meeting")
+    hosts = f"int(_level = _own AND _level > {levels[0]})"
+    right = right.selectExpr("*", f"explode(sequence(0, {hosts})) AS _meeting")
+    keys = [*on, *grid.CELL, "_meeting"]
     right = right.toDF(*(name if name in keys else f"other_{name}" for name in right.columns))
-    helpers = [*box, "_own", "_westmost", "_southmost"]
-    return (
-        left.join(right.hint("merge"), keys)
-        .where("""_west <= other__east AND other__west <= _east
-              AND _south <= other__north AND other__south <= _north
-              AND (_westmost OR other__westmost) AND (_southmost OR other__southmost)
-              AND (_level <= _own OR _level <= other__own)""")
-        .drop(*grid.CELL, *helpers, *(f"other_{name}" for name in helpers))
+    return left.join(right.hint("merge"), keys)
+
+
+def shapes_near_segments(
+    segments: DataFrame, shapes: DataFrame, keys: Sequence[str], radius: float
+) -> DataFrame:
+    """The distinct pairs of a segment's other columns and the ``keys`` of a shape near it.
+
+    ``shapes`` is as for `ShapeIndex`. A segment that lies deep inside a shape is far from its
+    outline, but is found by its start.
+    """
+    spark = segments.sparkSession
+    names = [name for name in segments.columns if name not in EDGE.start + EDGE.end]
+    lines, areas = together(spark, lambda: materialize(segments), lambda: materialize(shapes))
+    close, index = together(
+        spark,
+        lambda: segment_candidates(lines, shape_edges(areas, *keys), radius),
+        lambda: ShapeIndex(areas, keys, radius=0),
+    )
+    by_outline = close.where(f"{EDGE_GAP} <= {double(radius**2)}").select(
+        *names, *(f"other_{key}" for key in keys)
     )
+    inside = index.near(lines.selectExpr(*names, "x1 AS x", "y1 AS y")).select(*names, *keys)
+    return inside.union(by_outline).distinct()
 
 
 def shape_gaps(shapes: DataFrame, max_gap: float) -> DataFrame:

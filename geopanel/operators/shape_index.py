@@ -3,13 +3,15 @@
 It follows the partition-based spatial-merge join (Patel and DeWitt, SIGMOD 1996). Outlines are cut
 into short chains of edges, and each chain is copied to the grid cells in which it can matter: those
 near it, and those west of it, from which a ray to the east may cross it. A point then meets the
-chains of its own cell in a sort-merge join. Nothing is broadcast, no row grows with the size of a
-shape, and every step runs in generated code.
+chains of its own cell in a sort-merge join. No row grows with the size of a shape, and every step
+runs in generated code. Only the chains of oversized shapes are broadcast, if a count shows few.
 """
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -17,10 +19,12 @@ from geopanel.functions import geometry
 from geopanel.functions.columns import array_literal, double, named
 from geopanel.functions.geometry import EDGE, HERE, Point
 from geopanel.operators import grid
+from geopanel.operators.keyed import key_set
 from geopanel.session import materialize
 
 CELL_SIZE = 1400.0
 EDGES_PER_CHAIN = 24
+MAX_BROADCAST_CHAINS = 20_000
 
 _PROBE = Point("_x", "_y")
 
@@ -45,6 +49,7 @@ class ShapeIndex:
         self._size = grid.size_at("_level", cell_size)
         self._tiles = materialize(self._chains_by_cell(shapes, cell_size))
         self._levels = grid.levels_in_use(self._tiles)
+        self._coarse_chains = self._tiles.where("_level > 0").count() if self._levels[-1] else 0
 
     def near(self, points: DataFrame) -> DataFrame:
         """One row per distinct row of ``points`` and shape at most the radius from its x and y.
@@ -71,16 +76,37 @@ class ShapeIndex:
             .where(f"squared_distance <= {limit}")
         )
 
+    def around(self, points: DataFrame) -> ShapeIndex:
+        """The part of the index that a few points can meet; the rest is then never shuffled."""
+        cells = key_set(self._in_cells(points, self._levels), *grid.CELL)
+        narrowed = copy.copy(self)
+        narrowed._tiles = self._tiles.join(cells, grid.CELL, "left_semi")
+        return narrowed
+
+    def _in_cells(self, points: DataFrame, levels: Sequence[int]) -> DataFrame:
+        cell = named(_column=grid.cell_of("x", self._size), _row=grid.cell_of("y", self._size))
+        on_levels = points.selectExpr("*", f"explode({array_literal(levels)}) AS _level")
+        return on_levels.select("*", *cell)
+
     def _with_edges(self, points: DataFrame) -> DataFrame:
         """Pair points with the edges at about their height that are near them or east of them."""
-        cell = named(_column=grid.cell_of("x", self._size), _row=grid.cell_of("y", self._size))
         values = zip(_PROBE + EDGE.start + EDGE.end, HERE + _corner("i") + _corner("i + 1"))
         # As a generator's output, the values are looked up once and not again in every formula.
         fields = ", ".join(f"{geometry.not_null(value)} AS {name}" for name, value in values)
+        # Coarse cells hold many points each, which are better left where they are.
+        coarse_join = "broadcast" if self._coarse_chains <= MAX_BROADCAST_CHAINS else "merge"
+        levels = {"merge": [], coarse_join: []}
+        for level in self._levels:
+            levels[coarse_join if level else "merge"].append(level)
+        joins = (
+            self._in_cells(points, own).join(
+                self._tiles.where(self._tiles["_level"].isin(own)).hint(strategy), grid.CELL
+            )
+            for strategy, own in levels.items()
+            if own
+        )
         return (
-            points.selectExpr("*", f"explode({array_literal(self._levels)}) AS _level")
-            .select("*", *cell)
-            .join(self._tiles.hint("merge"), grid.CELL)
+            reduce(DataFrame.union, joins)
             .where("x >= _west AND x <= _east AND y >= _south AND y <= _north")
             .selectExpr("*", "explode(sequence(0, size(_xs) - 2)) AS i")
             .where(f"least(_ys[i], _ys[i + 1]) <= y + {self._reach}")

@@ -19,6 +19,7 @@ OWNERS_PER_BAND = 100
 
 # Outlines this close may coincide but for floating-point error, so their overlap is measured.
 _TOUCHING = 0.01
+_BOUNDS = [(end, axis) for end in ("min", "max") for axis in "xy"]
 
 
 def neighbours(
@@ -43,9 +44,19 @@ def overlaps(
     """The pairs of features that share at least ``min_area``, with the area that they share."""
     drawn = _Geometries(tax_map, ["ord", *BLOCK], owners_per_band)
     pairs = drawn.pairs_within(_TOUCHING)
-    outlines = drawn.shapes.select("shape_id", overlap.outline())
+    corners = "flatten(flatten(polygons))"
+    bounds = (f"array_{end}({corners}.{axis}) AS {end}_{axis}" for end, axis in _BOUNDS)
+    box = named(box=f"struct({', '.join(bounds)})")
+    outlines = drawn.shapes.select("shape_id", overlap.outline(), *box)
     for key, outline in zip(SHAPE_PAIR, ("one", "other")):
-        pairs = attach(pairs, outlines.toDF(key, outline), [key])
+        pairs = attach(pairs, outlines.toDF(key, outline, f"{outline}_box"), [key])
+    # Features share no more than their boxes do, which rules out most that merely touch.
+    width, height = (
+        f"(least(one_box.max_{axis}, other_box.max_{axis})"
+        f" - greatest(one_box.min_{axis}, other_box.min_{axis}) + 1e-6D)"
+        for axis in "xy"
+    )
+    pairs = pairs.where(f"{width} * {height} >= {double(min_area)}")
     shared = pairs.select(*SHAPE_PAIR, overlap.shared_area("one", "other").alias("overlap_sqft"))
     return drawn.with_owners(shared.where(f"overlap_sqft >= {double(min_area)}")).selectExpr(
         "least(a.ord, b.ord) AS ord_a",

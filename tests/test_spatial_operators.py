@@ -12,7 +12,12 @@ from geopanel.operators import overlap
 from geopanel.operators.density import density_clusters
 from geopanel.operators.footprint import disc_union_area
 from geopanel.operators.nearest import nearest
-from geopanel.operators.proximity import points_within, segment_candidates, shape_gaps
+from geopanel.operators.proximity import (
+    points_within,
+    segment_candidates,
+    segments_sharing_cells,
+    shape_gaps,
+)
 from geopanel.operators.shape_index import EDGES_PER_CHAIN, ShapeIndex
 from tests import plane
 from tests.support import assert_same_rows, frame, tuples
@@ -95,6 +100,20 @@ def test_segment_candidates_come_once_whatever_their_lengths(spark):
     assert_same_rows(found.select("id", "other_id"), expected)
 
 
+def test_one_long_edge_does_not_make_short_ones_meet(spark):
+    short = [(x, y, x + 10, y) for x in range(0, 50_000, 1000) for y in range(0, 40_000, 1000)]
+    rows = frame(
+        spark, [*short, (0, 0, 900_000, 100)], "x1 double, y1 double, x2 double, y2 double"
+    )
+    assert segments_sharing_cells(rows, rows, 100, (), 400).count() < 10 * len(short)
+
+
+def test_a_row_of_discs_along_a_raster_line(spark):
+    centres = spark.range(1000).selectExpr("0 AS day", "id * 20D AS x", "200000D AS y")
+    (_, area), = disc_union_area(centres, ["day"], 200).collect()
+    assert area == pytest.approx(999 * 20 * 400 + math.pi * 200**2, rel=0.012)
+
+
 def test_shape_gaps(spark):
     chance = random.Random(9)
     shapes = [plane.random_shape(chance, 40, 8) for _ in range(14)]
