@@ -5,20 +5,20 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from geopanel.functions.columns import array_literal, named, stable_sum
+from geopanel.functions.columns import named, stable_sum
 from geopanel.operators.keyed import attach
+from geopanel.operators.running import in_ranges, with_preceding
 from geopanel.operators.shape_index import ShapeIndex
 from geopanel.plans.blocks import BLOCK
 from geopanel.plans.cases import once_each
 from geopanel.session import materialize, together
 from geopanel.sources.store import Store
 
-# Types are hashed to this many slots, which bounds the vectors however many labels a feed invents.
-_SLOTS = 2**16
 _SHARES_PER_TASK = 200_000
 
 
@@ -35,10 +35,10 @@ def complaint_mixes(ground: ShapeIndex, case_points: DataFrame, min_cases: int =
 def profile_blocks(mixes: DataFrame, store: Store, kinds: int = 4, starts: int = 3) -> DataFrame:
     """Each block's ``profile`` and its ``distance`` from that profile's mean mix.
 
-    The best of several seeded starts is kept. Means and distances are then worked out from the
-    exact type names, and the means are saved as the table ``mean_mixes``.
+    The best of several seeded starts is kept, and its means are saved as the table ``mean_mixes``.
+    Every complaint type is a dimension of its own; a block's vector holds only its own types.
     """
-    mixes = materialize(mixes.selectExpr("*", f"pmod(xxhash64(complaint_type), {_SLOTS}) AS slot"))
+    mixes = materialize(mixes)
     profiles = materialize(_cluster(mixes, kinds, starts))
     members = attach(mixes, profiles, BLOCK)
     sums = members.groupBy("profile", "complaint_type").agg(*named(total=stable_sum("share")))
@@ -61,19 +61,22 @@ def profile_blocks(mixes: DataFrame, store: Store, kinds: int = 4, starts: int =
 
 
 def _cluster(mixes: DataFrame, kinds: int, starts: int) -> DataFrame:
-    shares, slots = mixes.selectExpr("count(*)", "sort_array(collect_set(slot))").first()
+    shares = mixes.count()
     if not shares:
         return mixes.selectExpr(*BLOCK, "0 AS profile")
-    dense = f"transform({array_literal(slots)}, slot -> coalesce(by_slot[slot], 0D))"
+    types = in_ranges(mixes.select("complaint_type").distinct(), "complaint_type")
+    numbered = with_preceding(types, [], ["complaint_type"], slot=("sum", "1"))
+    # Reading a sparse vector's fields from JSON is the one way to make it without leaving the JVM.
+    fields = f"0 AS type, {types.count()} AS size, mix.slot AS indices, mix.share AS values"
+    sparse = F.from_json(F.expr(f"to_json(array(struct({fields})))"), ArrayType(VectorUDT()))[0]
     # The seeding samples rows by their position, so they get a layout that only the data decides.
     vectors = materialize(
-        mixes.repartition(-(-shares // _SHARES_PER_TASK), *BLOCK)
-        .groupBy(*BLOCK, "slot")
-        .agg(*named(share="sum(share)"))
+        attach(mixes, numbered, ["complaint_type"])
+        .repartition(-(-shares // _SHARES_PER_TASK), *BLOCK)
         .groupBy(*BLOCK)
-        .agg(*named(by_slot="map_from_entries(collect_list(struct(slot, share)))"))
+        .agg(*named(mix="sort_array(collect_list(struct(slot, share)))"))
         .sortWithinPartitions(*BLOCK)
-        .select(*BLOCK, array_to_vector(F.expr(dense)).alias("features"))
+        .select(*BLOCK, sparse.alias("features"))
     )
     trials = [
         KMeans(k=kinds, seed=seed, maxIter=100, tol=1e-4, predictionCol="profile")

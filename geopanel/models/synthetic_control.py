@@ -1,13 +1,14 @@
 """The effect of each filming spell, against a learned mix of unfilmed blocks of its district.
 
-The mix has non-negative weights that sum to 1, an intercept for the block's own level and a ridge
-penalty, as in synthetic difference-in-differences (Arkhangelsky and others, 2021). It is fitted to
-the block's quiet days before the spell and then carried through the spell.
-
-Every block of a district is a donor. Blocks are dealt into a fixed number of pools, so in a small
-district a donor is one or two blocks and in a huge one the mean of many; the borough as a whole is
-one more donor. The size of a fit thus never grows with the data, and nor does a task's share of
-blocks. Filming that spills over to unfilmed neighbours makes the effects slightly too small.
+The mix has non-negative weights that sum to 1 and an intercept for the block's own level (Abadie,
+Diamond and Hainmueller, 2010; Doudchenko and Imbens, 2016). It is fitted to the block's quiet days
+before the spell and then carried through the spell. Every block of the district that is not filmed
+during the spell can be a donor; on other days of filming it counts at its own quiet level. Filming
+that spills over to unfilmed neighbours makes the effects slightly too small.
+
+A large district is dealt into shards. In each pass, every shard improves each spell's mix as far as
+its own donors can, and the best offer is kept, until no shard gains more than a tolerance. A mix
+never has more donors than days, so a task's size is bounded. The work is spells times donors.
 """
 
 import sys
@@ -21,21 +22,27 @@ from geopanel.functions.columns import named
 from geopanel.operators.keyed import attach
 from geopanel.plans.blocks import BLOCK
 from geopanel.plans.trends import block_series
-from geopanel.session import materialize
+from geopanel.session import fan_out, materialize
 
 # Ship this module's code with its tasks, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-POOLS = 32
-BLOCKS_PER_TASK = 500
+BLOCKS_PER_TASK = 1000
 MIN_HISTORY_DAYS = 7
+# A mix is final once a pass explains less than this further share of the block's variance.
+TOLERANCE = 1e-3
 
 _DISTRICT = ["boro", "boro_cd"]
-_STEPS = 60
-_FIT_SCHEMA = (
-    "boro int, block bigint, boro_cd bigint, origin date, first int, last int, cases bigint,"
-    " synthetic_cases double, history_days int, history_rmse double, donors int"
-)
+_TASK = [*_DISTRICT, "lane", "shard"]
+_EXACT = 1e-9
+_UNFITTED = {
+    "donors": "cast(array() AS array<bigint>)",
+    "weights": "cast(array() AS array<double>)",
+    "donor_counts": "cast(array() AS array<double>)",
+    "error": "double(NULL)",
+    "synthetic_cases": "double(NULL)",
+    "improved": "false",
+}
 
 
 def spell_effects(panel: DataFrame, blocks_per_task: int = BLOCKS_PER_TASK) -> DataFrame:
@@ -45,117 +52,133 @@ def spell_effects(panel: DataFrame, blocks_per_task: int = BLOCKS_PER_TASK) -> D
     Estimates are null for spells with too few earlier quiet days, or with no unfilmed donor.
     """
     series = materialize(block_series(panel))
-    lanes = series.groupBy(*_DISTRICT).agg(*named(lanes=f"ceil(count(*) / {int(blocks_per_task)})"))
-    # Both sides come from the same rows, so their keys are named afresh to tell them apart.
-    district = [f"{name} AS {name}" for name in _DISTRICT]
-    filmed = attach(series.where("array_max(days.permits) > 0"), lanes, _DISTRICT).selectExpr(
-        *district,
-        "pmod(xxhash64(block), lanes) AS lane",
+    shards = named(shards=f"ceil(count(*) / {int(blocks_per_task)})")
+    sizes = series.groupBy(*_DISTRICT).agg(*shards)
+    blocks = attach(series, sizes, _DISTRICT).select(
+        *_DISTRICT,
         "block",
-        "days[0].date AS origin",
-        "days.permits",
-        "days.cases_311",
+        "shards",
+        *named(
+            origin="days[0].date",
+            filmed="transform(days, day -> day.permits > 0)",
+            counts="days.cases_311",
+            quiet_counts="transform(days, day -> if(day.permits > 0, baseline, day.cases_311))",
+        ),
     )
-    donors = attach(_donor_series(series), lanes, _DISTRICT).selectExpr(
-        *district, "explode(sequence(0L, lanes - 1)) AS lane", "pool", "places", "deviations"
-    )
-    task = [*_DISTRICT, "lane"]
-    fits = filmed.groupBy(*task).cogroup(donors.groupBy(*task)).applyInPandas(_fit, _FIT_SCHEMA)
-    return fits.selectExpr(
+    is_open = "improved AND shards > 1"
+    spells = final = materialize(_improve(_spells(blocks), blocks))
+    while not spells.where(is_open).isEmpty():
+        spells = materialize(_improve(spells.where(is_open), blocks))
+        final = final.where(f"NOT ({is_open})").union(spells)
+    return final.selectExpr(
         *BLOCK,
         "boro_cd",
         "date_add(origin, first) AS first_date",
-        "date_add(origin, last) AS last_date",
-        "last - first + 1L AS days",
+        "date_add(origin, int(first + days - 1)) AS last_date",
+        "days",
         "cases",
         "synthetic_cases",
         "cases - synthetic_cases AS effect",
         "history_days",
-        "history_rmse",
-        "donors",
+        "sqrt(error) AS history_rmse",
+        "size(donors) AS donors",
     )
 
 
-def _donor_series(series: DataFrame) -> DataFrame:
-    """Per district and pool, the mean deviation of its unfilmed blocks from their own quiet level.
-
-    A pool has no entry for a day on which all its blocks are filmed.
-    """
-    # Levels are multiples of 1/4096, so sums of deviations are exact in any order.
-    level = "rint(4096 * baseline) / 4096 AS level"
-    pools = (
-        series.selectExpr("*", level, "posexplode(days) AS (place, day)")
-        .where("day.permits = 0")
-        .groupBy(*_DISTRICT, *named(pool=f"pmod(hash(block), {POOLS})"), "place")
-        .agg(*named(total="sum(day.cases_311 - level)", blocks="count(*)"))
-    )
-    lists = named(places="collect_list(place)", deviations="collect_list(total / blocks)")
-    boroughs = (
-        pools.groupBy("boro", "place")
-        .agg(*named(total="sum(total)", blocks="sum(blocks)"))
-        .groupBy("boro")
-        .agg(*named(pool=str(POOLS)), *lists)
-    )
-    in_every_district = attach(series.select(*_DISTRICT).distinct(), boroughs, ["boro"])
-    return pools.groupBy(*_DISTRICT, "pool").agg(*lists).unionByName(in_every_district)
-
-
-def _fit(blocks: pd.DataFrame, pools: pd.DataFrame) -> pd.DataFrame:
-    """Fit all spells of some blocks of one district at once. Arrays have one row per spell."""
-    if blocks.empty:
-        return pd.DataFrame()
-    blocks = blocks.sort_values("block")
-    filming = np.stack(blocks["permits"]) > 0
-    changes = np.diff(filming.astype(int), prepend=0, append=0, axis=1)
-    (owner, first), (_, stop) = np.nonzero(changes > 0), np.nonzero(changes < 0)
-    cases, day = np.stack(blocks["cases_311"])[owner], np.arange(filming.shape[1])
-    before = (day < first[:, None]) & ~filming[owner]
-    during = (day >= first[:, None]) & (day < stop[:, None])
-
-    donors = np.full((len(day), POOLS + 1), np.nan)
-    for pool in pools.itertuples():
-        donors[pool.places, pool.pool] = pool.deviations
-    usable = ~(during @ np.isnan(donors))
-    history = before.sum(axis=1)
-    fitted = (history >= MIN_HISTORY_DAYS) & usable.any(axis=1)
-
-    paths, weights = np.full(cases.shape, np.nan), np.zeros(usable.shape)
-    paths[fitted], weights[fitted] = _synthetic_paths(
-        cases[fitted], before[fitted], np.nan_to_num(donors), usable[fitted]
-    )
-    return blocks.iloc[owner][[*BLOCK, "boro_cd", "origin"]].assign(
-        first=first,
-        last=stop - 1,
-        cases=(cases * during).sum(axis=1),
-        synthetic_cases=np.maximum((paths * during).sum(axis=1), 0),
-        history_days=history,
-        history_rmse=np.sqrt(((cases - paths) ** 2 * before).sum(axis=1) / np.maximum(history, 1)),
-        donors=(weights > 0).sum(axis=1),
+def _spells(blocks: DataFrame) -> DataFrame:
+    """Each unbroken run of filming days, from the day number ``first``, still without a mix."""
+    onwards = "slice(filmed, first + 1, size(filmed)) || array(false)"
+    return (
+        blocks.selectExpr("*", "posexplode(filmed) AS (first, is_filmed)")
+        .where("is_filmed AND NOT get(filmed, first - 1) <=> true")
+        .selectExpr(
+            "*",
+            f"array_position({onwards}, false) - 1 AS days",
+            "aggregate(slice(counts, first + 1, int(days)), 0L, (total, n) -> total + n) AS cases",
+            "size(array_remove(slice(filmed, 1, first), true)) AS history_days",
+        )
+        .select("*", *named(**_UNFITTED))
+        .drop("is_filmed", "quiet_counts")
     )
 
 
-def _synthetic_paths(
-    cases: np.ndarray, before: np.ndarray, donors: np.ndarray, usable: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each spell's synthetic count on every day, and its weights, by projected gradient descent."""
-    averaging = before / before.sum(axis=1, keepdims=True)
-    variances = (averaging @ donors**2 - (averaging @ donors) ** 2) * usable
-    total = variances.sum(axis=1, keepdims=True) + 1e-9
-    ridge = total / usable.sum(axis=1, keepdims=True)
-
-    def path(weights: np.ndarray) -> np.ndarray:
-        mixed = weights @ donors.T
-        return mixed + ((cases - mixed) * averaging).sum(axis=1, keepdims=True)
-
-    weights = usable / usable.sum(axis=1, keepdims=True)
-    for _ in range(_STEPS):
-        gradient = ((path(weights) - cases) * averaging) @ donors + ridge * weights
-        weights = _onto_simplex(np.where(usable, weights - gradient / (total + ridge), -np.inf))
-    return path(weights), weights
+def _improve(spells: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Show each spell to every shard of its district, and keep the closest mix that one offers."""
+    own, every = "pmod(xxhash64(block), shards)", "explode(sequence(0L, shards - 1))"
+    asking = spells.select("*", *named(lane=own, shard=every))
+    # Both sides may come from the same rows, so these columns are named afresh to tell them apart.
+    donors = blocks.select(
+        *named(**{name: name for name in (*_DISTRICT, "block", "filmed", "quiet_counts")}),
+        *named(lane=every, shard=own),
+    )
+    layout = ", ".join(f"{name} {kind}" for name, kind in spells.dtypes)
+    tasks = fan_out(asking, *_TASK).groupBy(*_TASK).cogroup(fan_out(donors, *_TASK).groupBy(*_TASK))
+    closest = "struct(error IS NULL, round(error, 9), size(donors), donors)"
+    return (
+        tasks.applyInPandas(_fit, layout)
+        .groupBy(*BLOCK, "first")
+        .agg(*named(best=f"min_by(struct({', '.join(spells.columns)}), {closest})"))
+        .select("best.*")
+    )
 
 
-def _onto_simplex(rows: np.ndarray) -> np.ndarray:
-    """The nearest rows that are non-negative and sum to 1."""
-    running = np.cumsum(-np.sort(-rows, axis=1), axis=1)
-    shift = ((running - 1) / np.arange(1, rows.shape[1] + 1)).max(axis=1, keepdims=True)
-    return np.maximum(rows - shift, 0)
+def _fit(spells: pd.DataFrame, shard: pd.DataFrame) -> pd.DataFrame:
+    """The spells, each with the best mix of its present donors and the blocks of one shard."""
+    fits = spells.drop(columns=["lane", "shard"]).assign(improved=False)
+    if fits.empty or shard.empty:
+        return fits
+    shard = shard.sort_values("block")
+    ids, filmed, counts = (np.stack(shard[name]) for name in ("block", "filmed", "quiet_counts"))
+
+    def refitted(spell: dict) -> dict:
+        during = slice(spell["first"], spell["first"] + spell["days"])
+        eligible = ~filmed[:, during].any(axis=1)
+        if spell["history_days"] < MIN_HISTORY_DAYS or not eligible.any():
+            return spell
+        before = np.flatnonzero(~spell["filmed"][: spell["first"]])
+        present = spell["donor_counts"].reshape(-1, filmed.shape[1])
+        candidates = np.vstack([present, counts[eligible]])
+        gaps = candidates[:, before] - spell["counts"][before]
+        chosen, weights = nearest_mix(gaps - gaps.mean(axis=1, keepdims=True), spell["weights"])
+        misses, path = weights @ gaps[chosen], weights @ candidates[chosen]
+        least_gain = TOLERANCE * spell["counts"][before].var() + _EXACT
+        return spell | {
+            "donors": np.concatenate([spell["donors"], ids[eligible]])[chosen],
+            "weights": weights,
+            "donor_counts": candidates[chosen].ravel() if spell["shards"] > 1 else np.empty(0),
+            "error": misses.var(),
+            "synthetic_cases": max((path[during] - misses.mean()).sum(), 0.0),
+            "improved": not spell["error"] - misses.var() <= least_gain,
+        }
+
+    return pd.DataFrame(map(refitted, fits.to_dict("records")))
+
+
+def nearest_mix(points: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and weights of the mix of points that is nearest the origin (Wolfe, 1976).
+
+    It starts from the given weights of the first points, or else from the nearest single point.
+    Each step adds the point that helps most and drops those that are no longer needed.
+    """
+    squares = (points * points).sum(axis=1)
+    chosen = np.arange(len(weights))
+    if not len(weights):
+        chosen, weights = squares.argmin(keepdims=True), np.ones(1)
+    previous = np.inf
+    while True:
+        mix = weights @ points[chosen]
+        along, square = points @ mix, mix @ mix
+        best = along.argmin()
+        if square - along[best] <= _EXACT * (1 + squares[best]) or square >= previous:
+            return chosen, weights
+        chosen, weights, previous = np.append(chosen, best), np.append(weights, 0.0), square
+        while True:
+            products = (points[chosen] @ points[chosen].T + 1) * (1 + 1e-13 * np.eye(len(chosen)))
+            aim = np.linalg.solve(products, np.ones(len(chosen)))
+            aim /= aim.sum()
+            if aim.min() > 0:
+                break
+            room = np.where(aim <= 0, weights / np.maximum(weights - aim, _EXACT**2), np.inf)
+            weights = np.delete(weights + room.min() * (aim - weights), room.argmin())
+            chosen = np.delete(chosen, room.argmin())
+        weights = aim
