@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from geopanel.functions.columns import double, named, stable_sum
 from geopanel.operators.keyed import attach
-from geopanel.session import fan_out
+from geopanel.session import fan_out, materialize
 
 REPLICATES = 1500
 BAG_SIZE = 2000
@@ -27,14 +31,13 @@ def ratio_interval(
     The input, which is read twice, has a ``unit_id``, a ``numerator`` and a ``denominator``.
     Resamples whose denominators sum to 0 are left out.
 
-    A group's units are dealt at random into bags of about ``bag_size`` or fewer, and each bag is
-    resampled on its own. For a group of one bag this is the ordinary bootstrap; for larger ones it
-    understates the variance by about one part in ``bag_size``. Draws are hashes, so a repeated run
-    or task gives the same answer, and only a bag's sums are shuffled.
+    A group's units are dealt into bags of about ``bag_size`` or fewer, which only divide the work:
+    a resample first draws how many of its picks fall into each bag, and then makes them there. All
+    draws are seeded, so a repeated run or task gives the same answer. Only sums are shuffled.
     """
     sizes = units.groupBy(key).agg(*named(_bags=f"ceil(count(*) / {int(bag_size)})"))
     members = "sort_array(collect_list(struct(double(numerator) AS n, double(denominator) AS d)))"
-    bags = (
+    bags = materialize(
         attach(units, sizes, [key])
         .groupBy(key, *named(bag="pmod(xxhash64(unit_id), _bags)"))
         .agg(*named(members=members))
@@ -42,12 +45,12 @@ def ratio_interval(
     # Replicate 0 takes every unit once, so that the estimate shares the resamples' arithmetic.
     pick = "if(replicate = 0, draw, int(pmod(xxhash64(seed, draw), size(members))))"
     sums = (
-        bags.selectExpr("*", f"explode(sequence(0, {_SHARES - 1})) AS share")
-        .transform(fan_out)
-        .where(f"share <= {int(replicates)}")
-        .selectExpr("*", f"explode(sequence(share, {int(replicates)}, {_SHARES})) AS replicate")
+        fan_out(bags.join(_picks_per_bag(bags, key, replicates), [key, "bag"]))
+        .selectExpr("*", "posexplode(picks) AS (turn, draws)")
+        .where("draws > 0")
+        .selectExpr("*", f"share + turn * {_SHARES} AS replicate")
         .selectExpr("*", f"xxhash64({key}, bag, replicate) AS seed")
-        .selectExpr("*", "explode(sequence(0, size(members) - 1)) AS draw")
+        .selectExpr("*", "explode(sequence(0, draws - 1)) AS draw")
         .selectExpr(key, "bag", "replicate", f"members[{pick}] AS unit")
         .groupBy(key, "bag", "replicate")
         .agg(*named(units="count(*)", n="sum(unit.n)", d="sum(unit.d)"))
@@ -64,3 +67,23 @@ def ratio_interval(
             high=f"percentile({resampled}, {double(1 - tail)})",
         )
     )
+
+
+def _picks_per_bag(bags: DataFrame, key: str, replicates: int) -> DataFrame:
+    """Per bag and ``share`` of the replicates, the multinomial number of ``picks`` in each."""
+
+    def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for group, ids, sizes, share, seed in (row for b in batches for row in b.to_numpy(object)):
+            turns, units = len(range(share, replicates + 1, _SHARES)), sizes.sum()
+            picks = np.random.default_rng(seed % 2**64).multinomial(units, sizes / units, turns)
+            if share == 0:
+                picks[0] = sizes
+            yield pd.DataFrame({key: group, "bag": ids, "share": share, "picks": list(picks.T)})
+
+    listed = named(listed="sort_array(collect_list(struct(bag, size(members) AS size)))")
+    shares = bags.groupBy(key).agg(*listed).selectExpr(
+        key, "listed.bag", "listed.size", f"explode(sequence(0, {_SHARES - 1})) AS share"
+    )
+    layout = f"{key} {dict(bags.dtypes)[key]}, bag bigint, share int, picks array<int>"
+    seeded = shares.selectExpr("*", f"xxhash64({key}, share) AS seed")
+    return fan_out(seeded).mapInPandas(draw, layout)
