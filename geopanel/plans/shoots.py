@@ -20,7 +20,7 @@ from geopanel.functions.clock import (
 from geopanel.functions.columns import double, named
 from geopanel.functions.geometry import EDGE, squared_distance
 from geopanel.operators.footprint import disc_union_area
-from geopanel.operators.keyed import attach
+from geopanel.operators.keyed import attach, salted_join
 from geopanel.operators.proximity import (
     EDGE_GAP,
     SITE,
@@ -30,7 +30,7 @@ from geopanel.operators.proximity import (
     segment_candidates,
     shape_edges,
 )
-from geopanel.operators.running import with_preceding
+from geopanel.operators.running import in_ranges, with_preceding
 from geopanel.operators.shape_index import ShapeIndex
 from geopanel.plans.blocks import BLOCK
 from geopanel.plans.cases import once_each
@@ -161,9 +161,14 @@ def complaints_in_force(days: DataFrame, case_points: DataFrame, radius: float)
 
 
 def last_shoot(case_points: DataFrame, sites: DataFrame, radius: float) -> DataFrame:
-    """For each complaint, the nearby permit that started last before it: an as-of join per site."""
-    cases = once_each(case_points, "x", "y", "created_time")
-    reached = materialize(points_within(cases, as_sites(sites), radius, how="left").drop("x", "y"))
+    """For each complaint, the nearby permit that started last before it: an as-of join per site.
+
+    Each location is matched to its sites once. The sites' timelines are then cut into ranges of
+    equally many rows, so even the complaints of one place and instant go to several tasks.
+    """
+    cases = materialize(once_each(case_points, "x", "y", "created_time"))
+    nearby = points_within(cases.select("x", "y").distinct(), as_sites(sites), radius)
+    reached = materialize(salted_join(cases, nearby, ["x", "y"], "row_id", "left").drop("x", "y"))
     starts = sites.groupBy(*named(site_x="x", site_y="y", time="start_time")).agg(
         *named(is_case="false", shoot="max(struct(start_time, row_id, end_time))")
     )
@@ -171,9 +176,9 @@ def last_shoot(case_points: DataFrame, sites: DataFrame, radius: float) -> DataF
         reached.where("site_x IS NOT NULL")
         .selectExpr("row_id", *SITE, "created_time AS time", "true AS is_case")
         .unionByName(starts, allowMissingColumns=True)
-        .selectExpr("*", "to_date(time) AS bucket")
     )
-    scanned = with_preceding(timeline, SITE, ["time", "is_case"], latest=("max", "shoot"))
+    ranges = in_ranges(timeline, *SITE, "time", "is_case", "row_id")
+    scanned = with_preceding(ranges, SITE, ["time", "is_case"], latest=("max", "shoot"))
     return (
         scanned.where("is_case")
         .select("row_id", "time", "latest")
