@@ -1,4 +1,4 @@
-"""The map jobs: street tables to intersections and their lookup, outline files to districts."""
+"""The map jobs: street tables and map files to intersections, lookups, blocks and districts."""
 
 from __future__ import annotations
 
@@ -7,40 +7,32 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geopanel.functions.columns import named
 from geopanel.functions.parsing import whole_number
 from geopanel.operators.keyed import repeat
 from geopanel.plans import districts, streets
-from geopanel.session import materialize, spread
+from geopanel.session import materialize, new_workspace, spread
 from geopanel.sources import geojson
+from geopanel.sources.map_files import MapFiles
 from geopanel.sources.store import Store, stage
 from geopanel.sources.tables import RawTables
 
 INTERSECTION_PROPERTIES = "nodeid bigint, streets array<string>"
 LOOKUP_PROPERTIES = "street_a string, street_b string, nodeid bigint, copies bigint"
 
+_FEATURE = ["file_id", "feature_no"]
+
 
 def read_intersections(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """``nodeid``, ``streets``, ``x``, ``y`` and the text of each point in GeoJSON collections."""
+    """``nodeid``, ``streets``, ``x``, ``y`` and the text of each point in an export of this job."""
     files = geojson.check_collections(geojson.read_whole_files(spark, paths), strict=True)
     return geojson.parse_point_features(geojson.collection_features(files), INTERSECTION_PROPERTIES)
 
 
-def read_tax_map(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """GeoJSON collections with ``BORO``, ``BLOCK`` and ``boro_cd``, as the table ``tax_blocks``.
-
-    ``ord`` follows the files by name and the features within each. A collection is read by one
-    task, so split a large map into several files.
-    """
-    files = geojson.check_collections(geojson.read_whole_files(spark, paths), strict=True)
-    names = sorted(path.rsplit("/", 1)[-1] for path in files.inputFiles())
-    if len(set(names)) < len(names):
-        raise ValueError("the files of a tax map must have different names")
-    features = geojson.parse_features(
-        geojson.collection_features(files), "BORO string, BLOCK string, boro_cd string"
-    )
-    file_no = F.array_position(F.lit(names).cast("array<string>"), F.col("file_name")) - 1
-    return features.select(
-        (F.shiftleft(file_no, 32) + F.col("feature_no")).alias("ord"),
+def tax_map_features(features: DataFrame) -> DataFrame:
+    """Replace each ``feature`` text by its ``boro``, ``block``, ``boro_cd`` and ``geometry``."""
+    return geojson.parse_features(features, "BORO string, BLOCK string, boro_cd string").select(
+        *_FEATURE,
         whole_number("BORO").try_cast("int").alias("boro"),
         whole_number("BLOCK").alias("block"),
         whole_number("boro_cd").alias("boro_cd"),
@@ -48,16 +40,26 @@ def read_tax_map(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     )
 
 
+def index_from_features(features: DataFrame) -> DataFrame:
+    """The street index of points that list their ``streets``.
+
+    Their ``nodeid`` is their place in the files, so the first in file order wins a lookup.
+    """
+    points = geojson.parse_point_features(features, "streets array<string>")
+    index = streets.index_from_lists(points.withColumn("nodeid", F.struct(*_FEATURE)))
+    return index.where("street IS NOT NULL")
+
+
 class Basemap:
-    """The saved products of the static maps in a workspace.
+    """The saved products of the static maps in a workspace, or else in the shared folder.
 
     Each is built, together with what it depends on, only if no finished copy exists. With
     ``refresh`` each is built anew the first time that this object is asked for it.
     """
 
-    def __init__(self, tables: RawTables, workspace: str, refresh: bool = False) -> None:
+    def __init__(self, tables: RawTables, workspace: str | None, refresh: bool = False) -> None:
         self._tables = tables
-        self._workspace = workspace
+        self._workspace = workspace or new_workspace(tables.spark)
         self._refresh = refresh
         self._stores: dict[str, Store] = {}
 
@@ -108,22 +110,44 @@ class Basemap:
         saved = geojson.parse_point_features(lines, LOOKUP_PROPERTIES)
         return repeat(saved, "copies").select(*columns, "x", "y")
 
-    def street_index(self, export: str | None = None) -> DataFrame:
+    def street_index(self, files: MapFiles | None = None) -> DataFrame:
         """The intersection lookup in the compact form that geocoding uses.
 
-        It is built from the street tables, or from a GeoJSON ``export`` of the intersections.
+        It is built from the street tables, or from ``files`` of intersections.
         """
+        if files:
+            return self._from_files("intersection_files", files, index_from_features)
 
-        def build() -> dict[str, DataFrame]:
-            if export:
-                points = read_intersections(self._tables.spark, export)
-                return {"rows": streets.index_from_lists(points)}
+        def build() -> DataFrame:
             read = self._tables.read
             name_map = streets.name_map(read("street_altnames"))
             names = streets.names_at_nodes(read("node_stnames"), name_map)
-            return {"rows": streets.street_index(names, read("street_nodes"))}
+            return streets.street_index(names, read("street_nodes"))
+
+        return self._saved("intersection_lookup", build).read("rows")
+
+    def first_pairs(self, files: MapFiles) -> DataFrame:
+        """Each ordered pair of names in some files, with the first of its ``features``."""
+
+        def build() -> dict[str, DataFrame]:
+            pair = ["street_a", "street_b"]
+            first = named(first="min(struct(nodeid.*, x, y))", features="count(*)")
+            firsts = streets.street_pairs(self.street_index(files)).groupBy(*pair).agg(*first)
+            return {"rows": firsts.select(*pair, "first.*", "features")}
 
-        return self._stage("intersection_lookup", build, origin=export).read("rows")
+        return self._stage("first_pairs", build, origin=files.origin).read("rows")
+
+    def tax_map(self, files: MapFiles | None = None) -> DataFrame:
+        """The features of the tax map: its table, or ``files`` that are parsed once and saved."""
+        if files is None:
+            return self._tables.read("tax_blocks")
+        saved = self._from_files("tax_map_files", files, tax_map_features)
+        return saved.withColumn("ord", F.struct(*_FEATURE))
+
+    def refused_files(self) -> dict[str, DataFrame]:
+        """For each map that this object has taken from files, their ``file_id`` and ``reason``."""
+        stages = self._stores.items()
+        return {name: store.read("quarantine") for name, store in stages if name.endswith("_files")}
 
     def district_outlines(self) -> DataFrame:
         """The features of the accepted outline files. The other files go to a ``quarantine``."""
@@ -144,6 +168,15 @@ class Basemap:
 
         return self._saved("tax_map", build).read("rows")
 
+    def _from_files(
+        self, name: str, files: MapFiles, parse: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        def build() -> dict[str, DataFrame]:
+            features, refused = files.read()
+            return {"rows": parse(features), "quarantine": refused}
+
+        return self._stage(name, build, origin=files.origin).read("rows")
+
     def _saved(self, name: str, build: Callable[[], DataFrame], layout: str = "parquet") -> Store:
         return self._stage(name, lambda: {"rows": build()}, layout)
 

@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict
-
 from pyspark.sql import DataFrame, SparkSession
 
 from geopanel.jobs import extract
-from geopanel.jobs.basemap import Basemap, read_tax_map
+from geopanel.jobs.basemap import Basemap
+from geopanel.operators.shape_index import ShapeIndex
 from geopanel.plans import blocks, cases, faults, geocoding, panel, permits
+from geopanel.plans.panel import PANEL_TABLE, RESULT_STORE
 from geopanel.session import materialize, spread, together
+from geopanel.sources.map_files import MapFiles, files_at
 from geopanel.sources.store import Store
 from geopanel.sources.tables import RawTables
 from geopanel.study import Study
 
-PANEL_TABLE = "points_by_block"
-
 
 def run_panel_job(
     tables: RawTables,
@@ -24,28 +23,34 @@ def run_panel_job(
     *,
     case_feed: extract.Feed | None = None,
     permit_feed: extract.Feed | None = None,
-    tax_map_geojson: str | None = None,
-    intersections_geojson: str | None = None,
+    tax_map_geojson: str | MapFiles | None = None,
+    intersections_geojson: str | MapFiles | None = None,
     refresh: bool = False,
     refresh_basemap: bool = False,
     strict: bool = False,
 ) -> Store:
     """Build the panel and return the store that holds it as `PANEL_TABLE`, with a ``quarantine``.
 
-    The two feed stages and the intersection lookup are committed one by one. A later run in the
-    same workspace reuses each that is finished and was made with the same settings, so a stopped
-    job is restarted by calling this again. The result is replaced in one step at the end.
+    The two feed stages and the maps are committed one by one. A later run in the same workspace
+    reuses each that is finished and was made with the same settings, so a stopped job is restarted
+    by calling this again. The panel is then replaced at ``WORKSPACE/results/points_by_block``,
+    where any Parquet reader finds the latest run's rows and no others, in one folder per ``month``.
 
     Args:
         tables: The source of every input for which no other is given.
         case_feed, permit_feed: Other feeds, such as those of a remote service.
-        tax_map_geojson, intersections_geojson: Paths of GeoJSON files to use as the maps.
+        tax_map_geojson, intersections_geojson: GeoJSON files, or their path, to use as a map.
+            Files that are broken or in other coordinates are quarantined.
         refresh: Extract the feeds again even if their stages are complete.
-        refresh_basemap: Build the intersection lookup again.
-        strict: Fail, without touching the result, if any time, number or segment is unreadable.
+        refresh_basemap: Build the intersection lookup, and read any map files, again.
+        strict: Fail, without touching the result, if any input is unreadable.
     """
     spark = tables.spark
-    tax_map = read_tax_map(spark, tax_map_geojson) if tax_map_geojson else tables.read("tax_blocks")
+    basemap = Basemap(tables, workspace, refresh_basemap)
+    block_files, street_files = (
+        files_at(spark, given) if isinstance(given, str) else given
+        for given in (tax_map_geojson, intersections_geojson)
+    )
     case_feed = case_feed or extract.table_feed(tables, "service_requests")
     permit_feed = permit_feed or extract.table_feed(tables, "film_permits")
 
@@ -59,32 +64,36 @@ def run_panel_job(
         staged, street_index = together(
             spark,
             lambda: extract.stage_permits(spark, permit_feed, workspace, study, refresh),
-            lambda: Basemap(tables, workspace, refresh_basemap).street_index(intersections_geojson),
+            lambda: basemap.street_index(street_files),
         )
         return _shooting_days(staged, street_index, study)
 
-    (points, case_faults), (days, permit_faults), index = together(
-        spark, place_cases, place_permits, lambda: blocks.feature_index(tax_map, study.radius)
+    def index_blocks() -> tuple[DataFrame, ShapeIndex]:
+        tax_map = basemap.tax_map(block_files)
+        return blocks.blocks_in_districts(tax_map), blocks.feature_index(tax_map, study.radius)
+
+    (points, case_faults), (days, permit_faults), (panel_blocks, index) = together(
+        spark, place_cases, place_permits, index_blocks
     )
-    quarantine = faults.combine(case_faults, permit_faults)
+    file_faults = (faults.bad_map_files(*refused) for refused in basemap.refused_files().items())
+    quarantine = faults.combine(case_faults, permit_faults, *file_faults)
     if strict:
         faults.refuse_unreadable(quarantine)
 
-    counts = panel.activity_counts(index, days, points)
+    rows = panel.dense_panel(panel_blocks, panel.activity_counts(index, days, points), study)
+    monthly = rows.selectExpr("*", "trunc(date, 'month') AS month")
     results = result_store(spark, workspace)
-    results.commit(
-        replace={
-            PANEL_TABLE: panel.dense_panel(blocks.blocks_in_districts(tax_map), counts, study),
-            "quarantine": quarantine,
-        },
-        notes={"study": asdict(study)},
+    results.publish(
+        {PANEL_TABLE: monthly, "quarantine": quarantine},
+        notes={"study": study.as_note()},
+        split_by={PANEL_TABLE: "month"},
     )
     return results
 
 
 def result_store(spark: SparkSession, workspace: str) -> Store:
     """The store in which `run_panel_job` leaves its results."""
-    return Store(spark, f"{workspace}/results")
+    return Store(spark, f"{workspace}/{RESULT_STORE}")
 
 
 def _shooting_days(staged: Store, index: DataFrame, study: Study) -> tuple[DataFrame, DataFrame]:

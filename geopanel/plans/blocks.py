@@ -7,9 +7,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from geopanel.functions.columns import named
 from geopanel.operators.keyed import attach
 from geopanel.operators.shape_index import ShapeIndex
+from geopanel.plans import zones
 from geopanel.session import materialize, spread, together
 from geopanel.sources.geojson import parse_shapes
 
@@ -19,8 +19,7 @@ HAS_KEY = "boro IS NOT NULL AND block IS NOT NULL"
 
 def blocks(tax_map: DataFrame) -> DataFrame:
     """One row per block, with the first ``boro_cd`` that any of its features states, or null."""
-    first_stated = "min_by(boro_cd, if(boro_cd IS NULL, NULL, ord))"
-    return tax_map.where(HAS_KEY).groupBy(*BLOCK).agg(*named(boro_cd=first_stated))
+    return zones.zones(tax_map, BLOCK, ["boro_cd"])
 
 
 def blocks_in_districts(tax_map: DataFrame) -> DataFrame:
@@ -30,20 +29,12 @@ def blocks_in_districts(tax_map: DataFrame) -> DataFrame:
 
 def distinct_shapes(tax_map: DataFrame) -> DataFrame:
     """The ``polygons`` of each block, with copied ``features`` counted and parsed only once."""
-    merged = (
-        tax_map.where(f"{HAS_KEY} AND geometry IS NOT NULL")
-        .groupBy(*BLOCK, "geometry")
-        .agg(*named(shape_id="min(ord)", features="count(*)"))
-    )
-    return parse_shapes(spread(merged)).where("polygons IS NOT NULL")
+    return zones.distinct_shapes(tax_map, BLOCK)
 
 
 def feature_index(tax_map: DataFrame, radius: float) -> ShapeIndex:
-    """An index in which a point matches each feature of a block separately.
-
-    A match stands for ``points * features`` pairs.
-    """
-    return ShapeIndex(distinct_shapes(tax_map), [*BLOCK, "shape_id", "features"], radius)
+    """An index in which a point matches each feature of a block separately."""
+    return zones.feature_index(tax_map, BLOCK, radius)
 
 
 def ground_index(tax_map: DataFrame, radius: float) -> ShapeIndex:

@@ -11,13 +11,17 @@ from geopanel.session import spread
 from geopanel.sources import geojson
 
 
-def outlines(checked_files: DataFrame) -> DataFrame:
-    """``boro_cd``, ``borough`` and ``polygons`` of every feature in the accepted outline files."""
+def layer(checked_files: DataFrame) -> DataFrame:
+    """``boro_cd``, ``borough`` and ``geometry`` of every feature in the accepted outline files."""
     features = geojson.parse_features(
         geojson.collection_features(checked_files), "boro_cd string, borough string"
     )
-    coded = features.withColumn("boro_cd", whole_number("boro_cd")).drop("feature")
-    return geojson.parse_shapes(coded)
+    return features.withColumn("boro_cd", whole_number("boro_cd")).drop("feature")
+
+
+def outlines(checked_files: DataFrame) -> DataFrame:
+    """The `layer` with its geometry read as ``polygons``."""
+    return geojson.parse_shapes(layer(checked_files))
 
 
 def district_index(features: DataFrame) -> ShapeIndex:

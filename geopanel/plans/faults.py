@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 
 from geopanel.plans import cases, geocoding, permits
 
-UNREADABLE = ("bad_time", "bad_location", "no_text", "bad_segment")
+UNREADABLE = ("bad_time", "bad_location", "no_text", "bad_segment", "bad_file")
 
 
 class UnreadableInput(ValueError):
-    """Raised in strict mode when a time, a number or a segment cannot be read."""
+    """Raised in strict mode when a time, a number, a segment or a map file cannot be read."""
 
 
 def bad_case_times(feed: DataFrame) -> DataFrame:
@@ -52,6 +52,11 @@ def unlocated_segments(midpoints: DataFrame) -> DataFrame:
     return _faults(lost, "permits", "not_located", "segment")
 
 
+def bad_map_files(name: str, refused: DataFrame) -> DataFrame:
+    """The refused files of a map. Its name stands for the feed and their ids for the rows."""
+    return _faults(refused.withColumnRenamed("file_id", "row_id"), name, "bad_file", "reason")
+
+
 def combine(*faults: DataFrame) -> DataFrame:
     """Several kinds of fault in one table."""
     return reduce(DataFrame.union, faults)

@@ -1,5 +1,6 @@
 """The panel: one row per block and day, with counts of what happened nearby.
 
+The zones need not be tax blocks: `zone_panel`, `calendar` and `add_nearby_counts` take any layer.
 Counts stay sparse until the last step. Days are generated per block, never by a cross join.
 """
 
@@ -8,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,18 +18,57 @@ from geopanel.functions.clock import day_literal
 from geopanel.functions.columns import array_literal, double, named
 from geopanel.operators.keyed import attach
 from geopanel.operators.shape_index import ShapeIndex
+from geopanel.plans import zones
 from geopanel.plans.blocks import BLOCK
 from geopanel.plans.permits import shooting_days
 from geopanel.session import fan_out
 from geopanel.study import Study
 
 BLOCK_DAY = [*BLOCK, "date"]
+# Where in its workspace the panel job saves the panel.
+RESULT_STORE, PANEL_TABLE = "results", "points_by_block"
 
 
-def calendar(blocks: DataFrame, study: Study) -> DataFrame:
-    """Every row of ``blocks`` on every ``date`` of the window."""
-    days = f"explode(sequence({day_literal(study.start)}, {day_literal(study.end)})) AS date"
-    return fan_out(blocks).selectExpr(*BLOCK, days, *_other_columns(blocks))
+def zone_panel(
+    layer: DataFrame,
+    counted: Mapping[str, DataFrame],
+    study: Study,
+    *,
+    keys: Sequence[str],
+    kept: Sequence[str] = (),
+    order: Sequence[str] = ("ord",),
+    date: str = "date",
+) -> DataFrame:
+    """One row per zone of any layer and day: its ``keys``, ``date``, ``kept`` fields and counts.
+
+    ``counted`` maps the name of each count column to its points, which have ``x``, ``y`` and
+    ``date``. A count is of the near pairs of a point and a feature, and is 0 if there are none.
+    ``layer`` and ``order`` are as in `geopanel.plans.zones`.
+    """
+    names = [*keys, date, *kept, *counted]
+    if not keys or not counted or len({name.lower() for name in names}) < len(names):
+        raise ValueError(f"a panel needs keys, counts and a name of its own for each of {names}")
+    # The caller's names are put back at the end, so that they cannot clash with any used here.
+    fields = [f"field_{number}" for number in range(len(keys) + len(kept))]
+    own_keys, own_kept = fields[: len(keys)], fields[len(keys) :]
+    plain = layer.select(*keys, *kept, F.struct(*order), "geometry")
+    plain = plain.toDF(*fields, "ord", "geometry")
+
+    sets = (
+        rows.selectExpr("x", "y", "date", f"{n} AS set") for n, rows in enumerate(counted.values())
+    )
+    weights = {f"count_{n}": F.expr(f"int(set = {n})") for n in range(len(counted))}
+    index = zones.feature_index(plain, own_keys, study.radius)
+    counts = weighted_counts(index, reduce(DataFrame.union, sets), weights)
+    return dense_panel(zones.zones(plain, own_keys, own_kept), counts, study, own_keys).toDF(*names)
+
+
+def calendar(
+    blocks: DataFrame, study: Study, keys: Sequence[str] = BLOCK, date: str = "date"
+) -> DataFrame:
+    """Every row of ``blocks`` on every day of the window, which follows the keys as ``date``."""
+    days = {date: f"explode(sequence({day_literal(study.start)}, {day_literal(study.end)}))"}
+    return fan_out(blocks).select(*keys, *named(**days), *_other_columns(blocks, keys, date))
 
 
 def weighted_counts(
@@ -35,13 +76,13 @@ def weighted_counts(
 ) -> DataFrame:
     """Sum each named weight over the pairs of a point and a feature near it, per block and day.
 
-    ``features`` is a `geopanel.plans.blocks.feature_index`. Block-days without a pair have no row.
+    ``features`` is a `geopanel.plans.zones.feature_index`. Block-days without a pair have no row.
     """
     weighted = points.select("x", "y", "date", *weights.values()).toDF(
         "x", "y", "date", *(f"_weight_{number}" for number in range(len(weights)))
     )
     sums = {name: f"sum(_weight_{n} * points * features)" for n, name in enumerate(weights)}
-    return features.near(weighted).groupBy(*BLOCK_DAY).agg(*named(**sums))
+    return features.near(weighted).groupBy(*zones.keys_of(features), "date").agg(*named(**sums))
 
 
 def activity_counts(features: ShapeIndex, days: DataFrame, case_points: DataFrame) -> DataFrame:
@@ -51,23 +92,31 @@ def activity_counts(features: ShapeIndex, days: DataFrame, case_points: DataFram
 
 
 def add_nearby_counts(
-    scaffold: DataFrame, features: ShapeIndex, points: DataFrame, sets: str | Mapping[str, Column]
+    scaffold: DataFrame,
+    features: ShapeIndex,
+    points: DataFrame,
+    sets: str | Mapping[str, Column],
+    date: str = "date",
 ) -> DataFrame:
     """Add counts of nearby points to block-days, as columns that are null where nothing is near.
 
     ``sets`` is the name of one column that counts all the points, or maps several names to the
     condition that picks each one's points; they share one spatial join. Rows and earlier columns
-    are unchanged, so calls for different points can be chained in any order.
+    are unchanged, so calls for different points can be chained in any order. The scaffold has the
+    zone keys of ``features`` and the column that ``date`` names.
     """
     sets = {sets: F.lit(True)} if isinstance(sets, str) else sets
     if taken := sorted(set(sets) & set(scaffold.columns)):
         raise ValueError(f"the scaffold already has the columns {taken}")
     weights = {name: F.when(member, 1) for name, member in sets.items()}
-    joined = scaffold.join(weighted_counts(features, points, weights), BLOCK_DAY, "left")
+    counts = weighted_counts(features, points, weights).withColumnRenamed("date", date)
+    joined = scaffold.join(counts, [*zones.keys_of(features), date], "left")
     return joined.select(*scaffold.columns, *sets)
 
 
-def dense_panel(blocks: DataFrame, counts: DataFrame, study: Study) -> DataFrame:
+def dense_panel(
+    blocks: DataFrame, counts: DataFrame, study: Study, keys: Sequence[str] = BLOCK
+) -> DataFrame:
     """The `calendar` of the blocks with the sparse ``counts`` filled in, and 0 on other days.
 
     Each block gets a marker on the eve of the window, and every row then generates the days up to
@@ -76,11 +125,11 @@ def dense_panel(blocks: DataFrame, counts: DataFrame, study: Study) -> DataFrame
     """
     start, after = day_literal(study.start), day_literal(study.day_after)
     eve = day_literal(study.start - timedelta(days=1))
-    in_order = "OVER (PARTITION BY boro, block ORDER BY date)"
-    measures = {name: f"if(_step = 0, {name}, 0)" for name in _other_columns(counts)}
-    attributes = [f"_block.{name}" for name in _other_columns(blocks)]
+    in_order = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY date)"
+    measures = {name: f"if(_step = 0, {name}, 0)" for name in _other_columns(counts, keys)}
+    attributes = [f"_block.{name}" for name in _other_columns(blocks, keys)]
     rows = counts.where(f"date >= {start} AND date < {after}").unionByName(
-        blocks.selectExpr(*BLOCK, f"{eve} AS date", "struct(*) AS _marker"),
+        blocks.selectExpr(*keys, f"{eve} AS date", "struct(*) AS _marker"),
         allowMissingColumns=True,
     )
     spans = named(
@@ -88,11 +137,11 @@ def dense_panel(blocks: DataFrame, counts: DataFrame, study: Study) -> DataFrame
         _days=f"datediff(lead(date, 1, {after}) {in_order}, date)",
     )
     return (
-        fan_out(rows, *BLOCK)
+        fan_out(rows, *keys)
         .select("*", *spans)
         .where("_block IS NOT NULL")
         .selectExpr("*", "explode(sequence(0, _days - 1)) AS _step")
-        .select(*BLOCK, *named(date="date_add(date, _step)"), *attributes, *named(**measures))
+        .select(*keys, *named(date="date_add(date, _step)"), *attributes, *named(**measures))
         .where(f"date >= {start}")
     )
 
@@ -185,5 +234,5 @@ def _events(days: DataFrame, case_points: DataFrame) -> DataFrame:
     return permits.union(case_points.selectExpr("x", "y", "date", "false"))
 
 
-def _other_columns(rows: DataFrame) -> list[str]:
-    return [name for name in rows.columns if name not in BLOCK_DAY]
+def _other_columns(rows: DataFrame, keys: Sequence[str], date: str = "date") -> list[str]:
+    return [name for name in rows.columns if name not in (*keys, date)]

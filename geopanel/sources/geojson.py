@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geopanel.functions.columns import evaluated_once, named
-from geopanel.functions.parsing import strict_json
+from geopanel.functions.parsing import finite, strict_json
 
 SRID = 2263
 FEATURES_PER_FILE = 50_000
@@ -72,7 +72,7 @@ def measure_shapes(shapes: DataFrame) -> DataFrame:
 
 
 def read_whole_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """One row, ``file_name`` and ``body``, per file. Files are read in parallel but not split."""
+    """One row, ``file_name`` and ``body``, per small file. Large ones need `map_files`."""
     files = spark.read.text(paths, wholetext=True)
     return files.selectExpr("_metadata.file_name AS file_name", "value AS body")
 
@@ -111,22 +111,30 @@ def collection_features(checked: DataFrame) -> DataFrame:
     return exploded.selectExpr(*others, "_place + 1 AS feature_no", "feature")
 
 
-def parse_features(features: DataFrame, properties: str, geometry: str = "string") -> DataFrame:
+def parse_features(features: DataFrame, properties: str) -> DataFrame:
     """Add the declared ``properties`` of each ``feature`` text as columns, and its ``geometry``.
 
-    The geometry stays text, ready for `parse_shapes`, unless another type is given for it.
+    The geometry stays text, ready for `parse_shapes`.
     """
-    parsed = F.from_json("feature", f"properties struct<{properties}>, geometry {geometry}")
+    parsed = F.from_json("feature", f"properties struct<{properties}>, geometry string")
     return features.withColumn("_feature", evaluated_once(parsed)).select(
         *features.columns, "_feature.properties.*", "_feature.geometry"
     )
 
 
 def parse_point_features(features: DataFrame, properties: str) -> DataFrame:
-    """Like `parse_features` for points, whose position becomes ``x`` and ``y``."""
-    parsed = parse_features(features, properties, "struct<coordinates: array<double>>")
-    position = named(x="get(geometry.coordinates, 0)", y="get(geometry.coordinates, 1)")
-    return parsed.select("*", *position).drop("geometry")
+    """Like `parse_features`, with a Point's first two ordinates as ``x`` and ``y``.
+
+    Each is null unless it is a finite number.
+    """
+    layout = "struct<type: string, coordinates: array<variant>>"
+    parsed = parse_features(features, properties).withColumn(
+        "geometry", evaluated_once(strict_json("geometry", layout))
+    )
+    ordinates = "if(geometry.type = 'Point', geometry.coordinates, NULL)"
+    ordinate = f"try_cast(to_json(get({ordinates}, {{}})) AS double)"
+    position = {axis: finite(ordinate.format(place)) for place, axis in enumerate("xy")}
+    return parsed.withColumns(position).drop("geometry")
 
 
 def as_features(rows: DataFrame, geometry: str, properties: Sequence[str]) -> DataFrame:

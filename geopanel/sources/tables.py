@@ -54,6 +54,12 @@ SCHEMAS = {
     "node_stnames": "nodeid string, stname string",
     "tax_blocks": "ord bigint, boro int, block bigint, boro_cd bigint, geometry string",
     "district_files": "file_id bigint, body string",
+    "street_edges": (
+        "edge_id bigint, from_node bigint, to_node bigint, stname string,"
+        " line array<struct<x: double, y: double>>"
+    ),
+    "tax_map_files": "file_id bigint, body string",
+    "intersection_files": "file_id bigint, body string",
 }
 
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import math
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date, datetime, timedelta
 
 # The offices that handle street disruption, and their complaint types that filming cannot cause.
@@ -53,6 +54,10 @@ class Study:
         if not 0 <= self.radius < math.inf:
             raise ValueError(f"the radius must be a finite distance, not {self.radius}")
 
+    def as_note(self) -> dict:
+        """The study in the form in which a store gives it back."""
+        return json.loads(json.dumps(asdict(self), default=str))
+
     @property
     def day_after(self) -> date:
         """The first day past the window."""
