@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from geopanel.functions.columns import evaluated_once, named
 from geopanel.functions.parsing import ascii_label
-from geopanel.operators.keyed import attach
+from geopanel.operators.keyed import attach, key_set
 from geopanel.operators.shape_index import ShapeIndex
 from geopanel.plans import permits
 from geopanel.session import materialize
@@ -86,6 +86,14 @@ def locate_permits(feed_rows: DataFrame, index: DataFrame, min_segments: int) ->
     return midpoints(segments, index).where(LOCATED)
 
 
+def index_around(feed_rows: DataFrame, index: DataFrame) -> DataFrame:
+    """The streets of the index that a few permits name; the others are then never shuffled."""
+    mentioned = permits.segments(permits.intervals(feed_rows)).selectExpr(
+        "explode(array(main_street, from_street, to_street)) AS street"
+    )
+    return index.join(key_set(mentioned, "street"), "street", "left_semi")
+
+
 def tolerant_midpoints(segments: DataFrame, index: DataFrame, names: DataFrame) -> DataFrame:
     """Geocode every ``segment`` text, ignoring case and accepting the short names of ``names``.
 

@@ -6,23 +6,25 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from geopanel.functions.columns import named
+from geopanel.functions.columns import double, named
+from geopanel.operators import grid
 from geopanel.operators.shape_index import ShapeIndex
 from geopanel.plans import cases, geocoding, panel, permits, shoots
 from geopanel.plans.blocks import BLOCK
 from geopanel.plans.panel import BLOCK_DAY
 from geopanel.session import materialize, together
 from geopanel.sources.store import Store
-from geopanel.streaming.job import StreamJob
+from geopanel.streaming.job import Keyed, StreamJob
 from geopanel.study import Study
 
-_CASE = ["row_id", "x", "y", "date", "created_time", "complaint_type"]
 _PERMIT = ["row_id", "startdatetime", "enddatetime", "parkingheld"]
 
 
 class _BothFeeds(StreamJob):
     """Reads complaints and permits in one query, so that one commit covers both."""
 
+    _case_columns: tuple[str, ...] = ("x", "y", "date")
+
     def __init__(self, store: Store, street_index: DataFrame, study: Study) -> None:
         super().__init__(store)
         self._street_index = street_index
@@ -31,7 +33,7 @@ class _BothFeeds(StreamJob):
     def rows(self, case_feed: DataFrame, permit_feed: DataFrame) -> DataFrame:
         points = cases.points(cases.in_study(case_feed, self._study))
         held = permits.in_study(permit_feed, self._study)
-        return points.selectExpr("true AS is_case", *_CASE).unionByName(
+        return points.selectExpr("true AS is_case", *self._case_columns).unionByName(
             held.selectExpr("false AS is_case", *_PERMIT), allowMissingColumns=True
         )
 
@@ -39,19 +41,24 @@ class _BothFeeds(StreamJob):
         """The batch's complaints, and the sites of its permits on each of their days."""
         batch = materialize(batch)
         held = batch.where("NOT is_case").select(*_PERMIT)
-        located = geocoding.locate_permits(held, self._street_index, self._study.min_segments)
+        index = self._street_index
+        if self.past_backlog:
+            index = geocoding.index_around(held, index)
+        located = geocoding.locate_permits(held, index, self._study.min_segments)
         sites = located.select("row_id", "x", "y", "start_time", "end_time")
-        return batch.where("is_case").select(*_CASE), permits.shooting_days(sites, self._study)
+        points = batch.where("is_case").select(*self._case_columns)
+        return points, permits.shooting_days(sites, self._study)
+
+
+def _summed_counts(counts: DataFrame) -> DataFrame:
+    totals = named(permits="sum(permits)", cases_311="sum(cases_311)")
+    return counts.groupBy(*BLOCK_DAY, "boro_cd").agg(*totals)
 
 
 class ActivityCounts(_BothFeeds):
     """Keeps the panel's non-zero rows in the table ``counts``. Every delivered row counts."""
 
-    folds = {
-        "counts": lambda counts: counts.groupBy(*BLOCK_DAY, "boro_cd").agg(
-            *named(permits="sum(permits)", cases_311="sum(cases_311)")
-        )
-    }
+    keyed = {"counts": Keyed("boro, block", "date", _summed_counts)}
 
     def __init__(
         self,
@@ -67,17 +74,30 @@ class ActivityCounts(_BothFeeds):
 
     def changes(self, batch: DataFrame) -> Mapping[str, DataFrame]:
         points, days = self._split(batch)
-        in_panel = panel.activity_counts(self._features, days, points).join(self._blocks, BLOCK)
-        return {"counts": in_panel.select(*BLOCK_DAY, "boro_cd", "permits", "cases_311")}
+        features = self._features
+        if self.past_backlog:
+            days = materialize(days.select(*points.columns))
+            features = features.around(points.union(days))
+        in_panel = panel.activity_counts(features, days, points).join(self._blocks, BLOCK)
+        counts = in_panel.select(*BLOCK_DAY, "boro_cd", "permits", "cases_311")
+        return {"counts": materialize(counts)}
 
 
 class ShootComplaints(_BothFeeds):
     """Appends to ``alerts`` each complaint made beside a shoot while its permit was in force.
 
     New complaints meet all sites and new sites meet the earlier complaints, so each pair is found
-    exactly once: in the batch that brings the later of the two.
+    exactly once: in the batch that brings the later of the two. Both are stored by day and map
+    tile, so a batch reads only the earlier rows around its own.
     """
 
+    _case_columns = ("row_id", "x", "y", "date", "created_time", "complaint_type")
+
+    def __init__(self, store: Store, street_index: DataFrame, study: Study) -> None:
+        super().__init__(store, street_index, study)
+        tile = ", ".join(grid.cell_of(axis, double(10 * study.radius + 1)) for axis in "xy")
+        self.keyed = dict.fromkeys(["cases", "sites"], Keyed(tile, "date"))
+
     def changes(self, batch: DataFrame) -> Mapping[str, DataFrame]:
         points, days = self._split(batch)
         new_cases, new_days = together(
@@ -86,13 +106,19 @@ class ShootComplaints(_BothFeeds):
             lambda: self.unseen("sites", days),
         )
         alerts = self._pairs(new_days, new_cases)
-        if self.store.has("alerts"):
-            earlier_days = self.stored_around("sites", new_cases)
-            earlier_cases = self.stored_around("cases", new_days)
+        if self.past_backlog:
+            earlier_days = self.stored_around("sites", self._surroundings(new_cases))
+            earlier_cases = self.stored_around("cases", self._surroundings(new_days))
             alerts = self._pairs(new_days.unionByName(earlier_days), new_cases).union(
                 self._pairs(new_days, earlier_cases)
             )
         return {"cases": new_cases, "sites": new_days, "alerts": alerts}
 
+    def _surroundings(self, rows: DataFrame) -> DataFrame:
+        """The corners of a square around each row, which lie in all tiles that it can reach."""
+        reach = grid.reach(self._study.radius)
+        corners = ", ".join(f"x {dx} {reach}, y {dy} {reach}" for dx in "+-" for dy in "+-")
+        return rows.selectExpr("date", f"stack(4, {corners}) AS (x, y)")
+
     def _pairs(self, days: DataFrame, points: DataFrame) -> DataFrame:
         return shoots.complaints_in_force(days, points, self._study.radius)

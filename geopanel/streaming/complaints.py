@@ -15,7 +15,7 @@ from geopanel.plans import cases
 from geopanel.plans.blocks import BLOCK
 from geopanel.session import materialize
 from geopanel.sources.store import Store
-from geopanel.streaming.job import StreamJob
+from geopanel.streaming.job import Keyed, StreamJob
 from geopanel.study import Study
 
 _SOURCE = ["x", "y", "complaint_type"]
@@ -26,12 +26,13 @@ _SPAN = {
     "last_time": "max(last_time)",
     "cases": "sum(cases)",
 }
+_SEEN = Keyed("row_id", "date")
 
 
 class OpenCases(StreamJob):
     """Keeps the latest version of every complaint in the table ``cases``."""
 
-    folds = {"cases": lambda versions: latest(versions, "unique_key", "row_id")}
+    keyed = {"cases": Keyed("unique_key", fold=lambda rows: latest(rows, "unique_key", "row_id"))}
 
     def rows(self, feed: DataFrame) -> DataFrame:
         return feed.select(
@@ -43,15 +44,19 @@ class OpenCases(StreamJob):
         )
 
     def changes(self, batch: DataFrame) -> Mapping[str, DataFrame]:
-        return {"cases": self.folds["cases"](batch)}
+        return {"cases": materialize(self.keyed["cases"].fold(batch))}
 
     def backlog(self) -> DataFrame:
         """All complaints and those still open, per agency and day of creation."""
-        dated = self.read("cases").where("date IS NOT NULL")
+        dated = self.store.read("cases").where("date IS NOT NULL")
         counts = named(cases="count(*)", open_cases="count_if(is_open)")
         return dated.groupBy("agency", "date").agg(*counts)
 
 
+def _merged_slots(slots: DataFrame) -> DataFrame:
+    return slots.groupBy(*_SOURCE, "slot").agg(*named(**_SPAN))
+
+
 def _widest_bursts(bursts: DataFrame) -> DataFrame:
     """Bursts only ever grow or merge, so one that lies within another has been superseded."""
     covered_until = """max(last_time) OVER (
@@ -67,9 +72,10 @@ class ComplaintBursts(StreamJob):
     burst can end. However busy a location is, its slots are bounded by the window.
     """
 
-    folds = {
-        "slots": lambda slots: slots.groupBy(*_SOURCE, "slot").agg(*named(**_SPAN)),
-        "bursts": _widest_bursts,
+    keyed = {
+        "seen": _SEEN,
+        "slots": Keyed(", ".join(_SOURCE), fold=_merged_slots),
+        "bursts": Keyed(", ".join(_SOURCE), fold=_widest_bursts),
     }
 
     def __init__(self, store: Store, study: Study, gap_hours: int = 2, min_cases: int = 3) -> None:
@@ -91,13 +97,13 @@ class ComplaintBursts(StreamJob):
             last_time="created_time",
             cases="1L",
         )
-        slots = affected = materialize(self.folds["slots"](fresh.select(*_SOURCE, *singles)))
+        slots = affected = materialize(_merged_slots(fresh.select(*_SOURCE, *singles)))
         if self.store.has("slots"):
             touched = key_set(slots, *_SOURCE)
-            earlier = attach(self.store.read("slots"), touched, _SOURCE, "left_semi")
-            affected = self.folds["slots"](slots.unionByName(earlier))
-        seen = fresh.select("row_id", "date")
-        return {"seen": seen, "slots": slots, "bursts": self._bursts(affected)}
+            earlier = attach(self.stored_around("slots", slots), touched, _SOURCE, "left_semi")
+            affected = _merged_slots(slots.unionByName(earlier))
+        bursts = materialize(self._bursts(affected))
+        return {"seen": fresh.select("row_id", "date"), "slots": slots, "bursts": bursts}
 
     def _bursts(self, slots: DataFrame) -> DataFrame:
         in_order = "OVER (PARTITION BY x, y, complaint_type ORDER BY slot)"
@@ -112,12 +118,21 @@ class ComplaintBursts(StreamJob):
         )
 
 
+def _summed_windows(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*_WINDOW, "date").agg(*named(cases="sum(cases)"))
+
+
+def _fullest_windows(alerts: DataFrame) -> DataFrame:
+    return alerts.groupBy(*_WINDOW).agg(*named(cases="max(cases)"))
+
+
 class BlockSurges(StreamJob):
     """Keeps ``alerts`` for the sliding windows with many complaints from around one block."""
 
-    folds = {
-        "counts": lambda counts: counts.groupBy(*_WINDOW, "date").agg(*named(cases="sum(cases)")),
-        "alerts": lambda alerts: alerts.groupBy(*_WINDOW).agg(*named(cases="max(cases)")),
+    keyed = {
+        "seen": _SEEN,
+        "counts": Keyed("boro, block", "date", _summed_windows),
+        "alerts": Keyed("boro, block", "to_date(window_start)", _fullest_windows),
     }
 
     def __init__(
@@ -145,15 +160,16 @@ class BlockSurges(StreamJob):
     def changes(self, batch: DataFrame) -> Mapping[str, DataFrame]:
         fresh = self.unseen("seen", batch)
         starts = ", ".join(f"slot - INTERVAL {hours} HOURS" for hours in self._lags)
+        ground = self._ground.around(fresh) if self.past_backlog else self._ground
         windows = (
-            self._ground.near(fresh.select("x", "y", "slot"))
+            ground.near(fresh.select("x", "y", "slot"))
             .selectExpr(*BLOCK, f"explode(array({starts})) AS window_start", "points AS cases")
             .selectExpr("*", "to_date(window_start) AS date")
         )
-        added = totals = materialize(self.folds["counts"](windows))
+        added = totals = materialize(_summed_windows(windows))
         if self.store.has("counts"):
             touched = key_set(added, *_WINDOW)
             earlier = self.stored_around("counts", added).join(touched, _WINDOW, "left_semi")
-            totals = self.folds["counts"](added.unionByName(earlier))
-        alerts = totals.where(f"cases >= {self._min_cases}").drop("date")
+            totals = _summed_windows(added.unionByName(earlier))
+        alerts = materialize(totals.where(f"cases >= {self._min_cases}").drop("date"))
         return {"seen": fresh.select("row_id", "date"), "counts": added, "alerts": alerts}

@@ -1,25 +1,48 @@
 """What all streaming jobs share: exactly-once updates of a store, one micro-batch at a time.
 
 Rows arrive weeks late and none may be dropped, so no watermark could ever release operator state.
-The state therefore lives in tables. A batch appends only what it changes; a table's fold reduces
-those changes to its current rows, on every read and for good whenever folders are merged.
+The state therefore lives in tables, which hold nothing but current rows after every batch. A
+`Keyed` table is split into parts of bounded size, and a batch reads and rewrites only the parts of
+its own keys. Any other table is a log, to which batches only append.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections import Counter
 from collections.abc import Callable, Mapping
-from typing import ClassVar
+from dataclasses import dataclass
+from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from geopanel.functions.columns import named
 from geopanel.operators.keyed import key_set
-from geopanel.session import materialize
+from geopanel.session import fan_out, materialize, together
 from geopanel.sources.store import Store
 
 
+@dataclass(frozen=True)
+class Keyed:
+    """How a table is split into parts, and how changes are merged into it.
+
+    Attributes:
+        key: SQL expressions, separated by commas. Rows that agree in them share a hash bucket.
+        date: A SQL expression for a day of about the study's window, if the rows have one.
+        fold: From stored rows and changes together to the current rows.
+    """
+
+    key: str
+    date: str = "'any'"
+    fold: Callable[[DataFrame], DataFrame] = lambda rows: rows
+
+    def part(self, buckets: int) -> str:
+        """The name of a row's part, as SQL."""
+        return f"concat({self.date}, '_', pmod(xxhash64({self.key}), {buckets}))"
+
+
 class StreamJob(ABC):
     """A streaming query that keeps the tables of one store current.
 
@@ -27,7 +50,8 @@ class StreamJob(ABC):
     unfinished batch again, and it is either skipped or applied to the very state it first saw.
     """
 
-    folds: ClassVar[Mapping[str, Callable[[DataFrame], DataFrame]]] = {}
+    keyed: Mapping[str, Keyed] = {}
+    rows_per_part = 100_000
     merge_width = 16
 
     def __init__(self, store: Store) -> None:
@@ -39,7 +63,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def changes(self, batch: DataFrame) -> Mapping[str, DataFrame]:
-        """What a batch of `rows` adds to each table."""
+        """What a batch of `rows` adds to each table. For keyed tables it is folded and computed."""
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run ``every`` so often, such as ``"1 minute"``, or only over what is there now."""
@@ -67,39 +91,66 @@ class StreamJob(ABC):
             return
         if batch_id != last + 1:
             raise RuntimeError(f"got batch {batch_id}, but {self.store.path} is at batch {last}")
-        changes, recent = self.changes(batch), self._folders_to_merge(batch_id + 1)
-        if recent:
-            changes = {
-                table: self._fold(table, self.store.read(table, last=recent).unionByName(rows))
-                for table, rows in changes.items()
-            }
-        self.store.commit(append=changes, absorbing=recent, notes={"batch_id": batch_id})
-
-    def read(self, table: str) -> DataFrame:
-        """A table as of the last committed batch."""
-        return self._fold(table, self.store.read(table))
+        append, replace, notes = dict(self.changes(batch)), {}, {"batch_id": batch_id}
+        merges = [partial(self._merged, table, append.pop(table)) for table in self.keyed]
+        if recent := self._folders_to_merge(batch_id + 1):
+            for log, rows in append.items():
+                append[log] = self.store.read(log, last=recent).unionByName(rows)
+        for table, (rows, layout) in zip(self.keyed, together(self.store.spark, *merges)):
+            same_parts = layout["buckets"] == self._layout(table)["buckets"]
+            (append if same_parts else replace)[table] = rows
+            notes[f"layout of {table}"] = layout
+        self.store.commit(
+            append=append,
+            replace=replace,
+            notes=notes,
+            absorbing=recent,
+            split_by=dict.fromkeys(self.keyed, "part"),
+        )
+
+    @property
+    def past_backlog(self) -> bool:
+        """Whether the first batch is done. Later ones are small beside the static maps."""
+        return self.store.note("batch_id") is not None
 
     def stored_around(self, table: str, rows: DataFrame) -> DataFrame:
-        """The unfolded rows of a table on the dates of some rows.
+        """The parts of a keyed table in which some rows would lie."""
+        part = self.keyed[table].part(self._layout(table)["buckets"])
+        return self.store.read(table, parts=set(rows.selectExpr(f"collect_set({part})").first()[0]))
 
-        The window bounds the list of dates, and file statistics let the scan skip other days.
+    def unseen(self, table: str, rows: DataFrame) -> DataFrame:
+        """The rows whose ``row_id`` is not yet in a keyed table, once each."""
+        rows = materialize(rows.distinct())
+        if not self.store.has(table):
+            return rows
+        seen = self.stored_around(table, rows).join(key_set(rows, "row_id"), "row_id", "left_semi")
+        return materialize(rows.join(seen, "row_id", "left_anti").select(*rows.columns))
+
+    def _layout(self, table: str) -> dict[str, Any]:
+        """A keyed table's number of ``buckets``, and the ``changes`` that each day has had."""
+        return self.store.note(f"layout of {table}", {"buckets": 0, "changes": {}})
+
+    def _merged(self, table: str, changes: DataFrame) -> tuple[DataFrame, dict[str, Any]]:
+        """The new rows of the parts that some changes touch, and the table's new layout.
+
+        When the busiest day may have outgrown its parts, the buckets double and all are rewritten.
+        That costs each row two more writes on average.
         """
-        dates = rows.agg(F.collect_set("date")).first()[0]
-        return self.store.read(table).where(F.col("date").isin(dates))
+        keyed, before = self.keyed[table], self._layout(table)
+        per_day = changes.groupBy(*named(day=f"string({keyed.date})")).count().collect()
+        totals = Counter(before["changes"]) + Counter(dict(per_day))
+        buckets = 1 << (max(totals.values(), default=0) // self.rows_per_part).bit_length()
 
-    def unseen(self, table: str, rows: DataFrame) -> DataFrame:
-        """The dated rows whose ``row_id`` is not yet in a table, once each."""
+        rows = changes
         if self.store.has(table):
-            rows = materialize(rows.distinct())
-            offered = key_set(rows, "row_id")
-            seen = self.stored_around(table, rows).join(offered, "row_id", "left_semi")
-            fresh = rows.join(seen, "row_id", "left_anti")
-        else:
-            fresh = rows.distinct()
-        return materialize(fresh.select(*rows.columns).sortWithinPartitions("date"))
+            same_parts = buckets == before["buckets"]
+            stored = self.stored_around(table, changes) if same_parts else self.store.read(table)
+            rows = keyed.fold(stored.unionByName(changes)).select(*changes.columns)
+        parted = fan_out(rows.select("*", *named(part=keyed.part(buckets))), "part")
+        return parted, {"buckets": buckets, "changes": totals}
 
     def _folders_to_merge(self, batches: int) -> int:
-        """How many of each table's newest folders this batch absorbs.
+        """How many of each log's newest folders this batch absorbs.
 
         Like the digits of a counter, ``merge_width`` folders of one size become one of the next.
         Both the number of folders and the rewrites of a row grow only with the log of the batches.
@@ -108,6 +159,3 @@ class StreamJob(ABC):
         while batches % self.merge_width == 0:
             folders, batches = folders + self.merge_width - 1, batches // self.merge_width
         return folders
-
-    def _fold(self, table: str, rows: DataFrame) -> DataFrame:
-        return self.folds[table](rows).select(*rows.columns) if table in self.folds else rows

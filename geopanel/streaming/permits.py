@@ -12,7 +12,7 @@ from geopanel.plans import geocoding, permits, pulls
 from geopanel.session import materialize
 from geopanel.sources.store import Store
 from geopanel.sources.tables import PERMIT_FIELDS
-from geopanel.streaming.job import StreamJob
+from geopanel.streaming.job import Keyed, StreamJob
 from geopanel.study import Study
 
 
@@ -39,7 +39,7 @@ class PermitCalendar(StreamJob):
     them in one step, even when it has no sites of its own.
     """
 
-    folds = {"calendar": lambda versions: latest(versions, "eventid", "row_id")}
+    keyed = {"calendar": Keyed("eventid", fold=lambda rows: latest(rows, "eventid", "row_id"))}
 
     def __init__(self, store: Store, street_index: DataFrame, study: Study) -> None:
         super().__init__(store)
@@ -51,17 +51,19 @@ class PermitCalendar(StreamJob):
 
     def changes(self, batch: DataFrame) -> Mapping[str, DataFrame]:
         newest = materialize(latest(batch, "eventid", "row_id"))
-        located = geocoding.locate_permits(
-            permits.in_study(newest, self._study), self._street_index, self._study.min_segments
-        )
+        held, index = permits.in_study(newest, self._study), self._street_index
+        if self.past_backlog:
+            index = geocoding.index_around(held, index)
+        located = geocoding.locate_permits(held, index, self._study.min_segments)
         # These sites all come from the text of one feed row, which bounds their number.
         sites = located.groupBy("eventid").agg(
             *named(sites="collect_list(struct(segment_no, x, y, start_time, end_time))")
         )
-        return {"calendar": newest.select("eventid", "row_id").join(sites, "eventid", "left")}
+        versions = newest.select("eventid", "row_id").join(sites, "eventid", "left")
+        return {"calendar": materialize(versions)}
 
     def shooting_days(self) -> DataFrame:
         """One row per current permit, segment and day."""
-        sites = self.read("calendar").selectExpr("eventid", "row_id", "inline(sites)")
+        sites = self.store.read("calendar").selectExpr("eventid", "row_id", "inline(sites)")
         days = permits.shooting_days(sites, self._study)
         return days.select("eventid", "segment_no", "date", "row_id", "x", "y")

@@ -9,6 +9,7 @@ from geopanel.sources.store import Store
 from geopanel.sources.tables import RawTables
 from geopanel.streaming.activity import ActivityCounts, ShootComplaints
 from geopanel.streaming.complaints import BlockSurges, ComplaintBursts, OpenCases
+from geopanel.streaming.job import StreamJob
 from geopanel.streaming.permits import PermitCalendar, PermitPages
 from tests.support import assert_same_rows, frame
 
@@ -36,7 +37,7 @@ def feed(spark, city, tmp_path):
                 (folder := tmp_path / f"{name}.parquet").mkdir(exist_ok=True)
                 pq.write_table(rows[part::3], folder / f"{part}.parquet")
             job = make_job(Store(spark, tmp_path / "store"))
-            job.merge_width = 2
+            job.merge_width, job.rows_per_part = 2, 60
             streams = [arrivals.stream(name, files_per_batch=1) for name in names]
             if part == 1:
                 fail_after_commit(job)
@@ -60,23 +61,51 @@ def fail_after_commit(job):
     job.apply = apply
 
 
-def test_folders_merge_like_the_digits_of_a_counter(spark, store):
-    job, folders = OpenCases(store), []
+class Echo(StreamJob):
+    def rows(self, stream):
+        return stream
+
+    def changes(self, batch):
+        return {"log": batch}
+
+
+def test_the_folders_of_a_log_merge_like_the_digits_of_a_counter(spark, store):
+    job, folders = Echo(store), []
     job.merge_width = 3
     for batch_id in range(10):
-        rows = [("same", batch_id), (f"new {batch_id}", batch_id)]
-        job.apply(frame(spark, rows, "unique_key string, row_id bigint"), batch_id)
-        folders.append(len(store.folders("cases")))
+        job.apply(spark.range(batch_id, batch_id + 1, 1, 1), batch_id)
+        folders.append(len(store.folders("log")))
     assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
-    assert_same_rows(job.read("cases"), [("same", 9), *((f"new {n}", n) for n in range(10))])
+    assert_same_rows(store.read("log"), zip(range(10)))
     with pytest.raises(RuntimeError, match="is at batch 9"):
-        job.apply(job.read("cases"), 0)
+        job.apply(store.read("log"), 0)
+
+
+def test_a_small_batch_touches_few_rows_however_long_the_history(spark, store):
+    job, touched = OpenCases(store), []
+    job.rows_per_part = 10
+    for batch_id in range(50):
+        before = set(store.folders("cases"))
+        keys = ["same", *(f"new {batch_id} {n}" for n in range(3))]
+        job.apply(
+            frame(spark, [(k, batch_id) for k in keys], "unique_key string, row_id int"), batch_id
+        )
+        replaced = before - set(store.folders("cases"))
+        touched.append(sum(pq.read_table(folder).num_rows for folder in replaced))
+    # Only the five batches that doubled the buckets may have read more than their own four parts.
+    assert sorted(touched)[-6] <= 40 and max(touched[-9:]) <= 40
+    current = [
+        ("same", 49), *((f"new {batch} {n}", batch) for batch in range(50) for n in range(3))
+    ]
+    assert_same_rows(Store(spark, store.path).read("cases"), current)
 
 
 def test_permit_pages(feed, city, sql_on):
     job = feed(lambda store: PermitPages(store, city.study), ["feed_pages"])
-    assert_same_rows(job.read("records"), sql_on("awkward").rows("stream_permit_pages"))
-    assert_same_rows(job.read("quarantine").select("fetch_id", "reason"), [(17, "http_error")])
+    assert_same_rows(job.store.read("records"), sql_on("awkward").rows("stream_permit_pages"))
+    assert_same_rows(
+        job.store.read("quarantine").select("fetch_id", "reason"), [(17, "http_error")]
+    )
 
 
 def test_permit_calendar(feed, city, sql_on):
@@ -92,22 +121,22 @@ def test_complaint_bursts(feed, city, sql_on):
     job = feed(lambda store: ComplaintBursts(store, city.study), CASES)
     expected = sql_on("awkward").rows("stream_complaint_bursts")
     assert expected.num_rows > 10
-    assert_same_rows(job.read("bursts"), expected)
+    assert_same_rows(job.store.read("bursts"), expected)
 
 
 def test_block_surges(feed, city, sql_on):
     job = feed(lambda store: BlockSurges(store, city.ground_index, city.study), CASES)
     expected = sql_on("awkward").rows("stream_block_surges")
     assert expected.num_rows > 10
-    assert_same_rows(job.read("alerts"), expected)
+    assert_same_rows(job.store.read("alerts"), expected)
 
 
 def test_activity_counts(feed, city, sql_on):
     maps = (city.street_index, city.feature_index, city.panel_blocks)
     job = feed(lambda store: ActivityCounts(store, *maps, city.study), BOTH)
-    assert_same_rows(job.read("counts"), sql_on("awkward").rows("stream_activity_counts"))
+    assert_same_rows(job.store.read("counts"), sql_on("awkward").rows("stream_activity_counts"))
 
 
 def test_shoot_complaints(feed, city, sql_on):
     job = feed(lambda store: ShootComplaints(store, city.street_index, city.study), BOTH)
-    assert_same_rows(job.read("alerts"), sql_on("awkward").rows("stream_shoot_complaints"))
+    assert_same_rows(job.store.read("alerts"), sql_on("awkward").rows("stream_shoot_complaints"))
