@@ -7,20 +7,46 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from geopanel.operators.shape_index import ShapeIndex
-from geopanel.plans import adjacency, blocks, cases, districts, geocoding, panel, permits, streets
-from geopanel.session import materialize, spread, together
+from geopanel.plans import (
+    adjacency,
+    blocks,
+    cases,
+    districts,
+    geocoding,
+    panel,
+    permits,
+    routes,
+    streets,
+)
+from geopanel.session import materialize, new_workspace, spread, together
 from geopanel.sources import geojson
+from geopanel.sources.store import Store
 from geopanel.sources.tables import RawTables
 from geopanel.study import Study
 
 
 class City:
-    """A city's raw tables seen through a study. Each step is built on first use, and once."""
-
-    def __init__(self, spark: SparkSession, data_dir: str, study: Study | None = None) -> None:
+    """A city's raw tables seen through a study. Each step is built on first use, and once.
+
+    Given the ``workspace`` of a panel job with the same study, it reads that job's panel instead of
+    building one, and keeps there what analyses save.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        study: Study | None = None,
+        workspace: str | None = None,
+    ) -> None:
         self.spark = spark
         self.tables = RawTables(spark, data_dir)
         self.study = study or Study()
+        self._workspace = workspace
+
+    def store(self, name: str) -> Store:
+        """The store of this name in the workspace, or else a new one in the shared folder."""
+        return Store(self.spark, f"{self._workspace or new_workspace(self.spark)}/{name}")
 
     def prepare(self, *steps: str) -> City:
         """Build independent steps, given by name, side by side instead of one after the other."""
@@ -81,16 +107,37 @@ class City:
         """The `sites` on each of their days."""
         return permits.shooting_days(self.sites, self.study)
 
+    @cached_property
+    def held(self) -> DataFrame:
+        """The `located` segments as stretches of their streets."""
+        return materialize(routes.held_stretches(self.located))
+
+    @cached_property
+    def edges(self) -> DataFrame:
+        """The usable pieces of street."""
+        return materialize(routes.usable_edges(self.tables.read("street_edges")))
+
+    @cached_property
+    def routes(self) -> DataFrame:
+        """The way along its own street of each `held` stretch that has one."""
+        self.prepare("held", "edges")
+        return materialize(routes.street_routes(self.held, self.edges, self.name_map))
+
     @cached_property
     def tax_map(self) -> DataFrame:
         """The features of the tax map."""
         return self.tables.read("tax_blocks")
 
     @cached_property
-    def district_outlines(self) -> DataFrame:
+    def district_layer(self) -> DataFrame:
         """The features of the usable district files."""
         files = spread(self.tables.read("district_files"))
-        return districts.outlines(geojson.check_collections(files))
+        return districts.layer(geojson.check_collections(files))
+
+    @cached_property
+    def district_outlines(self) -> DataFrame:
+        """The `district_layer` with its ``polygons``."""
+        return geojson.parse_shapes(self.district_layer)
 
     @cached_property
     def panel_blocks(self) -> DataFrame:
@@ -115,6 +162,10 @@ class City:
     @cached_property
     def panel(self) -> DataFrame:
         """Filming locations (``permits``) and complaints (``cases_311``) per block and day."""
+        if self._workspace:
+            results = self.store(panel.RESULT_STORE)
+            if results.note("study") == self.study.as_note():
+                return results.read(panel.PANEL_TABLE)
         self.prepare("shooting_days", "feature_index", "case_points")
         counts = panel.activity_counts(self.feature_index, self.shooting_days, self.case_points)
         return panel.dense_panel(self.panel_blocks, counts, self.study)
