@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 import os
 from collections.abc import Sequence
@@ -24,7 +25,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("geopanel").setLevel(logging.INFO)
     try:
         options.run(options)
-    except (ValueError, MissingTable) as error:
+    except (ValueError, MissingTable, FileExistsError) as error:
         raise SystemExit(f"geopanel: {error}") from error
 
 
@@ -66,6 +67,9 @@ def _parser() -> argparse.ArgumentParser:
     query.set_defaults(run=_query)
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("data_dir")
+    query.add_argument(
+        "--workspace", help="where to keep stages and models, and to find a saved panel"
+    )
     query.add_argument("--output", help="the folder to publish in; otherwise some rows are shown")
     query.add_argument("--format", choices=exports.DESTINATIONS, default="table")
 
@@ -110,8 +114,11 @@ def _export(options: argparse.Namespace) -> None:
 
 
 def _query(options: argparse.Namespace) -> None:
+    query, extra = QUERIES[options.name], [options.workspace] if options.workspace else []
+    if extra and "workspace" not in inspect.signature(query).parameters:
+        raise ValueError(f"{options.name} has no use for a workspace")
     spark = build_session()
-    result = QUERIES[options.name](spark, options.data_dir)
+    result = query(spark, options.data_dir, *extra)
     if options.output:
         output = Store(spark, options.output)
         exports.save_dataset(result, output, options.format, options.name)

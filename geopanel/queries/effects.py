@@ -8,44 +8,60 @@ from geopanel.plans import lift, neighbourhood, trends
 from geopanel.plans.city import City
 
 
-def block_filming_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+def block_filming_lift(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Compare each block's complaints on filming days with its own quiet days."""
-    return lift.block_lift(City(spark, data_dir).panel).drop("quiet_days")
+    return lift.block_lift(City(spark, data_dir, workspace=workspace).panel).drop("quiet_days")
 
 
-def area_filming_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+def area_filming_lift(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Measure how sensitive each district, each borough and the city is to filming."""
-    return lift.area_lift(lift.block_lift(City(spark, data_dir).panel))
+    return lift.area_lift(lift.block_lift(City(spark, data_dir, workspace=workspace).panel))
 
 
-def most_sensitive_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+def most_sensitive_blocks(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Rank the twenty blocks of each borough with the most extra complaints per filming day."""
-    return lift.most_sensitive(lift.block_lift(City(spark, data_dir).panel))
+    return lift.most_sensitive(lift.block_lift(City(spark, data_dir, workspace=workspace).panel))
 
 
-def lift_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def lift_confidence_intervals(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Put a 95% interval around each borough's lift by resampling its blocks."""
-    return lift.lift_intervals(lift.block_lift(City(spark, data_dir).panel))
+    return lift.lift_intervals(lift.block_lift(City(spark, data_dir, workspace=workspace).panel))
 
 
-def filmed_vs_unfilmed_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+def filmed_vs_unfilmed_blocks(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Compare blocks with and without filming in the same district on the same day."""
-    return lift.filmed_vs_unfilmed(City(spark, data_dir).panel)
+    return lift.filmed_vs_unfilmed(City(spark, data_dir, workspace=workspace).panel)
 
 
-def filming_dose_response(spark: SparkSession, data_dir: str) -> DataFrame:
+def filming_dose_response(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Show whether complaints rise with the number of segments held near a block."""
-    return lift.dose_response(City(spark, data_dir).panel)
+    return lift.dose_response(City(spark, data_dir, workspace=workspace).panel)
 
 
-def repeat_shoot_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeat_shoot_lift(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Show whether a block complains more, or less, each time that filming comes back to it."""
-    return lift.repeat_response(City(spark, data_dir).panel)
+    return lift.repeat_response(City(spark, data_dir, workspace=workspace).panel)
 
 
-def placebo_filming_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+def placebo_filming_lift(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Check the lift against days one and two weeks off, on which it should vanish."""
-    return trends.placebo_lift(City(spark, data_dir).panel)
+    return trends.placebo_lift(City(spark, data_dir, workspace=workspace).panel)
 
 
 def complaint_type_lift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,49 +71,61 @@ def complaint_type_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return lift.type_lift(city.panel_blocks, city.feature_index, *events, city.study)
 
 
-def filming_fixed_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+def filming_fixed_effects(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Estimate each borough's extra complaints per filming day, net of block and date effects."""
-    return lift.fixed_effects(City(spark, data_dir).panel)
+    return lift.fixed_effects(City(spark, data_dir, workspace=workspace).panel)
 
 
-def area_week_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def area_week_totals(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Roll the panel up to weekly totals for districts, boroughs and the city."""
-    return trends.week_totals(City(spark, data_dir).panel)
+    return trends.week_totals(City(spark, data_dir, workspace=workspace).panel)
 
 
-def filming_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def filming_spells(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Find each block's unbroken runs of filming days and the rest between them."""
-    return trends.spells(City(spark, data_dir).panel)
+    return trends.spells(City(spark, data_dir, workspace=workspace).panel)
 
 
-def matched_control_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def matched_control_days(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Compare each filming day with the block's quiet days on the same weekday nearby."""
-    return trends.matched_controls(City(spark, data_dir).panel)
+    return trends.matched_controls(City(spark, data_dir, workspace=workspace).panel)
 
 
-def filming_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
+def filming_event_study(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Trace complaints from a week before to a week after filming starts on a block."""
-    return trends.event_study(City(spark, data_dir).panel)
+    return trends.event_study(City(spark, data_dir, workspace=workspace).panel)
 
 
-def rolling_baseline_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_baseline_anomalies(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Flag block-days with far more complaints than in the four weeks before."""
-    return trends.anomalies(City(spark, data_dir).panel)
+    return trends.anomalies(City(spark, data_dir, workspace=workspace).panel)
 
 
-def sensitivity_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensitivity_hotspots(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Find groups of neighbouring blocks that react to filming unusually strongly or weakly."""
-    city = City(spark, data_dir).prepare("panel", "neighbours")
+    city = City(spark, data_dir, workspace=workspace).prepare("panel", "neighbours")
     return neighbourhood.hotspots(lift.block_lift(city.panel), city.neighbours)
 
 
-def filming_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+def filming_zones(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Join neighbouring blocks that are filmed on the same day into zones of disruption."""
-    city = City(spark, data_dir).prepare("panel", "neighbours")
+    city = City(spark, data_dir, workspace=workspace).prepare("panel", "neighbours")
     return neighbourhood.filming_zones(city.panel, city.neighbours)
 
 
-def spillover_by_hops(spark: SparkSession, data_dir: str) -> DataFrame:
+def spillover_by_hops(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Show how the effect of filming fades from block to neighbouring block."""
-    city = City(spark, data_dir).prepare("panel", "neighbours")
+    city = City(spark, data_dir, workspace=workspace).prepare("panel", "neighbours")
     return neighbourhood.spillover(city.panel, city.neighbours)

@@ -19,32 +19,36 @@ from geopanel.sources.tables import CASE_FIELDS, RawTables
 from geopanel.study import Study
 
 
-def extract_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_cases(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Stage the complaints of the study's days, agencies and types, unchanged."""
     feed = extract.table_feed(RawTables(spark, data_dir), "service_requests")
-    return extract.stage_cases(spark, feed, new_workspace(spark), Study()).read("rows")
+    staged = extract.stage_cases(spark, feed, workspace or new_workspace(spark), Study())
+    return staged.read("rows")
 
 
-def extract_permits(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_permits(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Stage the permits that lie wholly inside the window, unchanged."""
     feed = extract.table_feed(RawTables(spark, data_dir), "film_permits")
-    return extract.stage_permits(spark, feed, new_workspace(spark), Study()).read("rows")
+    staged = extract.stage_permits(spark, feed, workspace or new_workspace(spark), Study())
+    return staged.read("rows")
 
 
-def case_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def case_points(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Give the study's complaints a day and a location, and quarantine those without one."""
-    feed = RawTables(spark, data_dir).read("service_requests")
+    city = City(spark, data_dir, workspace=workspace)
+    feed = city.tables.read("service_requests")
     typed = cases.typed(cases.in_study(feed, Study()))
-    new_store(spark).commit(replace={"quarantine": faults.bad_locations(typed)})
+    city.store("case_points").commit(replace={"quarantine": faults.bad_locations(typed)})
     return typed.where(cases.HAS_LOCATION).select(
         "row_id", "unique_key", "agency", "complaint_type", "created_time", "date", "x", "y"
     )
 
 
-def permit_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def permit_intervals(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Type the permits' times and clean their lists of segments; quarantine those without text."""
-    rows = permits.in_study(RawTables(spark, data_dir).read("film_permits"), Study())
-    new_store(spark).commit(replace={"quarantine": faults.missing_texts(rows)})
+    city = City(spark, data_dir, workspace=workspace)
+    rows = permits.in_study(city.tables.read("film_permits"), Study())
+    city.store("permit_intervals").commit(replace={"quarantine": faults.missing_texts(rows)})
     kept = ["row_id", "eventid", "borough", "category", "start_time", "end_time", "segment_count"]
     return permits.intervals(rows).selectExpr(*kept, "array_join(items, '|') AS segments")
 
@@ -92,10 +96,13 @@ def page_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return pulls.schema_drift(RawTables(spark, data_dir).read("feed_pages"))
 
 
-def ingest_case_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_case_pages(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Stage the complaint records of the saved pulls that finished."""
-    fetches = RawTables(spark, data_dir).read("feed_pages")
-    return extract.ingest_pages(new_store(spark), fetches, "cases").drop("page_size")
+    city = City(spark, data_dir, workspace=workspace)
+    fetches = city.tables.read("feed_pages")
+    return extract.ingest_pages(city.store("ingest_case_pages"), fetches, "cases").drop("page_size")
 
 
 def case_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,9 +117,12 @@ def case_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.current().select(*CASE_FIELDS, "action")
 
 
-def permit_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def permit_version_history(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Build the history of each permit's dates and streets from its amendments."""
-    return merge_permit_batch(new_store(spark), RawTables(spark, data_dir).read("film_permits"))
+    city = City(spark, data_dir, workspace=workspace)
+    return merge_permit_batch(city.store("permit_history"), city.tables.read("film_permits"))
 
 
 def quarantined_rows(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -120,7 +130,8 @@ def quarantined_rows(spark: SparkSession, data_dir: str, strict: bool = False) -
 
     In strict mode an unreadable time, number or segment raises an error once the list is saved.
     """
-    city, store = City(spark, data_dir), new_store(spark)
+    city = City(spark, data_dir, workspace=workspace)
+    store = city.store("quarantined_rows")
     case_feed, permit_feed = map(city.tables.read, ("service_requests", "film_permits"))
     found = faults.combine(
         faults.bad_case_times(case_feed),

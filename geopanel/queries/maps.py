@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from geopanel.jobs.basemap import Basemap
 from geopanel.plans import adjacency, map_audit
 from geopanel.plans.city import City
-from geopanel.session import new_workspace, spread
+from geopanel.session import spread
 from geopanel.sources import geojson
+from geopanel.sources.map_files import files_in_table
 from geopanel.sources.tables import RawTables
 
 
@@ -18,9 +19,17 @@ def block_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     return geojson.measure_shapes(geojson.parse_shapes(features))
 
 
-def district_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+def tax_map_features(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
+    """Load a tax map from FeatureCollection files of any size, and measure each feature."""
+    tables = RawTables(spark, data_dir)
+    basemap = Basemap(tables, workspace)
+    features = basemap.tax_map(files_in_table(tables, "tax_map_files")).drop("ord")
+    return geojson.measure_shapes(geojson.parse_shapes(features))
+
+
+def district_shapes(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Read whole FeatureCollection files, refusing broken ones and other coordinate systems."""
-    outlines = Basemap(RawTables(spark, data_dir), new_workspace(spark)).district_outlines()
+    outlines = Basemap(RawTables(spark, data_dir), workspace).district_outlines()
     return geojson.measure_shapes(outlines).drop("polygon_count", "ring_count")
 
 
@@ -39,7 +48,9 @@ def block_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return adjacency.neighbours(City(spark, data_dir).tax_map)
 
 
-def assign_block_districts(spark: SparkSession, data_dir: str) -> DataFrame:
+def assign_block_districts(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Give each feature the district that holds most of its corners, and check the stated one."""
-    enriched = Basemap(RawTables(spark, data_dir), new_workspace(spark)).enriched_tax_map()
+    enriched = Basemap(RawTables(spark, data_dir), workspace).enriched_tax_map()
     return enriched.select("ord", "stated_cd", "assigned_cd", "corners_held", "verdict")

@@ -8,40 +8,55 @@ from pyspark.sql import DataFrame, SparkSession
 
 from geopanel.models import case_rate, pooling, profiles, shoot_classifier, synthetic_control
 from geopanel.plans.city import City
-from geopanel.sources.store import new_store
 
 
-def case_rate_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def case_rate_model(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Learn the complaints to expect per block and day through September, and score October."""
-    panel = City(spark, data_dir).panel
-    return case_rate.score_held_out(panel, new_store(spark), until=date(2023, 9, 30))
+    city = City(spark, data_dir, workspace=workspace)
+    return case_rate.score_held_out(
+        city.panel, city.store("case_rate_model"), until=date(2023, 9, 30)
+    )
 
 
-def district_case_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def district_case_forecast(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Forecast each district's daily complaints for the last two weeks of the window."""
-    panel = City(spark, data_dir).panel
-    return case_rate.forecast_districts(panel, new_store(spark), until=date(2023, 10, 17))
+    city = City(spark, data_dir, workspace=workspace)
+    return case_rate.forecast_districts(
+        city.panel, city.store("district_case_forecast"), until=date(2023, 10, 17)
+    )
 
 
-def disruptive_shoot_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def disruptive_shoot_classifier(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Predict for each shoot from October on whether it will draw a complaint nearby."""
-    city = City(spark, data_dir).prepare("described_sites", "case_points")
+    city = City(spark, data_dir, workspace=workspace).prepare("described_sites", "case_points")
     features = shoot_classifier.shoot_features(city.described_sites, city.case_points, city.study)
-    return shoot_classifier.score_held_out(features, new_store(spark), split=date(2023, 10, 1))
+    return shoot_classifier.score_held_out(
+        features, city.store("disruptive_shoot_classifier"), split=date(2023, 10, 1)
+    )
 
 
-def block_complaint_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def block_complaint_profiles(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Sort blocks into four kinds by their mix of complaint types."""
-    city = City(spark, data_dir).prepare("ground_index", "case_points")
+    city = City(spark, data_dir, workspace=workspace).prepare("ground_index", "case_points")
     mixes = profiles.complaint_mixes(city.ground_index, city.case_points)
-    return profiles.profile_blocks(mixes, new_store(spark))
+    return profiles.profile_blocks(mixes, city.store("block_complaint_profiles"))
 
 
-def pooled_block_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def pooled_block_sensitivity(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Estimate every block's filming sensitivity, borrowing from its district and borough."""
-    return pooling.pooled_sensitivity(City(spark, data_dir).panel)
+    return pooling.pooled_sensitivity(City(spark, data_dir, workspace=workspace).panel)
 
 
-def synthetic_control_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+def synthetic_control_effects(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Estimate the complaints that each filming spell caused, against a mix of unfilmed blocks."""
-    return synthetic_control.spell_effects(City(spark, data_dir).panel)
+    return synthetic_control.spell_effects(City(spark, data_dir, workspace=workspace).panel)

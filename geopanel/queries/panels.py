@@ -12,6 +12,7 @@ from geopanel.plans import blocks, cases, geocoding, panel, permits
 from geopanel.plans.city import City
 from geopanel.session import materialize, new_workspace, together
 from geopanel.sources import geojson
+from geopanel.sources.map_files import files_in_table
 from geopanel.sources.store import new_store
 from geopanel.sources.tables import RawTables
 from geopanel.study import Study
@@ -19,9 +20,37 @@ from geopanel.study import Study
 RADII = (100, 200, 400, 800)
 
 
-def activity_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def activity_panel(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Run the whole job: count filming locations and complaints near each block on each day."""
-    return run_panel_job(RawTables(spark, data_dir), new_workspace(spark)).read(PANEL_TABLE)
+    results = run_panel_job(RawTables(spark, data_dir), workspace or new_workspace(spark))
+    return results.read(PANEL_TABLE)
+
+
+def panel_from_map_files(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
+    """Run the whole job with the tax map and the intersections given as whole GeoJSON files."""
+    tables = RawTables(spark, data_dir)
+    return run_panel_job(
+        tables,
+        workspace or new_workspace(spark),
+        tax_map_geojson=files_in_table(tables, "tax_map_files"),
+        intersections_geojson=files_in_table(tables, "intersection_files"),
+    ).read(PANEL_TABLE)
+
+
+def zone_activity_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the daily panel for community districts instead of blocks."""
+    city = City(spark, data_dir).prepare("shooting_days", "case_points")
+    return panel.zone_panel(
+        materialize(city.district_layer),
+        {"permits": city.shooting_days, "cases_311": city.case_points},
+        city.study,
+        keys=["boro_cd"],
+        kept=["borough", "file_id"],
+        order=["file_id", "feature_no"],
+        date="day",
+    )
 
 
 def panel_window_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,14 +129,15 @@ def panel_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.changes()
 
 
-def panel_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def panel_csv_export(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Save the panel as CSV files and read them back."""
-    return exports.save_dataset(City(spark, data_dir).panel, new_store(spark), "csv", PANEL_TABLE)
+    city = City(spark, data_dir, workspace=workspace)
+    return exports.save_dataset(city.panel, city.store("panel_csv_export"), "csv", PANEL_TABLE)
 
 
-def block_map_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def block_map_export(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Publish the block shapes with their totals as a GeoJSON layer, and list what was written."""
-    city = City(spark, data_dir)
-    written = exports.export_block_map(city.panel, city.tax_map, new_store(spark))
+    city = City(spark, data_dir, workspace=workspace)
+    written = exports.export_block_map(city.panel, city.tax_map, city.store("block_map_export"))
     sized = geojson.measure_shapes(written)
     return sized.select(*exports.MAP_PROPERTIES, "ring_count", "position_count")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from geopanel.plans import blocks, shoots
+from geopanel.plans import blocks, routes, shoots
 from geopanel.plans.city import City
 
 
@@ -46,6 +46,25 @@ def segment_line_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return shoots.line_exposure(city.located, blocks.distinct_shapes(city.tax_map), city.study)
 
 
+def segment_street_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace each held segment along its own street, edge by edge, between its intersections."""
+    city = City(spark, data_dir).prepare("routes")
+    return routes.segment_routes(city.held, city.routes)
+
+
+def street_path_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count filming along each street's real course, and show what the straight line misses."""
+    city = City(spark, data_dir).prepare("routes")
+    shapes = blocks.distinct_shapes(city.tax_map)
+    return routes.path_exposure(city.held, city.routes, city.edges, shapes, city.study)
+
+
+def filming_detours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far traffic must go around each held stretch, given all closures of its day."""
+    city = City(spark, data_dir).prepare("routes")
+    return routes.detours(city.held, city.routes, city.edges, city.study)
+
+
 def filming_footprint_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the ground near any filming location on each day, counting overlaps once."""
     city = City(spark, data_dir)

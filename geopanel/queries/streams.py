@@ -5,63 +5,77 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from geopanel.plans.city import City
-from geopanel.sources.store import new_store
 from geopanel.streaming.activity import ActivityCounts, ShootComplaints
 from geopanel.streaming.complaints import BlockSurges, ComplaintBursts, OpenCases
 from geopanel.streaming.permits import PermitCalendar, PermitPages
 
 
-def stream_permit_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_permit_pages(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Stage the study's permits as saved feed pages arrive."""
-    city = City(spark, data_dir)
-    job = PermitPages(new_store(spark), city.study)
+    city = City(spark, data_dir, workspace=workspace)
+    job = PermitPages(city.store("stream_permit_pages"), city.study)
     job.catch_up(city.tables.stream("feed_pages"))
-    return job.read("records")
+    return job.store.read("records")
 
 
-def stream_permit_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_permit_amendments(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Keep a calendar of filming locations, withdrawing those of amended permits."""
-    city = City(spark, data_dir)
-    job = PermitCalendar(new_store(spark), city.street_index, city.study)
+    city = City(spark, data_dir, workspace=workspace)
+    job = PermitCalendar(city.store("stream_permit_amendments"), city.street_index, city.study)
     job.catch_up(city.tables.stream("film_permits"))
     return job.shooting_days()
 
 
-def stream_open_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_open_cases(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Track the open complaints per agency and day through repeats and later versions."""
-    job = OpenCases(new_store(spark))
-    job.catch_up(City(spark, data_dir).tables.stream("service_requests"))
+    city = City(spark, data_dir, workspace=workspace)
+    job = OpenCases(city.store("stream_open_cases"))
+    job.catch_up(city.tables.stream("service_requests"))
     return job.backlog()
 
 
-def stream_complaint_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_complaint_bursts(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Detect bursts of repeated complaints of one type from one location."""
-    city = City(spark, data_dir)
-    job = ComplaintBursts(new_store(spark), city.study)
+    city = City(spark, data_dir, workspace=workspace)
+    job = ComplaintBursts(city.store("stream_complaint_bursts"), city.study)
     job.catch_up(city.tables.stream("service_requests"))
-    return job.read("bursts")
+    return job.store.read("bursts")
 
 
-def stream_block_surges(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_block_surges(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Raise an alert when many complaints come in around one block within six hours."""
-    city = City(spark, data_dir)
-    job = BlockSurges(new_store(spark), city.ground_index, city.study)
+    city = City(spark, data_dir, workspace=workspace)
+    job = BlockSurges(city.store("stream_block_surges"), city.ground_index, city.study)
     job.catch_up(city.tables.stream("service_requests"))
-    return job.read("alerts")
+    return job.store.read("alerts")
 
 
-def stream_activity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_activity_counts(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Keep the panel's counts current while permits and complaints stream in."""
-    city = City(spark, data_dir).prepare("street_index", "feature_index")
+    city = City(spark, data_dir, workspace=workspace).prepare("street_index", "feature_index")
     maps = (city.street_index, city.feature_index, city.panel_blocks)
-    job = ActivityCounts(new_store(spark), *maps, city.study)
+    job = ActivityCounts(city.store("stream_activity_counts"), *maps, city.study)
     job.catch_up(city.tables.stream("service_requests"), city.tables.stream("film_permits"))
-    return job.read("counts")
+    return job.store.read("counts")
 
 
-def stream_shoot_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_shoot_complaints(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Report each complaint made beside a shoot while its permit is in force."""
-    city = City(spark, data_dir)
-    job = ShootComplaints(new_store(spark), city.street_index, city.study)
+    city = City(spark, data_dir, workspace=workspace)
+    job = ShootComplaints(city.store("stream_shoot_complaints"), city.street_index, city.study)
     job.catch_up(city.tables.stream("service_requests"), city.tables.stream("film_permits"))
-    return job.read("alerts")
+    return job.store.read("alerts")

@@ -7,16 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from geopanel.jobs.basemap import Basemap
 from geopanel.plans import districts, faults, geocoding, permits, street_audit, streets
 from geopanel.plans.city import City
-from geopanel.session import materialize, new_workspace, together
-from geopanel.sources.store import new_store
+from geopanel.session import materialize, together
+from geopanel.sources.map_files import files_in_table
 from geopanel.sources.tables import RawTables
 
 _SEGMENT = ["row_id", "eventid", "segment_no"]
 
 
-def street_name_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def street_name_map(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Map each short street name to all its full names."""
-    return Basemap(RawTables(spark, data_dir), new_workspace(spark)).name_map()
+    return Basemap(RawTables(spark, data_dir), workspace).name_map()
 
 
 def node_street_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,24 +26,39 @@ def node_street_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return streets.with_joined_names(streets.name_lists(city.node_names, positions))
 
 
-def street_intersections(spark: SparkSession, data_dir: str) -> DataFrame:
+def street_intersections(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Run the basemap job: find the real intersections and export them as GeoJSON."""
-    basemap = Basemap(RawTables(spark, data_dir), new_workspace(spark))
+    basemap = Basemap(RawTables(spark, data_dir), workspace)
     basemap.export_intersections()
     return streets.with_joined_names(basemap.intersections())
 
 
-def intersection_geojson_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def intersection_geojson_export(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Publish the intersections as FeatureCollection files, and list each written feature."""
-    written = Basemap(RawTables(spark, data_dir), new_workspace(spark)).export_intersections()
+    written = Basemap(RawTables(spark, data_dir), workspace).export_intersections()
     return streets.with_joined_names(
         written.select("nodeid", "streets", "x", "y", "feature", "file_name")
     )
 
 
-def intersection_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def intersection_lookup(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Build and save the lookup from an ordered pair of street names to where they meet."""
-    return Basemap(RawTables(spark, data_dir), new_workspace(spark)).pair_lookup()
+    return Basemap(RawTables(spark, data_dir), workspace).pair_lookup()
+
+
+def file_intersection_lookup(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
+    """Build and save the lookup from files of street names and points; the first in order wins."""
+    tables = RawTables(spark, data_dir)
+    basemap = Basemap(tables, workspace)
+    return basemap.first_pairs(files_in_table(tables, "intersection_files"))
 
 
 def basemap_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,13 +83,15 @@ def segment_midpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     return City(spark, data_dir).midpoints.select(*_SEGMENT, "from_node", "to_node", "x", "y")
 
 
-def shooting_day_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+def shooting_day_locations(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Place each held segment on each of its filming days, and quarantine those that fail."""
-    city = City(spark, data_dir)
+    city = City(spark, data_dir, workspace=workspace)
     kept = ["segment", "start_time", "end_time", "from_node", "to_node", "x", "y"]
     midpoints = materialize(city.midpoints.select(*_SEGMENT, *kept))
     lost = faults.combine(faults.bad_segments(city.segments), faults.unlocated_segments(midpoints))
-    new_store(spark).commit(replace={"quarantine": lost})
+    city.store("shooting_day_locations").commit(replace={"quarantine": lost})
     days = permits.shooting_days(midpoints.where(geocoding.LOCATED), city.study)
     return days.select(*_SEGMENT, "date", "x", "y")
 

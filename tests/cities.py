@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 from geopanel.sources.tables import CASE_FIELDS, PERMIT_FIELDS
 
 _TEXT, _INT, _LONG = pa.string(), pa.int32(), pa.int64()
+_POINT = pa.struct({"x": pa.float64(), "y": pa.float64()})
 ARROW_SCHEMAS = {
     "service_requests": {"row_id": _LONG, **dict.fromkeys(CASE_FIELDS, _TEXT)},
     "film_permits": {"row_id": _LONG, **dict.fromkeys(PERMIT_FIELDS, _TEXT)},
@@ -28,10 +29,17 @@ ARROW_SCHEMAS = {
         "body": _TEXT,
     },
     "street_altnames": dict.fromkeys(["pdir", "sname", "stype", "sdir", "street"], _TEXT),
-    "street_nodes": {"nodeid": _LONG, "shape": pa.struct({"x": pa.float64(), "y": pa.float64()})},
+    "street_nodes": {"nodeid": _LONG, "shape": _POINT},
     "node_stnames": {"nodeid": _TEXT, "stname": _TEXT},
     "tax_blocks": {"ord": _LONG, "boro": _INT, "block": _LONG, "boro_cd": _LONG, "geometry": _TEXT},
     "district_files": {"file_id": _LONG, "body": _TEXT},
+    "street_edges": {
+        **dict.fromkeys(["edge_id", "from_node", "to_node"], _LONG),
+        "stname": _TEXT,
+        "line": pa.list_(_POINT),
+    },
+    "tax_map_files": {"file_id": _LONG, "body": _TEXT},
+    "intersection_files": {"file_id": _LONG, "body": _TEXT},
 }
 
 
@@ -70,6 +78,18 @@ def collection(*features, crs="urn:ogc:def:crs:EPSG::2263", **layout) -> str:
     return json.dumps({"features": listed, "type": "FeatureCollection", **named}, **layout)
 
 
+def feature(geometry: dict | None, **properties) -> dict:
+    return {"type": "Feature", "properties": properties, "geometry": geometry}
+
+
+def crossing(streets, *coordinates) -> dict:
+    return feature({"type": "Point", "coordinates": coordinates}, streets=streets)
+
+
+def feature_file(features: list, **members) -> str:
+    return json.dumps({"type": "FeatureCollection", "features": features, **members})
+
+
 def case(row_id, created, x, y, **fields) -> dict:
     return {
         "row_id": row_id,
@@ -156,6 +176,8 @@ def awkward_city() -> dict:
     return {
         **_awkward_streets(),
         **_awkward_maps(),
+        **_awkward_map_files(),
+        "street_edges": _awkward_edges(),
         "service_requests": cases,
         "film_permits": permits,
         "feed_pages": _awkward_pages(cases, permits),
@@ -251,6 +273,7 @@ def _awkward_maps() -> dict:
         (5, 9, 50, polygon([[0, 0], [1, 1], [0, 0]])),
         (5, 10, 50, '{"type": "Point", "coordinates": [0, 0]}'),
         (5, 11, 50, polygon()),
+        (5, 12, 50, polygon(square) + ',"properties":{}'),
     ]
     west = (10, "West End", polygon(box(-800, -600, 450, 1200)))
     east = ("11", " east side", polygon(box(450, -600, 1600, 1200), box(800, 0, 1200, 300)))
@@ -271,6 +294,76 @@ def _awkward_maps() -> dict:
     }
 
 
+def _awkward_map_files() -> dict:
+    lots = [
+        feature(json.loads(geometry), BORO=boro, BLOCK=f"{block}.0", boro_cd=code, note='"]},[{\\')
+        for _, boro, block, code, geometry in _awkward_maps()["tax_blocks"][:47]
+    ]
+    odd = [feature(None, BORO=1, BLOCK=0.5, boro_cd="N/A"), feature(None, BORO=2**40, boro=1)]
+    odd += [
+        {"properties": None, "geometry": lots[0]["geometry"]},
+        feature(None, BORO=1, BLOCK=3, boro_cd=7),
+    ]
+    corners = [crossing([f"{i} AVENUE", f"WEST {j} STREET"], 400 * i, 300 * j) for i, j in _GRID]
+    strange = [
+        crossing(["0 AVENUE", "WEST 0 STREET", "0 AVENUE", None, 'RUE "ÉTÉ"'], 5.5, -5, "high"),
+        crossing(["1 AVENUE", "WEST 0 STREET"], "400", 0),
+        crossing(["1 AVENUE", "WEST 0 STREET"], 400, None),
+        crossing("1 AVENUE", 0, 0),
+        crossing(None, 0, 0),
+        feature({"type": "MultiPoint", "coordinates": [0, 0]}, streets=["A", "B"]),
+        feature(None, streets=["A", "B"]),
+    ]
+
+    def files(main: list, extra: list) -> list:
+        degrees = {"type": "name", "properties": {"name": "OGC:1.3:CRS84"}}
+        # Deliberately corrupted bodies, made up for the tests.
+        refused = [
+            None,
+            "",
+            feature_file(main)[:-1],
+            feature_file(main).replace("null", "nul") + "{",
+        ]
+        refused += [feature_file(main, crs=degrees), json.dumps(main[0])]
+        indented = json.dumps({"bbox": [0, 1], **json.loads(feature_file(extra))}, indent=1)
+        return [
+            *enumerate(refused),
+            (2**62, feature_file(main)),
+            (-4, indented),
+            (9, feature_file([])),
+        ]
+
+    return {"tax_map_files": files(lots, odd), "intersection_files": files(corners * 2, strange)}
+
+
+def _awkward_edges() -> list:
+    node = {corner: number for number, corner in enumerate(_GRID, 10)}
+    edges = [
+        (node[i, j], node[k, m], name, [(400 * i, 300 * j), (400 * k, 300 * m)])
+        for i, j in _GRID
+        for (k, m), name in (((i + 1, j), f" W {j} ST "), ((i, j + 1), f"{i} AVE"))
+        if (k, m) in node and (i + 2 * k + 5 * j + m) % 9 != 4
+    ]
+    a, b, straight = node[0, 0], node[1, 0], [(0, 0), (400, 0)]
+    edges += [
+        (b, a, "W 0 ST", straight),
+        (a, 900, "W 0 ST", [(0, 0), (150, 0)]),
+        (900, b, "W 0 ST", [(150, 0), (150, 0), (400, 0)]),
+        (a, b, None, [(0, 0), (200, -500), (400, 0)]),
+        (a, a, "W 0 ST", [(0, 0), (0, 0)]),
+        (a, None, "W 0 ST", straight),
+        (a, b, "W 0 ST", [(0, 0)]),
+        (a, b, "W 0 ST", [(0, 0), (math.nan, 0)]),
+        (a, b, "W 0 ST", [(0, 0), (1, None)]),
+    ]
+    for j in range(-2, 4):
+        bend = [(-800, 300 * j), (-600, 300 * j + 700), (-400, 300 * j)]
+        edges = [edge for edge in edges if edge[:2] != (node[-2, j], node[-1, j])]
+        edges.append((node[-2, j], node[-1, j], f"W {j} ST", bend))
+    rows = [(*edge[:3], [{"x": x, "y": y} for x, y in edge[3]]) for edge in edges]
+    return [(50 - number, *row) for number, row in enumerate([*rows, (a, b, "W 0 ST", None)])]
+
+
 def _some_time(chance: random.Random, days: int = 100) -> datetime:
     day = datetime(2023, 7, 28) + timedelta(days=chance.randrange(days))
     return day.replace(hour=chance.randrange(24))
@@ -369,6 +462,7 @@ def _awkward_pages(cases: list, permits: list) -> list:
     ]
     # Deliberately corrupted bodies, made up for the tests.
     corrupted = [None, "", "{}", "[null]", "[1]", "[[]]", "[{}] junk", "[{'a': 1}]", '[{"a": "b']
+    corrupted += ['[{"a":"1"}],"meta":{"n":1}', '[{}],"closed":true} junk']
     answers += [(4, 0, body) for body in corrupted]
     return [fetch(number, *answer) for number, answer in enumerate(answers)]
 

@@ -6,17 +6,17 @@ import json
 from datetime import date
 from pathlib import Path
 
+import duckdb
 import pytest
 from pyspark.errors import PySparkException
 
 from geopanel import Study, cli
 from geopanel.jobs import extract
-from geopanel.jobs.basemap import Basemap
 from geopanel.jobs.panel import PANEL_TABLE, result_store, run_panel_job
-from geopanel.plans import blocks, panel
+from geopanel.plans import blocks, panel, zones
 from geopanel.plans.city import City
 from geopanel.plans.faults import UnreadableInput
-from geopanel.queries import definitions, panels
+from geopanel.queries import definitions, effects, panels
 from geopanel.sources.store import Store
 from geopanel.sources.tables import RawTables
 from tests import cities
@@ -97,8 +97,11 @@ def test_the_maps_may_come_as_geojson_files(spark, tiny, tmp_path):
     (tax_map := tmp_path / "tax map").mkdir()
     for name, part in {"part a": features[:7], "part b": features[7:]}.items():
         (tax_map / name).write_text(json.dumps({"type": "FeatureCollection", "features": part}))
-    Basemap(tiny, str(tmp_path / "maps")).export_intersections()
-    (exported,) = Store(spark, tmp_path / "maps" / "intersections").folders("rows")
+    (tax_map / "part c").write_text(cities.feature_file(features)[:-1])
+    # The features have no ids, and the second place where two streets meet must lose.
+    places = [(3, 700, 150), (1, 0, 150), (2, 300, 150), (1, -9000, -9000)]
+    corners = [cities.crossing([f"{n} AVENUE", "A STREET"], x, y) for n, x, y in places]
+    (crossings := tmp_path / "crossings.geojson").write_text(cities.feature_file(corners))
 
     feeds = {name: city[name] for name in ("service_requests", "film_permits")}
     results = run_panel_job(
@@ -106,9 +109,51 @@ def test_the_maps_may_come_as_geojson_files(spark, tiny, tmp_path):
         str(tmp_path / "work"),
         THREE_DAYS,
         tax_map_geojson=str(tax_map),
-        intersections_geojson=exported,
+        intersections_geojson=str(crossings),
     )
     assert tuples(results.read(PANEL_TABLE)) == BY_HAND
+    refused = results.read("quarantine").where("reason = 'bad_file'")
+    assert tuples(refused.select("feed", "row_id")) == [("tax_map_files", 3)]
+
+
+def test_any_layer_key_fields_and_names(spark, tiny):
+    city = City(spark, tiny.folder, THREE_DAYS)
+    counted = {"permits": city.shooting_days, "cases_311": city.case_points}
+    as_blocks = panel.zone_panel(
+        city.tax_map, counted, THREE_DAYS, keys=blocks.BLOCK, kept=["boro_cd"]
+    )
+    assert tuples(as_blocks.where("boro_cd IS NOT NULL")) == BY_HAND
+
+    layer = city.tax_map.where("boro > 1").toDF("place", "x", "first lot", "date", "geometry")
+    options = {"keys": ["x"], "kept": ["first lot", "date"], "order": ["place"], "date": "day"}
+    boroughs = panel.zone_panel(layer, {"all calls": city.case_points}, THREE_DAYS, **options)
+    assert boroughs.columns == ["x", "day", "first lot", "date", "all calls"]
+    assert tuples(boroughs) == [
+        (boro, date(2023, 8, 1 + day), 1, district, calls[day])
+        for boro, district, calls in [(2, 201, (1, 1, 0)), (3, 301, (1, 0, 1))]
+        for day in range(3)
+    ]
+    with pytest.raises(ValueError, match="name of its own"):
+        panel.zone_panel(layer, {"DAY": city.case_points}, THREE_DAYS, **options)
+
+
+def test_a_scaffold_with_another_key_and_date_column(spark, tiny):
+    city = City(spark, tiny.folder, THREE_DAYS)
+    scaffold = panel.calendar(zones.zones(city.tax_map, ["boro"], []), THREE_DAYS, ["boro"], "day")
+    index = zones.feature_index(city.tax_map, ["boro"], 200)
+    counted = panel.add_nearby_counts(scaffold, index, city.case_points, "calls", date="day")
+    assert tuples(
+        counted.where("boro = 3").selectExpr("day(day)", "calls")
+    ) == [(1, 1), (2, None), (3, 1)]
+
+
+def test_analyses_and_other_tools_read_the_saved_panel(spark, tiny, tmp_path):
+    for _ in range(2):
+        run_panel_job(tiny, str(tmp_path))
+    months = f"SELECT month(month), count(*) FROM '{tmp_path}/results/{PANEL_TABLE}/*/*.parquet'"
+    assert tuples(duckdb.sql(f"{months} GROUP BY 1").fetchall()) == [(8, 155), (9, 150), (10, 155)]
+    from_saved = effects.block_filming_lift(spark, "no/such/folder", str(tmp_path))
+    assert_same_rows(from_saved, effects.block_filming_lift(spark, tiny.folder))
 
 
 def test_a_moved_window_equals_its_definition(spark, folder_of, sql_on):
