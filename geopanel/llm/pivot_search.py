@@ -142,12 +142,9 @@ class PivotIndex:
 
         homes = materialize(self._probes(asked.withColumn("to_beat", F.lit(NO_SCORE))))
         nearby = materialize(visit(homes))
-        bars = nearby.groupBy("query_id").agg(
-            F.when(F.count("*") == k, F.min("score")).alias("to_beat")
-        )
-        bounded = homes.join(bars, "query_id", "left").withColumn(
-            "to_beat", F.coalesce("to_beat", F.lit(NO_SCORE))
-        )
+        lowest = F.when(F.count("*") == k, F.min("score")).alias("lowest")
+        bars = homes.join(nearby.groupBy("query_id").agg(lowest), "query_id", "left")
+        bounded = bars.withColumn("to_beat", F.coalesce("lowest", "to_beat")).drop("lowest")
         best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         return (
             nearby.union(visit(self._probes(bounded)))
