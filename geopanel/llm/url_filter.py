@@ -191,7 +191,8 @@ def _shrink(groups: DataFrame, correlation: float) -> DataFrame:
 
 def _correlation(groups: DataFrame, parent: str) -> float:
     """The beta-binomial's correlation, from how much more siblings differ than by chance."""
-    families = groups.where("labelled > 0").groupBy(parent).agg(
+    # A single page cannot tell the two apart, and would only add noise.
+    families = groups.where("labelled >= 2").groupBy(parent).agg(
         *named(
             freedom="count(*) - 1",
             mean="avg(bad / labelled)",
