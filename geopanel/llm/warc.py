@@ -2,7 +2,8 @@
 
 Of all captures with one payload, a single one is stored as a ``response``. The others become
 ``revisit`` records that point to it. Only headers are brought together by payload digest, and a
-digest with many captures is reduced before the shuffle and joined in salted parts.
+digest with many captures is reduced before the shuffle and joined in salted parts. Payloads are
+written where they are read, unless the revisits are too many to name to every executor.
 
 Spark writes and reads the files, so archives work on any file system that it reaches and a retried
 task leaves nothing behind. Python only compresses records and cuts files into records.
@@ -25,8 +26,8 @@ from pyspark.sql import functions as F
 
 from geopanel.functions.columns import named
 from geopanel.llm.expressions import bind
-from geopanel.operators.keyed import salted_join
-from geopanel.session import materialize
+from geopanel.operators.keyed import key_set, salted_join
+from geopanel.session import materialize, spread
 from geopanel.sources.files import Files, literal_path
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -65,22 +66,11 @@ def write_archives(
     are ignored.
     """
     spark = pages.sparkSession
-    captures = _captures(pages, id_column, url_column, payload_column)
-    headers = materialize(captures.drop("payload"))
-
-    eligible = headers.where(F.col("payload_bytes") >= min_revisit_bytes)
-    originals = (
-        eligible.groupBy("digest")
-        .agg(*named(original="max(struct(page_id, record_id, url))", captures="count(*)"))
-        .where("captures > 1")
-    )
-    revisits = (
-        salted_join(eligible.select("digest", "record_id"), originals, ["digest"], "record_id")
-        .where("record_id != original.record_id")
-        .select("record_id", "original")
-        .dropDuplicates(["record_id"])
-    )
-    records = captures.dropDuplicates(["record_id"]).join(revisits, "record_id", "left")
+    captures = _captures(spread(pages), id_column, url_column, payload_column)
+    headers = materialize(captures.groupBy(*captures.drop("payload").columns).count())
+    revisits = materialize(_revisits(headers.where(F.col("payload_bytes") >= min_revisit_bytes)))
+    responses = _responses(captures, revisits, headers.where("count > 1"))
+    records = responses.unionByName(revisits.drop("count"), allowMissingColumns=True)
 
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     mean_bytes = headers.selectExpr("coalesce(avg(payload_bytes), 0) + 512").first()[0]
@@ -178,6 +168,28 @@ def _captures(pages: DataFrame, id_column: str, url_column: str, payload_column:
     return captures.withColumn("record_id", F.concat(F.lit("<urn:uuid:"), uuid, F.lit(">")))
 
 
+def _revisits(headers: DataFrame) -> DataFrame:
+    """The headers whose payload another capture stores, each with that ``original``."""
+    originals = (
+        headers.groupBy("digest")
+        .agg(*named(original="max(struct(page_id, record_id, url))", captures="count(*)"))
+        .where("captures > 1")
+        .drop("captures")
+    )
+    shared = salted_join(headers, originals, ["digest"], "record_id")
+    return shared.where("record_id != original.record_id")
+
+
+def _responses(captures: DataFrame, revisits: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The captures that are not revisits, with one row for each of those that are repeated."""
+    stored = captures.join(key_set(revisits, "record_id"), "record_id", "left_anti")
+    if repeated.isEmpty():
+        return stored
+    repeats = key_set(repeated, "record_id")
+    once = stored.join(repeats, "record_id", "left_semi").dropDuplicates(["record_id"])
+    return stored.join(repeats, "record_id", "left_anti").union(once)
+
+
 def _record(date: str) -> Column:
     """The bytes of a capture's record, which is a revisit if the capture has an ``original``."""
     is_revisit = F.col("original").isNotNull()
