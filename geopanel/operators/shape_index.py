@@ -22,7 +22,7 @@ from geopanel.operators import grid
 from geopanel.operators.keyed import key_set
 from geopanel.session import materialize
 
-CELL_SIZE = 1400.0
+CELL_SIZE = 800.0
 EDGES_PER_CHAIN = 24
 MAX_BROADCAST_CHAINS = 20_000
 

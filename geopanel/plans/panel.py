@@ -77,12 +77,22 @@ def weighted_counts(
     """Sum each named weight over the pairs of a point and a feature near it, per block and day.
 
     ``features`` is a `geopanel.plans.zones.feature_index`. Block-days without a pair have no row.
+    Geometry is tested once per location, which carries its daily sums along: at most one per day of
+    the window, however busy it is.
     """
-    weighted = points.select("x", "y", "date", *weights.values()).toDF(
-        "x", "y", "date", *(f"_weight_{number}" for number in range(len(weights)))
+    own = [f"_weight_{number}" for number in range(len(weights))]
+    locations = (
+        points.select("x", "y", "date", *weights.values())
+        .toDF("x", "y", "date", *own)
+        .groupBy("x", "y", "date")
+        .agg(*named(**{weight: f"sum({weight})" for weight in own}))
+        .repartition("x", "y")
+        .groupBy("x", "y")
+        .agg(*named(_days=f"sort_array(collect_list(struct(date, {', '.join(own)})))"))
     )
-    sums = {name: f"sum(_weight_{n} * points * features)" for n, name in enumerate(weights)}
-    return features.near(weighted).groupBy(*zones.keys_of(features), "date").agg(*named(**sums))
+    sums = {name: f"sum({weight} * features)" for name, weight in zip(weights, own)}
+    pairs = features.near(locations).selectExpr(*features.keys, "inline(_days)")
+    return pairs.groupBy(*zones.keys_of(features), "date").agg(*named(**sums))
 
 
 def activity_counts(features: ShapeIndex, days: DataFrame, case_points: DataFrame) -> DataFrame:
