@@ -104,22 +104,17 @@ class Shard:
         self._points = np.split(points[order], starts[1:])
         self.scores_computed = 0
 
-    def search(
-        self, queries: np.ndarray, to_beat: np.ndarray, k: int, excluded: np.ndarray | None
-    ) -> np.ndarray:
+    def search(self, queries: np.ndarray, to_beat: np.ndarray, k: int) -> np.ndarray:
         """Three rows, query number, id and score, for each query's best that reach ``to_beat``."""
         found = [np.empty((3, 0), np.int64)]
         for start in range(0, len(queries), _QUERIES_AT_ONCE):
             block = slice(start, start + _QUERIES_AT_ONCE)
-            own = None if excluded is None else excluded[block]
-            hits = self._expand(queries[block], to_beat[block], k, own)
+            hits = self._expand(queries[block], to_beat[block], k)
             hits = hits[:, np.lexsort((hits[1], -hits[2], hits[0]))]
             found.append(hits[:, places_in_runs(np.bincount(hits[0])) < k] + [[start], [0], [0]])
         return np.concatenate(found, axis=1)
 
-    def _expand(
-        self, queries: np.ndarray, to_beat: np.ndarray, k: int, excluded: np.ndarray | None
-    ) -> np.ndarray:
+    def _expand(self, queries: np.ndarray, to_beat: np.ndarray, k: int) -> np.ndarray:
         """Visit each query's annuli from the highest bound down, until none can change its result.
 
         The steps widen fourfold, so that the queries at one annulus share a matrix product.
@@ -139,11 +134,9 @@ class Shard:
                 ids = self._ids[annulus]
                 scores = (factors[asking] @ self._points[annulus].T).astype(np.int64)
                 self.scores_computed += scores.size
-                if excluded is not None:
-                    scores[excluded[asking, None] == ids] = NO_SCORE
                 best[asking] = np.partition(np.hstack([best[asking], scores]), -k, axis=1)[:, -k:]
                 bar = best[asking, :1]
-                tied = (scores == bar) & (bar > NO_SCORE)
+                tied = scores == bar
                 row, column = np.nonzero((scores > bar) | (tied & (tied.cumsum(axis=1) <= k)))
                 hits.append(np.stack([asking[row], ids[column], scores[row, column]]))
             first, last = last, 4 * last

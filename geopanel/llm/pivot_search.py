@@ -23,11 +23,12 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from geopanel.functions.columns import named
+from geopanel.functions.columns import evaluated_once, named
 from geopanel.llm import annuli
 from geopanel.llm.annuli import NO_SCORE, Annuli
 from geopanel.llm.batches import places_in_runs
 from geopanel.llm.partitioning import bounded_sample
+from geopanel.operators.keyed import salted_join
 from geopanel.session import materialize, task_count
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -118,21 +119,33 @@ class PivotIndex:
         """Each query's ``k`` highest scores, as ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
         Ties go to the smaller id, and a query with fewer candidates gets them all: none from an
-        empty index. A task holds one shard and about ``lane_queries`` queries; a shard that more
-        of them want is copied to several tasks.
+        empty index. Equal queries are searched once. A task holds one shard and about
+        ``lane_queries`` of them; a shard that more of them want is copied to several tasks.
         """
         if k < 1:
             raise ValueError("k must be at least 1")
         asked = _usable(queries, id_column, vector_column).toDF("query_id", "vector")
+        asked = materialize(asked)
+        distinct = asked.groupBy("vector").agg(*named(query_id="min(query_id)"))
+        # One result more than wanted leaves enough for each copy to leave itself out.
+        best = self._best(distinct.select(*asked.columns), k + exclude_own_id, lane_queries)
+        hits = "filter(hits, hit -> hit.vec_id != query_id)" if exclude_own_id else "hits"
+        return (
+            salted_join(asked, best, ["vector"], "query_id")
+            .selectExpr("query_id", f"posexplode(slice({hits}, 1, {int(k)})) AS (place, hit)")
+            .selectExpr("query_id", "place + 1 AS rank", "hit.vec_id", "hit.score")
+        )
+
+    def _best(self, asked: DataFrame, k: int, lane_queries: int) -> DataFrame:
+        """Each query's ``vector`` with its best ``hits``, in order."""
         pivots = self.directory.pivots
 
         def search_shard(entries: pa.Table, probes: pa.Table) -> pa.Table:
             ids, pivot, distance = (entries[c].to_numpy() for c in ("id", "pivot", "distance"))
             points, questions = (_matrix(t["vector"], pivots.shape[1]) for t in (entries, probes))
             query_ids = probes["query_id"].to_numpy()
-            query, vec_id, score = annuli.Shard(pivots, ids, points, pivot, distance).search(
-                questions, probes["to_beat"].to_numpy(), k, query_ids if exclude_own_id else None
-            )
+            shard = annuli.Shard(pivots, ids, points, pivot, distance)
+            query, vec_id, score = shard.search(questions, probes["to_beat"].to_numpy(), k)
             return pa.table({"query_id": query_ids[query], "vec_id": vec_id, "score": score})
 
         def visit(probes: DataFrame) -> DataFrame:
@@ -150,6 +163,10 @@ class PivotIndex:
             nearby.union(visit(self._probes(bounded)))
             .select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
             .where(F.col("rank") <= k)
+            .groupBy("query_id")
+            .agg(*named(hits="sort_array(collect_list(struct(rank, vec_id, score)))"))
+            .join(homes, "query_id")
+            .select("vector", "hits")
         )
 
     def _probes(self, queries: DataFrame) -> DataFrame:
@@ -196,7 +213,7 @@ class PivotIndex:
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     typed = rows.select(
         F.col(id_column).cast("long").alias("id"),
-        F.col(vector_column).cast("array<long>").alias("vector"),
+        evaluated_once(F.col(vector_column).cast("array<long>")).alias("vector"),
     )
     squared_norm = F.expr("aggregate(vector, 0D, (total, x) -> total + double(x) * x)")
     valid = typed.where(F.col("id").isNotNull() & (squared_norm < _MAX_SQUARED_NORM))

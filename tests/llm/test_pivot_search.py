@@ -60,7 +60,7 @@ def test_bounds_rule_out_most_of_clustered_data():
     points = clustered(1, 6000, 16)
     pivots = annuli.fit_pivots(points[:1000], 60)
     shard = annuli.Shard(pivots, np.arange(6000), points, *annuli.nearest_pivots(points, pivots))
-    _, _, scores = shard.search(points[:100], np.full(100, annuli.NO_SCORE), 5, None)
+    _, _, scores = shard.search(points[:100], np.full(100, annuli.NO_SCORE), 5)
     assert (scores.reshape(100, 5) == np.sort(points[:100] @ points.T)[:, :-6:-1]).all()
     assert shard.scores_computed < 0.2 * 100 * 6000
 
