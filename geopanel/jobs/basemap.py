@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ INTERSECTION_PROPERTIES = "nodeid bigint, streets array<string>"
 LOOKUP_PROPERTIES = "street_a string, street_b string, nodeid bigint, copies bigint"
 
 _FEATURE = ["file_id", "feature_no"]
+_LOG = logging.getLogger(__name__)
 
 
 def read_intersections(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -173,6 +175,8 @@ class Basemap:
     ) -> DataFrame:
         def build() -> dict[str, DataFrame]:
             features, refused = files.read()
+            if count := refused.count():
+                _LOG.warning("quarantining %d unusable files of %s", count, files.origin)
             return {"rows": parse(features), "quarantine": refused}
 
         return self._stage(name, build, origin=files.origin).read("rows")

@@ -13,9 +13,7 @@ from geopanel.plans.city import City
 def case_rate_model(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Learn the complaints to expect per block and day through September, and score October."""
     city = City(spark, data_dir, workspace=workspace)
-    return case_rate.score_held_out(
-        city.panel, city.store("case_rate_model"), until=date(2023, 9, 30)
-    )
+    return case_rate.score_held_out(city.panel, city.store("case_rates"), until=date(2023, 9, 30))
 
 
 def district_case_forecast(

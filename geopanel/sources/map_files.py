@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from geopanel.functions.columns import named
 from geopanel.functions.parsing import is_json
-from geopanel.operators.keyed import attach
+from geopanel.operators.keyed import attach, key_set
 from geopanel.session import fan_out, materialize
 from geopanel.sources.geojson import check_collections
 from geopanel.sources.json_cutter import OUTLINE, cut_documents
@@ -83,10 +83,12 @@ def _located(lines: DataFrame, names: list[str]) -> DataFrame:
 
 def _chunks(lines: DataFrame) -> DataFrame:
     """Put files that were read as lines ending at opening braces together again, in order."""
-    so_far = "OVER (PARTITION BY file_id ORDER BY split, turn ROWS UNBOUNDED PRECEDING)"
+    in_order = "PARTITION BY file_id ORDER BY split, turn"
+    so_far = f"OVER ({in_order} ROWS UNBOUNDED PRECEDING)"
     opening = f"if(count(*) {so_far} > 1, '{{', '')"
     # A brace at the very end starts no line, and shows only in the size of the file.
-    closing = f"if(sum(octet_length(line) + 1) {so_far} = size, '{{', '')"
+    is_last = f"lead(turn) OVER ({in_order}) IS NULL"
+    closing = f"if({is_last} AND sum(octet_length(line) + 1) {so_far} = size, '{{', '')"
     return lines.selectExpr("file_id", f"binary(concat({opening}, line, {closing})) AS chunk")
 
 
@@ -104,7 +106,8 @@ def _collections(chunks: DataFrame) -> tuple[DataFrame, DataFrame]:
             "file_id", "reason", "bigint(get(features, 0)) AS array_no"
         )
     )
-    features = attach(pieces, files, ["file_id", "array_no"], "left_semi").selectExpr(
+    array = ["file_id", "array_no"]
+    features = attach(pieces, key_set(files, *array), array, "left_semi").selectExpr(
         "file_id", "int(element_no) AS feature_no", "text AS feature"
     )
     return features, files.where("reason IS NOT NULL").drop("array_no")
@@ -118,4 +121,5 @@ def _feature_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         )
     )
     refused = features.where("NOT is_json").selectExpr("file_id", "'bad_json' AS reason").distinct()
-    return attach(features.drop("is_json"), refused, ["file_id"], "left_anti"), refused
+    accepted = attach(features, key_set(refused, "file_id"), ["file_id"], "left_anti")
+    return accepted.drop("is_json"), refused
