@@ -96,13 +96,17 @@ def with_fingerprints(
 
 def likeness(one: Column, other: Column) -> Column:
     """The share of slots in which two fingerprints agree, from 0 to 1; null if either is null."""
-    slots = F.sequence(F.lit(1), F.least(F.length(one), F.length(other)), F.lit(SLOT_BYTES))
 
-    def count(agreeing: Column, start: Column) -> Column:
-        same = F.substring(one, start, SLOT_BYTES) == F.substring(other, start, SLOT_BYTES)
-        return agreeing + same.cast("int")
+    def share(pair: Column) -> Column:
+        def count(agreeing: Column, start: Column) -> Column:
+            a, b = (F.substring(pair[side], start, SLOT_BYTES) for side in (0, 1))
+            return agreeing + (a == b).cast("int")
 
-    return F.aggregate(slots, F.lit(0), count) / (F.length(one) / SLOT_BYTES)
+        starts = F.sequence(F.lit(1), F.length(pair[0]), F.lit(SLOT_BYTES))
+        return F.aggregate(starts, F.lit(0), count) / (F.length(pair[0]) / SLOT_BYTES)
+
+    # Inside a lambda, Spark would take a column's name for an earlier alias of the same select.
+    return bind(F.array(one, other), share)
 
 
 def _number_occurrences(by_kmer: Column) -> Column:

@@ -69,5 +69,11 @@ def test_order_and_repetition_matter(spark):
     assert mean_likeness(spark, repeated, OrderMinHash(k=3, symbol=CHARACTERS)) < 0.1
 
 
+def test_likeness_beside_an_alias_of_the_same_name(spark):
+    pairs = frame(spark, [(b"abcd", b"abce"), (b"abcd", None)], "a binary, b binary")
+    found = pairs.select(F.hex("a").alias("a"), likeness(F.col("a"), F.col("b")))
+    assert_same_rows(found, [("61626364", 0.5), ("61626364", None)])
+
+
 def test_an_empty_table(spark):
     assert with_fingerprints(documents(spark, [])).isEmpty()
