@@ -114,11 +114,12 @@ def _export(options: argparse.Namespace) -> None:
 
 
 def _query(options: argparse.Namespace) -> None:
-    query, extra = QUERIES[options.name], [options.workspace] if options.workspace else []
+    query = QUERIES[options.name]
+    extra = {"workspace": options.workspace} if options.workspace else {}
     if extra and "workspace" not in inspect.signature(query).parameters:
         raise ValueError(f"{options.name} has no use for a workspace")
     spark = build_session()
-    result = query(spark, options.data_dir, *extra)
+    result = query(spark, options.data_dir, **extra)
     if options.output:
         output = Store(spark, options.output)
         exports.save_dataset(result, output, options.format, options.name)

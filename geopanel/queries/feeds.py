@@ -125,7 +125,9 @@ def permit_version_history(
     return merge_permit_batch(city.store("permit_history"), city.tables.read("film_permits"))
 
 
-def quarantined_rows(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def quarantined_rows(
+    spark: SparkSession, data_dir: str, strict: bool = False, workspace: str | None = None
+) -> DataFrame:
     """List every feed row and segment that the panel cannot use, with the reason.
 
     In strict mode an unreadable time, number or segment raises an error once the list is saved.
