@@ -128,13 +128,16 @@ def parse_point_features(features: DataFrame, properties: str) -> DataFrame:
     Each is null unless it is a finite number.
     """
     layout = "struct<type: string, coordinates: array<variant>>"
-    parsed = parse_features(features, properties).withColumn(
-        "geometry", evaluated_once(strict_json("geometry", layout))
+    ordinates = F.expr("""transform(
+        if(geometry.type = 'Point', geometry.coordinates, NULL),
+        ordinate -> try_cast(to_json(ordinate) AS double))""")
+    return (
+        parse_features(features, properties)
+        .withColumn("geometry", strict_json("geometry", layout))
+        .withColumn("geometry", evaluated_once(ordinates))
+        .withColumns({"x": finite("get(geometry, 0)"), "y": finite("get(geometry, 1)")})
+        .drop("geometry")
     )
-    ordinates = "if(geometry.type = 'Point', geometry.coordinates, NULL)"
-    ordinate = f"try_cast(to_json(get({ordinates}, {{}})) AS double)"
-    position = {axis: finite(ordinate.format(place)) for place, axis in enumerate("xy")}
-    return parsed.withColumns(position).drop("geometry")
 
 
 def as_features(rows: DataFrame, geometry: str, properties: Sequence[str]) -> DataFrame:
