@@ -34,6 +34,9 @@ THRESHOLD = 0.5
 _BIAS = -5.0
 _MOMENTUM, _RATE = 0.9, 10.0
 _SHINGLE_WORDS = 5
+_VOTES_PER_USE, _MAX_USES, _SHORT_TEXT_FEATURES = 256, 6, 500
+# What only one of several confirmed texts has may be its subject, not its abuse.
+_MIN_WITNESSES = 2
 
 
 @dataclass(frozen=True)
@@ -193,28 +196,23 @@ def _sample(docs: DataFrame, text_column: str, size: int) -> DataFrame:
 def _enriched_features(
     sample: DataFrame, toxic_texts: int, unlabelled_texts: int, training: Training
 ) -> np.ndarray:
-    """The sorted hashes of the features that toxic texts most clearly have more often."""
-
-    def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, hashes in word_features(batch["text"]):
-                seen = pa.table(
-                    {"feature": hashes, "toxic": batch["toxic"].take(rows), "row": rows}
-                )
-                once = seen.group_by(seen.column_names, use_threads=False).aggregate([])
-                grouped = once.group_by(["feature", "toxic"], use_threads=False)
-                yield from grouped.aggregate([("row", "count")]).to_batches()
-
+    """The sorted hashes of the features that toxic texts most clearly use more often."""
     share = toxic_texts / (toxic_texts + unlabelled_texts)
     hits, others = F.col("hits"), F.col("others")
     evidence = 2 * (
         hits * F.ln(hits / (hits + others) / share)
         + F.coalesce(others * F.ln(others / (hits + others) / (1 - share)), F.lit(0.0))
     )
+    totals = named(
+        hits=f"sum(if(toxic, votes_sum, 0)) / {_VOTES_PER_USE}",
+        others=f"sum(if(toxic, 0, votes_sum)) / {_VOTES_PER_USE}",
+        witnesses="sum(if(toxic, votes_count, 0))",
+    )
     best = (
-        sample.mapInArrow(count_texts, "feature long, toxic boolean, row_count long")
+        sample.mapInArrow(_votes, "feature long, toxic boolean, votes_sum long, votes_count long")
         .groupBy("feature")
-        .agg(*named(hits="sum(if(toxic, row_count, 0))", others="sum(if(toxic, 0, row_count))"))
+        .agg(*totals)
+        .where(F.col("witnesses") >= min(toxic_texts, _MIN_WITNESSES))
         .where((hits > share * (hits + others)) & (evidence >= training.min_evidence))
         .orderBy(evidence.desc(), "feature")
         .limit(training.max_features)
@@ -222,6 +220,24 @@ def _enriched_features(
     return np.sort(np.array([row.feature for row in best.collect()], np.int64))
 
 
+def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per feature and kind of text, the votes that some texts give it, and how many texts vote.
+
+    Abuse repeats itself, so a text's first few uses of a feature all count. A long text has many
+    features by chance, so its uses count for less. Votes are whole, and add up alike in any order.
+    """
+    for batch in batches:
+        for rows, hashes in word_features(batch["text"]):
+            seen = pa.table({"feature": hashes, "row": rows})
+            used = seen.group_by(seen.column_names, use_threads=False).aggregate([("row", "count")])
+            row, uses = used["row"].to_numpy(), used["row_count"].to_numpy()
+            worth = np.sqrt(np.minimum(_SHORT_TEXT_FEATURES / np.bincount(rows)[row], 1))
+            votes = np.ceil(_VOTES_PER_USE * worth * np.minimum(uses, _MAX_USES)).astype(np.int64)
+            cast = {"feature": used["feature"], "toxic": batch["toxic"].take(row), "votes": votes}
+            grouped = pa.table(cast).group_by(["feature", "toxic"], use_threads=False)
+            yield from grouped.aggregate([("votes", "sum"), ("votes", "count")]).to_batches()
+
+
 def _minimise_risk(examples: pa.Table, width: int, prior: float, steps: int) -> np.ndarray:
     """Weights with a low non-negative risk under the sigmoid loss, by projected descent."""
     toxic = examples["toxic"].to_numpy()

@@ -53,6 +53,17 @@ def test_wrong_labels_and_a_flood_of_toxic_near_copies_do_little_harm(spark):
     assert list(again.weights) == list(fitted.weights)
 
 
+def test_abuse_that_few_confirmed_texts_repeat_is_learnt(spark):
+    # This insult and the harmless word are made up for the test.
+    ranting = [(n, f"{prose(n, 40)} zwackles zwackler zwackling zwackled") for n in range(30)]
+    on_topic = (30, f"{prose(30, 40)} snorfwit" + " quiltwork" * 6)
+    confirmed = corpus(spark, range(0, 320, 8)).union(documents(spark, [*ranting[:3], on_topic]))
+    unlabelled = corpus(spark, range(1000, 2000)).union(documents(spark, ranting[3:12]))
+    fitted = toxicity.train(confirmed, unlabelled, 0.13)
+    unseen = documents(spark, [*ranting[12:], (99, f"{prose(99, 40)} quiltwork quiltwork")])
+    assert tuples(toxicity.drop_toxic(unseen, fitted).select("doc_id")) == [(99,)]
+
+
 def test_odd_rows_get_scores(spark, model):
     long = prose(1, 60_000)
     rows = [(1, None), (2, ""), (3, "?!"), (4, f"{long} GRUMBLEXES"), (None, "snorfwit"), (2, "")]
