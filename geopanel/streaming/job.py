@@ -23,6 +23,8 @@ from geopanel.operators.keyed import key_set
 from geopanel.session import fan_out, materialize, together
 from geopanel.sources.store import Store
 
+_DAYS_PER_PART = (32, 16, 8, 4, 2)
+
 
 @dataclass(frozen=True)
 class Keyed:
@@ -35,12 +37,18 @@ class Keyed:
     """
 
     key: str
-    date: str = "'any'"
+    date: str | None = None
     fold: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
-    def part(self, buckets: int) -> str:
+    def period(self, days: int) -> str:
+        """The name of the run of so many days that a row lies in, as SQL."""
+        if self.date is None:
+            return "'any'"
+        return f"string(date_sub({self.date}, pmod(unix_date({self.date}), {days})))"
+
+    def part(self, days: int, buckets: int) -> str:
         """The name of a row's part, as SQL."""
-        return f"concat({self.date}, '_', pmod(xxhash64({self.key}), {buckets}))"
+        return f"concat({self.period(days)}, '_', pmod(xxhash64({self.key}), {buckets}))"
 
 
 class StreamJob(ABC):
@@ -97,7 +105,7 @@ class StreamJob(ABC):
             for log, rows in append.items():
                 append[log] = self.store.read(log, last=recent).unionByName(rows)
         for table, (rows, layout) in zip(self.keyed, together(self.store.spark, *merges)):
-            same_parts = layout["buckets"] == self._layout(table)["buckets"]
+            same_parts = layout["split"] == self._layout(table)["split"]
             (append if same_parts else replace)[table] = rows
             notes[f"layout of {table}"] = layout
         self.store.commit(
@@ -115,7 +123,7 @@ class StreamJob(ABC):
 
     def stored_around(self, table: str, rows: DataFrame) -> DataFrame:
         """The parts of a keyed table in which some rows would lie."""
-        part = self.keyed[table].part(self._layout(table)["buckets"])
+        part = self.keyed[table].part(*self._layout(table)["split"])
         return self.store.read(table, parts=set(rows.selectExpr(f"collect_set({part})").first()[0]))
 
     def unseen(self, table: str, rows: DataFrame) -> DataFrame:
@@ -127,27 +135,30 @@ class StreamJob(ABC):
         return materialize(rows.join(seen, "row_id", "left_anti").select(*rows.columns))
 
     def _layout(self, table: str) -> dict[str, Any]:
-        """A keyed table's number of ``buckets``, and the ``changes`` that each day has had."""
-        return self.store.note(f"layout of {table}", {"buckets": 0, "changes": {}})
+        """A keyed table's ``split``, as days per part and buckets, and each day's ``changes``."""
+        return self.store.note(f"layout of {table}", {"split": None, "changes": {}})
 
     def _merged(self, table: str, changes: DataFrame) -> tuple[DataFrame, dict[str, Any]]:
         """The new rows of the parts that some changes touch, and the table's new layout.
 
-        When the busiest day may have outgrown its parts, the buckets double and all are rewritten.
+        Quiet days share a part, so that a small table has few files. When the busiest day may have
+        outgrown its parts, they get fewer days, or else twice the buckets, and all are rewritten.
         That costs each row two more writes on average.
         """
         keyed, before = self.keyed[table], self._layout(table)
-        per_day = changes.groupBy(*named(day=f"string({keyed.date})")).count().collect()
+        per_day = changes.groupBy(*named(day=keyed.period(1))).count().collect()
         totals = Counter(before["changes"]) + Counter(dict(per_day))
-        buckets = 1 << (max(totals.values(), default=0) // self.rows_per_part).bit_length()
+        busiest = max(totals.values(), default=0)
+        days = next((days for days in _DAYS_PER_PART if days * busiest < self.rows_per_part), 1)
+        split = [days if keyed.date else 1, 1 << (busiest // self.rows_per_part).bit_length()]
 
         rows = changes
         if self.store.has(table):
-            same_parts = buckets == before["buckets"]
+            same_parts = split == before["split"]
             stored = self.stored_around(table, changes) if same_parts else self.store.read(table)
             rows = keyed.fold(stored.unionByName(changes)).select(*changes.columns)
-        parted = fan_out(rows.select("*", *named(part=keyed.part(buckets))), "part")
-        return parted, {"buckets": buckets, "changes": totals}
+        parted = fan_out(rows.select("*", *named(part=keyed.part(*split))), "part")
+        return parted, {"split": split, "changes": totals}
 
     def _folders_to_merge(self, batches: int) -> int:
         """How many of each log's newest folders this batch absorbs.

@@ -9,7 +9,7 @@ from geopanel.sources.store import Store
 from geopanel.sources.tables import RawTables
 from geopanel.streaming.activity import ActivityCounts, ShootComplaints
 from geopanel.streaming.complaints import BlockSurges, ComplaintBursts, OpenCases
-from geopanel.streaming.job import StreamJob
+from geopanel.streaming.job import Keyed, StreamJob
 from geopanel.streaming.permits import PermitCalendar, PermitPages
 from tests.support import assert_same_rows, frame
 
@@ -100,6 +100,25 @@ def test_a_small_batch_touches_few_rows_however_long_the_history(spark, store):
     assert_same_rows(Store(spark, store.path).read("cases"), current)
 
 
+class DailyLog(Echo):
+    keyed = {"log": Keyed("id", "date")}
+
+
+def test_quiet_days_share_a_part_until_one_gets_busy(spark, store):
+    job = DailyLog(store)
+    job.rows_per_part = 100
+    quiet = spark.range(64).selectExpr("id", "date_from_unix_date(int(id)) AS date")
+    late = spark.range(64, 65).selectExpr("id", "date'1970-01-09' AS date")
+    busy = spark.range(65, 85).selectExpr("id", "date'1970-02-20' AS date")
+    folders = []
+    for batch_id, batch in enumerate([quiet, late, busy]):
+        job.apply(batch, batch_id)
+        folders.append(set(store.folders("log")))
+    assert [len(parts) for parts in folders] == [2, 2, 16]
+    assert len(folders[0] & folders[1]) == 1
+    assert_same_rows(store.read("log"), quiet.union(late).union(busy).collect())
+
+
 def test_permit_pages(feed, city, sql_on):
     job = feed(lambda store: PermitPages(store, city.study), ["feed_pages"])
     assert_same_rows(job.store.read("records"), sql_on("awkward").rows("stream_permit_pages"))
