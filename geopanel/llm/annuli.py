@@ -18,6 +18,7 @@ NO_SCORE = -(2**63) + 1
 _ANNULUS_ROWS = 256
 _QUERIES_AT_ONCE = 2048
 _KMEANS_STEPS = 5
+_PIVOT_STEPS = 16
 # Far above the rounding error of a bound, relative to the squared lengths that go into it.
 _SLACK = 1e-6
 
@@ -61,8 +62,15 @@ class Annuli:
     outer: np.ndarray
     norm: np.ndarray
 
-    def prospects(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per query and annulus: the score of its pivot, and a score that nothing in it exceeds.
+    def promise(self, queries: np.ndarray) -> np.ndarray:
+        """Per query and annulus, a rough multiple of its pivot's score.
+
+        It is computed in integers, so that every task puts the annuli in exactly the same order.
+        """
+        return (queries @ np.rint(_PIVOT_STEPS * self.pivots).astype(np.int64).T)[:, self.pivot]
+
+    def ceiling(self, queries: np.ndarray) -> np.ndarray:
+        """Per query and annulus, a score that nothing in the annulus exceeds.
 
         The triangle inequality keeps every vector x of an annulus some gap away from the query q,
         and q.x = (|q|² + |x|² - |q - x|²) / 2. Nor can q.x exceed the pivot's score by more than
@@ -74,7 +82,7 @@ class Annuli:
         gap = np.maximum(np.maximum(distance - self.outer, self.inner - distance), 0)
         by_gap = (length**2 + self.norm**2 - gap**2) / 2
         ceiling = np.minimum(by_gap, at_pivot + length * self.outer)
-        return at_pivot, ceiling + _SLACK * (1 + length**2 + pivot_length**2 + self.norm**2)
+        return ceiling + _SLACK * (1 + length**2 + pivot_length**2 + self.norm**2)
 
 
 class Shard:
@@ -119,7 +127,7 @@ class Shard:
 
         The steps widen fourfold, so that the queries at one annulus share a matrix product.
         """
-        _, ceiling = self.annuli.prospects(queries)
+        ceiling = self.annuli.ceiling(queries)
         turn = np.argsort(np.argsort(-ceiling, axis=1), axis=1)
         # Doubles multiply faster, and are exact as long as no sum can pass 2**53.
         small = norms(queries).max() * self.annuli.norm.max(initial=0) < 2**52

@@ -4,10 +4,13 @@ Every vector is keyed by its nearest pivot and its distance from it (Jagadish, O
 Zhang, "iDistance", TODS 2005). Ranges of that key are the index's shards, so a crowded pivot or a
 mass of copies simply fills several of them.
 
-A query first searches its most promising shard, which sets a score to beat. It then goes only to
-the shards that the triangle inequality cannot rule out, and within each it expands through the
-annuli in the same way (`geopanel.llm.annuli`). Pivots affect the work, never the result. On data
-without clusters little is ruled out, and the work approaches a blocked matrix product.
+A query first searches its most promising shard, which sets a score to beat. It then expands through
+the others in widening waves, skipping those that the triangle inequality rules out, and through the
+annuli within each shard in the same way (`geopanel.llm.annuli`). Every wave raises the score to
+beat, so the candidates that a query gets back grow only with the logarithm of the shards.
+
+Pivots affect the work, never the result. On data without clusters little is ruled out, and the work
+approaches a blocked matrix product.
 """
 
 from __future__ import annotations
@@ -37,6 +40,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MAX_SHARDS = 2**18
 
 _MIN_SHARDS = 8
+_WAVE_GROWTH = 16
 _MAX_SQUARED_NORM = 2.0**63 * (1 - 1e-9)
 _BOUNDS_AT_ONCE = 2**18
 _PROBES = "query_id long, vector array<long>, to_beat long, shard int"
@@ -133,11 +137,44 @@ class PivotIndex:
         return (
             salted_join(asked, best, ["vector"], "query_id")
             .selectExpr("query_id", f"posexplode(slice({hits}, 1, {int(k)})) AS (place, hit)")
-            .selectExpr("query_id", "place + 1 AS rank", "hit.vec_id", "hit.score")
+            .selectExpr("query_id", "place + 1 AS rank", "hit.vec_id", "-hit.loss AS score")
         )
 
     def _best(self, asked: DataFrame, k: int, lane_queries: int) -> DataFrame:
-        """Each query's ``vector`` with its best ``hits``, in order."""
+        """Each query's ``vector`` with its best ``hits``, in order; a loss is a negated score."""
+        no_hits = "cast(array() AS array<struct<loss: long, vec_id: long>>)"
+        to_beat = f"coalesce(-get(hits, {k - 1}).loss, {NO_SCORE}L) AS to_beat"
+        merged = f"slice(sort_array(hits || coalesce(found, array())), 1, {k}) AS hits"
+        best = materialize(asked.select("*", *named(hits=no_hits)))
+        wave = range(1)
+        while wave.start < len(np.unique(self.shard_of)):
+            probes = self._probes(best.selectExpr("query_id", "vector", to_beat), wave)
+            both = best.join(self._visit(probes, k, lane_queries), "query_id", "left")
+            best = materialize(both.selectExpr("query_id", "vector", merged))
+            wave = range(wave.stop, wave.stop * _WAVE_GROWTH)
+        return best.select("vector", "hits")
+
+    def _probes(self, queries: DataFrame, wave: range) -> DataFrame:
+        """Send each query to those shards, at some places in its own order, that may beat it."""
+        directory = self.directory
+        shards, starts = np.unique(self.shard_of, return_index=True)
+        step = _BOUNDS_AT_ONCE // len(self.shard_of) + 1
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            blocks = (b.slice(start, step) for b in batches for start in range(0, len(b), step))
+            for block in blocks:
+                questions = _matrix(block["vector"], directory.pivots.shape[1])
+                promise = np.maximum.reduceat(directory.promise(questions), starts, axis=1)
+                ceiling = np.maximum.reduceat(directory.ceiling(questions), starts, axis=1)
+                due = np.argsort(-promise, axis=1, kind="stable")[:, wave.start : wave.stop]
+                to_beat = block["to_beat"].to_numpy()[:, None]
+                query, turn = np.nonzero(np.take_along_axis(ceiling, due, axis=1) >= to_beat)
+                yield block.take(query).append_column("shard", pa.array(shards[due[query, turn]]))
+
+        return queries.mapInArrow(route, _PROBES)
+
+    def _visit(self, probes: DataFrame, k: int, lane_queries: int) -> DataFrame:
+        """Per query, the ``k`` best hits that its probes ``found``."""
         pivots = self.directory.pivots
 
         def search_shard(entries: pa.Table, probes: pa.Table) -> pa.Table:
@@ -146,52 +183,19 @@ class PivotIndex:
             query_ids = probes["query_id"].to_numpy()
             shard = annuli.Shard(pivots, ids, points, pivot, distance)
             query, vec_id, score = shard.search(questions, probes["to_beat"].to_numpy(), k)
-            return pa.table({"query_id": query_ids[query], "vec_id": vec_id, "score": score})
-
-        def visit(probes: DataFrame) -> DataFrame:
-            entries, probes = self._in_lanes(probes, lane_queries)
-            lanes = entries.groupBy("shard", "lane").cogroup(probes.groupBy("shard", "lane"))
-            return lanes.applyInArrow(search_shard, "query_id long, vec_id long, score long")
-
-        homes = materialize(self._probes(asked.withColumn("to_beat", F.lit(NO_SCORE))))
-        nearby = materialize(visit(homes))
-        lowest = F.when(F.count("*") == k, F.min("score")).alias("lowest")
-        bars = homes.join(nearby.groupBy("query_id").agg(lowest), "query_id", "left")
-        bounded = bars.withColumn("to_beat", F.coalesce("lowest", "to_beat")).drop("lowest")
-        best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+            return pa.table({"query_id": query_ids[query], "loss": -score, "vec_id": vec_id})
+
+        entries, probes = self._in_lanes(probes, lane_queries)
+        lanes = entries.groupBy("shard", "lane").cogroup(probes.groupBy("shard", "lane"))
+        best_first = Window.partitionBy("query_id").orderBy("loss", "vec_id")
         return (
-            nearby.union(visit(self._probes(bounded)))
-            .select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
+            lanes.applyInArrow(search_shard, "query_id long, loss long, vec_id long")
+            .withColumn("rank", F.row_number().over(best_first))
             .where(F.col("rank") <= k)
             .groupBy("query_id")
-            .agg(*named(hits="sort_array(collect_list(struct(rank, vec_id, score)))"))
-            .join(homes, "query_id")
-            .select("vector", "hits")
+            .agg(*named(found="collect_list(struct(loss, vec_id))"))
         )
 
-    def _probes(self, queries: DataFrame) -> DataFrame:
-        """Send queries to a home ``shard``; if they have one, to all others that may beat it."""
-        has_home = "shard" in queries.columns
-        directory = self.directory
-        shards, starts = np.unique(self.shard_of, return_index=True)
-        step = _BOUNDS_AT_ONCE // max(len(self.shard_of), 1) + 1
-
-        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            blocks = (b.slice(start, step) for b in batches for start in range(0, len(b), step))
-            for block in blocks:
-                questions = _matrix(block["vector"], directory.pivots.shape[1])
-                promise, ceiling = directory.prospects(questions)
-                if has_home:
-                    reachable = np.maximum.reduceat(ceiling, starts, axis=1)
-                    to_beat, home = (block[c].to_numpy()[:, None] for c in ("to_beat", "shard"))
-                    query, shard = np.nonzero((reachable >= to_beat) & (shards != home))
-                    block = block.drop_columns("shard").take(query)
-                else:
-                    shard = np.maximum.reduceat(promise, starts, axis=1).argmax(axis=1)
-                yield block.append_column("shard", pa.array(shards[shard]))
-
-        return queries.where(F.lit(len(shards) > 0)).mapInArrow(route, _PROBES)
-
     def _in_lanes(self, probes: DataFrame, lane_queries: int) -> list[DataFrame]:
         """The entries and the probes, with each shard's probes dealt to lanes of bounded size."""
         # One row per shard, and so at most MAX_SHARDS.

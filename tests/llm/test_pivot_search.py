@@ -56,6 +56,26 @@ def test_empty_tables(spark):
     assert PivotIndex.build(one).search(nothing, 3).isEmpty()
 
 
+def test_candidates_stay_few_on_many_shards_without_clusters(spark, monkeypatch):
+    points = np.random.default_rng(2).integers(-20, 21, (4000, 32))
+    rows = list(enumerate(points.tolist()))
+    index = PivotIndex.build(frame(spark, rows, SCHEMA), shard_rows=40)
+    shard_of = np.array([row.shard for row in index.entries.orderBy("id").collect()])
+    visit, candidates = PivotIndex._visit, []
+
+    def counting(self, probes, *settings):
+        for probe in probes.collect():
+            scores = points[shard_of == probe.shard] @ probe.vector
+            candidates.append(min((scores >= probe.to_beat).sum(), 10))
+        return visit(self, probes, *settings)
+
+    monkeypatch.setattr(PivotIndex, "_visit", counting)
+    found = index.search(frame(spark, rows[:30], SCHEMA), 9)
+    assert_same_rows(found, brute_force(rows, rows[:30], 9))
+    # Without a bar, the 100 shards would offer each query 1,000.
+    assert sum(candidates) < 30 * 200
+
+
 def test_bounds_rule_out_most_of_clustered_data():
     points = clustered(1, 6000, 16)
     pivots = annuli.fit_pivots(points[:1000], 60)
