@@ -22,8 +22,8 @@ from geopanel.session import materialize, spread
 class Rule:
     """A known shape, of which leftmost, non-overlapping matches are found.
 
-    The secret is the ``group`` with which a match ends, if it has at least ``min_length``
-    characters.
+    The secret is the ``group`` with which a match ends. A match is dropped if its secret has fewer
+    than ``min_length`` characters.
     """
 
     kind: str
@@ -49,6 +49,7 @@ def scan_secrets(
     docs: DataFrame,
     *,
     rules: Sequence[Rule] = RULES,
+    values_only: bool = False,
     min_length: int = 20,
     false_discovery_rate: float = 0.05,
     id_column: str = "doc_id",
@@ -56,9 +57,9 @@ def scan_secrets(
 ) -> DataFrame:
     """Every row's id and ``spans``: an array of ``(kind, start, end)``.
 
-    Offsets count code points from 0 and ends are exclusive. A span is the secret alone, without the
-    name that it is assigned to. Spans are ordered by start and then as the rules are, with `RANDOM`
-    last, and they may overlap.
+    Offsets count code points from 0 and ends are exclusive. A rule's span is its whole match, or
+    with ``values_only`` the secret without the name that it is assigned to, as suits redaction.
+    Spans are ordered by start and then as the rules are, with `RANDOM` last, and they may overlap.
 
     The tokens tested are the runs of at least ``min_length`` characters of an encoding, and the
     equally long runs of letters and digits inside them. The corpus's distinct tokens are grouped
@@ -74,7 +75,7 @@ def scan_secrets(
         raise ValueError("tokens need at least 2 characters to be tested")
     texts = docs.select(F.col(id_column).alias("id"), or_empty(text_column).alias("text"))
     text = F.col("text")
-    known = [_rule_spans(text, rule, number) for number, rule in enumerate(rules)]
+    known = [_rule_spans(text, rule, number, values_only) for number, rule in enumerate(rules)]
     scanned = materialize(
         spread(texts).select(
             "id",
@@ -133,14 +134,16 @@ def _span(start: Column, end: Column, kind: int) -> Column:
     return F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"))
 
 
-def _rule_spans(text: Column, rule: Rule, kind: int) -> Column:
-    def secret(match: Column) -> Column:
+def _rule_spans(text: Column, rule: Rule, kind: int, values_only: bool) -> Column:
+    def secret_length(match: Column) -> Column:
+        return F.length(F.regexp_extract(match.value, rule.pattern, rule.group))
+
+    def span(match: Column) -> Column:
         end = match.start + F.length(match.value)
-        start = end - F.length(F.regexp_extract(match.value, rule.pattern, rule.group))
-        return _span(start, end, kind)
+        return _span(end - secret_length(match) if values_only else match.start, end, kind)
 
-    spans = F.transform(_matches(text, rule.pattern), secret)
-    return F.filter(spans, lambda span: span.end - span.start >= rule.min_length)
+    found = _matches(text, rule.pattern)
+    return F.transform(F.filter(found, lambda match: secret_length(match) >= rule.min_length), span)
 
 
 def _tested_tokens(text: Column, min_length: int) -> Column:

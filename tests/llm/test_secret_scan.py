@@ -15,9 +15,9 @@ ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Z
 SHAPES = [("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
 
 
-def plain_spans(text):
+def plain_spans(text, values_only):
     found = [
-        (match.start(group), place, kind, match.end(group))
+        (match.start(group if values_only else 0), place, kind, match.end())
         for place, (kind, pattern, group, least) in enumerate(SHAPES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -25,15 +25,17 @@ def plain_spans(text):
     return [(kind, start, end) for start, _, kind, end in sorted(found)]
 
 
-def spans_of(docs):
-    return [(row.doc_id, list(map(tuple, row.spans))) for row in scan_secrets(docs).collect()]
+def spans_of(docs, **settings):
+    found = scan_secrets(docs, **settings).collect()
+    return [(row.doc_id, list(map(tuple, row.spans))) for row in found]
 
 
 def key(seed, encoding, length):
     return "".join(random.Random(seed).choices(randomness.ALPHABETS[encoding], k=length))
 
 
-def test_known_shapes_equal_plain_regular_expressions(spark):
+@pytest.mark.parametrize("values_only", [False, True])
+def test_known_shapes_equal_plain_regular_expressions(spark, values_only):
     parts = ["😀", "é", " ", "\n", "ToKen", "api_key", "ſecret", '"', "=", " : ", "abcde", "AKIA"]
     parts += ["0123456789ab", "ZZZZZZZZ", "password=", "x.y/z"]
     chance = random.Random(1)
@@ -41,8 +43,9 @@ def test_known_shapes_equal_plain_regular_expressions(spark):
     texts += [None, "", "token=token: abcdefg", "😀 secret=" + "a" * 24, "passwd=hunter22 " * 20_000]
     rows = [*enumerate(texts), (0, texts[0]), (None, "AKIA" + "7" * 16)]
     docs = with_clutter(documents(spark, rows), "spans", "tokens", "rule_0")
-    known = [(n, [span for span in spans if span[0] != "random"]) for n, spans in spans_of(docs)]
-    assert tuples(known) == tuples((n, plain_spans(text)) for n, text in rows)
+    found = spans_of(docs, values_only=values_only)
+    known = [(n, [span for span in spans if span[0] != "random"]) for n, spans in found]
+    assert tuples(known) == tuples((n, plain_spans(text, values_only)) for n, text in rows)
     assert {span[0] for _, spans in known for span in spans} == {"assign", "access", "hex"}
     assert_native(scan_secrets(docs))
 
