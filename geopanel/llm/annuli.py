@@ -62,6 +62,11 @@ class Annuli:
     outer: np.ndarray
     norm: np.ndarray
 
+    def only(self, chosen: np.ndarray) -> Annuli:
+        """The annuli that a mask selects."""
+        extents = (self.pivot, self.inner, self.outer, self.norm)
+        return Annuli(self.pivots, *(values[chosen] for values in extents))
+
     def promise(self, queries: np.ndarray) -> np.ndarray:
         """Per query and annulus, a rough multiple of its pivot's score.
 

@@ -2,7 +2,8 @@
 
 Every vector is keyed by its nearest pivot and its distance from it (Jagadish, Ooi, Tan, Yu and
 Zhang, "iDistance", TODS 2005). Ranges of that key are the index's shards, so a crowded pivot or a
-mass of copies simply fills several of them.
+mass of copies simply fills several of them. Ties go to the smaller id, so a shard that only adds to
+k earlier copies of a vector cannot change a result, and is never visited.
 
 A query first searches its most promising shard, which sets a score to beat. It then expands through
 the others in widening waves, skipping those that the triangle inequality rules out, and through the
@@ -64,11 +65,18 @@ class PivotIndex:
     component is null, or if its squared norm does not fit a long. Rows that share an id count once,
     with the smallest of their vectors. Vectors of unequal length are padded with zeros, and other
     columns are ignored.
+
+    Attributes:
+        entries: Every vector with its id, key and shard.
+        directory: One annulus per shard and pivot, in the order of their keys.
+        shard_of: The shard of each annulus.
+        copies_before: For an annulus of equal vectors, how many more with smaller ids are known.
     """
 
     entries: DataFrame
     directory: Annuli
     shard_of: np.ndarray
+    copies_before: np.ndarray
 
     @classmethod
     def build(
@@ -102,13 +110,18 @@ class PivotIndex:
             .withColumn("shard", F.spark_partition_id())
         )
         listing = (
-            entries.groupBy("shard", "pivot")
-            .agg(*named(inner="min(distance)", outer="max(distance)", norm="max(norm)"))
+            entries.withColumn("digest", F.xxhash64("pivot", "distance", "vector"))
+            .groupBy("shard", "pivot")
+            .agg(
+                *named(inner="min(distance)", outer="max(distance)", norm="max(norm)"),
+                *named(size="count(*)", lowest="min(digest)", highest="max(digest)"),
+            )
             .toArrow()
-            .sort_by("shard")
+            .sort_by([("shard", "ascending"), ("pivot", "ascending")])
         )
-        shard_of, *extents = (column.to_numpy() for column in listing.columns)
-        return cls(entries.drop("norm"), Annuli(pivots, *extents), shard_of)
+        shard_of, *extents, sizes, lowest, highest = (c.to_numpy() for c in listing.columns)
+        copies_before = _copies_before(sizes, lowest, highest)
+        return cls(entries.drop("norm"), Annuli(pivots, *extents), shard_of, copies_before)
 
     def search(
         self,
@@ -132,7 +145,8 @@ class PivotIndex:
         asked = materialize(asked)
         distinct = asked.groupBy("vector").agg(*named(query_id="min(query_id)"))
         # One result more than wanted leaves enough for each copy to leave itself out.
-        best = self._best(distinct.select(*asked.columns), k + exclude_own_id, lane_queries)
+        depth = k + exclude_own_id
+        best = self._reaching(depth)._best(distinct.select(*asked.columns), depth, lane_queries)
         hits = "filter(hits, hit -> hit.vec_id != query_id)" if exclude_own_id else "hits"
         return (
             salted_join(asked, best, ["vector"], "query_id")
@@ -140,6 +154,12 @@ class PivotIndex:
             .selectExpr("query_id", "place + 1 AS rank", "hit.vec_id", "-hit.loss AS score")
         )
 
+    def _reaching(self, k: int) -> PivotIndex:
+        """The index with a directory of only those annuli that can reach the best ``k``."""
+        can = self.copies_before < k
+        directory = self.directory.only(can)
+        return PivotIndex(self.entries, directory, self.shard_of[can], self.copies_before[can])
+
     def _best(self, asked: DataFrame, k: int, lane_queries: int) -> DataFrame:
         """Each query's ``vector`` with its best ``hits``, in order; a loss is a negated score."""
         no_hits = "cast(array() AS array<struct<loss: long, vec_id: long>>)"
@@ -224,6 +244,14 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     return valid.groupBy("id").agg(F.min("vector").alias("vector"))
 
 
+def _copies_before(sizes: np.ndarray, lowest: np.ndarray, highest: np.ndarray) -> np.ndarray:
+    """Per annulus, the rows before it in a run of annuli whose rows all have the same digest."""
+    uniform, before = lowest == highest, sizes.cumsum() - sizes
+    continues = np.zeros(len(sizes), bool)
+    continues[1:] = uniform[1:] & uniform[:-1] & (lowest[1:] == lowest[:-1])
+    return before - np.maximum.accumulate(np.where(continues, 0, before))
+
+
 def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """Lists of integers as the rows of a matrix, padded with zeros or cut to its width."""
     if isinstance(vectors, pa.ChunkedArray):

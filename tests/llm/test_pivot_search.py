@@ -76,6 +76,25 @@ def test_candidates_stay_few_on_many_shards_without_clusters(spark, monkeypatch)
     assert sum(candidates) < 30 * 200
 
 
+@pytest.mark.parametrize("k", [5, 70])
+def test_shards_of_surplus_copies_are_not_visited(spark, monkeypatch, k):
+    points = clustered(3, 1200, 6)
+    points[::2] = 3 * points[0]
+    rows = list(zip(range(1200, 0, -1), points.tolist()))
+    index = PivotIndex.build(frame(spark, rows, SCHEMA), shard_rows=20)
+    with_copies = {row.shard for row in index.entries.where("id % 2 = 0").collect()}
+    visit, visited = PivotIndex._visit, set()
+
+    def recording(self, probes, *settings):
+        visited.update(probe.shard for probe in probes.collect())
+        return visit(self, probes, *settings)
+
+    monkeypatch.setattr(PivotIndex, "_visit", recording)
+    queries = rows[:20] + rows[-20:]
+    assert_same_rows(index.search(frame(spark, queries, SCHEMA), k), brute_force(rows, queries, k))
+    assert len(with_copies) >= 29 and len(visited & with_copies) <= k // 20 + 4
+
+
 def test_bounds_rule_out_most_of_clustered_data():
     points = clustered(1, 6000, 16)
     pivots = annuli.fit_pivots(points[:1000], 60)
