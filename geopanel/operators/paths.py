@@ -1,23 +1,27 @@
 """Shortest paths between many pairs of nodes in graphs of any size.
 
-The nodes are cut into regions of bounded size. In each step a task runs Dijkstra's algorithm
-through one region, and hands each search on to the regions that it reaches, so the steps count
-borders crossed and not edges (Tian and others, "From think like a vertex to think like a graph",
-VLDB 2013).
+Most trips are short. Those that start close together form a batch, whose task gets the part of the
+graph around them and searches each from both ends until the two sides meet or one runs out.
 
-Every pair is searched from both ends, within a distance that grows from step to step, and is done
-as soon as either end is. A node that is cut off thus costs its own small side, not the whole graph.
+For trips that leave that part, the nodes are cut into regions of bounded size. In each step a task
+runs Dijkstra's algorithm through one region, and hands each search on to the regions that it
+reaches, so the steps count borders crossed and not edges (Tian and others, "From think like a
+vertex to think like a graph", VLDB 2013).
+
+These too are searched from both ends, within a distance that grows once it has been searched in
+full, and are done as soon as either end is. A node that is cut off thus costs its own small side,
+not the whole graph.
 """
 
 import heapq
 import math
 import sys
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -32,7 +36,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 TRIP = ["graph", "source", "target", "scenario"]
 NODES_PER_REGION = 50_000
 SEARCHES_PER_TASK = 5_000
+TRIPS_PER_BATCH = 20_000
 
+# A cell is a run of nearby nodes. A batch gets those of its sources and some rings around them.
+_CELLS_PER_REGION, _CELLS_PER_BATCH, _RINGS = 200, 600, 2
+_BATCH = ["region", "bucket"]
 _UNLIMITED = 2**62
 # Of equal labels of a node, the one in the lowest state is kept. Only finished ones are at rest.
 _UNFINISHED, _FINISHED, _OFFERED = range(3)
@@ -45,8 +53,10 @@ _LABELS = pa.schema(
         "path": pa.list_(pa.int64()),
         "state": pa.int32(),
         "region": pa.int32(),
+        "reach": pa.int64(),
     }
 )
+_WAYS = pa.schema([_LABELS.field(name) for name in (*TRIP, "length", "path")])
 
 
 def shortest_paths(
@@ -65,64 +75,128 @@ def shortest_paths(
             whole ``length`` of 0 or more, the scenarios in which they are ``closed``, and a
             ``place`` by which nearby edges sort together. The place affects only the speed.
         trips: Distinct rows of `TRIP`, each between two different nodes.
-        first_limit: How far the first step searches; a little more than most paths are long.
+        first_limit: How far a search across regions goes at first; more than most paths are long.
         with_paths: If false, only lengths are found and every path is empty.
     """
     ends = "stack(2, a, b, b, a) AS (node, next)"
     arcs = materialize(edges.selectExpr("graph", ends, "edge_id", "length", "closed", "place"))
     nodes = materialize(arcs.groupBy("graph", "node").agg(*named(place="min(place)")))
     count = max(math.ceil(nodes.count() / nodes_per_region), 1)
-    regions = in_ranges(nodes, "graph", "place", "node", buckets=count).drop("place")
+    nodes_per_cell = math.ceil(nodes_per_region / _CELLS_PER_REGION)
+    home = named(
+        region="spark_partition_id()", cell=f"monotonically_increasing_id() div {nodes_per_cell}"
+    )
+    homes = materialize(
+        nodes.repartitionByRange(count, "graph", "place", "node")
+        .sortWithinPartitions("graph", "place", "node")
+        .select("graph", "node", *home)
+    )
 
-    def located(rows: DataFrame, node: str, region: str) -> DataFrame:
-        return attach(rows, regions.toDF("graph", node, region), ["graph", node])
+    def located(rows: DataFrame, node: str, region: str, cell: str) -> DataFrame:
+        return attach(rows, homes.toDF("graph", node, region, cell), ["graph", node])
 
-    starts = trips.selectExpr(*TRIP, "stack(2, false, source, true, target) AS (backward, node)")
-    fresh = named(length="0L", hops="0L", path="cast(array() AS array<bigint>)", state=_OFFERED)
-    placed = located(located(arcs.drop("place"), "node", "region"), "next", "beyond")
-    arcs, labels = together(
+    def both_located(rows: DataFrame, start: str, end: str) -> DataFrame:
+        return materialize(located(located(rows, start, "region", "cell"), end, "beyond", "ahead"))
+
+    placed_arcs, placed_trips = together(
         edges.sparkSession,
-        lambda: materialize(placed),
-        lambda: materialize(located(starts, "node", "region").select("*", *fresh)),
+        lambda: both_located(arcs.drop("place"), "node", "next"),
+        lambda: both_located(trips.select(*TRIP), "source", "target"),
+    )
+    ways = materialize(_nearby(placed_trips, placed_arcs, with_paths))
+    found, far = ways.where("length IS NOT NULL"), ways.where("length IS NULL")
+    if far.isEmpty():
+        return found
+    starts = far.selectExpr(*TRIP, "stack(2, false, source, true, target) AS (backward, node)")
+    starts = located(starts, "node", "region", "cell").drop("cell")
+    roads = placed_arcs.drop("cell", "ahead")
+    return found.union(_across_regions(starts, roads, first_limit, with_paths))
+
+
+def _nearby(trips: DataFrame, arcs: DataFrame, with_paths: bool) -> DataFrame:
+    """Search each batch in its own surroundings. Trips that they cannot decide have no length."""
+    buckets = max(math.ceil(trips.count() / TRIPS_PER_BATCH), 1)
+    batches, links = together(
+        trips.sparkSession,
+        lambda: in_ranges(trips.select(*TRIP, "region", "cell"), "cell", *TRIP, buckets=buckets),
+        lambda: materialize(arcs.where("cell != ahead").select("cell", "ahead").distinct()),
+    )
+    cells = ring = batches.select(*_BATCH, "cell").distinct().withColumn("ring", F.lit(0))
+    for _ in range(_RINGS):
+        outward = named(cell="ahead", ring="ring + 1")
+        ring = ring.join(links, "cell").select(*_BATCH, *outward).distinct()
+        cells = cells.union(ring)
+    nearest_first = f"OVER (PARTITION BY {', '.join(_BATCH)} ORDER BY ring, cell)"
+    around = (
+        cells.groupBy(*_BATCH, "cell")
+        .agg(*named(ring="min(ring)"))
+        .selectExpr("*", f"row_number() {nearest_first} AS rank")
+        .where(f"rank <= {_CELLS_PER_BATCH}")
     )
-    labels, limit, found = labels.withColumn("bound", F.lit(_UNLIMITED)), max(first_limit, 1), None
+    own_arcs = arcs.drop("region", "beyond", "ahead").join(around.select(*_BATCH, "cell"), "cell")
+    searches, roads = (
+        fan_out(rows.select(*_renamed(rows)), *_BATCH, min_tasks=2 * buckets).groupBy(*_BATCH)
+        for rows in (batches.drop("cell"), own_arcs.drop("cell"))
+    )
+    return searches.cogroup(roads).applyInArrow(
+        lambda batch, near: _search_batch(batch, near, with_paths), from_arrow_schema(_WAYS)
+    )
+
+
+def _across_regions(
+    starts: DataFrame, arcs: DataFrame, first_limit: int, with_paths: bool
+) -> DataFrame:
+    """Search from both ends of some trips, region by region, however far that leads."""
+    fresh = named(length="0L", hops="0L", path="cast(array() AS array<bigint>)", state=_OFFERED)
+    limits = named(reach=f"{max(first_limit, 1)}L", bound=_UNLIMITED)
+    labels, found = materialize(starts.select("*", *fresh, *limits)), None
     while True:
-        offers = _step(labels.where(f"state != {_FINISHED}"), arcs, limit, with_paths)
+        offers = _step(labels.where(f"state != {_FINISHED}"), arcs, with_paths)
         labels = materialize(_merge(labels, offers))
         arrived = labels.where("done AND arrived").select(*TRIP, "length", "hops", "path")
         found = arrived if found is None else found.union(arrived)
-        labels, limit = labels.where("NOT done"), min(8 * limit, _UNLIMITED)
+        labels = labels.where("NOT done")
         if labels.isEmpty():
             best = found.groupBy(*TRIP).agg(*named(best="min(struct(length, hops, path))"))
             return best.select(*TRIP, "best.length", "best.path")
 
 
-def _step(waiting: DataFrame, arcs: DataFrame, limit: int, with_paths: bool) -> DataFrame:
+def _renamed(rows: DataFrame) -> list[Column]:
+    """All columns named afresh, to tell apart two sides that stem from the same tables."""
+    return named(**{name: name for name in rows.columns})
+
+
+def _step(waiting: DataFrame, arcs: DataFrame, with_paths: bool) -> DataFrame:
     """Search on from the waiting labels. A busy region is copied to several lanes."""
     lanes = waiting.groupBy("region").agg(*named(lanes=f"ceil(count(*) / {SEARCHES_PER_TASK})"))
     lane_of = (
         (waiting, f"pmod(xxhash64({', '.join(TRIP)}), lanes)"),
         (arcs, "explode(sequence(0L, lanes - 1))"),
     )
-    # Both sides stem from the same tables, so their columns are named afresh to tell them apart.
     searches, roads = (
         attach(rows, lanes, ["region"])
-        .select(*named(**{name: name for name in rows.columns}, lane=lane))
+        .select(*_renamed(rows), *named(lane=lane))
         .transform(fan_out, "region", "lane")
         .groupBy("region", "lane")
         for rows, lane in lane_of
     )
     return searches.cogroup(roads).applyInArrow(
-        lambda labels, own_arcs: _search_region(labels, own_arcs, limit, with_paths),
+        lambda labels, own_arcs: _search_region(labels, own_arcs, with_paths),
         from_arrow_schema(_LABELS),
     )
 
 
 def _merge(labels: DataFrame, offers: DataFrame) -> DataFrame:
-    """The best label of each search and node, its trip's ``bound`` and whether that is ``done``."""
+    """The best label of each search and node, its trip's ``bound`` and whether that is ``done``.
+
+    A trip's ``reach`` grows only when none of its labels is on offer. If it grew with every border
+    crossed, a short trip along a border would flood whole regions.
+    """
     key, value = _LABELS.names[:6], _LABELS.names[6:]
     trip = f"OVER (PARTITION BY {', '.join(TRIP)})"
     busy = (f"any(state != {_FINISHED} AND backward = {end}) {trip}" for end in ("true", "false"))
+    growth = f"if(any(state = {_OFFERED}) {trip}, 1, 8)"
+    reach = f"coalesce(try_multiply(max(reach) {trip}, {growth}), {_UNLIMITED})"
     return (
         labels.withColumn("state", F.lit(_FINISHED))
         .select(*key, *value)
@@ -133,25 +207,79 @@ def _merge(labels: DataFrame, offers: DataFrame) -> DataFrame:
         .selectExpr(*key, "best.*", "node = if(backward, source, target) AS arrived")
         .selectExpr("*", f"min(if(arrived, length, {_UNLIMITED})) {trip} AS bound")
         .withColumn("state", F.expr(f"if(arrived OR length > bound, {_FINISHED}, state)"))
-        .selectExpr("*", f"NOT ({' AND '.join(busy)}) AS done")
+        .withColumns({"done": F.expr(f"NOT ({' AND '.join(busy)})"), "reach": F.expr(reach)})
     )
 
 
-def _search_region(labels: pa.Table, arcs: pa.Table, limit: int, with_paths: bool) -> pa.Table:
-    """Offer labels for each goal or foreign node reached; hand back searches that hit the limit."""
+def _rows(table: pa.Table, *names: str) -> Iterator[tuple]:
+    def values(column: pa.ChunkedArray) -> list:
+        return column.to_pylist() if pa.types.is_nested(column.type) else column.to_numpy().tolist()
 
-    def rows(table: pa.Table, *names: str) -> Iterator[tuple]:
-        return zip(*(table[name].to_pylist() for name in names))
+    return zip(*(values(table[name]) for name in names))
 
-    leaving, searches = defaultdict(lambda: defaultdict(list)), defaultdict(list)
-    for graph, node, *arc in rows(arcs, *"graph node next beyond edge_id length closed".split()):
+
+def _table(rows: list[tuple], schema: pa.Schema) -> pa.Table:
+    return pa.table(list(map(list, zip(*rows))), schema=schema) if rows else schema.empty_table()
+
+
+def _leaving(arcs: pa.Table, *names: str) -> Mapping[str, Mapping[int, list[tuple]]]:
+    """Some fields of the arcs, by graph and by the node that they leave."""
+    leaving = defaultdict(lambda: defaultdict(list))
+    for (graph, node), arc in zip(_rows(arcs, "graph", "node"), _rows(arcs, *names)):
         leaving[graph][node].append(arc)
-    columns = (*TRIP, "backward", "region", "bound", "length", "hops", "path", "node")
-    for *search, length, hops, path, node in rows(labels, *columns):
+    return leaving
+
+
+def _search_batch(trips: pa.Table, arcs: pa.Table, with_paths: bool) -> pa.Table:
+    """The trips with what `_meet` finds, less those that certainly have no path."""
+    leaving, ways = _leaving(arcs, "next", "edge_id", "length", "closed"), []
+    for graph, *trip in _rows(trips, *TRIP):
+        if way := _meet(leaving[graph], *trip, with_paths):
+            ways.append((graph, *trip, *way))
+    return _table(ways, _WAYS)
+
+
+def _meet(
+    leaving: Mapping[int, list[tuple]], source: int, target: int, scenario: int, with_paths: bool
+) -> tuple | None:
+    """A trip's length and path; none without a path, and two nulls if it needs an unknown node.
+
+    The ends take turns. Once their next labels add up to more than the best way, every way that is
+    as short has an edge between the two settled sides and has been compared, so ties are exact.
+    """
+    waiting, opposite = [(0, 0, (), source)], [(0, 0, (), target)]
+    settled, facing, backward, best = {}, {}, False, (_UNLIMITED, 0, ())
+    while waiting and opposite and waiting[0][0] + opposite[0][0] <= best[0]:
+        label = length, hops, path, node = heapq.heappop(waiting)
+        if node in settled:
+            continue
+        if node not in leaving:
+            return None, None
+        settled[node] = label
+        for end, edge, extra, closed in leaving[node]:
+            if end not in settled and scenario not in closed:
+                way = ((edge, *path) if backward else (*path, edge)) if with_paths else ()
+                heapq.heappush(waiting, (length + extra, hops + 1, way, end))
+                if end in facing:
+                    more, more_hops, rest, _ = facing[end]
+                    whole = rest + way if backward else way + rest
+                    best = min(best, (length + extra + more, hops + 1 + more_hops, whole))
+        waiting, opposite, backward = opposite, waiting, not backward
+        settled, facing = facing, settled
+    return (best[0], best[2]) if best[0] < _UNLIMITED else None
+
+
+def _search_region(labels: pa.Table, arcs: pa.Table, with_paths: bool) -> pa.Table:
+    """Offer labels for each goal or foreign node reached; hand back searches that hit the limit."""
+    leaving = _leaving(arcs, "next", "beyond", "edge_id", "length", "closed")
+    searches = defaultdict(list)
+    columns = (*TRIP, "backward", "reach", "region", "bound", "length", "hops", "path", "node")
+    for *search, length, hops, path, node in _rows(labels, *columns):
         searches[tuple(search)].append((length, hops, tuple(path), node, search[-2]))
 
     offers = []
-    for (graph, source, target, scenario, backward, region, bound), starts in searches.items():
+    for search, starts in searches.items():
+        graph, source, target, scenario, backward, limit, region, bound = search
         goal, seen, waiting, reached = source if backward else target, set(), sorted(starts), []
         while waiting and waiting[0][0] <= bound:
             label = length, hops, path, node, home = heapq.heappop(waiting)
@@ -171,7 +299,7 @@ def _search_region(labels: pa.Table, arcs: pa.Table, limit: int, with_paths: boo
                         way = ((edge, *path) if backward else (*path, edge)) if with_paths else ()
                         heapq.heappush(waiting, (length + extra, hops + 1, way, end, beyond))
         offers += [
-            (graph, source, target, scenario, backward, node, length, hops, path, state, home)
+            (*search[:5], node, length, hops, path, state, home, limit)
             for (length, hops, path, node, home), state in reached
         ]
-    return pa.Table.from_pylist([dict(zip(_LABELS.names, offer)) for offer in offers], _LABELS)
+    return _table(offers, _LABELS)

@@ -65,7 +65,7 @@ def task_count(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
-def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
+def fan_out(rows: DataFrame, *keys: str, min_tasks: int = 1) -> DataFrame:
     """Deal rows out to all cores, by any keys, ahead of a step that makes many rows from each.
 
     Adaptive execution sizes tasks by their input, and would give such a step too few.
@@ -73,7 +73,7 @@ def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
     context = rows.sparkSession.sparkContext
     is_local = context.master.startswith("local")
     tasks = context.defaultParallelism if is_local else task_count(rows.sparkSession)
-    return rows.repartition(tasks, *keys)
+    return rows.repartition(max(tasks, min_tasks), *keys)
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
+from geopanel.operators import paths
 from geopanel.operators.paths import shortest_paths
 from geopanel.plans import blocks
 from geopanel.plans.city import City
@@ -60,6 +61,47 @@ def test_ties_gaps_and_closures_across_regions(spark, nodes_per_region):
     assert_same_rows(found, [(*trip, *way) for trip, way in ways.items() if way])
 
 
+@pytest.fixture
+def handed_on(monkeypatch):
+    """The lengths of the labels from which whole regions are searched."""
+    lengths, step = [], paths._step
+
+    def recorded(waiting, *rest):
+        lengths.extend(row.length for row in waiting.collect())
+        return step(waiting, *rest)
+
+    monkeypatch.setattr(paths, "_step", recorded)
+    return lengths
+
+
+def test_short_trips_search_no_whole_region_even_at_a_border(spark, handed_on):
+    chance = random.Random(2)
+    pairs = [(n, n + step) for n in range(6000) for step in (1, 1, 2)]
+    ids = chance.sample(range(len(pairs)), len(pairs))
+    edges = [(edge_id, *pair, chance.choice((0, *[1, 2] * 4))) for edge_id, pair in zip(ids, pairs)]
+    closed = {0: (), 1: {edge_id for edge_id, a, b, _ in edges if 0 in (a % 500, b % 500)}}
+    trips = [("g", n, n + chance.randint(1, 4), chance.randrange(2)) for n in range(5990)]
+
+    rows = [("g", *edge, [1] * (edge[0] in closed[1]), edge[1]) for edge in edges]
+    found = shortest_paths(
+        frame(spark, rows, EDGES), frame(spark, trips, TRIPS), 10, nodes_per_region=5000
+    )
+    leaving = network(edges)
+    ways = {trip: plain_search(leaving, *trip[1:3], closed[trip[3]]) for trip in trips}
+    assert None in ways.values()
+    assert_same_rows(found, [(*trip, *way) for trip, way in ways.items() if way])
+    assert not handed_on
+
+
+def test_crossing_borders_does_not_widen_a_search(spark, handed_on):
+    street = [("g", n, n, n + 1, 1, [], n) for n in range(11)]
+    side_road = [("g", n, n, n + 1, 10, [], n) for n in range(-20, 0)]
+    trips = frame(spark, [("g", 0, 11, 0)], TRIPS)
+    found = shortest_paths(frame(spark, street + side_road, EDGES), trips, 12, nodes_per_region=3)
+    assert tuples(found) == [("g", 0, 11, 0, 11, list(range(11)))]
+    assert max(handed_on) <= 20
+
+
 class Streets:
     """The routes of a sample city, worked out one by one."""
 
