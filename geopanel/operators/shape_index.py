@@ -10,10 +10,12 @@ runs in generated code. Only the chains of oversized shapes are broadcast, if a
 from __future__ import annotations
 
 import copy
+import math
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from geopanel.functions import geometry
 from geopanel.functions.columns import array_literal, double, named
@@ -25,7 +27,10 @@ from geopanel.session import materialize
 CELL_SIZE = 800.0
 EDGES_PER_CHAIN = 24
 MAX_BROADCAST_CHAINS = 20_000
+POINTS_PER_TASK = 30_000
 
+# A square of eight by eight cells, as a number.
+_PATCH = "xxhash64(shiftright(_column, 3), shiftright(_row, 3)) AS _patch"
 _PROBE = Point("_x", "_y")
 
 
@@ -51,13 +56,16 @@ class ShapeIndex:
         self._levels = grid.levels_in_use(self._tiles)
         self._coarse_chains = self._tiles.where("_level > 0").count() if self._levels[-1] else 0
 
-    def near(self, points: DataFrame) -> DataFrame:
+    def near(self, points: DataFrame, tasks: int | None = None) -> DataFrame:
         """One row per distinct row of ``points`` and shape at most the radius from its x and y.
 
         The result has the points' columns, the shapes' keys, ``squared_distance`` (0 inside) and
         ``points``, the number of equal input rows. Equal rows are merged before the join, so a
         location that holds much of the data is tested once. Adaptive execution splits a cell
         that is crowded with distinct locations.
+
+        Given a number of ``tasks``, the map is instead dealt out to them in patches. Each finishes
+        its own pairs, which are never shuffled, and names itself in a further column, ``task``.
         """
         limit = double(self.radius**2)
         distance = geometry.squared_distance_to_segment(_PROBE, EDGE)
@@ -68,14 +76,39 @@ class ShapeIndex:
         # crossed an odd number of times, so one aggregate tests all polygons of a shape.
         inside = f"bit_xor(if({crosses}, _tag, 0L)) != 0"
         merged = points.groupBy(*points.columns).agg(*named(points="count(*)"))
+        if tasks:
+            chains, pair = self._join_by_patch(merged, tasks), [*merged.columns, *self.keys, "task"]
+        else:
+            chains, pair = self._join_by_cell(merged), [*merged.columns, *self.keys]
         return (
-            self._with_edges(merged)
+            self._with_edges(chains)
             .where(f"{is_close} OR {crosses}")
-            .groupBy(*merged.columns, *self.keys)
+            .groupBy(*pair)
             .agg(*named(squared_distance=f"if({inside}, 0D, min({distance}))"))
             .where(f"squared_distance <= {limit}")
         )
 
+    def sums_near(
+        self, points: DataFrame, zone: Sequence[str], by: Sequence[str], **values: str
+    ) -> DataFrame:
+        """Sum each named SQL expression over the rows of `near`, per ``zone`` and ``by``.
+
+        ``zone`` names some of the shapes' keys and ``by`` some of the points' columns. Only sums
+        are shuffled, and the number of tasks follows the number of points, so that a task needs no
+        more memory for a larger city. The result is partitioned by zone.
+        """
+        points = materialize(points)
+        cores = points.sparkSession.sparkContext.defaultParallelism
+        tasks = max(math.ceil(points.count() / POINTS_PER_TASK), cores)
+        return (
+            self.near(points, tasks)
+            .groupBy("task", *zone, *by)
+            .agg(*named(**{name: f"sum({value})" for name, value in values.items()}))
+            .repartition(tasks, *zone)
+            .groupBy(*zone, *by)
+            .agg(*named(**{name: f"sum({name})" for name in values}))
+        )
+
     def around(self, points: DataFrame) -> ShapeIndex:
         """The part of the index that a few points can meet; the rest is then never shuffled."""
         cells = key_set(self._in_cells(points, self._levels), *grid.CELL)
@@ -88,11 +121,36 @@ class ShapeIndex:
         on_levels = points.selectExpr("*", f"explode({array_literal(levels)}) AS _level")
         return on_levels.select("*", *cell)
 
-    def _with_edges(self, points: DataFrame) -> DataFrame:
-        """Pair points with the edges at about their height that are near them or east of them."""
-        values = zip(_PROBE + EDGE.start + EDGE.end, HERE + _corner("i") + _corner("i + 1"))
-        # As a generator's output, the values are looked up once and not again in every formula.
-        fields = ", ".join(f"{geometry.not_null(value)} AS {name}" for name, value in values)
+    def _join_by_patch(self, points: DataFrame, tasks: int) -> DataFrame:
+        """Pair points with the chains of their cells, on all levels, in the task of their patch.
+
+        The points of a crowded patch are shared among several tasks, each with all its chains.
+        """
+        placed = materialize(self._in_cells(points, [0]).selectExpr("*", _PATCH).drop(*grid.CELL))
+        shares = named(_shares=f"least(ceil(count(*) / {POINTS_PER_TASK}), {tasks})")
+        # There is at most one crowded patch for every `POINTS_PER_TASK` points.
+        crowded = materialize(placed.groupBy("_patch").agg(*shares).where("_shares > 1"))
+
+        def dealt(rows: DataFrame, share: str) -> DataFrame:
+            return (
+                rows.join(F.broadcast(crowded), "_patch", "left")
+                .fillna(1, "_shares")
+                .select("*", *named(_share=share))
+                .select("*", *named(task=f"int((pmod(_patch, {tasks}) + _share) % {tasks})"))
+                .drop("_patch", "_shares", "_share")
+            )
+
+        probes = self._in_cells(dealt(placed, "pmod(xxhash64(*), _shares)"), self._levels)
+        fine = self._tiles.where("_level = 0").selectExpr("*", _PATCH)
+        chains = dealt(fine, "explode(sequence(0, _shares - 1))")
+        if self._coarse_chains:
+            wanted = probes.where("_level > 0").select("task", *grid.CELL).distinct()
+            chains = chains.unionByName(self._tiles.where("_level > 0").join(wanted, grid.CELL))
+        probes, chains = (rows.repartitionById(tasks, "task") for rows in (probes, chains))
+        return probes.join(chains.hint("merge"), [*grid.CELL, "task"])
+
+    def _join_by_cell(self, points: DataFrame) -> DataFrame:
+        """Pair points with the chains of their cells."""
         # Coarse cells hold many points each, which are better left where they are.
         coarse_join = "broadcast" if self._coarse_chains <= MAX_BROADCAST_CHAINS else "merge"
         levels = {"merge": [], coarse_join: []}
@@ -105,9 +163,15 @@ class ShapeIndex:
             for strategy, own in levels.items()
             if own
         )
+        return reduce(DataFrame.union, joins)
+
+    def _with_edges(self, chains: DataFrame) -> DataFrame:
+        """Pair points with the edges at about their height that are near them or east of them."""
+        values = zip(_PROBE + EDGE.start + EDGE.end, HERE + _corner("i") + _corner("i + 1"))
+        # As a generator's output, the values are looked up once and not again in every formula.
+        fields = ", ".join(f"{geometry.not_null(value)} AS {name}" for name, value in values)
         return (
-            reduce(DataFrame.union, joins)
-            .where("x >= _west AND x <= _east AND y >= _south AND y <= _north")
+            chains.where("x >= _west AND x <= _east AND y >= _south AND y <= _north")
             .selectExpr("*", "explode(sequence(0, size(_xs) - 2)) AS i")
             .where(f"least(_ys[i], _ys[i + 1]) <= y + {self._reach}")
             .where(f"greatest(_ys[i], _ys[i + 1]) >= y - {self._reach}")

@@ -187,16 +187,14 @@ def totals_by_radius(
     for radius in radii:
         pairs = f"if(squared_distance <= {double(radius**2)}, points * features, 0)"
         permits, cases = f"permits_{radius}", f"cases_{radius}"
-        daily[permits] = f"sum(if(is_permit, {pairs}, 0))"
-        daily[cases] = f"sum(if(is_permit, 0, {pairs}))"
+        daily[permits] = f"if(is_permit, {pairs}, 0)"
+        daily[cases] = f"if(is_permit, 0, {pairs})"
         per_radius.append(f"""struct(
             {radius} AS radius_ft, sum({permits}) AS permits, sum({cases}) AS cases_311,
             count_if({permits} > 0) AS filming_days,
             sum(if({permits} > 0, {cases}, 0)) AS filming_cases)""")
     totals = (
-        features.near(_events(days, case_points))
-        .groupBy(*BLOCK_DAY)
-        .agg(*named(**daily))
+        features.sums_near(_events(days, case_points), BLOCK, ["date"], **daily)
         .groupBy(*BLOCK)
         .agg(*named(_totals=f"array({', '.join(per_radius)})"))
         .selectExpr(*BLOCK, "inline(_totals)")

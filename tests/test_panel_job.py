@@ -193,6 +193,13 @@ def test_a_crowded_cell_is_split(spark, tiny):
         assert "skew=true" in final_plan(index.near(points).groupBy("block").count())
 
 
+def test_totals_by_radius_shuffle_no_pairs_of_a_point_and_a_block(spark, tiny):
+    plan = final_plan(panels.radius_sensitivity(spark, tiny.folder)).splitlines()
+    last, first = (number for number, line in enumerate(plan) if "bit_xor" in line)
+    assert not any("Exchange" in line for line in plan[last:first])
+    assert not any("Exchange" in line and "x#" in line and "block#" in line for line in plan)
+
+
 def test_command_line(spark, tiny, tmp_path, capsys):
     work, out = str(tmp_path / "work"), str(tmp_path / "out")
     cli.main(["panel", tiny.folder, work, "--start", "2023-8-1", "--end", "2023-8-3"])

@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from geopanel.operators import overlap
+from geopanel.operators import overlap, shape_index
 from geopanel.operators.density import density_clusters
 from geopanel.operators.footprint import disc_union_area
 from geopanel.operators.nearest import nearest
@@ -54,6 +54,26 @@ def test_points_near_shapes(spark, radius, cell_size):
     assert_same_rows(index.near(frame(spark, points, XY)), expected)
 
 
+@pytest.mark.parametrize("cell_size", [1, 1000])
+def test_sums_over_crowded_patches_and_several_levels(spark, monkeypatch, cell_size):
+    monkeypatch.setattr(shape_index, "POINTS_PER_TASK", 20)
+    chance = random.Random(3)
+    shapes = [plane.random_shape(chance, 25, 12) for _ in range(8)]
+    shapes.append([*CONTINENT, [square(-5, -18, 6)]])
+    points = random_points(4, 200, 35) + random_points(5, 150, 6) + [(0, -19)] * 30
+    dated = [(*point, chance.randrange(2)) for point in points]
+    index = ShapeIndex(plane.shape_frame(spark, shapes), ["shape_id"], 5, cell_size)
+    sums = index.sums_near(frame(spark, dated, f"{XY}, day int"), ["shape_id"], ["day"], n="points")
+    expected = Counter(
+        (number, day)
+        for x, y, day in dated
+        for number, shape in enumerate(shapes)
+        if plane.squared_to_shape((x, y), shape) <= 25
+    )
+    assert_same_rows(sums, [(*key, count) for key, count in expected.items()])
+    assert sums.rdd.getNumPartitions() >= len(points) // 20
+
+
 def test_equal_rows_of_one_shape_do_not_cancel_out(spark):
     shapes = plane.shape_frame(spark, [[[square(0, 0, 100)]]] * 2).selectExpr("*", "7 AS key")
     near = ShapeIndex(shapes, ["key"], 1).near(frame(spark, [(50, 50)], XY))
