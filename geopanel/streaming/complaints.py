@@ -162,8 +162,8 @@ class BlockSurges(StreamJob):
         starts = ", ".join(f"slot - INTERVAL {hours} HOURS" for hours in self._lags)
         ground = self._ground.around(fresh) if self.past_backlog else self._ground
         windows = (
-            ground.near(fresh.select("x", "y", "slot"))
-            .selectExpr(*BLOCK, f"explode(array({starts})) AS window_start", "points AS cases")
+            ground.sums_near(fresh.select("x", "y", "slot"), BLOCK, ["slot"], cases="points")
+            .selectExpr(*BLOCK, f"explode(array({starts})) AS window_start", "cases")
             .selectExpr("*", "to_date(window_start) AS date")
         )
         added = totals = materialize(_summed_windows(windows))

@@ -24,6 +24,8 @@ from geopanel.session import fan_out, materialize, together
 from geopanel.sources.store import Store
 
 _DAYS_PER_PART = (32, 16, 8, 4, 2)
+# A task sorts all that it writes, so it gets about as many rows as so many full parts hold.
+_PARTS_PER_TASK = 5
 
 
 @dataclass(frozen=True)
@@ -152,12 +154,15 @@ class StreamJob(ABC):
         days = next((days for days in _DAYS_PER_PART if days * busiest < self.rows_per_part), 1)
         split = [days if keyed.date else 1, 1 << (busiest // self.rows_per_part).bit_length()]
 
-        rows = changes
+        rows, most_rows = changes, totals.total()
         if self.store.has(table):
             same_parts = split == before["split"]
             stored = self.stored_around(table, changes) if same_parts else self.store.read(table)
             rows = keyed.fold(stored.unionByName(changes)).select(*changes.columns)
-        parted = fan_out(rows.select("*", *named(part=keyed.part(*split))), "part")
+            if same_parts:
+                most_rows = min(most_rows, sum(count for _, count in per_day) * self.rows_per_part)
+        tasks = most_rows // (_PARTS_PER_TASK * self.rows_per_part)
+        parted = fan_out(rows.select("*", *named(part=keyed.part(*split))), "part", min_tasks=tasks)
         return parted, {"split": split, "changes": totals}
 
     def _folders_to_merge(self, batches: int) -> int:

@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from geopanel.operators import shape_index
 from geopanel.plans.city import City
 from geopanel.sources.store import Store
 from geopanel.sources.tables import RawTables
@@ -150,6 +151,23 @@ def test_block_surges(feed, city, sql_on):
     assert_same_rows(job.store.read("alerts"), expected)
 
 
+def test_windows_are_counted_in_more_tasks_as_a_batch_grows(spark, city, store, monkeypatch):
+    monkeypatch.setattr(shape_index, "POINTS_PER_TASK", 10)
+    tasks = 3 * spark.sparkContext.defaultParallelism
+    times = ("timestamp_ntz'2023-08-01 10:00' AS slot", "date'2023-08-01' AS date")
+    batch = spark.range(10 * tasks).selectExpr("id AS row_id", "double(id) AS x", "0D AS y", *times)
+    changes = BlockSurges(store, city.ground_index, city.study).changes(batch)
+    assert changes["counts"].rdd.getNumPartitions() == tasks
+
+
+def test_parts_are_written_by_more_tasks_as_a_table_grows(spark, store, monkeypatch):
+    job, tasks, written = DailyLog(store), 3 * spark.sparkContext.defaultParallelism, {}
+    job.rows_per_part = 10
+    monkeypatch.setattr(store, "commit", lambda replace, **_: written.update(replace))
+    job.apply(spark.range(50 * tasks).selectExpr("id", "date'2023-08-01' AS date"), 0)
+    assert written["log"].rdd.getNumPartitions() == tasks
+
+
 def test_activity_counts(feed, city, sql_on):
     maps = (city.street_index, city.feature_index, city.panel_blocks)
     job = feed(lambda store: ActivityCounts(store, *maps, city.study), BOTH)
